@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockpulse.operators.clock import running_max
+from stockpulse.session import ship_package
 from stockpulse.schemas import LEDGER_COLUMNS, TRANSACTION_COLUMNS, TXN_FIELDS
 
 
@@ -233,6 +234,7 @@ def judge(rows: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
         s = seeds.join(present, "key", "left_semi")
         d = d.unionByName(seed_rows(s, d))
     d = d.repartition("key").sortWithinPartitions("key", "_seed", "seq")
+    ship_package(d.sparkSession)
     return d.mapInArrow(_stock_fold, _fold_schema(d))
 
 
@@ -328,6 +330,7 @@ def keyed_fold(
     keep = [key, *order, *[c for c in columns if c not in (key, *order)]]
     d = df.filter(F.col(key).isNotNull()).select(*keep)
     d = d.repartition(key).sortWithinPartitions(key, *order)
+    ship_package(d.sparkSession)
     out_schema = T.StructType(
         [d.schema[key]] + [d.schema[o] for o in order] + [T.StructField(out, state_type)]
     )
