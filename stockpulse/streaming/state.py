@@ -1,0 +1,133 @@
+"""Versioned state tables of the streaming jobs.
+
+State after micro-batch ``b`` lives in ``<state_dir>/v=<b>/<table>``.  Batch ``b``
+reads the newest complete version below ``b``; a replayed batch rereads the
+same version and rewrites (or skips, when committed) its own, so a restart at
+any point resumes exactly where the last committed batch left off.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from stockpulse.schemas import TXN_STRUCT, PRICE
+from stockpulse.sources.sinks import _hadoop_path, is_committed
+
+KEYS_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.LongType()),
+        T.StructField("stock", T.LongType()),
+        T.StructField("event_time", T.TimestampType()),
+    ]
+)
+
+PARTITIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("max_seq", T.LongType()),
+        T.StructField("partition_time", T.TimestampType()),
+        T.StructField("stream_time", T.TimestampType()),
+    ]
+)
+
+WINDOWS_SCHEMA = T.StructType(
+    [
+        T.StructField("window_kind", T.StringType()),
+        T.StructField("grace_us", T.LongType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("key", T.LongType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("rejected_count", T.LongType()),
+    ]
+)
+
+CURRENT_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.LongType()),
+        T.StructField("item_id", T.LongType()),
+        T.StructField("item_name", T.StringType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("price", PRICE),
+        T.StructField("last_update", T.TimestampType()),
+        T.StructField("latest_transaction", TXN_STRUCT),
+        T.StructField("seq", T.LongType()),
+    ]
+)
+
+TABLES = {
+    "keys": KEYS_SCHEMA,
+    "partitions": PARTITIONS_SCHEMA,
+    "windows": WINDOWS_SCHEMA,
+    "current": CURRENT_SCHEMA,
+}
+
+
+@dataclass
+class LedgerState:
+    keys: DataFrame
+    partitions: DataFrame
+    windows: DataFrame
+    current: DataFrame
+
+
+def _version_path(state_dir: str, version: int) -> str:
+    return f"{state_dir.rstrip('/')}/v={version}"
+
+
+def _complete(spark: SparkSession, path: str, tables) -> bool:
+    return all(is_committed(spark, f"{path}/{t}") for t in tables)
+
+
+def latest_version(spark: SparkSession, state_dir: str, below: int, tables=TABLES) -> int | None:
+    p, fs = _hadoop_path(spark, state_dir)
+    if not fs.exists(p):
+        return None
+    versions = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("v=") and name[2:].isdigit() and int(name[2:]) < below:
+            versions.append(int(name[2:]))
+    for v in sorted(versions, reverse=True):
+        if _complete(spark, _version_path(state_dir, v), tables):
+            return v
+    return None
+
+
+def load_tables(spark: SparkSession, state_dir: str, batch_id: int, schemas: dict) -> dict:
+    """The newest complete version of ``schemas`` below ``batch_id`` (empty if none)."""
+    v = latest_version(spark, state_dir, batch_id, schemas)
+    out = {}
+    for name, schema in schemas.items():
+        if v is None:
+            out[name] = spark.createDataFrame([], schema)
+        else:
+            out[name] = spark.read.schema(schema).parquet(f"{_version_path(state_dir, v)}/{name}")
+    return out
+
+
+def save_tables(tables: dict, state_dir: str, batch_id: int) -> None:
+    """Write version ``batch_id`` of every table (skipping committed ones)."""
+    base = _version_path(state_dir, batch_id)
+    for name, df in tables.items():
+        path = f"{base}/{name}"
+        if not is_committed(df.sparkSession, path):
+            df.write.mode("overwrite").parquet(path)
+
+
+def load_state(spark: SparkSession, state_dir: str, batch_id: int) -> LedgerState:
+    return LedgerState(**load_tables(spark, state_dir, batch_id, TABLES))
+
+
+def save_state(state: LedgerState, state_dir: str, batch_id: int) -> None:
+    save_tables({name: getattr(state, name) for name in TABLES}, state_dir, batch_id)
+
+
+def read_latest(spark: SparkSession, state_dir: str, table: str, schemas=TABLES) -> DataFrame:
+    v = latest_version(spark, state_dir, 1 << 62, schemas)
+    if v is None:
+        return spark.createDataFrame([], schemas[table])
+    return spark.read.schema(schemas[table]).parquet(f"{_version_path(state_dir, v)}/{table}")
