@@ -35,7 +35,7 @@ def time_to_text(ts: Column) -> Column:
 
 def time_from_text(text: Column) -> Column:
     """Parse wire time text; null when the text is not of the wire form."""
-    part = [F.regexp_extract(text, _TIME_TEXT, i).cast("int") for i in range(1, 7)]
+    part = [F.regexp_extract(text, _TIME_TEXT, i).try_cast("int") for i in range(1, 7)]
     day, month, year, hour, minute, second = part
     ok = (
         text.rlike(_TIME_TEXT)
