@@ -18,7 +18,7 @@ from stockpulse.schemas import CHANGELOG_COLUMNS, TRANSACTION_COLUMNS
 from stockpulse.session import new_work_dir
 from stockpulse.sources import logs
 from stockpulse.sources import wire as Wire
-from stockpulse.sources.sinks import read_output, write_batch
+from stockpulse.sources.sinks import materialize, read_output, write_batch
 from stockpulse.sources.tables import output_log, raw_transaction_log, transactions
 
 INVENTORY_TOPIC = "inventory"
@@ -37,30 +37,33 @@ def transaction_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_log(raw: DataFrame) -> DataFrame:
-    """Decode a transaction topic (copies once), keeping ``reason`` per record."""
-    return Wire.decode_transactions(raw.dropDuplicates(["partition", "offset"]))
+    """Decode a transaction topic (copies once), keeping ``reason`` per record.
+
+    Decoding runs where the records are read; copies are identical, so they
+    decode identically and are dropped afterwards.
+    """
+    return Wire.decode_transactions(Wire.spread(raw)).dropDuplicates(["partition", "seq"])
 
 
 def decode_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed transactions from the raw topic; undecodable records quarantined."""
     out_dir = out_dir or new_work_dir(spark, "decode_transactions")
-    d = decode_log(raw_transaction_log(spark, tables_dir))
+    d = materialize(decode_log(raw_transaction_log(spark, tables_dir)), out_dir, "decoded")
     write_batch(Wire.quarantined(d), out_dir, "quarantine")
     return Wire.decoded(d).select("partition", "seq", *[c for c in TRANSACTION_COLUMNS if c not in ("partition", "seq")])
 
 
 def _topic(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
-    return (
-        output_log(spark, tables_dir)
-        .filter(F.col("topic") == topic)
-        .dropDuplicates(["partition", "offset"])
-    )
+    return Wire.spread(output_log(spark, tables_dir).filter(F.col("topic") == topic))
 
 
 def decode_inventory_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed inventory updates from the inventory topic; bad records quarantined."""
     out_dir = out_dir or new_work_dir(spark, "decode_inventory_updates")
-    d = Wire.decode_inventory_updates(_topic(spark, tables_dir, INVENTORY_TOPIC))
+    d = Wire.decode_inventory_updates(_topic(spark, tables_dir, INVENTORY_TOPIC)).dropDuplicates(
+        ["partition", "offset"]
+    )
+    d = materialize(d, out_dir, "decoded")
     write_batch(Wire.quarantined(d), out_dir, "quarantine")
     return Wire.decoded(d)
 
@@ -68,7 +71,8 @@ def decode_inventory_updates(spark: SparkSession, tables_dir: str, out_dir: str
 def decode_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed alerts from the alert topic; bad records quarantined."""
     out_dir = out_dir or new_work_dir(spark, "decode_alerts")
-    d = Wire.decode_alerts(_topic(spark, tables_dir, ALERT_TOPIC))
+    d = Wire.decode_alerts(_topic(spark, tables_dir, ALERT_TOPIC)).dropDuplicates(["partition", "offset"])
+    d = materialize(d, out_dir, "decoded")
     write_batch(Wire.quarantined(d), out_dir, "quarantine")
     return Wire.decoded(d)
 
@@ -79,14 +83,23 @@ READ_OUTPUT_COLUMNS = [
 ]
 
 
-def read_outputs_of(out_log: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Decode the three output topics: (reported rows, inventory updates, quarantine)."""
-    records = out_log.dropDuplicates(["topic", "partition", "offset"])
-    inv = Wire.decode_inventory_updates(records.filter(F.col("topic") == INVENTORY_TOPIC))
-    rej = Wire.decode_transactions(records.filter(F.col("topic") == REJECTED_TOPIC)).withColumnRenamed(
-        "seq", "offset"
+def read_outputs_of(out_log: DataFrame, out_dir: str, batch_id: str | int = 0) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Decode the three output topics: (reported rows, inventory updates, quarantine).
+
+    Each topic's records are decoded once into a table under ``out_dir``.
+    """
+    records = Wire.spread(out_log)
+    coords = ["partition", "offset"]
+    inv = Wire.decode_inventory_updates(records.filter(F.col("topic") == INVENTORY_TOPIC)).dropDuplicates(coords)
+    rej = (
+        Wire.decode_transactions(records.filter(F.col("topic") == REJECTED_TOPIC))
+        .withColumnRenamed("seq", "offset")
+        .dropDuplicates(coords)
     )
-    alerts = Wire.decode_alerts(records.filter(F.col("topic") == ALERT_TOPIC))
+    alerts = Wire.decode_alerts(records.filter(F.col("topic") == ALERT_TOPIC)).dropDuplicates(coords)
+    inv = materialize(inv, out_dir, "decoded-inventory", batch_id)
+    rej = materialize(rej, out_dir, "decoded-rejected", batch_id)
+    alerts = materialize(alerts, out_dir, "decoded-alerts", batch_id)
     rej_rows = Wire.decoded(rej).select(
         F.lit(REJECTED_TOPIC).alias("topic"), "partition", "offset", "key", "item_id", "quantity",
         "state", "request", "txn_time",
@@ -113,7 +126,7 @@ def read_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     returned.
     """
     out_dir = out_dir or new_work_dir(spark, "read_outputs")
-    reported, inventory, quarantine = read_outputs_of(output_log(spark, tables_dir))
+    reported, inventory, quarantine = read_outputs_of(output_log(spark, tables_dir), out_dir)
     write_batch(inventory, out_dir, "inventory")
     write_batch(quarantine, out_dir, "quarantine")
     return reported
@@ -191,7 +204,7 @@ def alert_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
 
 
 def _raw_alert_job(spark: SparkSession, tables_dir: str, out_dir: str, spec: W.WindowSpec) -> DataFrame:
-    d = Wire.decode_transactions(raw_transaction_log(spark, tables_dir))
+    d = materialize(Wire.decode_transactions(Wire.spread(raw_transaction_log(spark, tables_dir))), out_dir, "decoded")
     write_batch(Wire.quarantined(d).dropDuplicates(["partition", "seq"]), out_dir, "decode-quarantine")
     txn = Wire.decoded(d).select(*TRANSACTION_COLUMNS)
     return alert_columns(run_alert_job(txn, out_dir, [spec]))

@@ -11,6 +11,7 @@ same batch and is rewritten.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -50,3 +51,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     if not is_committed(df.sparkSession, path):
         df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame, out_dir: str, name: str, batch_id: str | int = 0) -> DataFrame:
+    """Write ``df`` as a batch of output ``name`` and return that batch read back.
+
+    Used after expensive per-record work (JSON decoding): later filters and the
+    several consumers of the result then read the table instead of re-running
+    the work, and cannot be pushed below it.
+    """
+    write_batch(df, out_dir, name, batch_id)
+    return read_output(df.sparkSession, out_dir, name).filter(
+        F.col("batch_id") == str(batch_id)
+    ).drop("batch_id")

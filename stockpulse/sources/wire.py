@@ -52,39 +52,58 @@ def _bad(text: Column, parsed: Column) -> Column:
     return text.isNotNull() & parsed.isNull()
 
 
-def _wire_time(text_value: Column, json_text: Column, field: str) -> tuple[Column, Column]:
-    """(time, is_bad) of a time field given as text or epoch millis."""
-    millis = F.from_json(json_text, f"`{field}` long")[field]
+def _millis(json_text: Column, field: str, value: Column) -> Column:
+    """The field as epoch millis when the JSON holds it as a bare integer.
+
+    The parse that yields ``value`` reads numbers and strings alike as text; a
+    quoted value is told apart by a quote after the field name.
+    """
+    quoted = json_text.rlike(f'"{field}"\\s*:\\s*"')
+    return F.when(value.rlike(r"^-?[0-9]+$") & ~quoted, value.try_cast("long"))
+
+
+def _wire_time(text_value: Column, millis: Column) -> tuple[Column, Column]:
+    """(time, is_bad) of a time field given as text or as epoch millis."""
     parsed = F.coalesce(time_from_millis(millis), time_from_text(text_value))
     return parsed, _bad(text_value, parsed)
 
 
-def decode_transaction_json(text: Column) -> Column:
-    """Struct of the transaction fields plus ``reason`` (null when it decodes)."""
-    keys = F.json_object_keys(text)
-    p = F.from_json(text, _TXN_TEXT)
-    item_id = _long(p["itemId"])
-    qty_dec = p["quantity"].try_cast("decimal(38,6)")
-    quantity = qty_dec.try_cast("long")
-    price_val = p["price"].try_cast(PRICE)
+def parse_transaction(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add struct ``out``: the transaction fields of JSON column ``text`` plus ``reason``.
+
+    The JSON is parsed once into helper columns (a projection of its own, which
+    the optimizer keeps separate because the parse is not cheap), and every
+    field is then derived from those columns.
+    """
+    p, k, ms = f"{out}_p", f"{out}_k", f"{out}_ms"
+    df = df.select(
+        "*",
+        F.from_json(F.col(text), _TXN_TEXT).alias(p),
+        F.json_object_keys(F.col(text)).alias(k),
+    )
+    df = df.withColumn(ms, _millis(F.col(text), "time", F.col(p)["time"]))
+    pc, keys = F.col(p), F.col(k)
+    item_id = _long(pc["itemId"])
+    quantity = pc["quantity"].try_cast("decimal(38,6)").try_cast("long")
+    price_val = pc["price"].try_cast(PRICE)
     price = F.when(~_has(keys, "price"), F.lit(0).cast(PRICE)).otherwise(price_val)
-    count = _long(p["count"]).try_cast("int")
-    txn_time, bad_time = _wire_time(p["time"], text, "time")
-    state = F.when(~_has(keys, "state"), F.lit("CREATED")).otherwise(p["state"])
-    request = p["transactionRequest"]
+    count = _long(pc["count"]).try_cast("int")
+    txn_time, bad_time = _wire_time(pc["time"], F.col(ms))
+    state = F.when(~_has(keys, "state"), F.lit("CREATED")).otherwise(pc["state"])
+    request = pc["transactionRequest"]
     reason = (
         F.when(keys.isNull(), F.lit("malformed_json"))
-        .when(_bad(p["itemId"], item_id), F.lit("bad_item_id"))
-        .when(_bad(p["quantity"], quantity), F.lit("bad_quantity"))
-        .when(_bad(p["price"], price_val), F.lit("bad_price"))
-        .when(_bad(p["count"], count), F.lit("bad_count"))
+        .when(_bad(pc["itemId"], item_id), F.lit("bad_item_id"))
+        .when(_bad(pc["quantity"], quantity), F.lit("bad_quantity"))
+        .when(_bad(pc["price"], price_val), F.lit("bad_price"))
+        .when(_bad(pc["count"], count), F.lit("bad_count"))
         .when(bad_time, F.lit("bad_time"))
         .when(state.isNotNull() & ~state.isin(*STATES), F.lit("bad_state"))
         .when(request.isNotNull() & ~request.isin(*REQUEST_TYPES), F.lit("bad_request"))
     )
-    return F.struct(
+    fields = F.struct(
         item_id.alias("item_id"),
-        p["itemName"].alias("item_name"),
+        pc["itemName"].alias("item_name"),
         quantity.alias("quantity"),
         price.alias("price"),
         count.alias("txn_count"),
@@ -93,6 +112,20 @@ def decode_transaction_json(text: Column) -> Column:
         request.alias("request"),
         reason.alias("reason"),
     )
+    return df.withColumn(out, fields).drop(p, k, ms)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy decoding.
+
+    Large inputs arrive in many splits and pass through unchanged; a log that
+    arrives in fewer splits than the cluster has cores is redistributed
+    round-robin, so decoding never runs on a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def _record_reason(raw_key: Column, value_text: Column) -> Column:
@@ -112,20 +145,19 @@ def decode_transactions(raw: DataFrame) -> DataFrame:
     Input columns ``partition, offset, key, value`` (copies already dropped).
     Output: ``partition, seq, key``, the transaction fields and ``reason``.
     """
-    text = F.col("value").cast("string")
     d = raw.select(
         "partition",
         F.col("offset").alias("seq"),
         F.col("key").alias("_raw_key"),
-        decode_transaction_json(text).alias("_t"),
-        _record_reason(F.col("key"), text).alias("_rec_reason"),
+        F.col("value").cast("string").alias("_text"),
     )
+    d = parse_transaction(d, "_text", "_t")
     return d.select(
         "partition",
         "seq",
         key_from_bytes(F.col("_raw_key")).alias("key"),
         *[F.col(f"_t.{f}") for f in TXN_STRUCT.fieldNames()],
-        F.coalesce("_rec_reason", "_t.reason").alias("reason"),
+        F.coalesce(_record_reason(F.col("_raw_key"), F.col("_text")), F.col("_t.reason")).alias("reason"),
     )
 
 
@@ -137,14 +169,26 @@ def quarantined(d: DataFrame) -> DataFrame:
     return d.filter(F.col("reason").isNotNull())
 
 
-def decode_inventory_json(text: Column) -> Column:
-    keys = F.json_object_keys(text)
-    p = F.from_json(text, _INV_TEXT)
+def decode_inventory_updates(raw: DataFrame) -> DataFrame:
+    """Raw inventory-topic records to typed inventory updates with ``reason``."""
+    d = raw.select(
+        "partition",
+        "offset",
+        F.col("key").alias("_raw_key"),
+        F.col("value").cast("string").alias("_text"),
+    )
+    d = d.select(
+        "*",
+        F.from_json(F.col("_text"), _INV_TEXT).alias("_p"),
+        F.json_object_keys(F.col("_text")).alias("_k"),
+    )
+    d = d.withColumn("_ms", _millis(F.col("_text"), "lastUpdate", F.col("_p.lastUpdate")))
+    d = parse_transaction(d.withColumn("_nested", F.col("_p.latestTransaction")), "_nested", "_n")
+    p, keys = F.col("_p"), F.col("_k")
     item_id = _long(p["itemId"])
     qty = _long(p["quantity"])
     price_val = p["price"].try_cast(PRICE)
-    last_update, bad_time = _wire_time(p["lastUpdate"], text, "lastUpdate")
-    nested = decode_transaction_json(p["latestTransaction"])
+    last_update, bad_time = _wire_time(p["lastUpdate"], F.col("_ms"))
 
     def default(name, value, fallback):
         return F.when(~_has(keys, name), fallback).otherwise(value)
@@ -155,64 +199,52 @@ def decode_inventory_json(text: Column) -> Column:
         .when(_bad(p["quantity"], qty), F.lit("bad_quantity"))
         .when(_bad(p["price"], price_val), F.lit("bad_price"))
         .when(bad_time, F.lit("bad_time"))
-        .when(p["latestTransaction"].isNotNull(), F.concat(F.lit("latest_transaction:"), nested["reason"]))
+        .when(F.col("_nested").isNotNull(), F.concat(F.lit("latest_transaction:"), F.col("_n.reason")))
     )
     latest = F.when(
-        p["latestTransaction"].isNotNull(),
-        F.struct(*[nested[f].alias(f) for f in TXN_STRUCT.fieldNames()]),
+        F.col("_nested").isNotNull(),
+        F.struct(*[F.col(f"_n.{f}").alias(f) for f in TXN_STRUCT.fieldNames()]),
     )
-    return F.struct(
+    return d.select(
+        "partition",
+        "offset",
+        key_from_bytes(F.col("_raw_key")).alias("key"),
         default("itemId", item_id, F.lit(0).cast("long")).alias("item_id"),
         default("itemName", p["itemName"], F.lit("")).alias("item_name"),
         default("quantity", qty, F.lit(0).cast("long")).alias("quantity"),
         default("price", price_val, F.lit(0).cast(PRICE)).alias("price"),
         last_update.alias("last_update"),
         latest.alias("latest_transaction"),
-        reason.alias("reason"),
+        F.coalesce(_record_reason(F.col("_raw_key"), F.col("_text")), reason).alias("reason"),
     )
 
 
-def decode_inventory_updates(raw: DataFrame) -> DataFrame:
-    """Raw inventory-topic records to typed inventory updates with ``reason``."""
-    text = F.col("value").cast("string")
+def decode_alerts(raw: DataFrame) -> DataFrame:
+    """Raw alert-topic records to typed alerts with ``reason``."""
     d = raw.select(
         "partition",
         "offset",
         F.col("key").alias("_raw_key"),
-        decode_inventory_json(text).alias("_i"),
-        _record_reason(F.col("key"), text).alias("_rec_reason"),
+        F.col("value").cast("string").alias("_text"),
     )
-    return d.select(
-        "partition",
-        "offset",
-        key_from_bytes(F.col("_raw_key")).alias("key"),
-        "_i.item_id",
-        "_i.item_name",
-        "_i.quantity",
-        "_i.price",
-        "_i.last_update",
-        "_i.latest_transaction",
-        F.coalesce("_rec_reason", "_i.reason").alias("reason"),
+    d = d.select(
+        "*",
+        F.from_json(F.col("_text"), _ALERT_TEXT).alias("_p"),
+        F.json_object_keys(F.col("_text")).alias("_k"),
     )
-
-
-def decode_alerts(raw: DataFrame) -> DataFrame:
-    """Raw alert-topic records to typed alerts with ``reason``."""
-    text = F.col("value").cast("string")
-    keys = F.json_object_keys(text)
-    p = F.from_json(text, _ALERT_TEXT)
+    p = F.col("_p")
     item_id = _long(p["itemId"])
     count = _long(p["rejectedTransactionCount"])
     reason = (
-        _record_reason(F.col("key"), text)
-        .when(keys.isNull(), F.lit("malformed_json"))
+        _record_reason(F.col("_raw_key"), F.col("_text"))
+        .when(F.col("_k").isNull(), F.lit("malformed_json"))
         .when(_bad(p["itemId"], item_id), F.lit("bad_item_id"))
         .when(_bad(p["rejectedTransactionCount"], count), F.lit("bad_count"))
     )
-    return raw.select(
+    return d.select(
         "partition",
         "offset",
-        key_from_bytes(F.col("key")).alias("key"),
+        key_from_bytes(F.col("_raw_key")).alias("key"),
         item_id.alias("item_id"),
         count.alias("rejected_count"),
         p["message"].alias("message"),

@@ -99,8 +99,8 @@ def test_seeded_fold_continues_from_saved_stock(spark):
 
 request_st = st.sampled_from(["ADD", "SHIPPING", "SHIPPING", None, "other"])
 row_st = st.tuples(
-    st.integers(1, 3), request_st, st.one_of(st.none(), st.integers(-5, 30)),
-    st.one_of(st.none(), st.integers(0, 120)), st.integers(0, 1),
+    st.one_of(st.none(), st.integers(1, 3)), request_st, st.one_of(st.none(), st.integers(-5, 30)),
+    st.one_of(st.none(), st.integers(0, 120)),
 )
 
 
@@ -108,8 +108,9 @@ row_st = st.tuples(
 @given(st.lists(row_st, min_size=1, max_size=40))
 def test_matches_sequential_model(spark, specs):
     rows = []
-    for i, (key, req, q, t, part) in enumerate(specs):
-        rows += txn_rows([(key, req, q, t)], partition=part, start_seq=i)
+    for i, (key, req, q, t) in enumerate(specs):
+        # A key always lives in one log partition (here: key % 2; null keys in 0).
+        rows += txn_rows([(key, req, q, t)], partition=(key or 0) % 2, start_seq=i)
     expected = [(r["partition"], r["seq"], r["key"], r["state"], r["stock_after"])
                 for r in model_judge(model_records(rows))]
     got = [(r.partition, r.seq, r.key, r.state, r.stock_after) for r in run_ledger(spark, rows)]

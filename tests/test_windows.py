@@ -79,15 +79,16 @@ def test_comparison_and_episodes(spark):
     assert len(eps) == 1 and eps[0].alerts == cmp[7].h_alerts
 
 
-times_st = st.lists(st.tuples(st.integers(1, 3), st.integers(0, 90), st.integers(0, 1)), min_size=1, max_size=60)
+# A key always lives in one log partition (here: key % 2).
+times_st = st.lists(st.tuples(st.integers(1, 3), st.integers(0, 90)), min_size=1, max_size=60)
 
 
 @settings(max_examples=10, deadline=None)
 @given(times_st)
 def test_windows_match_sequential_model(spark, events):
     rows = []
-    for i, (key, t, part) in enumerate(events):
-        rows += rejections([t], key=key, partition=part, start_seq=i)
+    for i, (key, t) in enumerate(events):
+        rows += rejections([t], key=key, partition=key % 2, start_seq=i)
     judged = model_judge(model_records(rows))
     for spec, flush in ((W.TUMBLING, False), (W.HOPPING, False), (W.HOPPING, True)):
         expected = model_windows(judged, spec.size_s, spec.hop_s, threshold=3, flush=flush)
