@@ -83,19 +83,21 @@ def is_unjudgeable(request: str = "request", quantity: str = "quantity"):
 
 
 def ledger_rows(extracted: DataFrame, require_time: bool = True) -> DataFrame:
-    """Rows that reach the ledger: keyed, timely (if required) and judgeable."""
-    cond = F.col("key").isNotNull() & ~F.coalesce(is_unjudgeable(), F.lit(False))
+    """Rows that reach the ledger: keyed and timely (if required).
+
+    SHIPPING rows without quantity reach the fold too; it passes them through
+    flagged ``quarantined`` without touching the stock, so the judged rows and
+    the quarantine come out of one pass.
+    """
+    cond = F.col("key").isNotNull()
     if require_time:
         cond = cond & is_timely()
     return extracted.filter(cond)
 
 
-def quarantined_shipments(extracted: DataFrame, require_time: bool = True) -> DataFrame:
-    """Keyed SHIPPING rows without quantity, with the quarantine reason."""
-    cond = F.col("key").isNotNull() & is_unjudgeable()
-    if require_time:
-        cond = cond & is_timely()
-    return extracted.filter(cond).withColumn("reason", F.lit("shipping_without_quantity"))
+def judgeable_rows(extracted: DataFrame, require_time: bool = True) -> DataFrame:
+    """Ledger rows without the SHIPPING rows that lack a quantity."""
+    return ledger_rows(extracted, require_time).filter(~F.coalesce(is_unjudgeable(), F.lit(False)))
 
 
 # ---------------------------------------------------------------------------
@@ -136,6 +138,7 @@ def _stock_fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state_out = [None] * n
         after = [None] * n
         event = [None] * n
+        held = [False] * n
         for i in range(n):
             k = keys[i]
             if k != cur_key:
@@ -147,20 +150,26 @@ def _stock_fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 tmax = times[i]
                 keep[i] = False
                 continue
+            r = req[i]
+            q = qty[i]
+            if r == "SHIPPING" and q is None:
+                # Cannot be judged: quarantined, nothing changes.
+                held[i] = True
+                state_out[i] = state_in[i]
+                after[i] = stock
+                event[i] = tmax
+                continue
             t = times[i]
             if t is not None and (tmax is None or t > tmax):
                 tmax = t
             event[i] = tmax
-            r = req[i]
             if r == "SHIPPING":
-                q = qty[i]
                 if stock < q:
                     state_out[i] = "REJECTED"
                 else:
                     stock -= q
                     state_out[i] = "APPROVED"
             elif r == "ADD":
-                q = qty[i]
                 if q is not None:
                     stock += q
                 state_out[i] = "APPROVED"
@@ -184,7 +193,8 @@ def _stock_fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(after, pa.int64()),
             pa.array(event, pa.int64()).cast(ts_type),
         ]
-        out_names += ["state", "extracted_time", "stock_after", "event_time"]
+        arrays.append(pa.array(held, pa.bool_()))
+        out_names += ["state", "extracted_time", "stock_after", "event_time", "quarantined"]
         out = pa.RecordBatch.from_arrays(arrays, names=out_names).filter(mask)
         if out.num_rows:
             yield out
@@ -199,6 +209,7 @@ def _fold_schema(df: DataFrame) -> T.StructType:
             T.StructField("extracted_time", T.TimestampType()),
             T.StructField("stock_after", T.LongType()),
             T.StructField("event_time", T.TimestampType()),
+            T.StructField("quarantined", T.BooleanType()),
         ]
     )
 
@@ -223,10 +234,11 @@ def seed_rows(seeds: DataFrame, like: DataFrame) -> DataFrame:
 def judge(rows: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
     """Judge ledger rows (output of :func:`ledger_rows`) per key in seq order.
 
-    Adds ``stock_after`` and ``event_time`` (the key's running maximum of
-    ``extracted_time``) and sets ``state`` to the verdict.  ``seeds`` is an
-    optional ``(key, stock, event_time)`` frame of starting states; keys without
-    a seed start at stock 0.
+    Adds ``stock_after``, ``event_time`` (the key's running maximum of
+    ``extracted_time`` over judged rows) and ``quarantined``, and sets ``state``
+    to the verdict.  ``seeds`` is an optional ``(key, stock, event_time)`` frame
+    of starting states; keys without a seed start at stock 0.  Use
+    :func:`judged_only` and :func:`quarantine_of` to split the result.
     """
     d = rows.select(*TRANSACTION_COLUMNS, "extracted_time").withColumn("_seed", F.lit(1))
     if seeds is not None:
@@ -238,6 +250,20 @@ def judge(rows: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
     return d.mapInArrow(_stock_fold, _fold_schema(d))
 
 
+def judged_only(folded: DataFrame) -> DataFrame:
+    """The judged rows of a fold (quarantined rows removed)."""
+    return folded.filter(~F.col("quarantined")).drop("quarantined")
+
+
+def quarantine_of(folded: DataFrame) -> DataFrame:
+    """The quarantined rows of a fold, with their reason."""
+    return (
+        folded.filter(F.col("quarantined"))
+        .drop("quarantined", "stock_after", "event_time")
+        .withColumn("reason", F.lit("shipping_without_quantity"))
+    )
+
+
 def stock_ledger(
     txn: DataFrame,
     *,
@@ -251,7 +277,7 @@ def stock_ledger(
     ``stock_after``) plus ``extracted_time`` and ``event_time``.
     """
     extracted = with_extracted_time(txn, partition_time_seed)
-    return judge(ledger_rows(extracted, require_time), seeds)
+    return judged_only(judge(ledger_rows(extracted, require_time), seeds))
 
 
 def ledger_columns(ledger: DataFrame) -> DataFrame:

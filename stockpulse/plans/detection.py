@@ -22,12 +22,12 @@ from stockpulse.operators import alerts as A
 from stockpulse.operators import ledger as L
 from stockpulse.operators import windows as W
 from stockpulse.schemas import ALERT_COLUMNS
-from stockpulse.sources.sinks import read_output, write_batch
+from stockpulse.sources.sinks import materialize, read_output, write_batch
 
 
 @dataclass
 class LedgerPass:
-    extracted: DataFrame  # de-duplicated records with extracted_time
+    folded: DataFrame  # every keyed, timely row through the fold (with ``quarantined``)
     ledger: DataFrame  # judged rows: ledger columns + extracted_time, event_time
     quarantine: DataFrame  # keyed SHIPPING rows without quantity
 
@@ -40,9 +40,8 @@ def ledger_pass(
     require_time: bool = True,
 ) -> LedgerPass:
     extracted = L.with_extracted_time(txn, partition_time_seed)
-    ledger = L.judge(L.ledger_rows(extracted, require_time), seeds)
-    quarantine = L.quarantined_shipments(extracted, require_time)
-    return LedgerPass(extracted, ledger, quarantine)
+    folded = L.judge(L.ledger_rows(extracted, require_time), seeds)
+    return LedgerPass(folded, L.judged_only(folded), L.quarantine_of(folded))
 
 
 def window_counts_for(ledger: DataFrame, specs: list[W.WindowSpec], flush: bool = False,
@@ -76,9 +75,9 @@ def run_alert_job(
     ``potential-fraud-alert`` and ``quarantine``, each written once per batch id.
     """
     spark = txn.sparkSession
-    lp = ledger_pass(txn)
-    write_batch(L.inventory_changelog(lp.ledger), out_dir, "inventory", batch_id)
-    write_batch(lp.quarantine, out_dir, "quarantine", batch_id)
+    folded = materialize(ledger_pass(txn).folded, out_dir, "ledger-pass", batch_id)
+    write_batch(L.inventory_changelog(L.judged_only(folded)), out_dir, "inventory", batch_id)
+    write_batch(L.quarantine_of(folded), out_dir, "quarantine", batch_id)
     changelog = read_output(spark, out_dir, "inventory").filter(F.col("batch_id") == str(batch_id))
     rejected = changelog_rejections(changelog)
     write_batch(rejected, out_dir, "rejected-transactions", batch_id)

@@ -17,7 +17,7 @@ from stockpulse.operators import windows as W
 from stockpulse.plans.detection import ledger_pass
 from stockpulse.schemas import CHANGELOG_COLUMNS, LEDGER_COLUMNS, SNAPSHOT_COLUMNS
 from stockpulse.session import new_work_dir
-from stockpulse.sources.sinks import read_output, write_batch
+from stockpulse.sources.sinks import materialize, read_output, write_batch
 from stockpulse.sources.snapshots import publish_snapshot
 from stockpulse.sources.tables import inventory_snapshot, transactions
 
@@ -67,7 +67,7 @@ def windowed_count(spark: SparkSession, tables_dir: str, size_s: int = 20, hop_s
 def keyed_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The generic keyed fold running the stock transition: stock after each record."""
     extracted = L.with_extracted_time(transactions(spark, tables_dir))
-    rows = L.ledger_rows(extracted)
+    rows = L.judgeable_rows(extracted)
     return L.keyed_fold(
         rows,
         L.stock_step,
@@ -141,8 +141,9 @@ def ledger_only(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     are observed as the ``ledger_log`` metrics of the write.
     """
     out_dir = out_dir or new_work_dir(spark, "ledger_only")
-    lp = ledger_pass(transactions(spark, tables_dir), require_time=False)
-    updates = L.inventory_changelog(lp.ledger).drop("event_time").withColumn(
+    folded = materialize(ledger_pass(transactions(spark, tables_dir), require_time=False).folded,
+                         out_dir, "ledger-pass", batch_id)
+    updates = L.inventory_changelog(L.judged_only(folded)).drop("event_time").withColumn(
         "processing_time", F.current_timestamp()
     )
     updates = updates.observe(
@@ -151,7 +152,7 @@ def ledger_only(spark: SparkSession, tables_dir: str, out_dir: str | None = None
         F.count(F.when(F.col("latest_transaction.state") == "REJECTED", 1)).alias("rejections"),
     )
     write_batch(updates, out_dir, "inventory", batch_id)
-    write_batch(lp.quarantine, out_dir, "quarantine", batch_id)
+    write_batch(L.quarantine_of(folded), out_dir, "quarantine", batch_id)
     written = read_output(spark, out_dir, "inventory").filter(F.col("batch_id") == str(batch_id))
     judged = written.select("key", "partition", "seq", "processing_time", "latest_transaction.*")
     write_batch(L.rejected_transactions(judged), out_dir, "rejected-transactions", batch_id)
@@ -185,7 +186,7 @@ def resume_ledger_of(txn: DataFrame, snapshot: DataFrame) -> DataFrame:
         F.col("quantity").alias("stock"),
         F.col("last_update").alias("event_time"),
     )
-    return L.judge(L.ledger_rows(fresh), seeds)
+    return L.judged_only(L.judge(L.ledger_rows(fresh), seeds))
 
 
 def resume_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

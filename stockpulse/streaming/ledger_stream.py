@@ -77,7 +77,8 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, out_dir: str,
         seeds=prev.keys,
         partition_time_seed=prev.partitions.select("partition", "partition_time"),
     )
-    ledger = lp.ledger.persist(StorageLevel.MEMORY_AND_DISK)
+    folded = lp.folded.persist(StorageLevel.MEMORY_AND_DISK)
+    ledger = L.judged_only(folded)
     changelog = L.inventory_changelog(ledger)
 
     if outputs.inventory:
@@ -86,7 +87,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, out_dir: str,
         write_batch(L.rejected_transactions(ledger).select(*TRANSACTION_COLUMNS, "event_time"),
                     out_dir, "rejected-transactions", batch_id)
     if outputs.quarantine:
-        write_batch(lp.quarantine, out_dir, "quarantine", batch_id)
+        write_batch(L.quarantine_of(folded), out_dir, "quarantine", batch_id)
 
     # Windows: new on-time pairs, merged into the open windows, closed ones emitted.
     w = W.prepare_rejections(ledger, prev.partitions.select("partition", "stream_time"))
@@ -139,7 +140,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, out_dir: str,
         latest = L.current_inventory(changelog)
         current = prev.current.join(latest.select("key"), "key", "left_anti").unionByName(latest)
     save_state(LedgerState(keys, partitions, windows, current), state_dir, batch_id)
-    for d in (judged_windows, ledger, fresh):
+    for d in (judged_windows, folded, fresh):
         d.unpersist()
 
 

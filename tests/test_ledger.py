@@ -119,7 +119,7 @@ def test_matches_sequential_model(spark, specs):
 
 def test_generic_keyed_fold_equals_ledger_stock(spark):
     rows = txn_rows([(1, "ADD", 5, 0), (1, "SHIPPING", 9, 1), (1, "SHIPPING", 3, 2), (2, "ADD", 1, 3)])
-    d = L.ledger_rows(L.with_extracted_time(frame(spark, rows)))
+    d = L.judgeable_rows(L.with_extracted_time(frame(spark, rows)))
     from pyspark.sql import types as T
     folded = L.keyed_fold(d, L.stock_step, lambda k: 0, T.LongType(), columns=("request", "quantity"))
     assert sorted((r.key, r.seq, r.state) for r in folded.collect()) == [(1, 0, 5), (1, 1, 5), (1, 2, 2), (2, 3, 1)]
