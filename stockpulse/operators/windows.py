@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.operators.clock import final_clock, running_max
 from stockpulse.operators.ledger import rejected_transactions
+from stockpulse.session import cut
 
 
 @dataclass(frozen=True)
@@ -143,7 +144,13 @@ class WindowedRejections:
 
 
 def prepare_rejections(ledger: DataFrame, stream_seed: DataFrame | None = None) -> WindowedRejections:
-    rejected = rejected_transactions(ledger).select("partition", "seq", "key", "event_time")
+    """Rejected rows with their stream time, and each partition's closing time.
+
+    The rejected rows (four columns) are checkpointed first: both clocks and
+    the per-bucket summary read them, and the ledger fold behind them must
+    run only once.
+    """
+    rejected = cut(rejected_transactions(ledger).select("partition", "seq", "key", "event_time"))
     return WindowedRejections(
         rejected=with_stream_time(rejected, stream_seed),
         closing=closing_times(rejected, stream_seed),

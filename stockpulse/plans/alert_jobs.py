@@ -142,7 +142,8 @@ def flushed_fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_comparison_of(ledger: DataFrame, threshold: int = A.DEFAULT_THRESHOLD) -> DataFrame:
     """Per key with a rejection: totals, alerts, peaks, first alert, who caught it."""
-    closed = window_counts_for(ledger, BOTH)
+    w = W.prepare_rejections(ledger)
+    closed = W.final_window_counts(w, BOTH)
     per_kind = closed.groupBy("key").agg(
         *[
             F.count(F.when((F.col("window_kind") == k) & (F.col("rejected_count") >= threshold), 1)).alias(
@@ -161,9 +162,7 @@ def window_comparison_of(ledger: DataFrame, threshold: int = A.DEFAULT_THRESHOLD
             for k, p in (("tumbling", "t"), ("hopping", "h"))
         ],
     )
-    rejections = (
-        ledger.filter(F.col("state") == "REJECTED").groupBy("key").agg(F.count(F.lit(1)).alias("rejections"))
-    )
+    rejections = w.rejected.groupBy("key").agg(F.count(F.lit(1)).alias("rejections"))
     d = rejections.join(per_kind, "key", "left")
     t = F.coalesce(F.col("t_alerts"), F.lit(0))
     h = F.coalesce(F.col("h_alerts"), F.lit(0))

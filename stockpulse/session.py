@@ -96,3 +96,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zip_path)
     sc._stockpulse_shipped = True
+
+
+def cut(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where a frame with expensive lineage (the ledger fold) feeds several
+    branches of a plan - a running clock joins a per-bucket summary of the same
+    rows back onto them - so the expensive part runs once and a lost executor
+    re-reads the checkpoint instead of recomputing it.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
