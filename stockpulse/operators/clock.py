@@ -42,18 +42,20 @@ def running_max(
     seed: DataFrame | None = None,
     width: int = DEFAULT_BUCKET_WIDTH,
     mark_repeats: str | None = None,
+    tiebreak: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add ``out``: the max of ``value`` over earlier rows of the same ``part``.
 
     ``inclusive`` also counts the row itself.  ``seed`` is an optional
     ``(part, seed_value)`` frame giving a starting value per partition (the
     clock carried over from an earlier run).  ``mark_repeats`` names a boolean
-    column set on every copy after the first of a row with the same
-    ``(part, order)``; copies are identical, so which one survives is moot.
+    column set on every row after the first with the same ``(part, order)``;
+    ``tiebreak`` columns order such rows (ascending, nulls first), so the row
+    kept is the same on every run even if repeats were not identical.
     """
     bucket = "_clock_bucket"
     d = df.withColumn(bucket, seq_bucket(F.col(order), width))
-    w = Window.partitionBy(part, bucket).orderBy(order)
+    w = Window.partitionBy(part, bucket).orderBy(order, *tiebreak)
     frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     d = d.withColumn("_clock_within", F.max(value).over(frame))
     if mark_repeats:

@@ -47,11 +47,15 @@ _LONG_MIN, _LONG_MAX = -(1 << 63), (1 << 63) - 1
 # ---------------------------------------------------------------------------
 
 
+# Order among records sharing (partition, seq): the first one is kept.
+REPEAT_ORDER = ("key", "txn_time", "request", "quantity", "price", "item_id", "item_name", "state", "txn_count")
+
+
 def with_extracted_time(txn: DataFrame, partition_time_seed: DataFrame | None = None) -> DataFrame:
     """Drop repeated records and add ``extracted_time``.
 
     Records repeated with the same ``(partition, seq)`` are copies and count
-    once.  ``extracted_time`` is the payload ``txn_time``, or, when that is null,
+    once (the first in ``REPEAT_ORDER`` is kept).  ``extracted_time`` is the payload ``txn_time``, or, when that is null,
     the partition time: the highest ``txn_time`` among lower-seq records of the
     same partition over all keys (null keys included).  ``partition_time_seed``
     is an optional ``(partition, partition_time)`` frame carried over from
@@ -64,6 +68,7 @@ def with_extracted_time(txn: DataFrame, partition_time_seed: DataFrame | None =
         inclusive=False,
         seed=partition_time_seed,
         mark_repeats="_repeat",
+        tiebreak=REPEAT_ORDER,
     )
     return (
         d.filter(~F.col("_repeat"))
