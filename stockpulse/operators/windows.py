@@ -143,14 +143,18 @@ class WindowedRejections:
     closing: DataFrame  # (partition, final_stream_time)
 
 
-def prepare_rejections(ledger: DataFrame, stream_seed: DataFrame | None = None) -> WindowedRejections:
+def prepare_rejections(ledger: DataFrame, stream_seed: DataFrame | None = None,
+                       checkpoint: bool = True) -> WindowedRejections:
     """Rejected rows with their stream time, and each partition's closing time.
 
     The rejected rows (four columns) are checkpointed first: both clocks and
     the per-bucket summary read them, and the ledger fold behind them must
-    run only once.
+    run only once.  Pass ``checkpoint=False`` when ``ledger`` is already a
+    written table or persisted.
     """
-    rejected = cut(rejected_transactions(ledger).select("partition", "seq", "key", "event_time"))
+    rejected = rejected_transactions(ledger).select("partition", "seq", "key", "event_time")
+    if checkpoint:
+        rejected = cut(rejected)
     return WindowedRejections(
         rejected=with_stream_time(rejected, stream_seed),
         closing=closing_times(rejected, stream_seed),

@@ -45,15 +45,15 @@ def ledger_pass(
 
 
 def window_counts_for(ledger: DataFrame, specs: list[W.WindowSpec], flush: bool = False,
-                      stream_seed: DataFrame | None = None) -> DataFrame:
+                      stream_seed: DataFrame | None = None, checkpoint: bool = True) -> DataFrame:
     """Final (or, with ``flush``, all) window counts of every spec, unioned."""
-    return W.final_window_counts(W.prepare_rejections(ledger, stream_seed), specs, flush)
+    return W.final_window_counts(W.prepare_rejections(ledger, stream_seed, checkpoint), specs, flush)
 
 
 def alerts_for(ledger: DataFrame, specs: list[W.WindowSpec], threshold: int = A.DEFAULT_THRESHOLD,
-               flush: bool = False) -> DataFrame:
+               flush: bool = False, checkpoint: bool = True) -> DataFrame:
     """Alerts (``window_kind`` + alert columns, ``closed`` when flushing)."""
-    counts = A.threshold_filter(window_counts_for(ledger, specs, flush), threshold)
+    counts = A.threshold_filter(window_counts_for(ledger, specs, flush, checkpoint=checkpoint), threshold)
     return A.format_alerts(counts, ("closed",) if flush else ())
 
 
@@ -82,7 +82,7 @@ def run_alert_job(
     rejected = changelog_rejections(changelog)
     write_batch(rejected, out_dir, "rejected-transactions", batch_id)
     judged = rejected.select("key", "partition", "seq", "event_time", "state")
-    alerts = alerts_for(judged, specs, threshold)
+    alerts = alerts_for(judged, specs, threshold, checkpoint=False)
     write_batch(alerts, out_dir, "potential-fraud-alert", batch_id)
     return read_output(spark, out_dir, "potential-fraud-alert").filter(
         F.col("batch_id") == str(batch_id)

@@ -152,13 +152,25 @@ def ledger_only(spark: SparkSession, tables_dir: str, out_dir: str | None = None
         F.count(F.when(F.col("latest_transaction.state") == "REJECTED", 1)).alias("rejections"),
     )
     write_batch(updates, out_dir, "inventory", batch_id)
-    write_batch(L.quarantine_of(folded), out_dir, "quarantine", batch_id)
     written = read_output(spark, out_dir, "inventory").filter(F.col("batch_id") == str(batch_id))
+    write_batch(update_log(written), out_dir, "update-log", batch_id)
+    write_batch(L.quarantine_of(folded), out_dir, "quarantine", batch_id)
     judged = written.select("key", "partition", "seq", "processing_time", "latest_transaction.*")
     write_batch(L.rejected_transactions(judged), out_dir, "rejected-transactions", batch_id)
     return written.drop("batch_id")
 
 
+def update_log(updates: DataFrame) -> DataFrame:
+    """One log line per inventory update: item, verdict and stock after it."""
+    t = "latest_transaction"
+    line = F.format_string(
+        "itemId %s %s %s of %s -> %s, stock now %s",
+        F.col("item_id"), F.col(f"{t}.request"), F.col(f"{t}.quantity"), F.col("item_name"),
+        F.col(f"{t}.state"), F.col("quantity"),
+    )
+    return updates.select("key", "partition", "seq", "processing_time", line.alias("line"))
+
+
 # ---------------------------------------------------------------------------
 # Resuming from a saved snapshot
 # ---------------------------------------------------------------------------

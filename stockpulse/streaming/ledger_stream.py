@@ -90,7 +90,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, out_dir: str,
         write_batch(L.quarantine_of(folded), out_dir, "quarantine", batch_id)
 
     # Windows: new on-time pairs, merged into the open windows, closed ones emitted.
-    w = W.prepare_rejections(ledger, prev.partitions.select("partition", "stream_time"))
+    w = W.prepare_rejections(ledger, prev.partitions.select("partition", "stream_time"), checkpoint=False)
     new_counts = W.window_counts(W.window_pairs(w.rejected, outputs.specs).filter("on_time"))
     group = ["window_kind", "grace_us", "partition", "key", "window_start", "window_end"]
     merged = (
