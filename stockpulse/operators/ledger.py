@@ -47,8 +47,10 @@ _LONG_MIN, _LONG_MAX = -(1 << 63), (1 << 63) - 1
 # ---------------------------------------------------------------------------
 
 
-# Order among records sharing (partition, seq): the first one is kept.
-REPEAT_ORDER = ("key", "txn_time", "request", "quantity", "price", "item_id", "item_name", "state", "txn_count")
+# Order among records sharing (partition, seq): the first one is kept.  Only
+# the fields that decide verdicts and times take part, so the choice never
+# forces a read of payload columns (names can be long) a plan does not need.
+REPEAT_ORDER = ("key", "txn_time", "request", "quantity", "state")
 
 
 def with_extracted_time(txn: DataFrame, partition_time_seed: DataFrame | None = None) -> DataFrame:
@@ -236,7 +238,12 @@ def seed_rows(seeds: DataFrame, like: DataFrame) -> DataFrame:
     return seeds.select(*cols)
 
 
-def judge(rows: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+# Columns the fold itself reads; everything else is payload carried along.
+FOLD_CORE = ("key", "partition", "seq", "quantity", "request", "state")
+
+
+def judge(rows: DataFrame, seeds: DataFrame | None = None,
+          carry: tuple[str, ...] | None = None) -> DataFrame:
     """Judge ledger rows (output of :func:`ledger_rows`) per key in seq order.
 
     Adds ``stock_after``, ``event_time`` (the key's running maximum of
@@ -244,8 +251,14 @@ def judge(rows: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
     to the verdict.  ``seeds`` is an optional ``(key, stock, event_time)`` frame
     of starting states; keys without a seed start at stock 0.  Use
     :func:`judged_only` and :func:`quarantine_of` to split the result.
+
+    ``carry`` names the payload columns to pass through (default: every
+    transaction column).  Python workers see only what is selected here, and
+    the optimizer prunes everything else down to the scan, so a plan that needs
+    only verdicts and times never ships item names through the fold.
     """
-    d = rows.select(*TRANSACTION_COLUMNS, "extracted_time").withColumn("_seed", F.lit(1))
+    cols = TRANSACTION_COLUMNS if carry is None else [*FOLD_CORE, *[c for c in carry if c not in FOLD_CORE]]
+    d = rows.select(*cols, "extracted_time").withColumn("_seed", F.lit(1))
     if seeds is not None:
         present = d.select("key").distinct()
         s = seeds.join(present, "key", "left_semi")

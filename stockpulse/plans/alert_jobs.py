@@ -26,7 +26,8 @@ BOTH = [W.TUMBLING, W.HOPPING]
 
 
 def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ledger_pass(transactions(spark, tables_dir)).ledger
+    """Verdicts and event times only: windows need no transaction payload."""
+    return ledger_pass(transactions(spark, tables_dir), carry=()).ledger
 
 
 def tumbling_fraud_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -38,9 +38,11 @@ def ledger_pass(
     seeds: DataFrame | None = None,
     partition_time_seed: DataFrame | None = None,
     require_time: bool = True,
+    carry: tuple[str, ...] | None = None,
 ) -> LedgerPass:
+    """Partition time, then the fold; ``carry`` limits the payload (see ``judge``)."""
     extracted = L.with_extracted_time(txn, partition_time_seed)
-    folded = L.judge(L.ledger_rows(extracted, require_time), seeds)
+    folded = L.judge(L.ledger_rows(extracted, require_time), seeds, carry)
     return LedgerPass(folded, L.judged_only(folded), L.quarantine_of(folded))
 
 

@@ -22,8 +22,8 @@ from stockpulse.sources.snapshots import publish_snapshot
 from stockpulse.sources.tables import inventory_snapshot, transactions
 
 
-def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ledger_pass(transactions(spark, tables_dir)).ledger
+def _ledger(spark: SparkSession, tables_dir: str, carry: tuple[str, ...] | None = None) -> DataFrame:
+    return ledger_pass(transactions(spark, tables_dir), carry=carry).ledger
 
 
 def stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,14 +53,14 @@ def rejected_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload time, partition-time fallback and the key's running maximum."""
-    return _ledger(spark, tables_dir).select(
+    return _ledger(spark, tables_dir, carry=("txn_time",)).select(
         "partition", "seq", "key", "txn_time", "extracted_time", "event_time"
     )
 
 
 def windowed_count(spark: SparkSession, tables_dir: str, size_s: int = 20, hop_s: int = 20) -> DataFrame:
     """Rejections per key and window, with no lateness or closing rule."""
-    rejected = L.rejected_transactions(_ledger(spark, tables_dir))
+    rejected = L.rejected_transactions(_ledger(spark, tables_dir, carry=()))
     return W.plain_window_counts(rejected, size_s, hop_s)
 
 
@@ -81,7 +81,7 @@ def keyed_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_ledger_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-key reconciliation totals of the ledger."""
-    led = _ledger(spark, tables_dir)
+    led = _ledger(spark, tables_dir, carry=())
     ship_ok = (F.col("request") == "SHIPPING") & (F.col("state") == "APPROVED")
     rej_ship = (F.col("request") == "SHIPPING") & (F.col("state") == "REJECTED")
     return led.groupBy("key").agg(
@@ -101,7 +101,7 @@ def item_ledger_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approved and rejected shipments per key and event-time hour."""
-    led = _ledger(spark, tables_dir).filter(
+    led = _ledger(spark, tables_dir, carry=()).filter(
         (F.col("request") == "SHIPPING") | (F.col("state") == "REJECTED")
     )
     return led.groupBy("key", F.date_trunc("hour", "event_time").alias("hour_start")).agg(

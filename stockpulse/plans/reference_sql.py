@@ -11,8 +11,7 @@ JUDGED_CTE = """
 WITH RECURSIVE src AS (
   SELECT * FROM txn_events
   QUALIFY row_number() OVER (PARTITION BY "partition", seq ORDER BY key NULLS FIRST, txn_time NULLS FIRST,
-      request NULLS FIRST, quantity NULLS FIRST, price NULLS FIRST, item_id NULLS FIRST, item_name NULLS FIRST,
-      state NULLS FIRST, txn_count NULLS FIRST) = 1
+      request NULLS FIRST, quantity NULLS FIRST, state NULLS FIRST) = 1
 ), timed AS (
   SELECT *, coalesce(txn_time, max(txn_time) OVER (PARTITION BY "partition" ORDER BY seq
                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS extracted_time
