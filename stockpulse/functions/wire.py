@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WIRE_TIME_FORMAT = "dd-MM-yyyy hh:mm:ss"
+WIRE_TIME_FORMAT_24H = "dd-MM-yyyy HH:mm:ss"
 _TIME_TEXT = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
 
 
@@ -28,13 +29,21 @@ def key_from_bytes(raw: Column) -> Column:
     return F.when(F.octet_length(raw) == 8, F.conv(F.hex(raw), 16, -10).cast("long"))
 
 
-def time_to_text(ts: Column) -> Column:
-    """The 12-hour wire text of a timestamp (fractions dropped)."""
-    return F.date_format(ts, WIRE_TIME_FORMAT)
+def time_to_text(ts: Column, clock: str = "12h") -> Column:
+    """The wire text of a timestamp (fractions dropped).
 
+    ``clock="12h"`` is the wire default (no AM/PM marker); ``"24h"`` writes
+    hours 00-23 and round-trips exactly to the second.
+    """
+    return F.date_format(ts, WIRE_TIME_FORMAT_24H if clock == "24h" else WIRE_TIME_FORMAT)
 
-def time_from_text(text: Column) -> Column:
-    """Parse wire time text; null when the text is not of the wire form."""
+
+def time_from_text(text: Column, clock: str = "12h") -> Column:
+    """Parse wire time text; null when the text is not of the wire form.
+
+    On the 12-hour clock hour 12 means 0; with ``clock="24h"`` hours are
+    taken as written.
+    """
     part = [F.regexp_extract(text, _TIME_TEXT, i).try_cast("int") for i in range(1, 7)]
     day, month, year, hour, minute, second = part
     ok = (
@@ -45,7 +54,7 @@ def time_from_text(text: Column) -> Column:
         & minute.between(0, 59)
         & second.between(0, 59)
     )
-    hour0 = F.when(hour == 12, F.lit(0)).otherwise(hour)
+    hour0 = hour if clock == "24h" else F.when(hour == 12, F.lit(0)).otherwise(hour)
     first = F.make_timestamp(year, month, F.lit(1), hour0, minute, second.cast("decimal(8,6)"))
     rolled = F.timestamp_micros(F.unix_micros(first) + (day - 1).cast("long") * F.lit(86_400_000_000))
     return F.when(ok, rolled)

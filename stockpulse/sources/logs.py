@@ -27,6 +27,29 @@ def read_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     return raw.select("partition", "offset", "key", "value", F.col("timestamp").alias("log_time"))
 
 
+def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """A Kafka topic as a stream from its earliest offset, in the log-record columns."""
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+        .load()
+    )
+    return raw.select("partition", "offset", "key", "value", F.col("timestamp").alias("log_time"))
+
+
+def write_kafka(records: DataFrame, servers: str, topic: str) -> None:
+    """Append ``key``/``value`` records to a Kafka topic."""
+    (
+        records.select("key", "value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .save()
+    )
+
+
 def transaction_source(raw: DataFrame) -> DataFrame:
     """Records of a transaction topic, copies once, key decoded, value as text."""
     return raw.dropDuplicates(["partition", "offset"]).select(

@@ -62,13 +62,13 @@ def _millis(json_text: Column, field: str, value: Column) -> Column:
     return F.when(value.rlike(r"^-?[0-9]+$") & ~quoted, value.try_cast("long"))
 
 
-def _wire_time(text_value: Column, millis: Column) -> tuple[Column, Column]:
+def _wire_time(text_value: Column, millis: Column, clock: str = "12h") -> tuple[Column, Column]:
     """(time, is_bad) of a time field given as text or as epoch millis."""
-    parsed = F.coalesce(time_from_millis(millis), time_from_text(text_value))
+    parsed = F.coalesce(time_from_millis(millis), time_from_text(text_value, clock))
     return parsed, _bad(text_value, parsed)
 
 
-def parse_transaction(df: DataFrame, text: str, out: str) -> DataFrame:
+def parse_transaction(df: DataFrame, text: str, out: str, clock: str = "12h") -> DataFrame:
     """Add struct ``out``: the transaction fields of JSON column ``text`` plus ``reason``.
 
     The JSON is parsed once into helper columns (a projection of its own, which
@@ -88,7 +88,7 @@ def parse_transaction(df: DataFrame, text: str, out: str) -> DataFrame:
     price_val = pc["price"].try_cast(PRICE)
     price = F.when(~_has(keys, "price"), F.lit(0).cast(PRICE)).otherwise(price_val)
     count = _long(pc["count"]).try_cast("int")
-    txn_time, bad_time = _wire_time(pc["time"], F.col(ms))
+    txn_time, bad_time = _wire_time(pc["time"], F.col(ms), clock)
     state = F.when(~_has(keys, "state"), F.lit("CREATED")).otherwise(pc["state"])
     request = pc["transactionRequest"]
     reason = (
@@ -139,11 +139,12 @@ def dedupe_records(raw: DataFrame, cols: list[str]) -> DataFrame:
     return raw.dropDuplicates(cols)
 
 
-def decode_transactions(raw: DataFrame) -> DataFrame:
+def decode_transactions(raw: DataFrame, clock: str = "12h") -> DataFrame:
     """Raw transaction records to typed rows with ``reason`` (null = decoded).
 
     Input columns ``partition, offset, key, value`` (copies already dropped).
     Output: ``partition, seq, key``, the transaction fields and ``reason``.
+    ``clock`` selects the time text form (see ``functions.wire``).
     """
     d = raw.select(
         "partition",
@@ -151,7 +152,7 @@ def decode_transactions(raw: DataFrame) -> DataFrame:
         F.col("key").alias("_raw_key"),
         F.col("value").cast("string").alias("_text"),
     )
-    d = parse_transaction(d, "_text", "_t")
+    d = parse_transaction(d, "_text", "_t", clock)
     return d.select(
         "partition",
         "seq",
@@ -257,8 +258,8 @@ def decode_alerts(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def transaction_json(prefix: str = "") -> Column:
-    """A transaction as the wire JSON object (nulls written, 12-hour time)."""
+def transaction_json(prefix: str = "", clock: str = "12h") -> Column:
+    """A transaction as the wire JSON object (nulls written, wire time text)."""
     c = (lambda n: F.col(f"{prefix}{n}")) if prefix else F.col
     return F.struct(
         c("item_id").alias("itemId"),
@@ -266,7 +267,7 @@ def transaction_json(prefix: str = "") -> Column:
         c("quantity").alias("quantity"),
         c("price").alias("price"),
         c("txn_count").alias("count"),
-        time_to_text(c("txn_time")).alias("time"),
+        time_to_text(c("txn_time"), clock).alias("time"),
         c("state").alias("state"),
         c("request").alias("transactionRequest"),
     )
@@ -279,13 +280,13 @@ def to_value(obj: Column) -> Column:
     return F.encode(F.to_json(obj, _JSON_OPTS), "UTF-8")
 
 
-def encode_transactions(txn: DataFrame) -> DataFrame:
+def encode_transactions(txn: DataFrame, clock: str = "12h") -> DataFrame:
     """Typed transactions to ``partition, seq, key`` (8 bytes) and ``value``."""
     return txn.select(
         "partition",
         "seq",
         key_to_bytes(F.col("key")).alias("key"),
-        to_value(transaction_json()).alias("value"),
+        to_value(transaction_json(clock=clock)).alias("value"),
     )
 
 

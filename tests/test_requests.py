@@ -62,3 +62,14 @@ def test_bulk_valid_prefix(spark):
     sent = R.as_transactions(el.filter(R.is_sent_prefix())).collect()
     assert [(r.position, r.txn_time) for r in sent] == [(0, (RECEIVED + dt.timedelta(seconds=1)).replace(tzinfo=None))]
     assert el.filter(F.col("error").isNull()).count() == 2  # quarantine mode sends both valid ones
+
+
+def test_error_policies(spark):
+    bulk = "[" + ",".join([obj(), obj('"nope"'), obj()]) + "]"
+    b = bodies(spark, [(R.BULK_ROUTE, bulk)])
+    stop, refused = R.ingest(b, "stop")
+    quarantine, _ = R.ingest(b, "quarantine")
+    assert stop.count() == 1 and quarantine.count() == 2 and refused.count() == 1
+    failing, _ = R.ingest(b, "fail")
+    with pytest.raises(Exception):
+        failing.collect()

@@ -84,3 +84,10 @@ def test_inventory_and_alert_decoding(spark):
     al = Wire.decode_alerts(spark.createDataFrame([record('{"itemId":3,"message":"m"}'), record("[1", offset=1)], LOG))
     a = {r.offset: r for r in al.collect()}
     assert a[0].reason is None and a[0].rejected_count is None and a[1].reason == "malformed_json"
+
+
+def test_twenty_four_hour_clock_round_trips(spark):
+    ts = [dt.datetime(2026, 5, 4, 13, 5, 7), dt.datetime(2026, 5, 4, 12, 30)]
+    df = spark.createDataFrame([(t,) for t in ts], "t timestamp")
+    back = df.select(time_from_text(time_to_text(F.col("t"), "24h"), "24h")).collect()
+    assert [r[0] for r in back] == ts
