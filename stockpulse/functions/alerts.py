@@ -1,6 +1,6 @@
 """Alert and audit-line texts.
 
-The wording is part of the output contract of the alert topic: consumers match
+The wording is part of the alert topic's record format: consumers match
 on it, so it is kept exactly, including spacing.
 """
 
