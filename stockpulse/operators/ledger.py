@@ -111,9 +111,6 @@ def judgeable_rows(extracted: DataFrame, require_time: bool = True) -> DataFrame
 # The fold
 # ---------------------------------------------------------------------------
 
-_FOLD_IN = TRANSACTION_COLUMNS + ["extracted_time", "_seed"]
-
-
 def _ts_to_ints(arr: pa.Array) -> list:
     return pc.cast(arr, pa.int64()).to_pylist()
 

@@ -12,11 +12,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpulse.sources.sinks import _hadoop_path
+from stockpulse.sources.sinks import hadoop_path
 
 
 def _versions(spark: SparkSession, snapshot_dir: str) -> list[str]:
-    p, fs = _hadoop_path(spark, snapshot_dir)
+    p, fs = hadoop_path(spark, snapshot_dir)
     if not fs.exists(p):
         return []
     names = [s.getPath().getName() for s in fs.listStatus(p)]
@@ -37,8 +37,8 @@ def publish_snapshot(df: DataFrame, snapshot_dir: str) -> str:
     versions = _versions(spark, base)
     nxt = int(versions[-1][1:]) + 1 if versions else 1
     target = f"{base}/v{nxt:08d}"
-    src, fs = _hadoop_path(spark, staging)
-    dst, _ = _hadoop_path(spark, target)
+    src, fs = hadoop_path(spark, staging)
+    dst, _ = hadoop_path(spark, target)
     if not fs.rename(src, dst):
         raise RuntimeError(f"could not publish snapshot version {target}")
     return target

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stockpulse.schemas import TXN_STRUCT, PRICE
-from stockpulse.sources.sinks import _hadoop_path, is_committed
+from stockpulse.sources.sinks import hadoop_path, is_committed
 
 KEYS_SCHEMA = T.StructType(
     [
@@ -83,7 +83,7 @@ def _complete(spark: SparkSession, path: str, tables) -> bool:
 
 
 def latest_version(spark: SparkSession, state_dir: str, below: int, tables=TABLES) -> int | None:
-    p, fs = _hadoop_path(spark, state_dir)
+    p, fs = hadoop_path(spark, state_dir)
     if not fs.exists(p):
         return None
     versions = []
