@@ -247,3 +247,29 @@ def snapshot_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None =
     path = publish_snapshot(snapshot_upsert_of(snapshot, changelog, txn), f"{out_dir}/snapshot")
     return spark.read.parquet(path)
 
+
+
+def hot_item_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item: judged rows and rejections, their shares of the whole ledger,
+    and the item's rank by rows.
+
+    An item's ledger is folded serially, so the items at the top of this report
+    bound the run time of the fold stage; operators use it to spot them.
+    Shares and ranks are computed over the per-item table (one row per item),
+    never over the transactions themselves.
+    """
+    from pyspark.sql import Window
+
+    per_item = _ledger(spark, tables_dir, carry=()).groupBy("key").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("state") == "REJECTED", 1)).alias("rejections"),
+    )
+    everything = Window.partitionBy()
+    return per_item.select(
+        "key",
+        "rows",
+        "rejections",
+        (F.col("rows") / F.sum("rows").over(everything)).alias("row_share"),
+        (F.col("rejections") / F.sum("rejections").over(everything)).alias("rejection_share"),
+        F.rank().over(Window.orderBy(F.desc("rows"))).alias("rank"),
+    )

@@ -133,3 +133,13 @@ SELECT r.key, r.rejections, coalesce(p.t_alerts, 0) AS t_alerts, coalesce(p.h_al
             WHEN coalesce(p.t_alerts, 0) > 0 THEN 'tumbling_only'
             WHEN coalesce(p.h_alerts, 0) > 0 THEN 'hopping_only' ELSE 'neither' END AS caught_by
 FROM rejections r LEFT JOIN per_key p USING (key)"""
+
+HOT_ITEM_REPORT_SQL = JUDGED_CTE + """
+, per_item AS (
+  SELECT key, count(*) AS "rows", count(*) FILTER (WHERE state = 'REJECTED') AS rejections FROM judged GROUP BY key
+)
+SELECT key, "rows", rejections,
+       "rows" / sum("rows") OVER () AS row_share,
+       rejections / sum(rejections) OVER () AS rejection_share,
+       rank() OVER (ORDER BY "rows" DESC) AS rank
+FROM per_item"""

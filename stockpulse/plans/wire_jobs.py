@@ -218,3 +218,36 @@ def raw_log_tumbling_alerts(spark: SparkSession, tables_dir: str, out_dir: str |
 def raw_log_hopping_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the raw topic, then the hopping alert job on what decodes."""
     return _raw_alert_job(spark, tables_dir, out_dir or new_work_dir(spark, "raw_log_hopping"), W.HOPPING)
+
+
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined and refused records per source and reason.
+
+    Sources: undecodable transaction-topic and output-topic records, SHIPPING
+    rows without quantity in the typed log, and refused request elements or
+    bodies.  Each source is reduced to counts before the union.
+    """
+    from stockpulse.plans.ingest import request_error_report
+
+    raw = Wire.quarantined(Wire.decode_transactions(Wire.spread(raw_transaction_log(spark, tables_dir))))
+    txn_log = raw.dropDuplicates(["partition", "seq"]).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
+    outputs = Wire.spread(output_log(spark, tables_dir)).dropDuplicates(["topic", "partition", "offset"])
+    per_topic = []
+    for topic, decode in ((INVENTORY_TOPIC, Wire.decode_inventory_updates), (ALERT_TOPIC, Wire.decode_alerts)):
+        q = Wire.quarantined(decode(outputs.filter(F.col("topic") == topic)))
+        per_topic.append(q.groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
+                         .withColumn("source", F.lit(f"output_log:{topic}")))
+    rej = Wire.quarantined(Wire.decode_transactions(outputs.filter(F.col("topic") == REJECTED_TOPIC)))
+    per_topic.append(rej.groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
+                     .withColumn("source", F.lit(f"output_log:{REJECTED_TOPIC}")))
+    shipments = L.quarantine_of(ledger_pass(transactions(spark, tables_dir), carry=()).folded).groupBy(
+        "reason"
+    ).agg(F.count(F.lit(1)).alias("records"))
+    requests = request_error_report(spark, tables_dir).groupBy(F.col("error").alias("reason")).agg(
+        F.sum("requests").alias("records")
+    )
+    out = txn_log.withColumn("source", F.lit("txn_log"))
+    for part in [*per_topic, shipments.withColumn("source", F.lit("txn_events")),
+                 requests.withColumn("source", F.lit("request_bodies"))]:
+        out = out.unionByName(part)
+    return out.select("source", "reason", F.col("records").cast("long").alias("records"))

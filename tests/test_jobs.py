@@ -113,3 +113,11 @@ def test_decoders_write_quarantine(spark, sf001, tmp_out, name):
     out = getattr(wire_jobs, name)(spark, sf001, out_dir=tmp_out)
     assert out.count() > 0
     assert read_output(spark, tmp_out, "quarantine").count() > 0
+
+
+def test_quarantine_report_agrees_with_its_sources(spark, sf001):
+    rep = {(r.source, r.reason): r.records for r in wire_jobs.quarantine_report(spark, sf001).collect()}
+    errors = {r.error: r.requests for r in ingest.request_error_report(spark, sf001)
+              .groupBy("error").agg(F.sum("requests").alias("requests")).collect()}
+    assert {k[1]: v for k, v in rep.items() if k[0] == "request_bodies"} == errors
+    assert rep.get(("txn_events", "shipping_without_quantity"), 0) > 0

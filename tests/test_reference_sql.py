@@ -22,6 +22,7 @@ CASES = [
     ("window_comparison", alert_jobs.window_comparison, S.WINDOW_COMPARISON_SQL),
     ("tumbling_fraud_alerts", alert_jobs.tumbling_fraud_alerts, S.TUMBLING_ALERTS_SQL),
     ("hopping_fraud_alerts", alert_jobs.hopping_fraud_alerts, S.HOPPING_ALERTS_SQL),
+    ("hot_item_report", ledger_views.hot_item_report, S.HOT_ITEM_REPORT_SQL),
 ]
 
 
