@@ -273,3 +273,29 @@ def hot_item_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("rejections") / F.sum("rejections").over(everything)).alias("rejection_share"),
         F.rank().over(Window.orderBy(F.desc("rows"))).alias("rank"),
     )
+
+
+def snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare each saved snapshot row with the stock the log itself reaches.
+
+    The log is judged from empty stock up to each partition's committed offset
+    (the records the snapshot claims to have applied); one row per item in the
+    snapshot or in that replay, with both stocks and their difference
+    (``drift``; null when either side is missing).
+    """
+    txn = transactions(spark, tables_dir)
+    snapshot = inventory_snapshot(spark, tables_dir)
+    applied = txn.join(F.broadcast(committed_offsets(snapshot)), "partition").filter(
+        F.col("seq") <= F.col("committed_seq")
+    ).drop("committed_seq")
+    replayed = ledger_pass(applied, carry=()).ledger.groupBy("key").agg(
+        F.max_by("stock_after", "seq").alias("replayed_quantity")
+    ).withColumnRenamed("key", "item_id")
+    saved = snapshot.select("item_id", "partition", F.col("quantity").alias("snapshot_quantity"))
+    return saved.join(replayed, "item_id", "full").select(
+        "item_id",
+        "partition",
+        "snapshot_quantity",
+        "replayed_quantity",
+        (F.col("snapshot_quantity") - F.col("replayed_quantity")).alias("drift"),
+    )

@@ -121,3 +121,20 @@ def test_quarantine_report_agrees_with_its_sources(spark, sf001):
               .groupBy("error").agg(F.sum("requests").alias("requests")).collect()}
     assert {k[1]: v for k, v in rep.items() if k[0] == "request_bodies"} == errors
     assert rep.get(("txn_events", "shipping_without_quantity"), 0) > 0
+
+
+def test_snapshot_drift_on_made_up_tables(spark, tmp_path):
+    from helpers import frame, txn_rows
+
+    rows = txn_rows([(1, "ADD", 10, 0), (1, "SHIPPING", 4, 1), (2, "ADD", 5, 2), (1, "ADD", 100, 3)])
+    frame(spark, rows).write.parquet(str(tmp_path / "txn_events.parquet"))
+    snap = spark.createDataFrame(
+        [(1, 0, 1, "x", 6, None, None, None), (3, 0, 1, "y", 7, None, None, None)],
+        "item_id long, partition int, committed_seq long, item_name string, quantity long, "
+        "price decimal(18,2), last_update timestamp, latest_transaction string",
+    )
+    snap.write.parquet(str(tmp_path / "inventory_snapshot.parquet"))
+    got = {r.item_id: (r.snapshot_quantity, r.replayed_quantity, r.drift)
+           for r in ledger_views.snapshot_drift(spark, str(tmp_path)).collect()}
+    # Offsets 0 and 1 were applied: item 1 reached 10 - 4 = 6, item 2's row (seq 2) was not applied.
+    assert got == {1: (6, 6, 0), 3: (7, None, None)}
