@@ -48,6 +48,11 @@ def _long(text: Column) -> Column:
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("long"))
 
 
+def _whole(text: Column) -> Column:
+    """A count given as a number or numeric string; fractions truncate toward zero."""
+    return text.try_cast("decimal(38,6)").try_cast("long")
+
+
 def _bad(text: Column, parsed: Column) -> Column:
     return text.isNotNull() & parsed.isNull()
 
@@ -84,7 +89,7 @@ def parse_transaction(df: DataFrame, text: str, out: str, clock: str = "12h") ->
     df = df.withColumn(ms, _millis(F.col(text), "time", F.col(p)["time"]))
     pc, keys = F.col(p), F.col(k)
     item_id = _long(pc["itemId"])
-    quantity = pc["quantity"].try_cast("decimal(38,6)").try_cast("long")
+    quantity = _whole(pc["quantity"])
     price_val = pc["price"].try_cast(PRICE)
     price = F.when(~_has(keys, "price"), F.lit(0).cast(PRICE)).otherwise(price_val)
     count = _long(pc["count"]).try_cast("int")
@@ -187,7 +192,7 @@ def decode_inventory_updates(raw: DataFrame) -> DataFrame:
     d = parse_transaction(d.withColumn("_nested", F.col("_p.latestTransaction")), "_nested", "_n")
     p, keys = F.col("_p"), F.col("_k")
     item_id = _long(p["itemId"])
-    qty = _long(p["quantity"])
+    qty = _whole(p["quantity"])
     price_val = p["price"].try_cast(PRICE)
     last_update, bad_time = _wire_time(p["lastUpdate"], F.col("_ms"))
 
@@ -235,7 +240,7 @@ def decode_alerts(raw: DataFrame) -> DataFrame:
     )
     p = F.col("_p")
     item_id = _long(p["itemId"])
-    count = _long(p["rejectedTransactionCount"])
+    count = _whole(p["rejectedTransactionCount"])
     reason = (
         _record_reason(F.col("_raw_key"), F.col("_text"))
         .when(F.col("_k").isNull(), F.lit("malformed_json"))

@@ -79,3 +79,62 @@ def test_stream_equals_batch_across_restarts(spark, tmp_path):
     exp_inv = batch_ledger.select("partition", "seq", "stock_after")
     assert inv.count() == exp_inv.count()
     assert inv.exceptAll(exp_inv).count() == 0
+
+
+def test_request_stream_publishes_like_batch(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from stockpulse.plans.ingest import publish_requests
+    from stockpulse.sources import requests as R
+    from stockpulse.streaming import request_stream
+
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def body(i):
+        return f'{{"itemId":{i % 5},"itemName":"n","quantity":{i},"price":1.005,"requestState":"add"}}'
+
+    # Made-up request bodies: singles, bulk lists (one with a bad element), one malformed body.
+    bodies = []
+    for i in range(40):
+        when = t0 + dt.timedelta(seconds=3 * i)
+        if i % 7 == 3:
+            items = [body(i), body(i + 1), body(i + 2)]
+            if i == 10:
+                items[1] = items[1].replace('"add"', '"nope"')
+            bodies.append((i, when, R.BULK_ROUTE, "[" + ",".join(items) + "]"))
+        elif i == 20:
+            bodies.append((i, when, R.SINGLE_ROUTE, '{"itemId": 1 "quantity": 2}'))
+        else:
+            bodies.append((i, when, R.SINGLE_ROUTE, body(i)))
+    schema = pa.schema([("body_id", pa.int64()), ("received_at", pa.timestamp("us", tz="UTC")),
+                        ("route", pa.string()), ("body", pa.string())])
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    files = []
+    for n, (lo, hi) in enumerate([(0, 12), (12, 13), (13, 40)]):
+        path = staged / f"bodies-{n}.parquet"
+        pq.write_table(pa.Table.from_pylist(
+            [dict(zip(schema.names, b)) for b in bodies[lo:hi]], schema=schema), str(path))
+        os.utime(path, (1000 + n, 1000 + n))
+        files.append(str(path))
+    source = tmp_path / "source"
+    source.mkdir()
+    ckpt, out = str(tmp_path / "ckpt"), str(tmp_path / "out")
+    for phase in (files[:1], files[1:]):
+        for f in phase:
+            os.link(f, source / os.path.basename(f))
+        request_stream.start_request_stream(request_stream.bodies_stream(spark, str(source)), ckpt, out).awaitTermination()
+    request_stream.flush_pending(spark, ckpt, out)
+    got = request_stream.published(spark, out)
+
+    frame_ = spark.createDataFrame(bodies, "body_id long, received_at timestamp, route string, body string")
+    sent, _ = R.ingest(frame_, "stop")
+    expected = publish_requests(sent, str(tmp_path / "batch"), "b")
+    cols = [c for c in expected.columns if c not in ("partition", "seq")]
+    assert got.count() == expected.count() > 0
+    assert got.select(*cols).exceptAll(expected.select(*cols)).count() == 0
+    w = Window.partitionBy("partition").orderBy("txn_time", "body_id", "position")
+    assert got.withColumn("prev", F.lag("seq").over(w)).filter(F.col("prev") >= F.col("seq")).count() == 0
