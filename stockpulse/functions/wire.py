@@ -44,10 +44,11 @@ def time_from_text(text: Column, clock: str = "12h") -> Column:
     On the 12-hour clock hour 12 means 0; with ``clock="24h"`` hours are
     taken as written.
     """
-    part = [F.regexp_extract(text, _TIME_TEXT, i).try_cast("int") for i in range(1, 7)]
-    day, month, year, hour, minute, second = part
+    ok_form = text.rlike(_TIME_TEXT)
+    parts = F.split(F.when(ok_form, text), "[- :]")
+    day, month, year, hour, minute, second = [parts.getItem(i).try_cast("int") for i in range(6)]
     ok = (
-        text.rlike(_TIME_TEXT)
+        ok_form
         & day.between(1, 31)
         & month.between(1, 12)
         & hour.between(0, 23)

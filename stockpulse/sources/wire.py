@@ -67,12 +67,6 @@ def _millis(json_text: Column, field: str, value: Column) -> Column:
     return F.when(value.rlike(r"^-?[0-9]+$") & ~quoted, value.try_cast("long"))
 
 
-def _wire_time(text_value: Column, millis: Column, clock: str = "12h") -> tuple[Column, Column]:
-    """(time, is_bad) of a time field given as text or as epoch millis."""
-    parsed = F.coalesce(time_from_millis(millis), time_from_text(text_value, clock))
-    return parsed, _bad(text_value, parsed)
-
-
 def parse_transaction(df: DataFrame, text: str, out: str, clock: str = "12h") -> DataFrame:
     """Add struct ``out``: the transaction fields of JSON column ``text`` plus ``reason``.
 
@@ -88,36 +82,41 @@ def parse_transaction(df: DataFrame, text: str, out: str, clock: str = "12h") ->
     )
     df = df.withColumn(ms, _millis(F.col(text), "time", F.col(p)["time"]))
     pc, keys = F.col(p), F.col(k)
-    item_id = _long(pc["itemId"])
-    quantity = _whole(pc["quantity"])
-    price_val = pc["price"].try_cast(PRICE)
-    price = F.when(~_has(keys, "price"), F.lit(0).cast(PRICE)).otherwise(price_val)
-    count = _long(pc["count"]).try_cast("int")
-    txn_time, bad_time = _wire_time(pc["time"], F.col(ms), clock)
-    state = F.when(~_has(keys, "state"), F.lit("CREATED")).otherwise(pc["state"])
+    # Typed fields first, as columns of their own, so each is computed once ...
+    typed = {
+        "item_id": _long(pc["itemId"]),
+        "quantity": _whole(pc["quantity"]),
+        "price_val": pc["price"].try_cast(PRICE),
+        "txn_count": _long(pc["count"]).try_cast("int"),
+        "txn_time": F.coalesce(time_from_millis(F.col(ms)), time_from_text(pc["time"], clock)),
+        "state": F.when(~_has(keys, "state"), F.lit("CREATED")).otherwise(pc["state"]),
+    }
+    df = df.select("*", *[e.alias(f"{out}_{n}") for n, e in typed.items()])
+    c = {n: F.col(f"{out}_{n}") for n in typed}
     request = pc["transactionRequest"]
+    # ... then the verdict on the record, which reads those columns.
     reason = (
         F.when(keys.isNull(), F.lit("malformed_json"))
-        .when(_bad(pc["itemId"], item_id), F.lit("bad_item_id"))
-        .when(_bad(pc["quantity"], quantity), F.lit("bad_quantity"))
-        .when(_bad(pc["price"], price_val), F.lit("bad_price"))
-        .when(_bad(pc["count"], count), F.lit("bad_count"))
-        .when(bad_time, F.lit("bad_time"))
-        .when(state.isNotNull() & ~state.isin(*STATES), F.lit("bad_state"))
+        .when(_bad(pc["itemId"], c["item_id"]), F.lit("bad_item_id"))
+        .when(_bad(pc["quantity"], c["quantity"]), F.lit("bad_quantity"))
+        .when(_bad(pc["price"], c["price_val"]), F.lit("bad_price"))
+        .when(_bad(pc["count"], c["txn_count"]), F.lit("bad_count"))
+        .when(_bad(pc["time"], c["txn_time"]), F.lit("bad_time"))
+        .when(c["state"].isNotNull() & ~c["state"].isin(*STATES), F.lit("bad_state"))
         .when(request.isNotNull() & ~request.isin(*REQUEST_TYPES), F.lit("bad_request"))
     )
     fields = F.struct(
-        item_id.alias("item_id"),
+        c["item_id"].alias("item_id"),
         pc["itemName"].alias("item_name"),
-        quantity.alias("quantity"),
-        price.alias("price"),
-        count.alias("txn_count"),
-        txn_time.alias("txn_time"),
-        state.alias("state"),
+        c["quantity"].alias("quantity"),
+        F.when(~_has(keys, "price"), F.lit(0).cast(PRICE)).otherwise(c["price_val"]).alias("price"),
+        c["txn_count"].alias("txn_count"),
+        c["txn_time"].alias("txn_time"),
+        c["state"].alias("state"),
         request.alias("request"),
         reason.alias("reason"),
     )
-    return df.withColumn(out, fields).drop(p, k, ms)
+    return df.withColumn(out, fields).drop(p, k, ms, *[f"{out}_{n}" for n in typed])
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -191,10 +190,15 @@ def decode_inventory_updates(raw: DataFrame) -> DataFrame:
     d = d.withColumn("_ms", _millis(F.col("_text"), "lastUpdate", F.col("_p.lastUpdate")))
     d = parse_transaction(d.withColumn("_nested", F.col("_p.latestTransaction")), "_nested", "_n")
     p, keys = F.col("_p"), F.col("_k")
-    item_id = _long(p["itemId"])
-    qty = _whole(p["quantity"])
-    price_val = p["price"].try_cast(PRICE)
-    last_update, bad_time = _wire_time(p["lastUpdate"], F.col("_ms"))
+    d = d.select(
+        "*",
+        _long(p["itemId"]).alias("_item_id"),
+        _whole(p["quantity"]).alias("_qty"),
+        p["price"].try_cast(PRICE).alias("_price"),
+        F.coalesce(time_from_millis(F.col("_ms")), time_from_text(p["lastUpdate"])).alias("_last_update"),
+    )
+    item_id, qty, price_val, last_update = (F.col(c) for c in ("_item_id", "_qty", "_price", "_last_update"))
+    bad_time = _bad(p["lastUpdate"], last_update)
 
     def default(name, value, fallback):
         return F.when(~_has(keys, name), fallback).otherwise(value)
