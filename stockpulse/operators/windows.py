@@ -14,7 +14,7 @@ clock):
 * a window is final once ``window_end + grace <= stream_time``; windows still
   open at the end of the input are only reported when asked to flush.
 
-Assignment is arithmetic on epoch microseconds followed by one ``explode``, so
+Assignment is arithmetic on epoch microseconds after two ``explode`` steps, so
 any number of window settings expand in a single pass; counting is a partial-then-final hash aggregate keyed by
 ``(kind, key, window)``, so a hot item spreads over its many windows and each
 window is pre-counted map-side.
@@ -58,24 +58,16 @@ def closing_times(rejected: DataFrame, seed: DataFrame | None = None) -> DataFra
     return final_clock(rejected, "event_time", "final_stream_time", seed=seed)
 
 
-def _window_array(spec: WindowSpec, t_us):
-    """Array of ``struct(window_kind, grace_us, start_us)`` for one spec."""
+def _spec_struct(spec: WindowSpec):
     size = int(spec.size_s) * 1_000_000
     hop = int(spec.hop_s) * 1_000_000
-    phase = (int(spec.phase_s) % int(spec.hop_s)) * 1_000_000
-    rel = t_us - F.lit(phase)
-    last = rel - F.pmod(rel, F.lit(hop)) + F.lit(phase)
-    n = -(-size // hop)
-    starts = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: last - i * F.lit(hop))
-    starts = F.filter(starts, lambda s: (s > t_us - F.lit(size)) & (s >= F.lit(0)))
-    return F.transform(
-        starts,
-        lambda s: F.struct(
-            F.lit(spec.kind).alias("window_kind"),
-            F.lit(size).alias("size_us"),
-            F.lit(int(spec.grace_s) * 1_000_000).alias("grace_us"),
-            s.alias("start_us"),
-        ),
+    return F.struct(
+        F.lit(spec.kind).alias("window_kind"),
+        F.lit(size).alias("size_us"),
+        F.lit(hop).alias("hop_us"),
+        F.lit((int(spec.phase_s) % int(spec.hop_s)) * 1_000_000).alias("phase_us"),
+        F.lit(int(spec.grace_s) * 1_000_000).alias("grace_us"),
+        F.lit(-(-size // hop)).alias("windows"),
     )
 
 
@@ -83,21 +75,28 @@ def assign_windows(rows: DataFrame, specs, time_col: str = "event_time") -> Data
     """One row per ``(row, spec, window)`` whose window holds ``time_col``.
 
     Adds ``window_kind``, ``window_start``, ``window_end`` and ``grace_us``.  All
-    specs expand in one generator pass over the input, so comparing several
-    window settings reads the rejected rows once.
+    specs expand in one pass: each row meets the constant list of specs, then
+    the offsets ``0..ceil(size/hop)-1`` back from its latest window start, and
+    plain arithmetic and a filter keep the windows that hold it and start at or
+    after the epoch.  Only generators and arithmetic are involved, so the stage
+    stays in generated code.
     """
     if isinstance(specs, WindowSpec):
         specs = [specs]
+    d = rows.withColumn("_s", F.explode(F.array(*[_spec_struct(s) for s in specs])))
+    d = d.withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_s.windows") - 1)))
     t_us = F.unix_micros(F.col(time_col))
-    arrays = [_window_array(s, t_us) for s in specs]
-    allw = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
+    rel = t_us - F.col("_s.phase_us")
+    start = rel - F.pmod(rel, F.col("_s.hop_us")) + F.col("_s.phase_us") - F.col("_i") * F.col("_s.hop_us")
+    d = d.withColumn("_start", start).filter(
+        (F.col("_start") > t_us - F.col("_s.size_us")) & (F.col("_start") >= 0)
+    )
     return (
-        rows.withColumn("_w", F.explode(allw))
-        .withColumn("window_kind", F.col("_w.window_kind"))
-        .withColumn("window_start", F.timestamp_micros(F.col("_w.start_us")))
-        .withColumn("window_end", F.timestamp_micros(F.col("_w.start_us") + F.col("_w.size_us")))
-        .withColumn("grace_us", F.col("_w.grace_us"))
-        .drop("_w")
+        d.withColumn("window_kind", F.col("_s.window_kind"))
+        .withColumn("window_start", F.timestamp_micros(F.col("_start")))
+        .withColumn("window_end", F.timestamp_micros(F.col("_start") + F.col("_s.size_us")))
+        .withColumn("grace_us", F.col("_s.grace_us"))
+        .drop("_s", "_i", "_start")
     )
 
 
