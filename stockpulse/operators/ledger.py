@@ -309,8 +309,11 @@ def judged_transaction():
     return F.struct(*[F.col(c) for c in TXN_FIELDS])
 
 
-def inventory_changelog(ledger: DataFrame) -> DataFrame:
-    """One inventory update per judged row: stock after it, that row's fields."""
+def inventory_changelog(ledger: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One inventory update per judged row: stock after it, that row's fields.
+
+    ``keep`` names extra columns of ``ledger`` to carry along.
+    """
     return ledger.select(
         "key",
         "partition",
@@ -322,6 +325,7 @@ def inventory_changelog(ledger: DataFrame) -> DataFrame:
         F.col("txn_time").alias("last_update"),
         judged_transaction().alias("latest_transaction"),
         "event_time",
+        *keep,
     )
 
 

@@ -22,7 +22,7 @@ from stockpulse.operators import alerts as A
 from stockpulse.operators import ledger as L
 from stockpulse.operators import windows as W
 from stockpulse.schemas import ALERT_COLUMNS
-from stockpulse.sources.sinks import materialize, read_output, write_batch
+from stockpulse.sources.sinks import read_output, write_batch
 
 
 @dataclass
@@ -73,14 +73,19 @@ def run_alert_job(
 ) -> DataFrame:
     """Judge, write the three outputs and the quarantine, return the alerts.
 
-    Outputs under ``out_dir``: ``inventory`` (every update), ``rejected-transactions``,
-    ``potential-fraud-alert`` and ``quarantine``, each written once per batch id.
+    Outputs under ``out_dir``, each written once per batch id: ``ledger``
+    (every inventory update, ``output=inventory``, and every quarantined
+    shipment, ``output=quarantine``, from a single write of the fold),
+    ``rejected-transactions`` and ``potential-fraud-alert``.  Use
+    :func:`inventory_output` and :func:`quarantine_output` to read the first.
     """
     spark = txn.sparkSession
-    folded = materialize(ledger_pass(txn).folded, out_dir, "ledger-pass", batch_id)
-    write_batch(L.inventory_changelog(L.judged_only(folded)), out_dir, "inventory", batch_id)
-    write_batch(L.quarantine_of(folded), out_dir, "quarantine", batch_id)
-    changelog = read_output(spark, out_dir, "inventory").filter(F.col("batch_id") == str(batch_id))
+    folded = ledger_pass(txn).folded.withColumn(
+        "output", F.when(F.col("quarantined"), F.lit("quarantine")).otherwise(F.lit("inventory"))
+    )
+    write_batch(L.inventory_changelog(folded, keep=("output",)), out_dir, "ledger", batch_id,
+                partition_by=("output",))
+    changelog = inventory_output(spark, out_dir, batch_id)
     rejected = changelog_rejections(changelog)
     write_batch(rejected, out_dir, "rejected-transactions", batch_id)
     judged = rejected.select("key", "partition", "seq", "event_time", "state")
@@ -91,5 +96,23 @@ def run_alert_job(
     )
 
 
+def _ledger_output(spark, out_dir: str, batch_id, output: str) -> DataFrame:
+    return (
+        read_output(spark, out_dir, "ledger")
+        .filter((F.col("batch_id") == str(batch_id)) & (F.col("output") == output))
+        .drop("batch_id", "output")
+    )
+
+
+def inventory_output(spark, out_dir: str, batch_id: str | int = "full") -> DataFrame:
+    """The inventory updates an alert job wrote."""
+    return _ledger_output(spark, out_dir, batch_id, "inventory")
+
+
+def quarantine_output(spark, out_dir: str, batch_id: str | int = "full") -> DataFrame:
+    """The quarantined shipments an alert job wrote (stock unchanged, as read)."""
+    return _ledger_output(spark, out_dir, batch_id, "quarantine")
+
+
 def alert_columns(alerts: DataFrame) -> DataFrame:
     return alerts.select(*ALERT_COLUMNS)

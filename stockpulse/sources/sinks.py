@@ -33,11 +33,19 @@ def batch_path(out_dir: str, name: str, batch_id: str | int) -> str:
     return f"{out_dir.rstrip('/')}/{name}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, out_dir: str, name: str, batch_id: str | int = 0) -> str:
-    """Write ``df`` as batch ``batch_id`` of output ``name`` unless already committed."""
+def write_batch(df: DataFrame, out_dir: str, name: str, batch_id: str | int = 0,
+                partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as batch ``batch_id`` of output ``name`` unless already committed.
+
+    ``partition_by`` splits the batch into sub-folders by those columns, so one
+    write can hold several outputs and each reader prunes to its own part.
+    """
     path = batch_path(out_dir, name, batch_id)
     if not is_committed(df.sparkSession, path):
-        df.write.mode("overwrite").parquet(path)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
     return path
 
 
