@@ -17,7 +17,7 @@ from stockpulse.operators import windows as W
 from stockpulse.plans.detection import ledger_pass
 from stockpulse.schemas import CHANGELOG_COLUMNS, LEDGER_COLUMNS, SNAPSHOT_COLUMNS
 from stockpulse.session import new_work_dir
-from stockpulse.sources.sinks import materialize, read_output, write_batch
+from stockpulse.sources.sinks import read_output, write_batch
 from stockpulse.sources.snapshots import publish_snapshot
 from stockpulse.sources.tables import inventory_snapshot, transactions
 
@@ -136,28 +136,37 @@ def ledger_only(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                 batch_id: str | int = "full") -> DataFrame:
     """Ledger without windows, stamped with processing time.
 
-    Writes ``inventory``, ``rejected-transactions`` and ``quarantine`` under
-    ``out_dir`` and returns the inventory output.  Update and rejection totals
-    are observed as the ``ledger_log`` metrics of the write.
+    Writes ``ledger`` (inventory updates and quarantined shipments, one
+    partitioned write), ``update-log`` (a line per update) and
+    ``rejected-transactions`` under ``out_dir``, and returns the inventory
+    updates.  Update, rejection and quarantine totals are observed as the
+    ``ledger_log`` metrics of the write.
     """
     out_dir = out_dir or new_work_dir(spark, "ledger_only")
-    folded = materialize(ledger_pass(transactions(spark, tables_dir), require_time=False).folded,
-                         out_dir, "ledger-pass", batch_id)
-    updates = L.inventory_changelog(L.judged_only(folded)).drop("event_time").withColumn(
-        "processing_time", F.current_timestamp()
+    folded = ledger_pass(transactions(spark, tables_dir), require_time=False).folded.withColumn(
+        "output", F.when(F.col("quarantined"), F.lit("quarantine")).otherwise(F.lit("inventory"))
     )
-    updates = updates.observe(
-        "ledger_log",
-        F.count(F.lit(1)).alias("updates"),
-        F.count(F.when(F.col("latest_transaction.state") == "REJECTED", 1)).alias("rejections"),
+    records = (
+        L.inventory_changelog(folded, keep=("output",))
+        .drop("event_time")
+        .withColumn("processing_time", F.current_timestamp())
+        .observe(
+            "ledger_log",
+            F.count(F.when(F.col("output") == "inventory", 1)).alias("updates"),
+            F.count(F.when(F.col("latest_transaction.state") == "REJECTED", 1)).alias("rejections"),
+            F.count(F.when(F.col("output") == "quarantine", 1)).alias("quarantined"),
+        )
+    )
+    write_batch(records, out_dir, "ledger", batch_id, partition_by=("output",))
+    written = (
+        read_output(spark, out_dir, "ledger")
+        .filter((F.col("batch_id") == str(batch_id)) & (F.col("output") == "inventory"))
+        .drop("batch_id", "output")
     )
-    write_batch(updates, out_dir, "inventory", batch_id)
-    written = read_output(spark, out_dir, "inventory").filter(F.col("batch_id") == str(batch_id))
     write_batch(update_log(written), out_dir, "update-log", batch_id)
-    write_batch(L.quarantine_of(folded), out_dir, "quarantine", batch_id)
     judged = written.select("key", "partition", "seq", "processing_time", "latest_transaction.*")
     write_batch(L.rejected_transactions(judged), out_dir, "rejected-transactions", batch_id)
-    return written.drop("batch_id")
+    return written
 
 
 def update_log(updates: DataFrame) -> DataFrame:
