@@ -138,3 +138,93 @@ def test_snapshot_drift_on_made_up_tables(spark, tmp_path):
            for r in ledger_views.snapshot_drift(spark, str(tmp_path)).collect()}
     # Offsets 0 and 1 were applied: item 1 reached 10 - 4 = 6, item 2's row (seq 2) was not applied.
     assert got == {1: (6, 6, 0), 3: (7, None, None)}
+
+
+def test_window_assignment_laws(spark, sf001):
+    rejected = ledger_views.rejected_transactions(spark, sf001).count()
+    tw = alert_jobs.tumbling_windows(spark, sf001)
+    hw = alert_jobs.hopping_windows(spark, sf001)
+    assert tw.count() == rejected and hw.count() == 10 * rejected
+    for w in (tw, hw):
+        outside = w.filter((F.col("event_time") < F.col("window_start")) | (F.col("event_time") >= F.col("window_end")))
+        assert outside.count() == 0
+    assert tw.select("partition", "seq", "window_start").exceptAll(hw.select("partition", "seq", "window_start")).count() == 0
+
+
+def test_rejections_are_oversized_shipments(spark, sf001):
+    led = ledger_views.stock_ledger(spark, sf001)
+    rej = led.filter("state = 'REJECTED'")
+    judged = rej.filter("request = 'SHIPPING'")
+    # A rejected shipment leaves the stock as it was, and that stock is below the quantity.
+    assert judged.filter(F.col("stock_after") >= F.col("quantity")).count() == 0
+    assert rej.filter("request = 'ADD'").count() == 0
+
+
+def test_publish_offsets_ascend_with_source_order(spark, sf001, tmp_out):
+    from pyspark.sql import Window
+
+    pub = wire_jobs.publish_transactions(spark, sf001, out_dir=tmp_out)
+    w = Window.partitionBy("partition").orderBy("source_seq")
+    assert pub.withColumn("p", F.lag("offset").over(w)).filter(F.col("p") >= F.col("offset")).count() == 0
+    assert pub.count() == spark.read.parquet(f"{sf001}/txn_events.parquet").select("partition", "seq").distinct().count()
+
+
+def test_inventory_encoding_round_trip(spark, sf001):
+    enc = wire_jobs.encode_inventory_updates(spark, sf001)
+    raw = enc.select("partition", F.col("seq").alias("offset"), "key", "value",
+                     F.lit(None).cast("timestamp").alias("log_time"))
+    back = Wire.decoded(Wire.decode_inventory_updates(raw))
+    src = ledger_views.inventory_changelog(spark, sf001)
+    cols = ["key", "item_id", "item_name", "quantity", "price"]
+    assert back.count() == src.count()
+    got = back.select(F.col("offset").alias("seq"), *cols, F.col("latest_transaction.state").alias("st"))
+    exp = src.select("seq", *cols, F.col("latest_transaction.state").alias("st"))
+    assert got.exceptAll(exp).count() == 0
+
+
+def test_raw_log_job_equals_alert_job_on_decoded_log(spark, data_root, tmp_path):
+    sf = f"{data_root}/sf0.1"
+    decoded = wire_jobs.decode_transactions(spark, sf, out_dir=str(tmp_path / "d"))
+    decoded.write.parquet(str(tmp_path / "t" / "txn_events.parquet"))
+    direct = alert_jobs.hopping_fraud_alerts(spark, str(tmp_path / "t"), out_dir=str(tmp_path / "a"))
+    raw = wire_jobs.raw_log_hopping_alerts(spark, sf, out_dir=str(tmp_path / "b"))
+    assert raw.count() == direct.count() > 0
+    assert raw.exceptAll(direct).count() == 0
+
+
+def test_ledger_only_judges_rows_without_time(spark, tmp_path):
+    from helpers import frame, txn_rows
+
+    rows = txn_rows([(1, "ADD", 5, None), (1, "SHIPPING", 3, None), (1, "SHIPPING", 9, 4), (2, "SHIPPING", None, 5)])
+    frame(spark, rows).write.parquet(str(tmp_path / "txn_events.parquet"))
+    out = ledger_views.ledger_only(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+    got = sorted((r.seq, r.quantity, r.latest_transaction.state) for r in out.collect())
+    assert got == [(0, 5, "APPROVED"), (1, 2, "APPROVED"), (2, 2, "REJECTED")]
+    assert out.filter(F.col("processing_time").isNull()).count() == 0
+    logged = read_output(spark, str(tmp_path / "out"), "update-log").count()
+    assert logged == 3
+
+
+def test_resume_on_made_up_tables(spark, tmp_path):
+    from helpers import frame, txn_rows
+
+    # Offsets 0..1 were applied before the stop; item 1 had 7 in stock then.
+    rows = txn_rows([(1, "ADD", 100, 0), (2, "ADD", 1, 1), (1, "SHIPPING", 5, 2), (2, "SHIPPING", 2, None),
+                     (3, "SHIPPING", 1, 3)])
+    frame(spark, rows).write.parquet(str(tmp_path / "txn_events.parquet"))
+    snap = spark.createDataFrame(
+        [(1, 0, 1, "x", 7, None, None, None)],
+        "item_id long, partition int, committed_seq long, item_name string, quantity long, "
+        "price decimal(18,2), last_update timestamp, "
+        "latest_transaction struct<item_id:bigint,item_name:string,quantity:bigint,price:decimal(18,2),"
+        "txn_count:int,txn_time:timestamp,state:string,request:string>",
+    )
+    snap.write.parquet(str(tmp_path / "inventory_snapshot.parquet"))
+    out = ledger_views.resume_ledger(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+    got = sorted((r.seq, r.key, r.state, r.stock_after) for r in out.collect())
+    # Item 2 has no snapshot row: it restarts from 0, so its shipment of 2 is rejected.  Its
+    # time-less row takes the partition time, which the skipped rows still set.
+    assert got == [(2, 1, "APPROVED", 2), (3, 2, "REJECTED", 0), (4, 3, "REJECTED", 0)]
+    snap_new = ledger_views.snapshot_upsert(spark, str(tmp_path), out_dir=str(tmp_path / "s"))
+    rows_new = {r.item_id: (r.quantity, r.committed_seq) for r in snap_new.collect()}
+    assert rows_new == {1: (2, 4), 2: (0, 4), 3: (0, 4)}
