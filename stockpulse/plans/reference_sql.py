@@ -143,3 +143,84 @@ SELECT key, "rows", rejections,
        rejections / sum(rejections) OVER () AS rejection_share,
        rank() OVER (ORDER BY "rows" DESC) AS rank
 FROM per_item"""
+
+
+# Request elements: bodies to elements (or malformed bodies), fields, checks.
+REQUEST_ELEMENTS_CTE = """
+WITH b AS (
+  SELECT body_id, route, received_at, body,
+         CASE WHEN json_valid(body) THEN json_type(body) END AS jt
+  FROM request_bodies
+), lists AS (
+  SELECT *, CASE WHEN jt = 'ARRAY' THEN json_extract(body, '$[*]') END AS items FROM b
+), el AS (
+  SELECT body_id, route, received_at, 0 AS position, body::JSON AS e FROM lists
+  WHERE route = '/inventory/transaction' AND jt = 'OBJECT'
+  UNION ALL
+  SELECT body_id, route, received_at, (g.i - 1)::INTEGER AS position, items[g.i] AS e
+  FROM lists, LATERAL (SELECT unnest(range(1, len(items) + 1)) AS i) g
+  WHERE route = '/inventory/transactions' AND len(items) > 0
+    AND list_bool_and(list_transform(items, lambda x: json_type(x) = 'OBJECT'))
+), parsed AS (
+  SELECT body_id, route, received_at, position,
+         CASE WHEN json_type(e, '$.itemId') IN ('BIGINT', 'UBIGINT') THEN json_extract(e, '$.itemId')::BIGINT END AS item_id,
+         json_extract_string(e, '$.itemName') AS item_name,
+         CASE WHEN json_type(e, '$.quantity') IN ('BIGINT', 'UBIGINT') THEN json_extract(e, '$.quantity')::BIGINT
+              WHEN json_type(e, '$.quantity') = 'VARCHAR' AND regexp_full_match(trim(json_extract_string(e, '$.quantity')), '-?[0-9]+')
+              THEN TRY_CAST(trim(json_extract_string(e, '$.quantity')) AS BIGINT) END AS quantity,
+         CASE WHEN json_type(e, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(e, '$.price')::DOUBLE END AS price,
+         json_extract_string(e, '$.requestState') AS request_state
+  FROM el
+), checked AS (
+  SELECT *, CASE WHEN upper(request_state) IN ('ADD', 'SHIPPING') THEN upper(request_state) END AS request,
+         TRY_CAST(printf('%.2f', price) AS DECIMAL(18,2)) AS price_rounded
+  FROM parsed
+), elements AS (
+  SELECT *, CASE WHEN request IS NULL THEN 'request_type' WHEN price_rounded IS NULL THEN 'price'
+                 WHEN quantity IS NULL THEN 'quantity' END AS error
+  FROM checked
+), malformed AS (
+  SELECT body_id, route FROM b WHERE NOT EXISTS (SELECT 1 FROM el WHERE el.body_id = b.body_id)
+)"""
+
+_TXN_TIME = ("CASE WHEN route = '/inventory/transactions' "
+             "THEN received_at + to_seconds(position + 1) ELSE received_at END")
+
+VALIDATE_REQUESTS_SQL = REQUEST_ELEMENTS_CTE + """
+SELECT body_id, position, error FROM elements
+UNION ALL
+SELECT body_id, NULL::INTEGER AS position, 'malformed' AS error FROM malformed"""
+
+NORMALIZE_REQUEST_SQL = REQUEST_ELEMENTS_CTE + """
+SELECT body_id, position, request_state, request FROM elements"""
+
+ROUND_PRICE_SQL = REQUEST_ELEMENTS_CTE + """
+SELECT body_id, position, price, price_rounded FROM elements WHERE price IS NOT NULL"""
+
+BUILD_TRANSACTIONS_SQL = REQUEST_ELEMENTS_CTE + f"""
+SELECT body_id, position, item_id, item_name, quantity, price_rounded AS price, NULL::INTEGER AS txn_count,
+       {_TXN_TIME} AS txn_time, 'CREATED' AS state, request
+FROM elements WHERE error IS NULL"""
+
+REQUEST_ERROR_REPORT_SQL = REQUEST_ELEMENTS_CTE + """
+SELECT route, error, count(*) AS requests, count(DISTINCT body_id) AS bodies
+FROM (SELECT body_id, route, error FROM elements WHERE error IS NOT NULL
+      UNION ALL SELECT body_id, route, 'malformed' FROM malformed)
+GROUP BY route, error"""
+
+_SENT_COLUMNS = f"""body_id, position, item_id AS key, item_id, item_name, quantity, price_rounded AS price,
+       NULL::INTEGER AS txn_count, {_TXN_TIME} AS txn_time, 'CREATED' AS state, request"""
+
+INGEST_REQUESTS_SQL = REQUEST_ELEMENTS_CTE + f"""
+SELECT {_SENT_COLUMNS} FROM elements WHERE route = '/inventory/transaction' AND error IS NULL"""
+
+INGEST_REQUEST_BATCHES_SQL = REQUEST_ELEMENTS_CTE + f"""
+, firsts AS (
+  SELECT *, min(position) FILTER (WHERE error IS NOT NULL) OVER (PARTITION BY body_id) AS first_invalid
+  FROM elements WHERE route = '/inventory/transactions'
+)
+SELECT {_SENT_COLUMNS} FROM firsts
+WHERE error IS NULL AND (first_invalid IS NULL OR position < first_invalid)"""
+
+INGEST_REQUESTS_QUARANTINE_SQL = REQUEST_ELEMENTS_CTE + f"""
+SELECT {_SENT_COLUMNS} FROM elements WHERE error IS NULL"""

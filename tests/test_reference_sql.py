@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, duck
-from stockpulse.plans import alert_jobs, ledger_views
+from stockpulse.plans import alert_jobs, ingest, ledger_views
 from stockpulse.plans import reference_sql as S
 
 
@@ -23,6 +23,14 @@ CASES = [
     ("tumbling_fraud_alerts", alert_jobs.tumbling_fraud_alerts, S.TUMBLING_ALERTS_SQL),
     ("hopping_fraud_alerts", alert_jobs.hopping_fraud_alerts, S.HOPPING_ALERTS_SQL),
     ("hot_item_report", ledger_views.hot_item_report, S.HOT_ITEM_REPORT_SQL),
+    ("validate_requests", ingest.validate_requests, S.VALIDATE_REQUESTS_SQL),
+    ("normalize_request", ingest.normalize_request, S.NORMALIZE_REQUEST_SQL),
+    ("round_price", ingest.round_price, S.ROUND_PRICE_SQL),
+    ("build_transactions", ingest.build_transactions, S.BUILD_TRANSACTIONS_SQL),
+    ("request_error_report", ingest.request_error_report, S.REQUEST_ERROR_REPORT_SQL),
+    ("ingest_requests", ingest.ingest_requests, S.INGEST_REQUESTS_SQL),
+    ("ingest_request_batches", ingest.ingest_request_batches, S.INGEST_REQUEST_BATCHES_SQL),
+    ("ingest_requests_quarantine", ingest.ingest_requests_quarantine, S.INGEST_REQUESTS_QUARANTINE_SQL),
 ]
 
 
