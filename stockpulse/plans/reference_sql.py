@@ -42,31 +42,54 @@ WITH RECURSIVE src AS (
   FROM rows_in r JOIN steps s ON s.key = r.key AND s.rn = r.rn
 )"""
 
-# Rejected rows with stream time, window pairs of both kinds, closed counts.
-WINDOWS_CTE = JUDGED_CTE + """
+
+
+def windows_cte(settings) -> str:
+    """Window stages for ``settings``: (kind, size_s, hop_s, grace_s, phase_s) rows.
+
+    Adds ``rej`` (rejected rows with stream time), ``closing``, ``kept`` (on-time
+    pairs, ``ws``/``we`` in microseconds) and ``counts`` (per window, with
+    ``closed``).
+    """
+    values = ", ".join(f"('{k}', {s}, {h}, {g}, {p})" for k, s, h, g, p in settings)
+    return JUDGED_CTE + f"""
 , rej AS (
-  SELECT "partition", seq, key, event_time,
+  SELECT "partition", seq, key, event_time, epoch_us(event_time) AS t,
          max(event_time) OVER (PARTITION BY "partition" ORDER BY seq ROWS UNBOUNDED PRECEDING) AS stream_time
   FROM judged WHERE state = 'REJECTED'
 ), closing AS (
-  SELECT "partition", max(event_time) AS final_stream_time FROM rej GROUP BY 1
+  SELECT "partition", epoch_us(max(event_time)) AS final_us FROM rej GROUP BY 1
+), settings AS (
+  SELECT kind, size_s * 1000000 AS size_us, hop_s * 1000000 AS hop_us, grace_s * 1000000 AS grace_us,
+         (phase_s % hop_s) * 1000000 AS phase_us
+  FROM (VALUES {values}) v(kind, size_s, hop_s, grace_s, phase_s)
 ), pairs AS (
-  SELECT r.*, s.window_kind, s.size_s,
-         (floor(epoch_us(r.event_time) / (s.hop_s * 1000000))::BIGINT * s.hop_s - g * s.hop_s) AS ws
-  FROM rej r,
-       (VALUES ('tumbling', 20, 20), ('hopping', 20, 2)) s(window_kind, size_s, hop_s),
-       range(0, 10) t(g)
-  WHERE g < s.size_s // s.hop_s
+  SELECT r.*, s.kind AS window_kind, s.size_us, s.grace_us,
+         s.phase_us + floor((r.t - s.phase_us) / s.hop_us)::BIGINT * s.hop_us - g * s.hop_us AS ws
+  FROM rej r, settings s, range(0, 60) t(g)
+  WHERE g * s.hop_us < s.size_us
 ), kept AS (
-  SELECT * FROM pairs
-  WHERE ws * 1000000 > epoch_us(event_time) - size_s * 1000000 AND ws >= 0
-    AND (ws + size_s) * 1000000 > epoch_us(stream_time)
-), closed AS (
-  SELECT k.window_kind, k.key, to_timestamp(k.ws) AS window_start, to_timestamp(k.ws + max(k.size_s)) AS window_end,
-         count(*) AS rejected_count
+  SELECT *, ws + size_us AS we FROM pairs
+  WHERE ws > t - size_us AND ws >= 0 AND ws + size_us + grace_us > epoch_us(stream_time)
+), counts AS (
+  SELECT k.window_kind, k.key, k.ws, k.we, count(*) AS rejected_count,
+         max(k.we + k.grace_us) <= max(c.final_us) AS closed
   FROM kept k JOIN closing c USING ("partition")
-  WHERE (k.ws + k.size_s) * 1000000 <= epoch_us(c.final_stream_time)
-  GROUP BY k.window_kind, k.key, k.ws
+  GROUP BY k.window_kind, k.key, k.ws, k.we
+)"""
+
+
+def _ts(us_col: str) -> str:
+    return f"make_timestamptz({us_col})"
+
+
+BOTH_KINDS = [("tumbling", 20, 20, 0, 0), ("hopping", 20, 2, 0, 0)]
+
+# Rejected rows with stream time, window pairs of both kinds, closed counts.
+WINDOWS_CTE = windows_cte(BOTH_KINDS) + f"""
+, closed AS (
+  SELECT window_kind, key, {_ts("ws")} AS window_start, {_ts("we")} AS window_end, rejected_count
+  FROM counts WHERE closed
 )"""
 
 STOCK_LEDGER_SQL = JUDGED_CTE + """
@@ -109,9 +132,9 @@ SELECT key AS item_id, window_start, window_end, rejected_count,
        printf('Hopping Window captured Potential Fraud Alerts as itemId %d Count %d', key, rejected_count) AS message
 FROM closed WHERE window_kind = 'hopping' AND rejected_count >= 10"""
 
-LATE_DATA_DROP_SQL = WINDOWS_CTE + """
+LATE_DATA_DROP_SQL = WINDOWS_CTE + f"""
 SELECT window_kind, "partition", seq, key, event_time, stream_time,
-       to_timestamp(ws) AS window_start, to_timestamp(ws + size_s) AS window_end
+       {_ts("ws")} AS window_start, {_ts("we")} AS window_end
 FROM kept"""
 
 WINDOW_COMPARISON_SQL = WINDOWS_CTE + """
@@ -224,3 +247,94 @@ WHERE error IS NULL AND (first_invalid IS NULL OR position < first_invalid)"""
 
 INGEST_REQUESTS_QUARANTINE_SQL = REQUEST_ELEMENTS_CTE + f"""
 SELECT {_SENT_COLUMNS} FROM elements WHERE error IS NULL"""
+
+_TUMBLING_TEXT = ("Within 20 seconds and rejected times>=10, Tumbling Window captured rejected "
+                  "inventory transactions as itemId %d Count %d")
+_HOPPING_TEXT = "Hopping Window captured Potential Fraud Alerts as itemId %d Count %d"
+_MESSAGE = (f"CASE window_kind WHEN 'tumbling' THEN printf('{_TUMBLING_TEXT}', key, rejected_count) "
+            f"ELSE printf('{_HOPPING_TEXT}', key, rejected_count) END")
+
+FLUSHED_ALERTS_SQL = windows_cte(BOTH_KINDS) + f"""
+SELECT window_kind, key AS item_id, {_ts("ws")} AS window_start, {_ts("we")} AS window_end, rejected_count,
+       closed, {_MESSAGE} AS message
+FROM counts WHERE rejected_count >= 10"""
+
+UNWINDOW_COUNTS_SQL = WINDOWS_CTE + """
+SELECT window_kind, key, rejected_count FROM closed"""
+
+THRESHOLD_FILTER_SQL = WINDOWS_CTE + """
+SELECT window_kind, key, window_start, window_end, rejected_count FROM closed WHERE rejected_count >= 10"""
+
+FORMAT_ALERTS_SQL = WINDOWS_CTE + f"""
+SELECT window_kind, key AS item_id, window_start, window_end, rejected_count, {_MESSAGE} AS message
+FROM closed WHERE rejected_count >= 10"""
+
+ALERT_AUDIT_SQL = WINDOWS_CTE + """
+SELECT window_kind, key AS item_id, window_start, rejected_count,
+       CASE window_kind
+         WHEN 'tumbling' THEN printf('Within 20 seconds and rejected times>=10 ,Tumbling Window captured rejected inventory transactions as itemId %d,  Count %d', key, rejected_count)
+         ELSE printf('Peek Within 20 seconds and rejected times>=10 ,Hopping Window captured rejected inventory transactions as itemId %d,  Count %d', key, rejected_count)
+       END AS line
+FROM closed WHERE rejected_count >= 10"""
+
+LATE_REJECTION_REPORT_SQL = windows_cte(BOTH_KINDS) + """
+, per_row AS (
+  SELECT window_kind, "partition", seq,
+         count(*) FILTER (WHERE NOT (ws > t - size_us AND ws >= 0 AND ws + size_us + grace_us > epoch_us(stream_time))
+                          AND ws > t - size_us AND ws >= 0) AS late,
+         count(*) FILTER (WHERE ws > t - size_us AND ws >= 0) AS pairs
+  FROM pairs GROUP BY ALL
+)
+SELECT window_kind, "partition", count(*) AS rejected_rows, sum(late)::BIGINT AS late_pairs,
+       count(*) FILTER (WHERE late > 0) AS late_rows, count(*) FILTER (WHERE late = pairs) AS lost_rows
+FROM per_row GROUP BY ALL"""
+
+ALERT_EPISODES_SQL = WINDOWS_CTE + """
+, alerts AS (
+  SELECT key AS item_id, window_start, window_end, rejected_count FROM closed
+  WHERE window_kind = 'hopping' AND rejected_count >= 10
+), marked AS (
+  SELECT *, CASE WHEN max(window_end) OVER (PARTITION BY item_id ORDER BY window_start
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > window_start THEN 0 ELSE 1 END AS new_episode
+  FROM alerts
+), numbered AS (
+  SELECT *, sum(new_episode) OVER (PARTITION BY item_id ORDER BY window_start ROWS UNBOUNDED PRECEDING) AS episode
+  FROM marked
+)
+SELECT item_id, min(window_start) AS episode_start, max(window_end) AS episode_end, count(*) AS alerts,
+       max(rejected_count) AS peak
+FROM numbered GROUP BY item_id, episode"""
+
+WINDOW_PHASE_SWEEP_SQL = windows_cte([(str(p), 20, 20, 0, p) for p in range(20)]) + """
+SELECT window_kind::INTEGER AS phase_s, key AS item_id, count(*) AS alerts, max(rejected_count) AS peak
+FROM counts WHERE closed AND rejected_count >= 10 GROUP BY ALL"""
+
+# Settings of the alert parameter sweep: (size_s, hop_s, grace_s, threshold).
+SWEEP = [(20, 20, 0, 10), (20, 2, 0, 10), (20, 1, 0, 10), (20, 20, 2, 10), (60, 10, 0, 20), (10, 10, 0, 5)]
+
+ALERT_PARAMETER_SWEEP_SQL = windows_cte([(str(i), s, h, g, 0) for i, (s, h, g, _) in enumerate(SWEEP)]) + """
+, thresholds AS (
+  SELECT * FROM (VALUES """ + ", ".join(
+    f"('{i}', {s}, {h}, {g}, {t})" for i, (s, h, g, t) in enumerate(SWEEP)
+) + """) v(window_kind, size_s, hop_s, grace_s, threshold)
+)
+SELECT t.size_s, t.hop_s, t.grace_s, t.threshold::BIGINT AS threshold,
+       count(c.key) AS alerts, count(DISTINCT c.key) AS items
+FROM thresholds t LEFT JOIN counts c
+  ON c.window_kind = t.window_kind AND c.closed AND c.rejected_count >= t.threshold
+GROUP BY ALL"""
+
+HOURLY_REJECTIONS_SQL = JUDGED_CTE + """
+SELECT key, date_trunc('hour', event_time) AS hour_start,
+       count(*) FILTER (WHERE request = 'SHIPPING' AND state = 'APPROVED') AS approved,
+       count(*) FILTER (WHERE state = 'REJECTED') AS rejected,
+       coalesce(sum(quantity) FILTER (WHERE state = 'REJECTED'), 0)::BIGINT AS rejected_qty
+FROM judged WHERE request = 'SHIPPING' OR state = 'REJECTED'
+GROUP BY ALL"""
+
+LATEST_TRANSACTION_SQL = JUDGED_CTE + """
+SELECT key, "partition", seq, event_time, item_id, item_name, quantity, price, txn_count, txn_time, state, request
+FROM judged"""
+
+REJECTED_TRANSACTIONS_SQL = LATEST_TRANSACTION_SQL + """
+WHERE state = 'REJECTED'"""

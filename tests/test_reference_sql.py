@@ -23,6 +23,18 @@ CASES = [
     ("tumbling_fraud_alerts", alert_jobs.tumbling_fraud_alerts, S.TUMBLING_ALERTS_SQL),
     ("hopping_fraud_alerts", alert_jobs.hopping_fraud_alerts, S.HOPPING_ALERTS_SQL),
     ("hot_item_report", ledger_views.hot_item_report, S.HOT_ITEM_REPORT_SQL),
+    ("flushed_fraud_alerts", alert_jobs.flushed_fraud_alerts, S.FLUSHED_ALERTS_SQL),
+    ("unwindow_counts", alert_jobs.unwindow_counts, S.UNWINDOW_COUNTS_SQL),
+    ("threshold_filter", alert_jobs.threshold_filter, S.THRESHOLD_FILTER_SQL),
+    ("format_alerts", alert_jobs.format_alerts, S.FORMAT_ALERTS_SQL),
+    ("alert_audit", alert_jobs.alert_audit, S.ALERT_AUDIT_SQL),
+    ("late_rejection_report", alert_jobs.late_rejection_report, S.LATE_REJECTION_REPORT_SQL),
+    ("alert_episodes", alert_jobs.alert_episodes, S.ALERT_EPISODES_SQL),
+    ("window_phase_sweep", alert_jobs.window_phase_sweep, S.WINDOW_PHASE_SWEEP_SQL),
+    ("alert_parameter_sweep", alert_jobs.alert_parameter_sweep, S.ALERT_PARAMETER_SWEEP_SQL),
+    ("hourly_rejections", ledger_views.hourly_rejections, S.HOURLY_REJECTIONS_SQL),
+    ("latest_transaction", ledger_views.latest_transaction, S.LATEST_TRANSACTION_SQL),
+    ("rejected_transactions", ledger_views.rejected_transactions, S.REJECTED_TRANSACTIONS_SQL),
     ("validate_requests", ingest.validate_requests, S.VALIDATE_REQUESTS_SQL),
     ("normalize_request", ingest.normalize_request, S.NORMALIZE_REQUEST_SQL),
     ("round_price", ingest.round_price, S.ROUND_PRICE_SQL),
