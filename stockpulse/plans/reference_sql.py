@@ -338,3 +338,65 @@ FROM judged"""
 
 REJECTED_TRANSACTIONS_SQL = LATEST_TRANSACTION_SQL + """
 WHERE state = 'REJECTED'"""
+
+# Raw transaction-topic records decoded: 8-byte signed keys, JSON values.
+_KEY = ("CASE WHEN octet_length(key) = 8 THEN (('0x' || hex(key))::UBIGINT::HUGEINT - "
+        "CASE WHEN ('0x' || hex(key))::UBIGINT >= 9223372036854775808 THEN 18446744073709551616::HUGEINT "
+        "ELSE 0 END)::BIGINT END")
+
+
+def _wire_time_sql(txt: str, field: str) -> str:
+    v = f"json_extract_string({txt}, '$.{field}')"
+    parts = f"regexp_extract({v}, '^(\\d{{2}})-(\\d{{2}})-(\\d{{4}}) (\\d{{2}}):(\\d{{2}}):(\\d{{2}})$', ['d','mo','y','h','mi','s'])"
+    return f"""CASE
+      WHEN regexp_full_match({v}, '-?[0-9]+') AND NOT regexp_matches({txt}, '"{field}"\\s*:\\s*"')
+        THEN make_timestamptz(TRY_CAST({v} AS BIGINT) * 1000)
+      WHEN regexp_full_match({v}, '\\d{{2}}-\\d{{2}}-\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+           AND {parts}.d::INT BETWEEN 1 AND 31 AND {parts}.mo::INT BETWEEN 1 AND 12
+           AND {parts}.h::INT BETWEEN 0 AND 23 AND {parts}.mi::INT BETWEEN 0 AND 59 AND {parts}.s::INT BETWEEN 0 AND 59
+        THEN make_timestamptz({parts}.y::INT, {parts}.mo::INT, 1,
+                              CASE WHEN {parts}.h::INT = 12 THEN 0 ELSE {parts}.h::INT END,
+                              {parts}.mi::INT, {parts}.s::INT, 'UTC') + to_days({parts}.d::INT - 1)
+    END"""
+
+
+_DIGITS = "regexp_full_match({0}, '-?[0-9]+')"
+
+DECODED_TRANSACTIONS_CTE = f"""
+WITH recs AS (
+  SELECT DISTINCT "partition", "offset", key, value FROM txn_log
+), base AS (
+  SELECT "partition", "offset" AS seq, key AS raw_key, {_KEY} AS key, decode(value) AS txt FROM recs
+), fields AS (
+  SELECT *,
+    json_extract_string(txt, '$.itemId') AS t_item, json_extract_string(txt, '$.quantity') AS t_qty,
+    json_extract_string(txt, '$.price') AS t_price, json_extract_string(txt, '$.count') AS t_count,
+    json_extract_string(txt, '$.time') AS t_time, json_extract_string(txt, '$.state') AS t_state,
+    json_extract_string(txt, '$.transactionRequest') AS t_request,
+    json_valid(txt) AND json_type(txt) = 'OBJECT' AS is_obj
+  FROM base WHERE txt IS NOT NULL AND (raw_key IS NULL OR octet_length(raw_key) = 8)
+), typed AS (
+  SELECT *,
+    CASE WHEN {_DIGITS.format("t_item")} THEN TRY_CAST(t_item AS BIGINT) END AS item_id,
+    TRY_CAST(trunc(TRY_CAST(t_qty AS DECIMAL(38,6))) AS BIGINT) AS quantity,
+    CASE WHEN json_exists(txt, '$.price') THEN TRY_CAST(t_price AS DECIMAL(18,2)) ELSE 0.00::DECIMAL(18,2) END AS price,
+    CASE WHEN {_DIGITS.format("t_count")} THEN TRY_CAST(t_count AS INTEGER) END AS txn_count,
+    {_wire_time_sql("txt", "time")} AS txn_time,
+    CASE WHEN json_exists(txt, '$.state') THEN t_state ELSE 'CREATED' END AS state,
+    t_request AS request
+  FROM fields WHERE is_obj
+), decoded AS (
+  SELECT "partition", seq, key, item_id, json_extract_string(txt, '$.itemName') AS item_name, quantity, price,
+         txn_count, txn_time, state, request
+  FROM typed
+  WHERE NOT (t_item IS NOT NULL AND item_id IS NULL)
+    AND NOT (t_qty IS NOT NULL AND quantity IS NULL)
+    AND NOT (t_price IS NOT NULL AND price IS NULL)
+    AND NOT (t_count IS NOT NULL AND txn_count IS NULL)
+    AND NOT (t_time IS NOT NULL AND txn_time IS NULL)
+    AND (state IS NULL OR state IN ('CREATED', 'APPROVED', 'REJECTED'))
+    AND (request IS NULL OR request IN ('ADD', 'SHIPPING'))
+)"""
+
+DECODE_TRANSACTIONS_SQL = DECODED_TRANSACTIONS_CTE + """
+SELECT * FROM decoded"""

@@ -1,11 +1,11 @@
-"""Multiset comparison of a Spark result with a DuckDB result."""
+"""Multiset comparison of a Spark result with a DuckDB result, through Arrow."""
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
 
 import duckdb
-import pandas as pd
 
 TABLES = ["txn_events", "txn_log", "request_bodies", "inventory_snapshot", "output_log", "events"]
 
@@ -18,30 +18,29 @@ def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(df: pd.DataFrame) -> pd.DataFrame:
-    out = pd.DataFrame()
-    for c in df.columns:
-        s = df[c]
-        if pd.api.types.is_datetime64_any_dtype(s):
-            if getattr(s.dt, "tz", None) is not None:
-                s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            s = s.astype("datetime64[us]").astype("int64").where(s.notna(), None)
-        elif s.dtype == object:
-            s = s.map(lambda v: float(v) if isinstance(v, decimal.Decimal) else v)
-        out[c] = s.astype(object).where(s.notna(), None)
-    return out
+def _value(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=dt.timezone.utc)
+        delta = v - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        return (delta.days * 86400 + delta.seconds) * 10**6 + delta.microseconds
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _value(x)) for k, x in v.items()))
+    return v
 
 
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    n = _norm(df)
-    return sorted((tuple(r) for r in n.itertuples(index=False)), key=repr)
+def rows_of(table, columns: list[str]) -> list[tuple]:
+    cols = [table.column(c).to_pylist() for c in columns]
+    return sorted((tuple(_value(v) for v in row) for row in zip(*cols)), key=repr)
 
 
 def assert_same(spark_df, con, sql: str, columns: list[str] | None = None):
-    got = spark_df.toPandas()
-    exp = con.execute(sql).fetchdf()
-    cols = columns or list(exp.columns)
-    got_rows = rows_of(got[cols])
-    exp_rows = rows_of(exp[cols])
+    exp = con.execute(sql).to_arrow_table()
+    cols = columns or list(exp.column_names)
+    got = spark_df.select(*cols).toArrow()
+    got_rows = rows_of(got, cols)
+    exp_rows = rows_of(exp, cols)
     assert len(got_rows) == len(exp_rows), (len(got_rows), len(exp_rows))
     assert got_rows == exp_rows

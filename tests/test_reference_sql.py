@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, duck
-from stockpulse.plans import alert_jobs, ingest, ledger_views
+from stockpulse.plans import alert_jobs, ingest, ledger_views, wire_jobs
 from stockpulse.plans import reference_sql as S
 
 
@@ -35,6 +35,7 @@ CASES = [
     ("hourly_rejections", ledger_views.hourly_rejections, S.HOURLY_REJECTIONS_SQL),
     ("latest_transaction", ledger_views.latest_transaction, S.LATEST_TRANSACTION_SQL),
     ("rejected_transactions", ledger_views.rejected_transactions, S.REJECTED_TRANSACTIONS_SQL),
+    ("decode_transactions", wire_jobs.decode_transactions, S.DECODE_TRANSACTIONS_SQL),
     ("validate_requests", ingest.validate_requests, S.VALIDATE_REQUESTS_SQL),
     ("normalize_request", ingest.normalize_request, S.NORMALIZE_REQUEST_SQL),
     ("round_price", ingest.round_price, S.ROUND_PRICE_SQL),
