@@ -362,9 +362,11 @@ def _wire_time_sql(txt: str, field: str) -> str:
 
 _DIGITS = "regexp_full_match({0}, '-?[0-9]+')"
 
-DECODED_TRANSACTIONS_CTE = f"""
+def decoded_transactions_cte(records: str = "txn_log") -> str:
+    """Decoded transaction records of ``records`` (a table or parenthesised query)."""
+    return f"""
 WITH recs AS (
-  SELECT DISTINCT "partition", "offset", key, value FROM txn_log
+  SELECT DISTINCT "partition", "offset", key, value FROM {records}
 ), base AS (
   SELECT "partition", "offset" AS seq, key AS raw_key, {_KEY} AS key, decode(value) AS txt FROM recs
 ), fields AS (
@@ -398,5 +400,49 @@ WITH recs AS (
     AND (request IS NULL OR request IN ('ADD', 'SHIPPING'))
 )"""
 
-DECODE_TRANSACTIONS_SQL = DECODED_TRANSACTIONS_CTE + """
+
+DECODE_TRANSACTIONS_SQL = decoded_transactions_cte() + """
 SELECT * FROM decoded"""
+
+
+def _over_decoded(sql: str) -> str:
+    return sql.replace("SELECT * FROM txn_events", f"SELECT * FROM ({DECODE_TRANSACTIONS_SQL})", 1)
+
+
+RAW_LOG_TUMBLING_ALERTS_SQL = _over_decoded(TUMBLING_ALERTS_SQL)
+RAW_LOG_HOPPING_ALERTS_SQL = _over_decoded(HOPPING_ALERTS_SQL)
+
+TRANSACTION_SOURCE_SQL = f"""
+SELECT DISTINCT "partition", "offset" AS seq, {_KEY} AS key, decode(value) AS value, log_time FROM txn_log"""
+
+_ALERT_FIELDS = f"""
+  SELECT DISTINCT "partition", "offset", key AS raw_key, {_KEY} AS key, decode(value) AS txt
+  FROM output_log WHERE topic = 'potential-fraud-alert'"""
+
+DECODE_ALERTS_SQL = f"""
+WITH recs AS ({_ALERT_FIELDS}
+), fields AS (
+  SELECT *, json_extract_string(txt, '$.itemId') AS t_item,
+         json_extract_string(txt, '$.rejectedTransactionCount') AS t_count
+  FROM recs
+  WHERE txt IS NOT NULL AND (raw_key IS NULL OR octet_length(raw_key) = 8)
+    AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+), typed AS (
+  SELECT *, CASE WHEN {_DIGITS.format("t_item")} THEN TRY_CAST(t_item AS BIGINT) END AS item_id,
+         TRY_CAST(trunc(TRY_CAST(t_count AS DECIMAL(38,6))) AS BIGINT) AS rejected_count
+  FROM fields
+)
+SELECT "partition", "offset", key, item_id, rejected_count, json_extract_string(txt, '$.message') AS message
+FROM typed
+WHERE NOT (t_item IS NOT NULL AND item_id IS NULL) AND NOT (t_count IS NOT NULL AND rejected_count IS NULL)"""
+
+READ_OUTPUTS_SQL = decoded_transactions_cte(
+    "(SELECT * FROM output_log WHERE topic = 'rejected-transactions')"
+) + f"""
+SELECT 'rejected-transactions' AS topic, "partition", seq AS "offset", key, item_id, quantity, state, request,
+       txn_time, NULL::BIGINT AS rejected_count, NULL::VARCHAR AS message
+FROM decoded
+UNION ALL
+SELECT 'potential-fraud-alert', "partition", "offset", key, item_id, NULL::BIGINT, NULL::VARCHAR, NULL::VARCHAR,
+       NULL::TIMESTAMPTZ, rejected_count, message
+FROM ({DECODE_ALERTS_SQL})"""

@@ -36,6 +36,11 @@ CASES = [
     ("latest_transaction", ledger_views.latest_transaction, S.LATEST_TRANSACTION_SQL),
     ("rejected_transactions", ledger_views.rejected_transactions, S.REJECTED_TRANSACTIONS_SQL),
     ("decode_transactions", wire_jobs.decode_transactions, S.DECODE_TRANSACTIONS_SQL),
+    ("raw_log_tumbling_alerts", wire_jobs.raw_log_tumbling_alerts, S.RAW_LOG_TUMBLING_ALERTS_SQL),
+    ("raw_log_hopping_alerts", wire_jobs.raw_log_hopping_alerts, S.RAW_LOG_HOPPING_ALERTS_SQL),
+    ("transaction_source", wire_jobs.transaction_source, S.TRANSACTION_SOURCE_SQL),
+    ("decode_alerts", wire_jobs.decode_alerts, S.DECODE_ALERTS_SQL),
+    ("read_outputs", wire_jobs.read_outputs, S.READ_OUTPUTS_SQL),
     ("validate_requests", ingest.validate_requests, S.VALIDATE_REQUESTS_SQL),
     ("normalize_request", ingest.normalize_request, S.NORMALIZE_REQUEST_SQL),
     ("round_price", ingest.round_price, S.ROUND_PRICE_SQL),
