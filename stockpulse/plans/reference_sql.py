@@ -446,3 +446,74 @@ UNION ALL
 SELECT 'potential-fraud-alert', "partition", "offset", key, item_id, NULL::BIGINT, NULL::VARCHAR, NULL::VARCHAR,
        NULL::TIMESTAMPTZ, rejected_count, message
 FROM ({DECODE_ALERTS_SQL})"""
+
+
+def _assigned(kind: str) -> str:
+    return windows_cte(BOTH_KINDS) + f"""
+SELECT "partition", seq, key, event_time, {_ts("ws")} AS window_start, {_ts("ws + size_us")} AS window_end
+FROM pairs WHERE window_kind = '{kind}' AND ws > t - size_us AND ws >= 0"""
+
+
+TUMBLING_WINDOWS_SQL = _assigned("tumbling")
+HOPPING_WINDOWS_SQL = _assigned("hopping")
+
+REJECTED_SINK_SQL = JUDGED_CTE + """
+SELECT key, "partition", seq, item_id, item_name, quantity, price, txn_count, txn_time, state, request
+FROM judged WHERE state = 'REJECTED'"""
+
+KEYED_FOLD_SQL = JUDGED_CTE + """
+SELECT key, seq, "partition", stock_after AS stock FROM judged"""
+
+_LATEST = """struct_pack(item_id := item_id, item_name := item_name, quantity := quantity, price := price,
+                   txn_count := txn_count, txn_time := txn_time, state := state, request := request)"""
+
+CHANGELOG_CTE = JUDGED_CTE + f"""
+, changelog AS (
+  SELECT key, "partition", seq, item_id, item_name, stock_after AS quantity, price, txn_time AS last_update,
+         {_LATEST} AS latest_transaction, event_time
+  FROM judged
+)"""
+
+INVENTORY_CHANGELOG_SQL = CHANGELOG_CTE + """
+SELECT * FROM changelog"""
+
+INVENTORY_SINK_SQL = CHANGELOG_CTE + """
+SELECT * EXCLUDE (event_time) FROM changelog"""
+
+CURRENT_INVENTORY_SQL = CHANGELOG_CTE + """
+SELECT key, item_id, item_name, quantity, price, last_update, latest_transaction, seq
+FROM changelog QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1"""
+
+INVENTORY_AS_OF_SQL = CHANGELOG_CTE + """
+SELECT key, seq, event_time, item_name, quantity, price, latest_transaction
+FROM changelog WHERE event_time <= TIMESTAMPTZ '2026-05-04 10:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1"""
+
+# Resume: skip records at or below each partition's committed offset (they
+# still set partition time) and start each item from its saved stock.
+RESUME_LEDGER_SQL = JUDGED_CTE.replace(
+    """  FROM timed
+  WHERE key IS NOT NULL""",
+    """  FROM timed
+  LEFT JOIN (SELECT "partition" AS cp, max(committed_seq) AS committed FROM inventory_snapshot GROUP BY 1) c
+    ON c.cp = timed."partition"
+  WHERE key IS NOT NULL AND (c.committed IS NULL OR seq > c.committed)""",
+).replace(
+    """  FROM rows_in WHERE rn = 1
+  UNION ALL""",
+    """  FROM (SELECT r.* EXCLUDE (quantity), r.quantity, coalesce(s.quantity, 0) AS b0
+        FROM rows_in r LEFT JOIN inventory_snapshot s ON s.item_id = r.key) rows_in
+  WHERE rn = 1
+  UNION ALL""",
+).replace(
+    """         CASE WHEN request = 'SHIPPING' THEN CASE WHEN 0 < quantity THEN 'REJECTED' ELSE 'APPROVED' END
+              WHEN request = 'ADD' THEN 'APPROVED' ELSE state END AS verdict,
+         CASE WHEN request = 'SHIPPING' AND 0 >= quantity THEN 0 - quantity
+              WHEN request = 'ADD' THEN coalesce(quantity, 0) ELSE 0 END::BIGINT AS stock_after""",
+    """         CASE WHEN request = 'SHIPPING' THEN CASE WHEN b0 < quantity THEN 'REJECTED' ELSE 'APPROVED' END
+              WHEN request = 'ADD' THEN 'APPROVED' ELSE state END AS verdict,
+         CASE WHEN request = 'SHIPPING' AND b0 >= quantity THEN b0 - quantity
+              WHEN request = 'ADD' THEN b0 + coalesce(quantity, 0) ELSE b0 END::BIGINT AS stock_after""",
+) + """
+SELECT key, "partition", seq, item_id, item_name, quantity, price, txn_count, txn_time, state, request, stock_after
+FROM judged"""

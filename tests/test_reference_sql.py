@@ -35,6 +35,15 @@ CASES = [
     ("hourly_rejections", ledger_views.hourly_rejections, S.HOURLY_REJECTIONS_SQL),
     ("latest_transaction", ledger_views.latest_transaction, S.LATEST_TRANSACTION_SQL),
     ("rejected_transactions", ledger_views.rejected_transactions, S.REJECTED_TRANSACTIONS_SQL),
+    ("tumbling_windows", alert_jobs.tumbling_windows, S.TUMBLING_WINDOWS_SQL),
+    ("hopping_windows", alert_jobs.hopping_windows, S.HOPPING_WINDOWS_SQL),
+    ("rejected_sink", wire_jobs.rejected_sink, S.REJECTED_SINK_SQL),
+    ("keyed_fold", ledger_views.keyed_fold, S.KEYED_FOLD_SQL),
+    ("inventory_changelog", ledger_views.inventory_changelog, S.INVENTORY_CHANGELOG_SQL),
+    ("inventory_sink", wire_jobs.inventory_sink, S.INVENTORY_SINK_SQL),
+    ("current_inventory", ledger_views.current_inventory, S.CURRENT_INVENTORY_SQL),
+    ("inventory_as_of", ledger_views.inventory_as_of, S.INVENTORY_AS_OF_SQL),
+    ("resume_ledger", ledger_views.resume_ledger, S.RESUME_LEDGER_SQL),
     ("decode_transactions", wire_jobs.decode_transactions, S.DECODE_TRANSACTIONS_SQL),
     ("raw_log_tumbling_alerts", wire_jobs.raw_log_tumbling_alerts, S.RAW_LOG_TUMBLING_ALERTS_SQL),
     ("raw_log_hopping_alerts", wire_jobs.raw_log_hopping_alerts, S.RAW_LOG_HOPPING_ALERTS_SQL),
