@@ -491,7 +491,7 @@ QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1"""
 
 # Resume: skip records at or below each partition's committed offset (they
 # still set partition time) and start each item from its saved stock.
-RESUME_LEDGER_SQL = JUDGED_CTE.replace(
+RESUME_JUDGED_CTE = JUDGED_CTE.replace(
     """  FROM timed
   WHERE key IS NOT NULL""",
     """  FROM timed
@@ -514,6 +514,30 @@ RESUME_LEDGER_SQL = JUDGED_CTE.replace(
               WHEN request = 'ADD' THEN 'APPROVED' ELSE state END AS verdict,
          CASE WHEN request = 'SHIPPING' AND b0 >= quantity THEN b0 - quantity
               WHEN request = 'ADD' THEN b0 + coalesce(quantity, 0) ELSE b0 END::BIGINT AS stock_after""",
-) + """
+)
+
+RESUME_LEDGER_SQL = RESUME_JUDGED_CTE + """
 SELECT key, "partition", seq, item_id, item_name, quantity, price, txn_count, txn_time, state, request, stock_after
 FROM judged"""
+
+SNAPSHOT_UPSERT_SQL = RESUME_JUDGED_CTE + f"""
+, latest AS (
+  SELECT key AS item_id, "partition", item_name, stock_after AS quantity, price, txn_time AS last_update,
+         {_LATEST} AS latest_transaction
+  FROM judged QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1
+), kept AS (
+  SELECT item_id, "partition", item_name, quantity, price, last_update, latest_transaction
+  FROM inventory_snapshot WHERE item_id NOT IN (SELECT item_id FROM latest)
+), saved AS (
+  SELECT "partition", max(committed_seq) AS c FROM inventory_snapshot GROUP BY 1
+), seen AS (
+  SELECT "partition", max(seq) AS m FROM txn_events GROUP BY 1
+), offsets AS (
+  SELECT coalesce(saved."partition", seen."partition") AS "partition",
+         greatest(coalesce(c, m), coalesce(m, c)) AS committed_seq
+  FROM saved FULL JOIN seen ON saved."partition" = seen."partition"
+)
+SELECT u.item_id, u."partition", o.committed_seq, u.item_name, u.quantity, u.price, u.last_update,
+       u.latest_transaction
+FROM (SELECT * FROM latest UNION ALL SELECT * FROM kept) u LEFT JOIN offsets o ON o."partition" = u."partition"
+"""
