@@ -541,3 +541,69 @@ SELECT u.item_id, u."partition", o.committed_seq, u.item_name, u.quantity, u.pri
        u.latest_transaction
 FROM (SELECT * FROM latest UNION ALL SELECT * FROM kept) u LEFT JOIN offsets o ON o."partition" = u."partition"
 """
+
+
+def _txn_from_json(txt: str) -> tuple[dict, str]:
+    """Typed transaction fields of JSON text ``txt`` and the predicate that it decodes."""
+
+    def v(field):
+        return f"json_extract_string({txt}, '$.{field}')"
+
+    fields = {
+        "item_id": f"CASE WHEN {_DIGITS.format(v('itemId'))} THEN TRY_CAST({v('itemId')} AS BIGINT) END",
+        "item_name": v("itemName"),
+        "quantity": f"TRY_CAST(trunc(TRY_CAST({v('quantity')} AS DECIMAL(38,6))) AS BIGINT)",
+        "price": (f"CASE WHEN json_exists({txt}, '$.price') THEN TRY_CAST({v('price')} AS DECIMAL(18,2)) "
+                  "ELSE 0.00::DECIMAL(18,2) END"),
+        "txn_count": f"CASE WHEN {_DIGITS.format(v('count'))} THEN TRY_CAST({v('count')} AS INTEGER) END",
+        "txn_time": _wire_time_sql(txt, "time"),
+        "state": f"CASE WHEN json_exists({txt}, '$.state') THEN {v('state')} ELSE 'CREATED' END",
+        "request": v("transactionRequest"),
+    }
+    ok = " AND ".join([
+        f"coalesce(json_valid({txt}) AND json_type({txt}) = 'OBJECT', false)",
+        f"NOT ({v('itemId')} IS NOT NULL AND ({fields['item_id']}) IS NULL)",
+        f"NOT ({v('quantity')} IS NOT NULL AND ({fields['quantity']}) IS NULL)",
+        f"NOT ({v('price')} IS NOT NULL AND ({fields['price']}) IS NULL)",
+        f"NOT ({v('count')} IS NOT NULL AND ({fields['txn_count']}) IS NULL)",
+        f"NOT ({v('time')} IS NOT NULL AND ({fields['txn_time']}) IS NULL)",
+        f"coalesce(({fields['state']}) IN ('CREATED', 'APPROVED', 'REJECTED'), ({fields['state']}) IS NULL)",
+        f"coalesce(({fields['request']}) IN ('ADD', 'SHIPPING'), ({fields['request']}) IS NULL)",
+    ])
+    return fields, ok
+
+
+_NESTED, _NESTED_OK = _txn_from_json("nested")
+
+DECODE_INVENTORY_UPDATES_SQL = f"""
+WITH recs AS (
+  SELECT DISTINCT "partition", "offset", key AS raw_key, {_KEY} AS key, decode(value) AS txt
+  FROM output_log WHERE topic = 'inventory'
+), objs AS (
+  SELECT *, json_extract_string(txt, '$.itemId') AS t_item, json_extract_string(txt, '$.quantity') AS t_qty,
+         json_extract_string(txt, '$.price') AS t_price, json_extract_string(txt, '$.lastUpdate') AS t_time,
+         CASE WHEN json_type(txt, '$.latestTransaction') <> 'NULL'
+              THEN json_extract(txt, '$.latestTransaction')::VARCHAR END AS nested
+  FROM recs
+  WHERE txt IS NOT NULL AND (raw_key IS NULL OR octet_length(raw_key) = 8)
+    AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+), typed AS (
+  SELECT *,
+    CASE WHEN {_DIGITS.format("t_item")} THEN TRY_CAST(t_item AS BIGINT) END AS item_id,
+    TRY_CAST(trunc(TRY_CAST(t_qty AS DECIMAL(38,6))) AS BIGINT) AS qty,
+    TRY_CAST(t_price AS DECIMAL(18,2)) AS price_val,
+    {_wire_time_sql("txt", "lastUpdate")} AS last_update
+  FROM objs
+)
+SELECT "partition", "offset", key,
+       CASE WHEN json_exists(txt, '$.itemId') THEN item_id ELSE 0 END AS item_id,
+       CASE WHEN json_exists(txt, '$.itemName') THEN json_extract_string(txt, '$.itemName') ELSE '' END AS item_name,
+       CASE WHEN json_exists(txt, '$.quantity') THEN qty ELSE 0 END AS quantity,
+       CASE WHEN json_exists(txt, '$.price') THEN price_val ELSE 0.00::DECIMAL(18,2) END AS price,
+       last_update,
+       CASE WHEN nested IS NOT NULL THEN struct_pack({", ".join(f"{k} := {e}" for k, e in _NESTED.items())}) END
+         AS latest_transaction
+FROM typed
+WHERE NOT (t_item IS NOT NULL AND item_id IS NULL) AND NOT (t_qty IS NOT NULL AND qty IS NULL)
+  AND NOT (t_price IS NOT NULL AND price_val IS NULL) AND NOT (t_time IS NOT NULL AND last_update IS NULL)
+  AND (nested IS NULL OR ({_NESTED_OK}))"""

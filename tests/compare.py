@@ -37,7 +37,7 @@ def rows_of(table, columns: list[str]) -> list[tuple]:
 
 
 def assert_same(spark_df, con, sql: str, columns: list[str] | None = None):
-    exp = con.execute(sql).to_arrow_table()
+    exp = con.sql(sql).to_arrow_table()
     cols = columns or list(exp.column_names)
     got = spark_df.select(*cols).toArrow()
     got_rows = rows_of(got, cols)

@@ -50,6 +50,7 @@ CASES = [
     ("raw_log_hopping_alerts", wire_jobs.raw_log_hopping_alerts, S.RAW_LOG_HOPPING_ALERTS_SQL),
     ("transaction_source", wire_jobs.transaction_source, S.TRANSACTION_SOURCE_SQL),
     ("decode_alerts", wire_jobs.decode_alerts, S.DECODE_ALERTS_SQL),
+    ("decode_inventory_updates", wire_jobs.decode_inventory_updates, S.DECODE_INVENTORY_UPDATES_SQL),
     ("read_outputs", wire_jobs.read_outputs, S.READ_OUTPUTS_SQL),
     ("validate_requests", ingest.validate_requests, S.VALIDATE_REQUESTS_SQL),
     ("normalize_request", ingest.normalize_request, S.NORMALIZE_REQUEST_SQL),
