@@ -607,3 +607,17 @@ FROM typed
 WHERE NOT (t_item IS NOT NULL AND item_id IS NULL) AND NOT (t_qty IS NOT NULL AND qty IS NULL)
   AND NOT (t_price IS NOT NULL AND price_val IS NULL) AND NOT (t_time IS NOT NULL AND last_update IS NULL)
   AND (nested IS NULL OR ({_NESTED_OK}))"""
+
+SNAPSHOT_DRIFT_SQL = JUDGED_CTE.replace(
+    "SELECT * FROM txn_events",
+    """SELECT t.* FROM txn_events t
+  JOIN (SELECT "partition" AS cp, max(committed_seq) AS committed FROM inventory_snapshot GROUP BY 1) c
+    ON c.cp = t."partition" AND t.seq <= c.committed""",
+    1,
+) + """
+, replayed AS (
+  SELECT key AS item_id, arg_max(stock_after, seq) AS replayed_quantity FROM judged GROUP BY key
+)
+SELECT coalesce(s.item_id, r.item_id) AS item_id, s."partition", s.quantity AS snapshot_quantity,
+       r.replayed_quantity, s.quantity - r.replayed_quantity AS drift
+FROM inventory_snapshot s FULL JOIN replayed r ON r.item_id = s.item_id"""
