@@ -264,8 +264,11 @@ def hot_item_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     An item's ledger is folded serially, so the items at the top of this report
     bound the run time of the fold stage; operators use it to spot them.
-    Shares and ranks are computed over the per-item table (one row per item),
-    never over the transactions themselves.
+
+    Ranks and totals come from a histogram of the per-item row counts: items
+    with equal counts share a rank, and a count can take at most sqrt(2 * rows)
+    distinct values, so only that small table is ordered (in one task) and
+    joined back; the per-item table itself is never gathered into one task.
     """
     from pyspark.sql import Window
 
@@ -273,14 +276,24 @@ def hot_item_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("state") == "REJECTED", 1)).alias("rejections"),
     )
+    hist = per_item.groupBy("rows").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("rejections").alias("rejections_at")
+    )
+    higher = Window.orderBy(F.desc("rows")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
-    return per_item.select(
+    hist = hist.select(
+        "rows",
+        (F.coalesce(F.sum("items").over(higher), F.lit(0)) + 1).cast("int").alias("rank"),
+        F.sum(F.col("rows") * F.col("items")).over(everything).alias("total_rows"),
+        F.sum("rejections_at").over(everything).alias("total_rejections"),
+    )
+    return per_item.join(hist, "rows").select(
         "key",
         "rows",
         "rejections",
-        (F.col("rows") / F.sum("rows").over(everything)).alias("row_share"),
-        (F.col("rejections") / F.sum("rejections").over(everything)).alias("rejection_share"),
-        F.rank().over(Window.orderBy(F.desc("rows"))).alias("rank"),
+        (F.col("rows") / F.col("total_rows")).alias("row_share"),
+        (F.col("rejections") / F.col("total_rejections")).alias("rejection_share"),
+        "rank",
     )
 
 
