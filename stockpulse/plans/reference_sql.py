@@ -561,7 +561,7 @@ def _txn_from_json(txt: str) -> tuple[dict, str]:
         "request": v("transactionRequest"),
     }
     ok = " AND ".join([
-        f"coalesce(json_valid({txt}) AND json_type({txt}) = 'OBJECT', false)",
+        f"coalesce(CASE WHEN json_valid({txt}) THEN json_type({txt}) = 'OBJECT' END, false)",
         f"NOT ({v('itemId')} IS NOT NULL AND ({fields['item_id']}) IS NULL)",
         f"NOT ({v('quantity')} IS NOT NULL AND ({fields['quantity']}) IS NULL)",
         f"NOT ({v('price')} IS NOT NULL AND ({fields['price']}) IS NULL)",
@@ -621,3 +621,82 @@ SNAPSHOT_DRIFT_SQL = JUDGED_CTE.replace(
 SELECT coalesce(s.item_id, r.item_id) AS item_id, s."partition", s.quantity AS snapshot_quantity,
        r.replayed_quantity, s.quantity - r.replayed_quantity AS drift
 FROM inventory_snapshot s FULL JOIN replayed r ON r.item_id = s.item_id"""
+
+
+def _txn_reason(txt: str) -> str:
+    """The first failing check of a transaction JSON value (null when it decodes)."""
+    f, _ = _txn_from_json(txt)
+
+    def v(field):
+        return f"json_extract_string({txt}, '$.{field}')"
+
+    return f"""CASE
+      WHEN NOT coalesce(CASE WHEN json_valid({txt}) THEN json_type({txt}) = 'OBJECT' END, false) THEN 'malformed_json'
+      WHEN {v('itemId')} IS NOT NULL AND ({f['item_id']}) IS NULL THEN 'bad_item_id'
+      WHEN {v('quantity')} IS NOT NULL AND ({f['quantity']}) IS NULL THEN 'bad_quantity'
+      WHEN {v('price')} IS NOT NULL AND ({f['price']}) IS NULL THEN 'bad_price'
+      WHEN {v('count')} IS NOT NULL AND ({f['txn_count']}) IS NULL THEN 'bad_count'
+      WHEN {v('time')} IS NOT NULL AND ({f['txn_time']}) IS NULL THEN 'bad_time'
+      WHEN ({f['state']}) IS NOT NULL AND ({f['state']}) NOT IN ('CREATED', 'APPROVED', 'REJECTED') THEN 'bad_state'
+      WHEN ({f['request']}) IS NOT NULL AND ({f['request']}) NOT IN ('ADD', 'SHIPPING') THEN 'bad_request'
+    END"""
+
+
+def _record_reason(rest: str) -> str:
+    return (f"CASE WHEN key IS NOT NULL AND octet_length(key) <> 8 THEN 'bad_key' "
+            f"WHEN value IS NULL THEN 'null_value' ELSE {rest} END")
+
+
+_ALERT_REASON = """CASE
+      WHEN NOT coalesce(CASE WHEN json_valid(txt) THEN json_type(txt) = 'OBJECT' END, false) THEN 'malformed_json'
+      WHEN json_extract_string(txt, '$.itemId') IS NOT NULL
+           AND (NOT regexp_full_match(json_extract_string(txt, '$.itemId'), '-?[0-9]+')
+                OR TRY_CAST(json_extract_string(txt, '$.itemId') AS BIGINT) IS NULL) THEN 'bad_item_id'
+      WHEN json_extract_string(txt, '$.rejectedTransactionCount') IS NOT NULL
+           AND TRY_CAST(trunc(TRY_CAST(json_extract_string(txt, '$.rejectedTransactionCount') AS DECIMAL(38,6)))
+                        AS BIGINT) IS NULL THEN 'bad_count'
+    END"""
+
+_INVENTORY_REASON = f"""CASE
+      WHEN NOT coalesce(CASE WHEN json_valid(txt) THEN json_type(txt) = 'OBJECT' END, false) THEN 'malformed_json'
+      WHEN json_extract_string(txt, '$.itemId') IS NOT NULL
+           AND (NOT regexp_full_match(json_extract_string(txt, '$.itemId'), '-?[0-9]+')
+                OR TRY_CAST(json_extract_string(txt, '$.itemId') AS BIGINT) IS NULL) THEN 'bad_item_id'
+      WHEN json_extract_string(txt, '$.quantity') IS NOT NULL
+           AND TRY_CAST(trunc(TRY_CAST(json_extract_string(txt, '$.quantity') AS DECIMAL(38,6))) AS BIGINT) IS NULL
+        THEN 'bad_quantity'
+      WHEN json_extract_string(txt, '$.price') IS NOT NULL
+           AND TRY_CAST(json_extract_string(txt, '$.price') AS DECIMAL(18,2)) IS NULL THEN 'bad_price'
+      WHEN json_extract_string(txt, '$.lastUpdate') IS NOT NULL AND ({_wire_time_sql("txt", "lastUpdate")}) IS NULL
+        THEN 'bad_time'
+      WHEN json_type(txt, '$.latestTransaction') <> 'NULL'
+        THEN 'latest_transaction:' || ({_txn_reason("json_extract(txt, '$.latestTransaction')::VARCHAR")})
+    END"""
+
+
+def _reasons(source: str, records: str, reason: str) -> str:
+    return f"""SELECT '{source}' AS source, reason, count(*) AS records FROM (
+  SELECT {_record_reason(reason)} AS reason
+  FROM (SELECT key, value, decode(value) AS txt FROM (SELECT DISTINCT * FROM {records}))
+) WHERE reason IS NOT NULL GROUP BY reason"""
+
+
+QUARANTINE_REPORT_SQL = "\nUNION ALL\n".join([
+    _reasons("txn_log", "txn_log", _txn_reason("txt")),
+    _reasons("output_log:inventory",
+             "(SELECT topic, \"partition\", \"offset\", key, value FROM output_log WHERE topic = 'inventory')",
+             _INVENTORY_REASON),
+    _reasons("output_log:potential-fraud-alert",
+             "(SELECT topic, \"partition\", \"offset\", key, value FROM output_log "
+             "WHERE topic = 'potential-fraud-alert')",
+             _ALERT_REASON),
+    _reasons("output_log:rejected-transactions",
+             "(SELECT topic, \"partition\", \"offset\", key, value FROM output_log "
+             "WHERE topic = 'rejected-transactions')",
+             _txn_reason("txt")),
+    "SELECT 'txn_events' AS source, 'shipping_without_quantity' AS reason, count(*) AS records FROM ("
+    + JUDGED_CTE.replace("    AND NOT coalesce(request = 'SHIPPING' AND quantity IS NULL, false)\n", "")
+    + " SELECT * FROM rows_in WHERE request = 'SHIPPING' AND quantity IS NULL) HAVING count(*) > 0",
+    "SELECT 'request_bodies' AS source, error AS reason, sum(requests)::BIGINT AS records FROM ("
+    + REQUEST_ERROR_REPORT_SQL + ") GROUP BY error",
+])

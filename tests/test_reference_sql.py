@@ -46,6 +46,7 @@ CASES = [
     ("resume_ledger", ledger_views.resume_ledger, S.RESUME_LEDGER_SQL),
     ("snapshot_upsert", ledger_views.snapshot_upsert, S.SNAPSHOT_UPSERT_SQL),
     ("snapshot_drift", ledger_views.snapshot_drift, S.SNAPSHOT_DRIFT_SQL),
+    ("quarantine_report", wire_jobs.quarantine_report, S.QUARANTINE_REPORT_SQL),
     ("decode_transactions", wire_jobs.decode_transactions, S.DECODE_TRANSACTIONS_SQL),
     ("raw_log_tumbling_alerts", wire_jobs.raw_log_tumbling_alerts, S.RAW_LOG_TUMBLING_ALERTS_SQL),
     ("raw_log_hopping_alerts", wire_jobs.raw_log_hopping_alerts, S.RAW_LOG_HOPPING_ALERTS_SQL),
