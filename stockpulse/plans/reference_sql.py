@@ -700,3 +700,32 @@ QUARANTINE_REPORT_SQL = "\nUNION ALL\n".join([
     "SELECT 'request_bodies' AS source, error AS reason, sum(requests)::BIGINT AS records FROM ("
     + REQUEST_ERROR_REPORT_SQL + ") GROUP BY error",
 ])
+
+# Wire encodings (values compare as parsed JSON).
+_KEY_BYTES = "CASE WHEN key IS NOT NULL THEN unhex(lpad(hex(key), 16, '0')) END"
+_WIRE_TEXT = "strftime({0}, '%d-%m-%Y %I:%M:%S')"
+
+
+def _txn_object(prefix: str = "") -> str:
+    c = (lambda n: f"{prefix}{n}")
+    return (f"json_object('itemId', {c('item_id')}, 'itemName', {c('item_name')}, 'quantity', {c('quantity')}, "
+            f"'price', {c('price')}, 'count', {c('txn_count')}, 'time', {_WIRE_TEXT.format(c('txn_time'))}, "
+            f"'state', {c('state')}, 'transactionRequest', {c('request')})")
+
+
+ENCODE_RECORDS_SQL = f"""
+SELECT "partition", seq, {_KEY_BYTES} AS key, encode({_txn_object()}::VARCHAR) AS value
+FROM (SELECT DISTINCT * FROM txn_events)"""
+
+ENCODE_INVENTORY_UPDATES_SQL = JUDGED_CTE + f"""
+SELECT "partition", seq, {_KEY_BYTES} AS key,
+       encode(json_object('itemId', item_id, 'itemName', item_name, 'quantity', stock_after, 'price', price,
+                          'lastUpdate', {_WIRE_TEXT.format("txn_time")},
+                          'latestTransaction', {_txn_object()})::VARCHAR) AS value
+FROM judged"""
+
+ALERT_SINK_SQL = WINDOWS_CTE + f"""
+SELECT window_kind, key AS item_id, window_start, window_end, rejected_count, {_MESSAGE} AS message,
+       encode(json_object('itemId', key, 'rejectedTransactionCount', rejected_count,
+                          'message', {_MESSAGE})::VARCHAR) AS value
+FROM closed WHERE rejected_count >= 10"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 
 import duckdb
 
@@ -31,16 +32,23 @@ def _value(v):
     return v
 
 
-def rows_of(table, columns: list[str]) -> list[tuple]:
+def _json(v):
+    if v is None:
+        return None
+    return json.dumps(json.loads(bytes(v).decode()), sort_keys=True)
+
+
+def rows_of(table, columns: list[str], json_columns: tuple[str, ...] = ()) -> list[tuple]:
     cols = [table.column(c).to_pylist() for c in columns]
-    return sorted((tuple(_value(v) for v in row) for row in zip(*cols)), key=repr)
+    conv = [(_json if c in json_columns else _value) for c in columns]
+    return sorted((tuple(f(v) for f, v in zip(conv, row)) for row in zip(*cols)), key=repr)
 
 
-def assert_same(spark_df, con, sql: str, columns: list[str] | None = None):
+def assert_same(spark_df, con, sql: str, columns: list[str] | None = None, json_columns: tuple[str, ...] = ()):
     exp = con.sql(sql).to_arrow_table()
     cols = columns or list(exp.column_names)
     got = spark_df.select(*cols).toArrow()
-    got_rows = rows_of(got, cols)
-    exp_rows = rows_of(exp, cols)
+    got_rows = rows_of(got, cols, json_columns)
+    exp_rows = rows_of(exp, cols, json_columns)
     assert len(got_rows) == len(exp_rows), (len(got_rows), len(exp_rows))
     assert got_rows == exp_rows
