@@ -15,8 +15,8 @@ so no running sum expresses the ledger.
 Plan shape: one hash exchange on ``key`` and a sort by ``(key, seq)`` inside each
 partition, then the fold streams through Arrow batches with O(1) state per key
 (``mapInArrow``), so memory never depends on the length of a key's history.
-Only the columns the ledger emits cross into Python, and the rest of every row
-passes through as Arrow buffers.
+Only the fold's own columns and the payload a plan asks for (``carry``) cross
+into Python; the payload passes through as Arrow buffers untouched.
 """
 
 from __future__ import annotations

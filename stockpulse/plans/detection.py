@@ -3,12 +3,12 @@
 Physical plan of one alert job over a transaction log:
 
 1. exchange on ``(partition, seq bucket)``: drop copies, partition-time fallback;
-2. exchange on ``key``: the ledger fold, written out as the inventory changelog
-   (a lineage cut every later stage reads back);
+2. exchange on ``key``: the ledger fold, written once as inventory updates and
+   quarantined shipments (a lineage cut every later stage reads back);
 3. exchange on ``(partition, seq bucket)`` of the rejected rows: stream time;
-4. ``Expand`` into windows, partial count, exchange on ``(kind, key, window)``,
-   final count; the per-partition closing times join as a broadcast once their
-   size is known.
+4. two generators expand each rejected row into its windows, partial count,
+   exchange on ``(kind, key, window)``, final count; the per-partition closing
+   times join as a broadcast once their size is known.
 """
 
 from __future__ import annotations
