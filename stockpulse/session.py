@@ -86,6 +86,9 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if getattr(sc, "_stockpulse_shipped", False):
         return
+    if "stockpulse" in spark.conf.get("spark.submit.pyFiles", ""):
+        sc._stockpulse_shipped = True
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     zip_path = os.path.join(tempfile.mkdtemp(prefix="stockpulse-code-"), "stockpulse.zip")
     with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:

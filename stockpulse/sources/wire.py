@@ -126,8 +126,12 @@ def spread(df: DataFrame) -> DataFrame:
     arrives in fewer splits than the cluster has cores is redistributed
     round-robin, so decoding never runs on a single task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # no partition count available (remote sessions): leave the input as read
+    if splits < cores:
         return df.repartition(cores)
     return df
 
