@@ -131,6 +131,8 @@ def _stock_fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = batch.schema.names
         col = {name: batch.column(i) for i, name in enumerate(names)}
         keys = col["key"].to_pylist()
+        if "_segment" in col:
+            keys = list(zip(keys, col["_segment"].to_pylist()))
         seeds = col["_seed"].to_pylist()
         qty = col["quantity"].to_pylist()
         req = col["request"].to_pylist()
@@ -187,7 +189,7 @@ def _stock_fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays = []
         out_names = []
         for name in names:
-            if name in ("_seed", "extracted_time", "state"):
+            if name in ("_seed", "extracted_time", "state", "_segment"):
                 continue
             arrays.append(col[name])
             out_names.append(name)
@@ -205,7 +207,7 @@ def _stock_fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fold_schema(df: DataFrame) -> T.StructType:
-    fields = [f for f in df.schema.fields if f.name not in ("_seed", "extracted_time", "state")]
+    fields = [f for f in df.schema.fields if f.name not in ("_seed", "extracted_time", "state", "_segment")]
     return T.StructType(
         fields
         + [
@@ -230,6 +232,8 @@ def seed_rows(seeds: DataFrame, like: DataFrame) -> DataFrame:
             cols.append(F.col("event_time").cast("timestamp").alias("extracted_time"))
         elif f.name == "_seed":
             cols.append(F.lit(0).alias("_seed"))
+        elif f.name == "_segment":
+            cols.append(F.col("segment").cast("long").alias("_segment"))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return seeds.select(*cols)
@@ -240,7 +244,7 @@ FOLD_CORE = ("key", "partition", "seq", "quantity", "request", "state")
 
 
 def judge(rows: DataFrame, seeds: DataFrame | None = None,
-          carry: tuple[str, ...] | None = None) -> DataFrame:
+          carry: tuple[str, ...] | None = None, segment: str | None = None) -> DataFrame:
     """Judge ledger rows (output of :func:`ledger_rows`) per key in seq order.
 
     Adds ``stock_after``, ``event_time`` (the key's running maximum of
@@ -253,14 +257,23 @@ def judge(rows: DataFrame, seeds: DataFrame | None = None,
     transaction column).  Python workers see only what is selected here, and
     the optimizer prunes everything else down to the scan, so a plan that needs
     only verdicts and times never ships item names through the fold.
+
+    ``segment`` names a column that splits each key's rows into independent
+    segments (each folded from its own seed, keyed ``(key, segment)`` in
+    ``seeds``); segments of one key then run in parallel tasks.
     """
     cols = TRANSACTION_COLUMNS if carry is None else [*FOLD_CORE, *[c for c in carry if c not in FOLD_CORE]]
-    d = rows.select(*cols, "extracted_time").withColumn("_seed", F.lit(1))
+    extra = [F.col(segment).cast("long").alias("_segment")] if segment is not None else []
+    d = rows.select(*cols, "extracted_time", *extra).withColumn("_seed", F.lit(1))
+    group = ["key", "_segment"] if segment is not None else ["key"]
     if seeds is not None:
-        present = d.select("key").distinct()
-        s = seeds.join(present, "key", "left_semi")
+        present = d.select(*group).distinct()
+        s = seeds.withColumnRenamed("segment", "_segment") if segment is not None else seeds
+        s = s.join(present, group, "left_semi")
+        if segment is not None:
+            s = s.withColumnRenamed("_segment", "segment")
         d = d.unionByName(seed_rows(s, d))
-    d = d.repartition("key").sortWithinPartitions("key", "_seed", "seq")
+    d = d.repartition(*group).sortWithinPartitions(*group, "_seed", "seq")
     ship_package(d.sparkSession)
     return d.mapInArrow(_stock_fold, _fold_schema(d))
 

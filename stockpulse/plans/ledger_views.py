@@ -321,3 +321,61 @@ def snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         "replayed_quantity",
         (F.col("snapshot_quantity") - F.col("replayed_quantity")).alias("drift"),
     )
+
+
+def segments_from_snapshots(extracted: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Tag each record with the snapshot segment it belongs to.
+
+    A record's segment is the highest committed offset of its partition below
+    its seq (``-1`` before the first snapshot); a record at an offset belongs
+    to the snapshot taken there.  The snapshot offsets enter as marker rows and
+    a two-level running maximum over each partition carries them forward, so
+    no range join is needed and no partition is sorted in one task.
+    """
+    from stockpulse.operators.clock import running_max
+
+    markers = snapshots.select("partition", F.col("committed_seq").alias("seq")).distinct().select(
+        "partition", "seq", F.col("seq").alias("_mark"), F.lit(1).alias("_is_marker")
+    )
+    rows = extracted.withColumn("_mark", F.lit(None).cast("long")).withColumn("_is_marker", F.lit(0))
+    both = rows.unionByName(markers, allowMissingColumns=True)
+    tagged = running_max(both, "_mark", "_segment_start", inclusive=True, tiebreak=("_is_marker",))
+    return (
+        tagged.filter(F.col("_is_marker") == 0)
+        .withColumn("segment", F.coalesce("_segment_start", F.lit(-1)).cast("long"))
+        .drop("_mark", "_is_marker", "_segment_start")
+    )
+
+
+def segmented_ledger_of(txn: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The ledger folded in independent segments between saved snapshots.
+
+    ``snapshots`` holds saved stock at several committed offsets (columns of
+    ``inventory_snapshot``, several rows per item).  Each item's rows between
+    two snapshots fold from the stock the earlier one saved (0 when the item is
+    absent from it, as on a resume), so one item's history spreads over as many
+    tasks as it has segments.  With complete snapshots the result equals the
+    ledger folded from the start.
+    """
+    extracted = L.with_extracted_time(txn)
+    rows = segments_from_snapshots(L.ledger_rows(extracted), snapshots)
+    seeds = snapshots.select(
+        F.col("item_id").alias("key"),
+        F.col("committed_seq").cast("long").alias("segment"),
+        F.col("quantity").alias("stock"),
+        F.col("last_update").alias("event_time"),
+    )
+    return L.judged_only(L.judge(rows, seeds, segment="segment")).drop("segment")
+
+
+def segmented_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger folded in independent segments split at the saved snapshot.
+
+    Records up to each partition's committed offset fold from empty stock;
+    later ones fold from the saved stock (as on a resume).  The two segments of
+    an item run in separate tasks; with a history of complete snapshots the
+    same plan splits a hot item's history many ways.
+    """
+    return segmented_ledger_of(transactions(spark, tables_dir), inventory_snapshot(spark, tables_dir)).select(
+        *LEDGER_COLUMNS
+    )

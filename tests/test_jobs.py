@@ -228,3 +228,13 @@ def test_resume_on_made_up_tables(spark, tmp_path):
     snap_new = ledger_views.snapshot_upsert(spark, str(tmp_path), out_dir=str(tmp_path / "s"))
     rows_new = {r.item_id: (r.quantity, r.committed_seq) for r in snap_new.collect()}
     assert rows_new == {1: (2, 4), 2: (0, 4), 3: (0, 4)}
+
+
+def test_segmented_ledger_after_offset_equals_resume(spark, sf001, tmp_out):
+    seg = ledger_views.segmented_ledger(spark, sf001)
+    offsets = spark.read.parquet(f"{sf001}/inventory_snapshot.parquet").groupBy("partition").agg(
+        F.max("committed_seq").alias("c"))
+    after = seg.join(offsets, "partition", "left").filter(F.col("c").isNull() | (F.col("seq") > F.col("c"))).drop("c")
+    resumed = ledger_views.resume_ledger(spark, sf001, out_dir=tmp_out)
+    assert after.count() == resumed.count()
+    assert after.exceptAll(resumed).count() == 0

@@ -1,6 +1,7 @@
 """Ledger rules on small made-up logs, checked against a sequential model."""
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -123,3 +124,33 @@ def test_generic_keyed_fold_equals_ledger_stock(spark):
     from pyspark.sql import types as T
     folded = L.keyed_fold(d, L.stock_step, lambda k: 0, T.LongType(), columns=("request", "quantity"))
     assert sorted((r.key, r.seq, r.state) for r in folded.collect()) == [(1, 0, 5), (1, 1, 5), (1, 2, 2), (2, 3, 1)]
+
+
+def test_segmented_fold_equals_full_fold(spark):
+    import random
+
+    from stockpulse.plans.ledger_views import segmented_ledger_of
+
+    rng = random.Random(3)
+    specs = []
+    for i in range(300):
+        key = rng.choice([1, 1, 1, 2, 3])  # one hot item
+        req = rng.choice(["ADD", "SHIPPING", "SHIPPING"])
+        specs.append((key, req, rng.choice([1, 4, 9, 30]), i))
+    rows = []
+    for i, sp in enumerate(specs):
+        rows += txn_rows([sp], partition=sp[0] % 2, start_seq=i)
+    full = ledger_pass(frame(spark, rows)).ledger
+    # Complete snapshots at offsets 99 and 199: each item's stock as of that offset.
+    snaps = []
+    for cut in (99, 199):
+        for r in full.filter(f"seq <= {cut}").groupBy("key", "partition").agg(
+            F.max_by("stock_after", "seq").alias("q"), F.max("txn_time").alias("t")
+        ).collect():
+            snaps.append((r.key, r.partition, cut, r.q, r.t))
+    snap_df = spark.createDataFrame(
+        snaps, "item_id long, partition int, committed_seq long, quantity long, last_update timestamp")
+    seg = segmented_ledger_of(frame(spark, rows), snap_df)
+    cols = ["partition", "seq", "key", "state", "stock_after"]
+    assert seg.count() == full.count()
+    assert seg.select(*cols).exceptAll(full.select(*cols)).count() == 0
