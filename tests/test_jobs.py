@@ -236,5 +236,6 @@ def test_segmented_ledger_after_offset_equals_resume(spark, sf001, tmp_out):
         F.max("committed_seq").alias("c"))
     after = seg.join(offsets, "partition", "left").filter(F.col("c").isNull() | (F.col("seq") > F.col("c"))).drop("c")
     resumed = ledger_views.resume_ledger(spark, sf001, out_dir=tmp_out)
+    cols = resumed.columns
     assert after.count() == resumed.count()
-    assert after.exceptAll(resumed).count() == 0
+    assert after.select(*cols).exceptAll(resumed.select(*cols)).count() == 0
