@@ -154,3 +154,15 @@ def test_segmented_fold_equals_full_fold(spark):
     cols = ["partition", "seq", "key", "state", "stock_after"]
     assert seg.count() == full.count()
     assert seg.select(*cols).exceptAll(full.select(*cols)).count() == 0
+
+
+def test_segment_boundaries(spark):
+    from stockpulse.plans.ledger_views import segments_from_snapshots
+
+    rows = txn_rows([(1, "ADD", 1, t) for t in range(6)], partition=0) + \
+        txn_rows([(2, "ADD", 1, 0)], partition=1, start_seq=3)
+    snaps = spark.createDataFrame([(1, 0, 1), (1, 0, 4), (2, 1, 9)], "item_id long, partition int, committed_seq long")
+    got = segments_from_snapshots(frame(spark, rows), snaps)
+    seg = {(r.partition, r.seq): r.segment for r in got.collect()}
+    # Offsets 1 and 4 split partition 0: seq <= 1 | 2..4 | 5; partition 1 has no offset below 3.
+    assert seg == {(0, 0): -1, (0, 1): -1, (0, 2): 1, (0, 3): 1, (0, 4): 1, (0, 5): 4, (1, 3): -1}
