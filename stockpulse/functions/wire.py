@@ -49,7 +49,7 @@ def time_from_text(text: Column, clock: str = "12h") -> Column:
     day, month, year, hour, minute, second = [parts.getItem(i).try_cast("int") for i in range(6)]
     ok = (
         ok_form
-        & day.between(1, 31)
+        & day.between(1, 99)
         & month.between(1, 12)
         & hour.between(0, 23)
         & minute.between(0, 59)

@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from stockpulse.operators.clock import running_max
 from stockpulse.session import ship_package
@@ -392,6 +393,8 @@ def keyed_fold(
     out_schema = T.StructType(
         [d.schema[key]] + [d.schema[o] for o in order] + [T.StructField(out, state_type)]
     )
+    arrow_type = to_arrow_type(state_type)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cur = object()
         state = None
@@ -406,7 +409,7 @@ def keyed_fold(
                 state = step(state, row)
                 states.append(state)
             arrays = [batch.column(batch.schema.get_field_index(c)) for c in (key, *order)]
-            arrays.append(pa.array(states))
+            arrays.append(pa.array(states, arrow_type))
             yield pa.RecordBatch.from_arrays(arrays, names=[key, *order, out])
 
     return d.mapInArrow(run, out_schema)

@@ -22,6 +22,7 @@ window is pre-counted map-side.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -111,11 +112,25 @@ def window_pairs(rejected_timed: DataFrame, specs) -> DataFrame:
     return assign_windows(rejected_timed.select(*cols), specs).withColumn("on_time", is_on_time())
 
 
-def window_counts(kept_pairs: DataFrame) -> DataFrame:
-    """Count kept pairs per ``(window_kind, partition, key, window)``."""
-    return kept_pairs.groupBy(
+def _step_down(time: str, step_us: int):
+    us = F.unix_micros(F.col(time))
+    return F.timestamp_micros(us - F.pmod(us, F.lit(step_us))).alias(time)
+
+
+def window_counts(rejected_timed: DataFrame, specs: list[WindowSpec]) -> DataFrame:
+    """On-time rejections per ``(window_kind, partition, key, window)``.
+
+    Every window bound, with its grace, is a multiple of the settings' greatest
+    common divisor.  Rows whose event time and stream time fall into the same steps
+    of that length thus share all their windows and lateness, and are counted
+    together before they expand into windows.
+    """
+    step = math.gcd(*[int(v) for s in specs for v in (s.size_s, s.hop_s, s.grace_s, s.phase_s)]) * 1_000_000
+    alike = rejected_timed.select("partition", "key", _step_down("event_time", step), _step_down("stream_time", step))
+    alike = alike.groupBy(*alike.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    return assign_windows(alike, specs).filter(is_on_time()).groupBy(
         "window_kind", "grace_us", "partition", "key", "window_start", "window_end"
-    ).agg(F.count(F.lit(1)).alias("rejected_count"))
+    ).agg(F.sum("_rows").alias("rejected_count"))
 
 
 def close_windows(counts: DataFrame, closing: DataFrame, flush: bool = False) -> DataFrame:
@@ -162,8 +177,7 @@ def prepare_rejections(ledger: DataFrame, stream_seed: DataFrame | None = None,
 
 def final_window_counts(w: WindowedRejections, specs, flush: bool = False) -> DataFrame:
     """Counts of on-time pairs per window; only closed windows unless ``flush``."""
-    pairs = window_pairs(w.rejected, specs).filter("on_time")
-    return close_windows(window_counts(pairs), w.closing, flush)
+    return close_windows(window_counts(w.rejected, specs), w.closing, flush)
 
 
 def plain_window_counts(rejected: DataFrame, size_s: int = 20, hop_s: int = 20) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.operators import alerts as A
 from stockpulse.operators import windows as W
+from stockpulse.operators.ledger import rejected_transactions
 from stockpulse.plans.detection import (
     alert_columns,
     alerts_for,
@@ -20,6 +21,7 @@ from stockpulse.plans.detection import (
     window_counts_for,
 )
 from stockpulse.session import new_work_dir
+from stockpulse.sources.sinks import run_id, write_batch
 from stockpulse.sources.tables import transactions
 
 BOTH = [W.TUMBLING, W.HOPPING]
@@ -36,7 +38,8 @@ def tumbling_fraud_alerts(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Judge the log, write updates, rejections and alerts; closed tumbling alerts."""
     out_dir = out_dir or new_work_dir(spark, "tumbling_fraud_alerts")
     spec = W.WindowSpec("tumbling", size_s, size_s, grace_s)
-    return alert_columns(run_alert_job(transactions(spark, tables_dir), out_dir, [spec], threshold))
+    batch_id = run_id(spark, tables_dir, ("txn_events",), spec, threshold)
+    return alert_columns(run_alert_job(transactions(spark, tables_dir), out_dir, [spec], threshold, batch_id=batch_id))
 
 
 def hopping_fraud_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -45,7 +48,8 @@ def hopping_fraud_alerts(spark: SparkSession, tables_dir: str, out_dir: str | No
     """As the tumbling job with windows of ``size_s`` advancing every ``hop_s``."""
     out_dir = out_dir or new_work_dir(spark, "hopping_fraud_alerts")
     spec = W.WindowSpec("hopping", size_s, hop_s, grace_s)
-    return alert_columns(run_alert_job(transactions(spark, tables_dir), out_dir, [spec], threshold))
+    batch_id = run_id(spark, tables_dir, ("txn_events",), spec, threshold)
+    return alert_columns(run_alert_job(transactions(spark, tables_dir), out_dir, [spec], threshold, batch_id=batch_id))
 
 
 def _rejections(spark: SparkSession, tables_dir: str) -> W.WindowedRejections:
@@ -53,8 +57,8 @@ def _rejections(spark: SparkSession, tables_dir: str) -> W.WindowedRejections:
 
 
 def _window_rows(spark: SparkSession, tables_dir: str, spec: W.WindowSpec) -> DataFrame:
-    w = _rejections(spark, tables_dir)
-    return W.assign_windows(w.rejected.drop("stream_time"), spec).select(
+    rejected = rejected_transactions(_ledger(spark, tables_dir)).select("partition", "seq", "key", "event_time")
+    return W.assign_windows(rejected, spec).select(
         "partition", "seq", "key", "event_time", "window_start", "window_end"
     )
 
@@ -119,19 +123,26 @@ def format_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alert_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """An audit line per alert; totals per kind are observed as metrics."""
-    alerts = format_alerts(spark, tables_dir)
-    lines = A.alert_audit(alerts)
-    return lines.observe(
-        "alert_totals",
-        F.count(F.when(F.col("window_kind") == "tumbling", 1)).alias("tumbling_alerts"),
-        F.count(F.when(F.col("window_kind") == "hopping", 1)).alias("hopping_alerts"),
-    )
+    """An audit line per alert; :func:`alert_totals` has the figures per kind."""
+    return A.alert_audit(format_alerts(spark, tables_dir))
 
 
-def alert_totals(lines: DataFrame) -> DataFrame:
-    """Alert totals per window kind from the audit lines."""
-    return lines.groupBy("window_kind").agg(F.count(F.lit(1)).alias("alerts"))
+def alert_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alerts, items and peak of each window kind, written as a table for operators.
+
+    Both kinds have a row, also without alerts.
+    """
+    out_dir = out_dir or new_work_dir(spark, "alert_totals")
+    found = format_alerts(spark, tables_dir).groupBy("window_kind").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.countDistinct("item_id").alias("items"),
+        F.max("rejected_count").alias("peak"),
+        F.min("window_start").alias("first_start"),
+        F.max("window_end").alias("last_end"),
+    )
+    kinds = spark.createDataFrame([(s.kind,) for s in BOTH], "window_kind string")
+    totals = kinds.join(found, "window_kind", "left").fillna(0, ["alerts", "items"])
+    return write_batch(totals, out_dir, "alert-totals", run_id(spark, tables_dir, ("txn_events",), BOTH))
 
 
 def flushed_fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ def run_alert_job(
     out_dir: str,
     specs: list[W.WindowSpec],
     threshold: int = A.DEFAULT_THRESHOLD,
-    batch_id: str | int = "full",
+    *,
+    batch_id: str | int,
 ) -> DataFrame:
     """Judge, write the three outputs and the quarantine, return the alerts.
 
@@ -79,21 +80,16 @@ def run_alert_job(
     ``rejected-transactions`` and ``potential-fraud-alert``.  Use
     :func:`inventory_output` and :func:`quarantine_output` to read the first.
     """
-    spark = txn.sparkSession
     folded = ledger_pass(txn).folded.withColumn(
         "output", F.when(F.col("quarantined"), F.lit("quarantine")).otherwise(F.lit("inventory"))
     )
-    write_batch(L.inventory_changelog(folded, keep=("output",)), out_dir, "ledger", batch_id,
-                partition_by=("output",))
-    changelog = inventory_output(spark, out_dir, batch_id)
-    rejected = changelog_rejections(changelog)
-    write_batch(rejected, out_dir, "rejected-transactions", batch_id)
+    written = write_batch(L.inventory_changelog(folded, keep=("output",)), out_dir, "ledger", batch_id,
+                          partition_by=("output",))
+    changelog = written.filter("output = 'inventory'").drop("output")
+    rejected = write_batch(changelog_rejections(changelog), out_dir, "rejected-transactions", batch_id)
     judged = rejected.select("key", "partition", "seq", "event_time", "state")
     alerts = alerts_for(judged, specs, threshold, checkpoint=False)
-    write_batch(alerts, out_dir, "potential-fraud-alert", batch_id)
-    return read_output(spark, out_dir, "potential-fraud-alert").filter(
-        F.col("batch_id") == str(batch_id)
-    )
+    return write_batch(alerts, out_dir, "potential-fraud-alert", batch_id)
 
 
 def _ledger_output(spark, out_dir: str, batch_id, output: str) -> DataFrame:
@@ -104,12 +100,12 @@ def _ledger_output(spark, out_dir: str, batch_id, output: str) -> DataFrame:
     )
 
 
-def inventory_output(spark, out_dir: str, batch_id: str | int = "full") -> DataFrame:
+def inventory_output(spark, out_dir: str, batch_id: str | int) -> DataFrame:
     """The inventory updates an alert job wrote."""
     return _ledger_output(spark, out_dir, batch_id, "inventory")
 
 
-def quarantine_output(spark, out_dir: str, batch_id: str | int = "full") -> DataFrame:
+def quarantine_output(spark, out_dir: str, batch_id: str | int) -> DataFrame:
     """The quarantined shipments an alert job wrote (stock unchanged, as read)."""
     return _ledger_output(spark, out_dir, batch_id, "quarantine")
 

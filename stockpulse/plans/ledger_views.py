@@ -17,7 +17,7 @@ from stockpulse.operators import windows as W
 from stockpulse.plans.detection import ledger_pass
 from stockpulse.schemas import CHANGELOG_COLUMNS, LEDGER_COLUMNS, SNAPSHOT_COLUMNS
 from stockpulse.session import new_work_dir
-from stockpulse.sources.sinks import read_output, write_batch
+from stockpulse.sources.sinks import run_id, write_batch
 from stockpulse.sources.snapshots import publish_snapshot
 from stockpulse.sources.tables import inventory_snapshot, transactions
 
@@ -133,7 +133,7 @@ def inventory_as_of(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -
 
 
 def ledger_only(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                batch_id: str | int = "full") -> DataFrame:
+                batch_id: str | int | None = None) -> DataFrame:
     """Ledger without windows, stamped with processing time.
 
     Writes ``ledger`` (inventory updates and quarantined shipments, one
@@ -143,6 +143,7 @@ def ledger_only(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     ``ledger_log`` metrics of the write.
     """
     out_dir = out_dir or new_work_dir(spark, "ledger_only")
+    batch_id = run_id(spark, tables_dir, ("txn_events",), "ledger_only") if batch_id is None else batch_id
     folded = ledger_pass(transactions(spark, tables_dir), require_time=False).folded.withColumn(
         "output", F.when(F.col("quarantined"), F.lit("quarantine")).otherwise(F.lit("inventory"))
     )
@@ -157,12 +158,8 @@ def ledger_only(spark: SparkSession, tables_dir: str, out_dir: str | None = None
             F.count(F.when(F.col("output") == "quarantine", 1)).alias("quarantined"),
         )
     )
-    write_batch(records, out_dir, "ledger", batch_id, partition_by=("output",))
-    written = (
-        read_output(spark, out_dir, "ledger")
-        .filter((F.col("batch_id") == str(batch_id)) & (F.col("output") == "inventory"))
-        .drop("batch_id", "output")
-    )
+    written = write_batch(records, out_dir, "ledger", batch_id, partition_by=("output",))
+    written = written.filter("output = 'inventory'").drop("output")
     write_batch(update_log(written), out_dir, "update-log", batch_id)
     judged = written.select("key", "partition", "seq", "processing_time", "latest_transaction.*")
     write_batch(L.rejected_transactions(judged), out_dir, "rejected-transactions", batch_id)
@@ -211,14 +208,15 @@ def resume_ledger_of(txn: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def resume_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                  batch_id: str | int = "resume") -> DataFrame:
+                  batch_id: str | int | None = None) -> DataFrame:
     """Resume the ledger after a stop; writes new updates and the next snapshot."""
     out_dir = out_dir or new_work_dir(spark, "resume_ledger")
+    batch_id = run_id(spark, tables_dir, ("txn_events", "inventory_snapshot"), "resume_ledger") if batch_id is None else batch_id
     txn = transactions(spark, tables_dir)
     snapshot = inventory_snapshot(spark, tables_dir)
     judged = resume_ledger_of(txn, snapshot)
-    write_batch(L.inventory_changelog(judged), out_dir, "inventory", batch_id)
-    changelog = read_output(spark, out_dir, "inventory").filter(F.col("batch_id") == str(batch_id))
+    judged = write_batch(judged, out_dir, "judged", batch_id)
+    changelog = write_batch(L.inventory_changelog(judged), out_dir, "inventory", batch_id)
     publish_snapshot(snapshot_upsert_of(snapshot, changelog, txn), f"{out_dir}/snapshot")
     return judged.select(*LEDGER_COLUMNS)
 

@@ -18,7 +18,7 @@ from stockpulse.schemas import CHANGELOG_COLUMNS, TRANSACTION_COLUMNS
 from stockpulse.session import new_work_dir
 from stockpulse.sources import logs
 from stockpulse.sources import wire as Wire
-from stockpulse.sources.sinks import materialize, read_output, write_batch
+from stockpulse.sources.sinks import run_id, write_batch
 from stockpulse.sources.tables import output_log, raw_transaction_log, transactions
 
 INVENTORY_TOPIC = "inventory"
@@ -48,8 +48,9 @@ def decode_log(raw: DataFrame) -> DataFrame:
 def decode_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed transactions from the raw topic; undecodable records quarantined."""
     out_dir = out_dir or new_work_dir(spark, "decode_transactions")
-    d = materialize(decode_log(raw_transaction_log(spark, tables_dir)), out_dir, "decoded")
-    write_batch(Wire.quarantined(d), out_dir, "quarantine")
+    batch_id = run_id(spark, tables_dir, ("txn_log",), "decode_transactions")
+    d = write_batch(decode_log(raw_transaction_log(spark, tables_dir)), out_dir, "decoded", batch_id)
+    write_batch(Wire.quarantined(d), out_dir, "quarantine", batch_id)
     return Wire.decoded(d).select("partition", "seq", *[c for c in TRANSACTION_COLUMNS if c not in ("partition", "seq")])
 
 
@@ -60,20 +61,22 @@ def _topic(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
 def decode_inventory_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed inventory updates from the inventory topic; bad records quarantined."""
     out_dir = out_dir or new_work_dir(spark, "decode_inventory_updates")
+    batch_id = run_id(spark, tables_dir, ("output_log",), "decode_inventory_updates")
     d = Wire.decode_inventory_updates(_topic(spark, tables_dir, INVENTORY_TOPIC)).dropDuplicates(
         ["partition", "offset"]
     )
-    d = materialize(d, out_dir, "decoded")
-    write_batch(Wire.quarantined(d), out_dir, "quarantine")
+    d = write_batch(d, out_dir, "decoded", batch_id)
+    write_batch(Wire.quarantined(d), out_dir, "quarantine", batch_id)
     return Wire.decoded(d)
 
 
 def decode_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed alerts from the alert topic; bad records quarantined."""
     out_dir = out_dir or new_work_dir(spark, "decode_alerts")
+    batch_id = run_id(spark, tables_dir, ("output_log",), "decode_alerts")
     d = Wire.decode_alerts(_topic(spark, tables_dir, ALERT_TOPIC)).dropDuplicates(["partition", "offset"])
-    d = materialize(d, out_dir, "decoded")
-    write_batch(Wire.quarantined(d), out_dir, "quarantine")
+    d = write_batch(d, out_dir, "decoded", batch_id)
+    write_batch(Wire.quarantined(d), out_dir, "quarantine", batch_id)
     return Wire.decoded(d)
 
 
@@ -97,9 +100,9 @@ def read_outputs_of(out_log: DataFrame, out_dir: str, batch_id: str | int = 0) -
         .dropDuplicates(coords)
     )
     alerts = Wire.decode_alerts(records.filter(F.col("topic") == ALERT_TOPIC)).dropDuplicates(coords)
-    inv = materialize(inv, out_dir, "decoded-inventory", batch_id)
-    rej = materialize(rej, out_dir, "decoded-rejected", batch_id)
-    alerts = materialize(alerts, out_dir, "decoded-alerts", batch_id)
+    inv = write_batch(inv, out_dir, "decoded-inventory", batch_id)
+    rej = write_batch(rej, out_dir, "decoded-rejected", batch_id)
+    alerts = write_batch(alerts, out_dir, "decoded-alerts", batch_id)
     rej_rows = Wire.decoded(rej).select(
         F.lit(REJECTED_TOPIC).alias("topic"), "partition", "offset", "key", "item_id", "quantity",
         "state", "request", "txn_time",
@@ -126,9 +129,10 @@ def read_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     returned.
     """
     out_dir = out_dir or new_work_dir(spark, "read_outputs")
-    reported, inventory, quarantine = read_outputs_of(output_log(spark, tables_dir), out_dir)
-    write_batch(inventory, out_dir, "inventory")
-    write_batch(quarantine, out_dir, "quarantine")
+    batch_id = run_id(spark, tables_dir, ("output_log",), "read_outputs")
+    reported, inventory, quarantine = read_outputs_of(output_log(spark, tables_dir), out_dir, batch_id)
+    write_batch(inventory, out_dir, "inventory", batch_id)
+    write_batch(quarantine, out_dir, "quarantine", batch_id)
     return reported
 
 
@@ -153,9 +157,10 @@ def encode_inventory_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         batch_id: str | int = "full") -> DataFrame:
+                         batch_id: str | int | None = None) -> DataFrame:
     """Append every distinct record to a transaction log folder, partition order kept."""
     out_dir = out_dir or new_work_dir(spark, "publish_transactions")
+    batch_id = run_id(spark, tables_dir, ("txn_events",), "publish_transactions") if batch_id is None else batch_id
     enc = encode_records(spark, tables_dir).withColumnRenamed("seq", "source_seq")
     written = logs.publish(enc, out_dir, batch_id, ["source_seq"])
     return written.select("partition", "offset", "source_seq", "key", "value")
@@ -167,33 +172,34 @@ def publish_transactions(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def inventory_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                   batch_id: str | int = "full") -> DataFrame:
+                   batch_id: str | int | None = None) -> DataFrame:
     """Write every inventory update once; return the output read back."""
     out_dir = out_dir or new_work_dir(spark, "inventory_sink")
+    batch_id = run_id(spark, tables_dir, ("txn_events",), "inventory_sink") if batch_id is None else batch_id
     changelog = L.inventory_changelog(ledger_pass(transactions(spark, tables_dir)).ledger)
-    write_batch(changelog, out_dir, INVENTORY_TOPIC, batch_id)
     cols = [c for c in CHANGELOG_COLUMNS if c != "event_time"]
-    return read_output(spark, out_dir, INVENTORY_TOPIC).select(*cols)
+    return write_batch(changelog, out_dir, INVENTORY_TOPIC, batch_id).select(*cols)
 
 
 def rejected_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                  batch_id: str | int = "full") -> DataFrame:
+                  batch_id: str | int | None = None) -> DataFrame:
     """Write every rejected transaction once; return the output read back."""
     out_dir = out_dir or new_work_dir(spark, "rejected_sink")
+    batch_id = run_id(spark, tables_dir, ("txn_events",), "rejected_sink") if batch_id is None else batch_id
     ledger = ledger_pass(transactions(spark, tables_dir)).ledger
-    write_batch(L.rejected_transactions(ledger).select(*TRANSACTION_COLUMNS), out_dir, REJECTED_TOPIC, batch_id)
-    return read_output(spark, out_dir, REJECTED_TOPIC).select(*TRANSACTION_COLUMNS)
+    rejected = L.rejected_transactions(ledger).select(*TRANSACTION_COLUMNS)
+    return write_batch(rejected, out_dir, REJECTED_TOPIC, batch_id)
 
 
 def alert_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-               batch_id: str | int = "full") -> DataFrame:
+               batch_id: str | int | None = None) -> DataFrame:
     """Write the alerts of both window jobs as keyed wire records; read them back."""
     out_dir = out_dir or new_work_dir(spark, "alert_sink")
+    batch_id = run_id(spark, tables_dir, ("txn_events",), "alert_sink") if batch_id is None else batch_id
     alerts = alerts_for(ledger_pass(transactions(spark, tables_dir)).ledger, BOTH)
     wired = Wire.encode_alerts(alerts, keep=("window_kind", "item_id", "window_start", "window_end",
                                              "rejected_count", "message"))
-    write_batch(wired, out_dir, ALERT_TOPIC, batch_id)
-    return read_output(spark, out_dir, ALERT_TOPIC).select(
+    return write_batch(wired, out_dir, ALERT_TOPIC, batch_id).select(
         "window_kind", "item_id", "window_start", "window_end", "rejected_count", "message", "value"
     )
 
@@ -204,10 +210,12 @@ def alert_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
 
 
 def _raw_alert_job(spark: SparkSession, tables_dir: str, out_dir: str, spec: W.WindowSpec) -> DataFrame:
-    d = materialize(Wire.decode_transactions(Wire.spread(raw_transaction_log(spark, tables_dir))), out_dir, "decoded")
-    write_batch(Wire.quarantined(d).dropDuplicates(["partition", "seq"]), out_dir, "decode-quarantine")
+    batch_id = run_id(spark, tables_dir, ("txn_log",), "raw", spec)
+    d = Wire.decode_transactions(Wire.spread(raw_transaction_log(spark, tables_dir)))
+    d = write_batch(d, out_dir, "decoded", batch_id)
+    write_batch(Wire.quarantined(d).dropDuplicates(["partition", "seq"]), out_dir, "decode-quarantine", batch_id)
     txn = Wire.decoded(d).select(*TRANSACTION_COLUMNS)
-    return alert_columns(run_alert_job(txn, out_dir, [spec]))
+    return alert_columns(run_alert_job(txn, out_dir, [spec], batch_id=batch_id))
 
 
 def raw_log_tumbling_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.functions.wire import key_from_bytes
-from stockpulse.sources.sinks import read_output, write_batch
+from stockpulse.sources.sinks import path_exists, write_batch
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
@@ -72,12 +72,18 @@ def publish(records: DataFrame, log_dir: str, batch_id: str | int, order: list[s
     ``records`` carries ``partition``, ``key``, ``value`` and the ``order``
     columns.  Offsets ascend with ``order`` inside each partition: a global sort
     (range-partitioned, so no partition of the log lands on a single task) followed
-    by ``monotonically_increasing_id``, which grows along the sorted output.  The
-    write is once per batch id, so a replay publishes nothing twice.
+    by ``monotonically_increasing_id``, which grows along the sorted output, above
+    every offset the log already has.  The write is once per batch id, so a replay
+    publishes nothing twice.
     """
+    log = f"{log_dir.rstrip('/')}/log"
+    highest = None
+    if path_exists(records.sparkSession, log):
+        earlier = records.sparkSession.read.schema("offset long, batch_id string").parquet(log)
+        highest = earlier.filter(F.col("batch_id") != str(batch_id)).agg(F.max("offset")).first()[0]
+    first = 0 if highest is None else highest + 1
     sorted_records = records.orderBy("partition", *order)
-    with_offsets = sorted_records.withColumn("offset", F.monotonically_increasing_id()).withColumn(
+    with_offsets = sorted_records.withColumn("offset", F.monotonically_increasing_id() + first).withColumn(
         "log_time", F.current_timestamp()
     )
-    write_batch(with_offsets, log_dir, "log", batch_id)
-    return read_output(records.sparkSession, log_dir, "log").filter(F.col("batch_id") == str(batch_id))
+    return write_batch(with_offsets, log_dir, "log", batch_id)

@@ -10,8 +10,9 @@ same batch and is rewritten.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -33,12 +34,31 @@ def batch_path(out_dir: str, name: str, batch_id: str | int) -> str:
     return f"{out_dir.rstrip('/')}/{name}/batch_id={batch_id}"
 
 
+def run_id(spark: SparkSession, tables_dir: str, tables: tuple[str, ...], *settings) -> str:
+    """A batch id that stands for one job with its settings on the present input.
+
+    The input is told by the names, sizes and times of the tables' files.  A rerun
+    gets the same id and writes nothing twice; new input or other settings get a
+    batch of their own.
+    """
+    seen = [repr(settings)]
+    for table in tables:
+        path, fs = hadoop_path(spark, f"{tables_dir.rstrip('/')}/{table}.parquet")
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return "run-" + hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:16]
+
+
 def write_batch(df: DataFrame, out_dir: str, name: str, batch_id: str | int = 0,
-                partition_by: tuple[str, ...] = ()) -> str:
+                partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as batch ``batch_id`` of output ``name`` unless already committed.
 
-    ``partition_by`` splits the batch into sub-folders by those columns, so one
-    write can hold several outputs and each reader prunes to its own part.
+    Returns the batch as written, also if it has no rows.  ``partition_by`` splits
+    it into sub-folders by those columns, so one write can hold several outputs and
+    each reader prunes to its own part.  The id must stand for what is written: see
+    :func:`run_id`.
     """
     path = batch_path(out_dir, name, batch_id)
     if not is_committed(df.sparkSession, path):
@@ -46,29 +66,9 @@ def write_batch(df: DataFrame, out_dir: str, name: str, batch_id: str | int = 0,
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-    return path
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """All committed batches of an output (with a ``batch_id`` column)."""
     return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
-
-
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once to ``path`` and return it read back (cuts lineage)."""
-    if not is_committed(df.sparkSession, path):
-        df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def materialize(df: DataFrame, out_dir: str, name: str, batch_id: str | int = 0) -> DataFrame:
-    """Write ``df`` as a batch of output ``name`` and return that batch read back.
-
-    Used after expensive per-record work (JSON decoding): later filters and the
-    several consumers of the result then read the table instead of re-running
-    the work, and cannot be pushed below it.
-    """
-    write_batch(df, out_dir, name, batch_id)
-    return read_output(df.sparkSession, out_dir, name).filter(
-        F.col("batch_id") == str(batch_id)
-    ).drop("batch_id")

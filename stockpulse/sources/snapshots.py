@@ -39,7 +39,8 @@ def publish_snapshot(df: DataFrame, snapshot_dir: str) -> str:
     target = f"{base}/v{nxt:08d}"
     src, fs = hadoop_path(spark, staging)
     dst, _ = hadoop_path(spark, target)
-    if not fs.rename(src, dst):
+    # A rename onto an existing folder would land inside it.
+    if fs.exists(dst) or not fs.rename(src, dst):
         raise RuntimeError(f"could not publish snapshot version {target}")
     return target
 

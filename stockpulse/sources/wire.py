@@ -50,7 +50,8 @@ def _long(text: Column) -> Column:
 
 def _whole(text: Column) -> Column:
     """A count given as a number or numeric string; fractions truncate toward zero."""
-    return text.try_cast("decimal(38,6)").try_cast("long")
+    whole = F.regexp_replace(text, r"^(-?[0-9]+)\.[0-9]+$", "$1")
+    return whole.try_cast("decimal(38,6)").try_cast("long")
 
 
 def _bad(text: Column, parsed: Column) -> Column:
@@ -60,11 +61,11 @@ def _bad(text: Column, parsed: Column) -> Column:
 def _millis(json_text: Column, field: str, value: Column) -> Column:
     """The field as epoch millis when the JSON holds it as a bare integer.
 
-    The parse that yields ``value`` reads numbers and strings alike as text; a
-    quoted value is told apart by a quote after the field name.
+    The parse that yields ``value`` reads numbers and strings alike as text; only
+    for values all of digits is the field's own type looked up.
     """
-    quoted = json_text.rlike(f'"{field}"\\s*:\\s*"')
-    return F.when(value.rlike(r"^-?[0-9]+$") & ~quoted, value.try_cast("long"))
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(json_text), f"$.{field}", "variant"))
+    return F.when(value.rlike(r"^-?[0-9]+$"), F.when(kind != "STRING", value.try_cast("long")))
 
 
 def parse_transaction(df: DataFrame, text: str, out: str, clock: str = "12h") -> DataFrame:
@@ -120,20 +121,8 @@ def parse_transaction(df: DataFrame, text: str, out: str, clock: str = "12h") ->
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before CPU-heavy decoding.
-
-    Large inputs arrive in many splits and pass through unchanged; a log that
-    arrives in fewer splits than the cluster has cores is redistributed
-    round-robin, so decoding never runs on a single task.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # no partition count available (remote sessions): leave the input as read
-    if splits < cores:
-        return df.repartition(cores)
-    return df
+    """Deal records out evenly before CPU-heavy decoding, however few files hold them."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def _record_reason(raw_key: Column, value_text: Column) -> Column:
@@ -178,7 +167,7 @@ def quarantined(d: DataFrame) -> DataFrame:
     return d.filter(F.col("reason").isNotNull())
 
 
-def decode_inventory_updates(raw: DataFrame) -> DataFrame:
+def decode_inventory_updates(raw: DataFrame, clock: str = "12h") -> DataFrame:
     """Raw inventory-topic records to typed inventory updates with ``reason``."""
     d = raw.select(
         "partition",
@@ -192,14 +181,14 @@ def decode_inventory_updates(raw: DataFrame) -> DataFrame:
         F.json_object_keys(F.col("_text")).alias("_k"),
     )
     d = d.withColumn("_ms", _millis(F.col("_text"), "lastUpdate", F.col("_p.lastUpdate")))
-    d = parse_transaction(d.withColumn("_nested", F.col("_p.latestTransaction")), "_nested", "_n")
+    d = parse_transaction(d.withColumn("_nested", F.col("_p.latestTransaction")), "_nested", "_n", clock)
     p, keys = F.col("_p"), F.col("_k")
     d = d.select(
         "*",
         _long(p["itemId"]).alias("_item_id"),
         _whole(p["quantity"]).alias("_qty"),
         p["price"].try_cast(PRICE).alias("_price"),
-        F.coalesce(time_from_millis(F.col("_ms")), time_from_text(p["lastUpdate"])).alias("_last_update"),
+        F.coalesce(time_from_millis(F.col("_ms")), time_from_text(p["lastUpdate"], clock)).alias("_last_update"),
     )
     item_id, qty, price_val, last_update = (F.col(c) for c in ("_item_id", "_qty", "_price", "_last_update"))
     bad_time = _bad(p["lastUpdate"], last_update)
@@ -303,17 +292,17 @@ def encode_transactions(txn: DataFrame, clock: str = "12h") -> DataFrame:
     )
 
 
-def encode_inventory_updates(changelog: DataFrame) -> DataFrame:
+def encode_inventory_updates(changelog: DataFrame, clock: str = "12h") -> DataFrame:
     """Inventory updates to wire records with the nested judged transaction."""
     latest = F.when(
-        F.col("latest_transaction").isNotNull(), transaction_json("latest_transaction.")
+        F.col("latest_transaction").isNotNull(), transaction_json("latest_transaction.", clock)
     )
     obj = F.struct(
         F.col("item_id").alias("itemId"),
         F.col("item_name").alias("itemName"),
         F.col("quantity").alias("quantity"),
         F.col("price").alias("price"),
-        time_to_text(F.col("last_update")).alias("lastUpdate"),
+        time_to_text(F.col("last_update"), clock).alias("lastUpdate"),
         latest.alias("latestTransaction"),
     )
     return changelog.select(

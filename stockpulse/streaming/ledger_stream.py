@@ -91,7 +91,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, out_dir: str,
 
     # Windows: new on-time pairs, merged into the open windows, closed ones emitted.
     w = W.prepare_rejections(ledger, prev.partitions.select("partition", "stream_time"), checkpoint=False)
-    new_counts = W.window_counts(W.window_pairs(w.rejected, outputs.specs).filter("on_time"))
+    new_counts = W.window_counts(w.rejected, outputs.specs)
     group = ["window_kind", "grace_us", "partition", "key", "window_start", "window_end"]
     merged = (
         prev.windows.unionByName(new_counts)
@@ -171,7 +171,7 @@ def ledger_state_dir(checkpoint_dir: str) -> str:
     return f"{checkpoint_dir.rstrip('/')}/ledger-state"
 
 
-def transactions_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def transactions_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of typed transaction files (Parquet) in arrival order."""
     from stockpulse.schemas import TRANSACTION_SCHEMA
 

@@ -60,7 +60,7 @@ STATE = {
 }
 
 
-def bodies_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def bodies_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1000) -> DataFrame:
     return (
         spark.readStream.schema(BODIES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -91,7 +91,8 @@ def _publish_ready(ready: DataFrame, offsets: DataFrame, out_dir: str, batch_id)
 def process_bodies(batch: DataFrame, batch_id: int, state_dir: str, out_dir: str,
                    partitions: int = DEFAULT_LOG_PARTITIONS) -> None:
     spark = batch.sparkSession
-    prev = load_tables(spark, state_dir, batch_id, STATE)
+    version = 2 * batch_id + 1  # even ones are for flushes in between
+    prev = load_tables(spark, state_dir, version, STATE)
     el = R.request_elements(batch)
     write_batch(el.filter(F.col("error").isNotNull()).select("body_id", "route", "position", "error"),
                 out_dir, "refused", batch_id)
@@ -107,7 +108,7 @@ def process_bodies(batch: DataFrame, batch_id: int, state_dir: str, out_dir: str
     ready = candidates.filter(is_ready)
     pending = candidates.filter(~F.coalesce(is_ready, F.lit(False)))
     offsets = _publish_ready(ready, prev["offsets"], out_dir, batch_id)
-    save_tables({"pending": pending, "offsets": offsets, "clock": clock}, state_dir, batch_id)
+    save_tables({"pending": pending, "offsets": offsets, "clock": clock}, state_dir, version)
     candidates.unpersist()
 
 
@@ -129,7 +130,9 @@ def flush_pending(spark: SparkSession, checkpoint_dir: str, out_dir: str) -> Non
     """Publish every pending element (on shutdown, when no later body will come)."""
     state_dir = f"{checkpoint_dir.rstrip('/')}/request-state"
     v = latest_version(spark, state_dir, 1 << 62, STATE)
-    nxt = 0 if v is None else v + 1
+    if v is None or v % 2 == 0:
+        return  # nothing arrived since the last flush
+    nxt = v + 1
     prev = load_tables(spark, state_dir, nxt, STATE)
     offsets = _publish_ready(prev["pending"], prev["offsets"], out_dir, f"flush-{nxt}")
     save_tables(
