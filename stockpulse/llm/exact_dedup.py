@@ -95,7 +95,8 @@ def exact_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
     named = named.select("k.row", "k.id", "identity", "text_sha256")
     rank = F.struct(F.col("id").isNotNull().alias("known"), F.col("id").alias("id"), F.col("row").alias("row"))
     groups = named.groupBy("identity").agg(F.max(rank).alias("stays"), F.count("*").alias("group_size"))
-    return named.join(groups, "identity").select(
+    # Written first, groups and rows meet in a plain join, which splits a hot group over tasks.
+    return named.join(stored(groups, "equal-texts"), "identity").select(
         "row", F.col("id").alias(key), F.col("stays.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("stays.row")).alias("kept"), "text_sha256",
     )
