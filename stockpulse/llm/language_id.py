@@ -225,8 +225,8 @@ def predict(model: LanguageModels | None, text: str | None) -> tuple[str, float,
     score = 1 / np.exp((nats[best] - nats) * min(n, 20)).sum()
     rejected = False
     if model.usual is not None:
-        # Short texts vary more: their mean over n characters has a deviation of about 2 / sqrt(n).
-        limit = model.usual[best] + max(0.5, 6 * model.spread[best]) + 6 / np.sqrt(n)
+        # Short texts vary more, and one name or key in them weighs much.
+        limit = model.usual[best] + max(0.5, 6 * model.spread[best]) + 10 / np.sqrt(n)
         rejected = bool(nats[best] > limit)
     return model.langs[best], float(score), float(nats[best]), n, rejected
 
