@@ -77,7 +77,8 @@ def repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
     likely = stored(chunks(True).join(shared, "h", "left_semi"), "likely-repeats")
     place = F.struct("id", "row", "first")
     origin = likely.groupBy("h", "body").agg(F.min(place).alias("origin"), F.count("*").alias("n")).filter("n > 1")
-    return likely.join(origin, ["h", "body"]).filter(place != F.col("origin")).select("row", "first", "end")
+    # Written first, they meet their copies in a plain join, which splits a hot chunk over tasks.
+    return likely.join(stored(origin, "first-chunks"), ["h", "body"]).filter(place != F.col("origin")).select("row", "first", "end")
 
 
 def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
