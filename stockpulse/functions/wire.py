@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 WIRE_TIME_FORMAT = "dd-MM-yyyy hh:mm:ss"
 WIRE_TIME_FORMAT_24H = "dd-MM-yyyy HH:mm:ss"
+HALF_DAY_US = 12 * 3600 * 1_000_000
 _TIME_TEXT = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
 
 
@@ -38,11 +39,13 @@ def time_to_text(ts: Column, clock: str = "12h") -> Column:
     return F.date_format(ts, WIRE_TIME_FORMAT_24H if clock == "24h" else WIRE_TIME_FORMAT)
 
 
-def time_from_text(text: Column, clock: str = "12h") -> Column:
+def time_from_text(text: Column, clock: str = "12h", near: Column | None = None) -> Column:
     """Parse wire time text; null when the text is not of the wire form.
 
     On the 12-hour clock hour 12 means 0; with ``clock="24h"`` hours are
-    taken as written.
+    taken as written.  Hours 01 to 12 may mean either half of the day: given ``near``,
+    a time close to the true one, the nearer of the two is taken, the earlier if
+    both are equally near.
     """
     ok_form = text.rlike(_TIME_TEXT)
     parts = F.split(F.when(ok_form, text), "[- :]")
@@ -58,6 +61,11 @@ def time_from_text(text: Column, clock: str = "12h") -> Column:
     hour0 = hour if clock == "24h" else F.when(hour == 12, F.lit(0)).otherwise(hour)
     first = F.make_timestamp(year, month, F.lit(1), hour0, minute, second.cast("decimal(8,6)"))
     rolled = F.timestamp_micros(F.unix_micros(first) + (day - 1).cast("long") * F.lit(86_400_000_000))
+    if near is not None:
+        early, target = F.unix_micros(rolled), F.unix_micros(near)
+        late = early + F.lit(HALF_DAY_US)
+        later_fits = hour.between(1, 12) & (F.abs(late - target) < F.abs(early - target))
+        rolled = F.when(later_fits, F.timestamp_micros(late)).otherwise(rolled)
     return F.when(ok, rolled)
 
 

@@ -200,8 +200,8 @@ def window_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_comparison_of(_ledger(spark, tables_dir))
 
 
-def alert_episodes_of(alerts: DataFrame) -> DataFrame:
-    """Merge each item's overlapping alerts into episodes.
+def with_episodes(alerts: DataFrame) -> DataFrame:
+    """Number each item's runs of overlapping alerts in column ``_episode``.
 
     Classic gaps-and-islands: an alert starts a new episode when its start is
     not before the largest end seen so far for the item.  The window functions
@@ -215,8 +215,12 @@ def alert_episodes_of(alerts: DataFrame) -> DataFrame:
     d = alerts.withColumn(
         "_new", F.when(prev_end.isNull() | (F.col("window_start") >= prev_end), 1).otherwise(0)
     )
-    d = d.withColumn("_episode", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return d.groupBy("item_id", "_episode").agg(
+    return d.withColumn("_episode", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("_new")
+
+
+def alert_episodes_of(alerts: DataFrame) -> DataFrame:
+    """Merge each item's overlapping alerts into episodes."""
+    return with_episodes(alerts).groupBy("item_id", "_episode").agg(
         F.min("window_start").alias("episode_start"),
         F.max("window_end").alias("episode_end"),
         F.count(F.lit(1)).alias("alerts"),

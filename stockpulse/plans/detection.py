@@ -17,12 +17,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockpulse.operators import alerts as A
 from stockpulse.operators import ledger as L
 from stockpulse.operators import windows as W
-from stockpulse.schemas import ALERT_COLUMNS
-from stockpulse.sources.sinks import read_output, write_batch
+from stockpulse.schemas import ALERT_COLUMNS, CHANGELOG_SCHEMA
+from stockpulse.sources.sinks import batch_path, write_batch
 
 
 @dataclass
@@ -93,11 +94,8 @@ def run_alert_job(
 
 
 def _ledger_output(spark, out_dir: str, batch_id, output: str) -> DataFrame:
-    return (
-        read_output(spark, out_dir, "ledger")
-        .filter((F.col("batch_id") == str(batch_id)) & (F.col("output") == output))
-        .drop("batch_id", "output")
-    )
+    written = spark.read.schema(T.StructType([*CHANGELOG_SCHEMA.fields, T.StructField("output", T.StringType())]))
+    return written.parquet(batch_path(out_dir, "ledger", batch_id)).filter(F.col("output") == output).drop("output")
 
 
 def inventory_output(spark, out_dir: str, batch_id: str | int) -> DataFrame:

@@ -21,6 +21,7 @@ from stockpulse.sources import wire as Wire
 from stockpulse.sources.sinks import run_id, write_batch
 from stockpulse.sources.tables import output_log, raw_transaction_log, transactions
 
+TRANSACTION_TOPIC = "inventory-transactions"
 INVENTORY_TOPIC = "inventory"
 REJECTED_TOPIC = "rejected-transactions"
 ALERT_TOPIC = "potential-fraud-alert"
@@ -166,6 +167,39 @@ def publish_transactions(spark: SparkSession, tables_dir: str, out_dir: str | No
     return written.select("partition", "offset", "source_seq", "key", "value")
 
 
+def restore_wire_times(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the transaction, inventory and rejection topics with 24-hour times.
+
+    The 12-hour clock loses the half of the day; the broker's time of the record
+    tells it.  Undecodable records are quarantined.
+    """
+    out_dir = out_dir or new_work_dir(spark, "restore_wire_times")
+    batch_id = run_id(spark, tables_dir, ("txn_log", "output_log"), "restore_wire_times")
+    outputs = output_log(spark, tables_dir)
+    sources = {
+        TRANSACTION_TOPIC: raw_transaction_log(spark, tables_dir),
+        INVENTORY_TOPIC: outputs.filter(F.col("topic") == INVENTORY_TOPIC),
+        REJECTED_TOPIC: outputs.filter(F.col("topic") == REJECTED_TOPIC),
+    }
+    topics = []
+    for topic, raw in sources.items():
+        raw = Wire.spread(raw)
+        if topic == INVENTORY_TOPIC:
+            d = Wire.decode_inventory_updates(raw, near="log_time").withColumnRenamed("offset", "seq")
+            encode, time = Wire.encode_inventory_updates, "last_update"
+        else:
+            d = Wire.decode_transactions(raw, near="log_time")
+            encode, time = Wire.encode_transactions, "txn_time"
+        d = write_batch(d.dropDuplicates(["partition", "seq"]), out_dir, f"decoded-{topic}", batch_id)
+        write_batch(Wire.quarantined(d), out_dir, f"quarantine-{topic}", batch_id)
+        rewritten = encode(Wire.decoded(d), clock="24h", keep=(time,)).select(
+            F.lit(topic).alias("topic"), "partition", F.col("seq").alias("offset"), "key",
+            F.col(time).alias("wire_time"), "value",
+        )
+        topics.append(write_batch(rewritten, out_dir, topic, batch_id))
+    return topics[0].unionByName(topics[1]).unionByName(topics[2])
+
+
 # ---------------------------------------------------------------------------
 # Sinks
 # ---------------------------------------------------------------------------

@@ -12,6 +12,7 @@ TXN_EVENTS = "txn_events"
 TXN_LOG = "txn_log"
 REQUEST_BODIES = "request_bodies"
 INVENTORY_SNAPSHOT = "inventory_snapshot"
+INVENTORY_SNAPSHOT_HISTORY = "inventory_snapshot_history"
 OUTPUT_LOG = "output_log"
 
 
@@ -44,5 +45,9 @@ def inventory_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, INVENTORY_SNAPSHOT)
 
 
+def inventory_snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, INVENTORY_SNAPSHOT_HISTORY)
+
+
 def output_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, OUTPUT_LOG)

@@ -68,7 +68,8 @@ def _millis(json_text: Column, field: str, value: Column) -> Column:
     return F.when(value.rlike(r"^-?[0-9]+$"), F.when(kind != "STRING", value.try_cast("long")))
 
 
-def parse_transaction(df: DataFrame, text: str, out: str, clock: str = "12h") -> DataFrame:
+def parse_transaction(df: DataFrame, text: str, out: str, clock: str = "12h",
+                      near: Column | None = None) -> DataFrame:
     """Add struct ``out``: the transaction fields of JSON column ``text`` plus ``reason``.
 
     The JSON is parsed once into helper columns (a projection of its own, which
@@ -89,7 +90,7 @@ def parse_transaction(df: DataFrame, text: str, out: str, clock: str = "12h") ->
         "quantity": _whole(pc["quantity"]),
         "price_val": pc["price"].try_cast(PRICE),
         "txn_count": _long(pc["count"]).try_cast("int"),
-        "txn_time": F.coalesce(time_from_millis(F.col(ms)), time_from_text(pc["time"], clock)),
+        "txn_time": F.coalesce(time_from_millis(F.col(ms)), time_from_text(pc["time"], clock, near)),
         "state": F.when(~_has(keys, "state"), F.lit("CREATED")).otherwise(pc["state"]),
     }
     df = df.select("*", *[e.alias(f"{out}_{n}") for n, e in typed.items()])
@@ -136,20 +137,22 @@ def dedupe_records(raw: DataFrame, cols: list[str]) -> DataFrame:
     return raw.dropDuplicates(cols)
 
 
-def decode_transactions(raw: DataFrame, clock: str = "12h") -> DataFrame:
+def decode_transactions(raw: DataFrame, clock: str = "12h", near: str | None = None) -> DataFrame:
     """Raw transaction records to typed rows with ``reason`` (null = decoded).
 
     Input columns ``partition, offset, key, value`` (copies already dropped).
     Output: ``partition, seq, key``, the transaction fields and ``reason``.
-    ``clock`` selects the time text form (see ``functions.wire``).
+    ``clock`` selects the time text form, and ``near`` names a time column that tells
+    the half of the day (see ``functions.wire``).
     """
     d = raw.select(
         "partition",
         F.col("offset").alias("seq"),
         F.col("key").alias("_raw_key"),
         F.col("value").cast("string").alias("_text"),
+        *_near_column(near),
     )
-    d = parse_transaction(d, "_text", "_t", clock)
+    d = parse_transaction(d, "_text", "_t", clock, near and F.col("_near"))
     return d.select(
         "partition",
         "seq",
@@ -159,6 +162,10 @@ def decode_transactions(raw: DataFrame, clock: str = "12h") -> DataFrame:
     )
 
 
+def _near_column(near: str | None) -> list[Column]:
+    return [F.col(near).alias("_near")] if near else []
+
+
 def decoded(d: DataFrame) -> DataFrame:
     return d.filter(F.col("reason").isNull()).drop("reason")
 
@@ -167,28 +174,30 @@ def quarantined(d: DataFrame) -> DataFrame:
     return d.filter(F.col("reason").isNotNull())
 
 
-def decode_inventory_updates(raw: DataFrame, clock: str = "12h") -> DataFrame:
+def decode_inventory_updates(raw: DataFrame, clock: str = "12h", near: str | None = None) -> DataFrame:
     """Raw inventory-topic records to typed inventory updates with ``reason``."""
     d = raw.select(
         "partition",
         "offset",
         F.col("key").alias("_raw_key"),
         F.col("value").cast("string").alias("_text"),
+        *_near_column(near),
     )
+    near = near and F.col("_near")
     d = d.select(
         "*",
         F.from_json(F.col("_text"), _INV_TEXT).alias("_p"),
         F.json_object_keys(F.col("_text")).alias("_k"),
     )
     d = d.withColumn("_ms", _millis(F.col("_text"), "lastUpdate", F.col("_p.lastUpdate")))
-    d = parse_transaction(d.withColumn("_nested", F.col("_p.latestTransaction")), "_nested", "_n", clock)
+    d = parse_transaction(d.withColumn("_nested", F.col("_p.latestTransaction")), "_nested", "_n", clock, near)
     p, keys = F.col("_p"), F.col("_k")
     d = d.select(
         "*",
         _long(p["itemId"]).alias("_item_id"),
         _whole(p["quantity"]).alias("_qty"),
         p["price"].try_cast(PRICE).alias("_price"),
-        F.coalesce(time_from_millis(F.col("_ms")), time_from_text(p["lastUpdate"], clock)).alias("_last_update"),
+        F.coalesce(time_from_millis(F.col("_ms")), time_from_text(p["lastUpdate"], clock, near)).alias("_last_update"),
     )
     item_id, qty, price_val, last_update = (F.col(c) for c in ("_item_id", "_qty", "_price", "_last_update"))
     bad_time = _bad(p["lastUpdate"], last_update)
@@ -282,17 +291,21 @@ def to_value(obj: Column) -> Column:
     return F.encode(F.to_json(obj, _JSON_OPTS), "UTF-8")
 
 
-def encode_transactions(txn: DataFrame, clock: str = "12h") -> DataFrame:
-    """Typed transactions to ``partition, seq, key`` (8 bytes) and ``value``."""
+def encode_transactions(txn: DataFrame, clock: str = "12h", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed transactions to ``partition, seq, key`` (8 bytes) and ``value``.
+
+    ``keep`` names typed columns to carry along.
+    """
     return txn.select(
         "partition",
         "seq",
         key_to_bytes(F.col("key")).alias("key"),
         to_value(transaction_json(clock=clock)).alias("value"),
+        *keep,
     )
 
 
-def encode_inventory_updates(changelog: DataFrame, clock: str = "12h") -> DataFrame:
+def encode_inventory_updates(changelog: DataFrame, clock: str = "12h", keep: tuple[str, ...] = ()) -> DataFrame:
     """Inventory updates to wire records with the nested judged transaction."""
     latest = F.when(
         F.col("latest_transaction").isNotNull(), transaction_json("latest_transaction.", clock)
@@ -306,7 +319,7 @@ def encode_inventory_updates(changelog: DataFrame, clock: str = "12h") -> DataFr
         latest.alias("latestTransaction"),
     )
     return changelog.select(
-        "partition", "seq", key_to_bytes(F.col("key")).alias("key"), to_value(obj).alias("value")
+        "partition", "seq", key_to_bytes(F.col("key")).alias("key"), to_value(obj).alias("value"), *keep
     )
 
 

@@ -34,13 +34,17 @@ from stockpulse.operators import ledger as L
 from stockpulse.operators import windows as W
 from stockpulse.plans.detection import ledger_pass
 from stockpulse.schemas import TRANSACTION_COLUMNS
+from stockpulse.sources import wire as Wire
 from stockpulse.sources.sinks import write_batch
 from stockpulse.streaming.state import LedgerState, load_state, save_state
 
 
 @dataclass
 class StreamOutputs:
-    """Which outputs a streaming ledger job appends."""
+    """Which outputs a streaming ledger job appends.
+
+    ``topics`` writes updates, rejections and alerts also as keyed wire records.
+    """
 
     inventory: bool = True
     rejected: bool = True
@@ -48,6 +52,7 @@ class StreamOutputs:
     window_counts: bool = False
     alerts: bool = True
     current: bool = False
+    topics: bool = False
     specs: list = field(default_factory=lambda: [W.HOPPING])
     threshold: int = A.DEFAULT_THRESHOLD
 
@@ -59,6 +64,28 @@ def _greatest_by_partition(prev: DataFrame, batch: DataFrame, cols: list[str]) -
     )
 
 
+def topic_records(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Updates, rejections and alerts as records of their topics.
+
+    Each key's records stay in the ledger's order.  An alert's window start stands
+    beside the record, since equal alerts of several windows have equal values.
+    """
+    def of(topic: str, records: DataFrame) -> DataFrame:
+        missing = {"partition": "int", "seq": "long", "window_start": "timestamp"}
+        return records.select(
+            F.lit(topic).alias("topic"),
+            *[F.col(c) if c in records.columns else F.lit(None).cast(t).alias(c) for c, t in missing.items()],
+            "key",
+            "value",
+        )
+
+    updates = of("inventory", Wire.encode_inventory_updates(L.inventory_changelog(ledger)))
+    rejections = of("rejected-transactions", Wire.encode_transactions(L.rejected_transactions(ledger)))
+    return updates.unionByName(rejections).unionByName(
+        of("potential-fraud-alert", Wire.encode_alerts(alerts, keep=("window_start",)))
+    )
+
+
 def process_batch(batch: DataFrame, batch_id: int, state_dir: str, out_dir: str,
                   outputs: StreamOutputs) -> None:
     """Apply one micro-batch of transactions to the ledger state and outputs."""
@@ -110,9 +137,11 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, out_dir: str,
     )
     if outputs.window_counts:
         write_batch(closed, out_dir, "window-counts", batch_id)
+    alerts = A.format_alerts(A.threshold_filter(closed, outputs.threshold))
     if outputs.alerts:
-        write_batch(A.format_alerts(A.threshold_filter(closed, outputs.threshold)), out_dir,
-                    "potential-fraud-alert", batch_id)
+        write_batch(alerts, out_dir, "potential-fraud-alert", batch_id)
+    if outputs.topics:
+        write_batch(topic_records(ledger, alerts), out_dir, "topics", batch_id, partition_by=("topic",))
 
     last = ledger.groupBy("key").agg(
         F.max_by(F.struct("stock_after", "event_time"), "seq").alias("_l")
