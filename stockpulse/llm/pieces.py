@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import partial
 
 import ahocorasick
@@ -95,6 +96,40 @@ class PieceModel(dict):
 
     def segment(self, word: str) -> list[int]:
         """Piece ids of one word, by a single pass over the automaton's matches."""
+        return self._by_merges(word) if self.merges else self._by_scores(word)
+
+    def _by_merges(self, word: str) -> list[int]:
+        last = [-1] * (len(word) + 1)  # stays -1 at the start and after a character without a piece
+        pairs = self.pairs
+        for end, (length, piece) in self.automaton.iter(word):
+            end += 1
+            if last[end] < 0:
+                before = last[end - length]
+                if before >= 0:
+                    apart = pairs.get((before, piece))
+                    if apart is None:
+                        apart = self.stay_apart(before, piece)
+                    if not apart:
+                        continue
+                last[end] = piece
+        out: list[int] = []
+        n = len(word)
+        while n:
+            piece = last[n]
+            if piece < 0:
+                out += self._spelled(word[n - 1])
+                n -= 1
+            else:
+                out.append(piece)
+                n -= len(self.names[piece])
+        return out[::-1]
+
+    def _spelled(self, character: str) -> list[int]:
+        """The ids of a character's bytes, last one first."""
+        spelled = [self.bytes.get(b) for b in character.encode()]
+        return [self.unknown] if None in spelled else spelled[::-1]
+
+    def _by_scores(self, word: str) -> list[int]:
         n = len(word)
         last, start = [-1] * (n + 1), [0] * (n + 1)
         best = [0.0] + [-np.inf] * n
@@ -105,7 +140,7 @@ class PieceModel(dict):
             while done < upto:
                 done += 1
                 # A character that no piece covers stands for itself.
-                if last[done] < 0 or (not self.merges and word[done - 1] not in self.ids
+                if last[done] < 0 or (word[done - 1] not in self.ids
                                       and best[done - 1] + self.unknown_score > best[done]):
                     last[done], start[done] = self.unknown, done - 1
                     best[done] = best[done - 1] + self.unknown_score
@@ -114,19 +149,14 @@ class PieceModel(dict):
             end += 1
             close(end - 1)
             begin = end - length
-            if self.merges:
-                before = last[begin]
-                if last[end] < 0 and (begin == 0 or before == self.unknown or self.stay_apart(before, piece)):
-                    last[end], start[end] = piece, begin
-            elif best[begin] + self.scores[piece] > best[end]:
+            if best[begin] + self.scores[piece] > best[end]:
                 best[end] = best[begin] + self.scores[piece]
                 last[end], start[end] = piece, begin
         close(n)
         out: list[int] = []
         while n:
             if last[n] == self.unknown:
-                spelled = [self.bytes.get(b) for b in word[start[n]:n].encode()]
-                out += [self.unknown] if None in spelled else spelled[::-1]
+                out += self._spelled(word[start[n]:n])
             else:
                 out.append(last[n])
             n = start[n]
@@ -135,7 +165,7 @@ class PieceModel(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = found = np.array(self.segment(word), np.int32).tobytes()
+        self[word] = found = array("i", self.segment(word)).tobytes()
         return found
 
     def encode(self, text: str | None) -> bytes:
