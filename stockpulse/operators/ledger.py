@@ -15,8 +15,10 @@ so no running sum expresses the ledger.
 Plan shape: one hash exchange on ``key`` and a sort by ``(key, seq)`` inside each
 partition, then the fold streams through Arrow batches with O(1) state per key
 (``mapInArrow``), so memory never depends on the length of a key's history.
-Only the fold's own columns and the payload a plan asks for (``carry``) cross
-into Python; the payload passes through as Arrow buffers untouched.
+Only the fold's own columns take this way (:func:`fold_columns`).  Names and other
+payload can be long, and one item can hold a large share of all rows, so full rows
+never meet by item: they move once, spread evenly by ``(partition, seq)``, where
+:func:`with_payload` joins the verdicts to them.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -279,6 +281,33 @@ def judge(rows: DataFrame, seeds: DataFrame | None = None,
     return d.mapInArrow(_stock_fold, _fold_schema(d))
 
 
+VERDICT_COLUMNS = ("state", "extracted_time", "stock_after", "event_time", "quarantined")
+
+
+def fold_columns(txn: DataFrame) -> DataFrame:
+    """The columns that decide verdicts and times, without the payload."""
+    return txn.select(*FOLD_CORE, "txn_time")
+
+
+def with_payload(folded: DataFrame, txn: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Join the fold's verdicts to the records they judge.
+
+    ``columns`` names the payload wanted (default: every transaction column).  Of
+    records repeated with the same ``(partition, seq)``, the one that the fold judged
+    stands for all.
+    """
+    wanted = [c for c in TRANSACTION_COLUMNS if c != "state" and (columns is None or c in (*FOLD_CORE, *columns))]
+    copies = Window.partitionBy("partition", "seq").orderBy(*REPEAT_ORDER)
+    records = (
+        txn.select(*dict.fromkeys([*wanted, *REPEAT_ORDER]))
+        .withColumn("_copy", F.lag(F.lit(True)).over(copies))
+        .filter(F.col("_copy").isNull())
+        .select(*wanted)
+    )
+    verdicts = folded.select("partition", "seq", *VERDICT_COLUMNS)
+    return records.join(verdicts, ["partition", "seq"]).select(*wanted, *VERDICT_COLUMNS)
+
+
 def judged_only(folded: DataFrame) -> DataFrame:
     """The judged rows of a fold (quarantined rows removed)."""
     return folded.filter(~F.col("quarantined")).drop("quarantined")
@@ -305,8 +334,9 @@ def stock_ledger(
     Output: the ledger columns (transaction as read, ``state`` as judged,
     ``stock_after``) plus ``extracted_time`` and ``event_time``.
     """
-    extracted = with_extracted_time(txn, partition_time_seed)
-    return judged_only(judge(ledger_rows(extracted, require_time), seeds))
+    extracted = with_extracted_time(fold_columns(txn), partition_time_seed)
+    folded = judge(ledger_rows(extracted, require_time), seeds, carry=())
+    return judged_only(with_payload(folded, txn))
 
 
 def ledger_columns(ledger: DataFrame) -> DataFrame:

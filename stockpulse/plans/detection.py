@@ -3,7 +3,8 @@
 Physical plan of one alert job over a transaction log:
 
 1. exchange on ``(partition, seq bucket)``: drop copies, partition-time fallback;
-2. exchange on ``key``: the ledger fold, written once as inventory updates and
+2. exchange on ``key``: the ledger fold over its own few columns; its verdicts join
+   the full rows on ``(partition, seq)``, written once as inventory updates and
    quarantined shipments (a lineage cut every later stage reads back);
 3. exchange on ``(partition, seq bucket)`` of the rejected rows: stream time;
 4. two generators expand each rejected row into its windows, partial count,
@@ -41,9 +42,17 @@ def ledger_pass(
     require_time: bool = True,
     carry: tuple[str, ...] | None = None,
 ) -> LedgerPass:
-    """Partition time, then the fold; ``carry`` limits the payload (see ``judge``)."""
-    extracted = L.with_extracted_time(txn, partition_time_seed)
-    folded = L.judge(L.ledger_rows(extracted, require_time), seeds, carry)
+    """Partition time, the fold, then the payload.
+
+    ``carry`` names the payload columns wanted (default: all).  Without any, or with
+    ``txn_time`` alone, which the fold's rows hold anyway, no full row is read.
+    """
+    extracted = L.with_extracted_time(L.fold_columns(txn), partition_time_seed)
+    rows = L.ledger_rows(extracted, require_time)
+    if carry is not None and set(carry) <= {"txn_time"}:
+        folded = L.judge(rows, seeds, carry)
+    else:
+        folded = L.with_payload(L.judge(rows, seeds, carry=()), txn, carry)
     return LedgerPass(folded, L.judged_only(folded), L.quarantine_of(folded))
 
 

@@ -194,7 +194,7 @@ def resume_ledger_of(txn: DataFrame, snapshot: DataFrame) -> DataFrame:
     are skipped but still advance the partition time used as a null-time
     fallback.  Keys in the snapshot start from its quantity and event time.
     """
-    extracted = L.with_extracted_time(txn)
+    extracted = L.with_extracted_time(L.fold_columns(txn))
     offsets = committed_offsets(snapshot)
     fresh = extracted.join(offsets, "partition", "left").filter(
         F.col("committed_seq").isNull() | (F.col("seq") > F.col("committed_seq"))
@@ -204,7 +204,7 @@ def resume_ledger_of(txn: DataFrame, snapshot: DataFrame) -> DataFrame:
         F.col("quantity").alias("stock"),
         F.col("last_update").alias("event_time"),
     )
-    return L.judged_only(L.judge(L.ledger_rows(fresh), seeds))
+    return L.judged_only(L.with_payload(L.judge(L.ledger_rows(fresh), seeds, carry=()), txn))
 
 
 def resume_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -355,7 +355,7 @@ def segmented_ledger_of(txn: DataFrame, snapshots: DataFrame) -> DataFrame:
     tasks as it has segments.  With complete snapshots the result equals the
     ledger folded from the start.
     """
-    extracted = L.with_extracted_time(txn)
+    extracted = L.with_extracted_time(L.fold_columns(txn))
     rows = segments_from_snapshots(L.ledger_rows(extracted), snapshots)
     seeds = snapshots.select(
         F.col("item_id").alias("key"),
@@ -363,7 +363,7 @@ def segmented_ledger_of(txn: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.col("quantity").alias("stock"),
         F.col("last_update").alias("event_time"),
     )
-    return L.judged_only(L.judge(rows, seeds, segment="segment")).drop("segment")
+    return L.judged_only(L.with_payload(L.judge(rows, seeds, carry=(), segment="segment"), txn))
 
 
 def segmented_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
