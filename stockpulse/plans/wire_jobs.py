@@ -15,7 +15,7 @@ from stockpulse.operators import windows as W
 from stockpulse.plans.alert_jobs import BOTH
 from stockpulse.plans.detection import alert_columns, alerts_for, ledger_pass, run_alert_job
 from stockpulse.schemas import CHANGELOG_COLUMNS, TRANSACTION_COLUMNS
-from stockpulse.session import new_work_dir
+from stockpulse.session import cut, new_work_dir
 from stockpulse.sources import logs
 from stockpulse.sources import wire as Wire
 from stockpulse.sources.sinks import run_id, write_batch
@@ -271,24 +271,28 @@ def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from stockpulse.plans.ingest import request_error_report
 
-    raw = Wire.quarantined(Wire.decode_transactions(Wire.spread(raw_transaction_log(spark, tables_dir))))
-    txn_log = raw.dropDuplicates(["partition", "seq"]).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
-    outputs = Wire.spread(output_log(spark, tables_dir)).dropDuplicates(["topic", "partition", "offset"])
-    per_topic = []
-    for topic, decode in ((INVENTORY_TOPIC, Wire.decode_inventory_updates), (ALERT_TOPIC, Wire.decode_alerts)):
-        q = Wire.quarantined(decode(outputs.filter(F.col("topic") == topic)))
-        per_topic.append(q.groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
-                         .withColumn("source", F.lit(f"output_log:{topic}")))
-    rej = Wire.quarantined(Wire.decode_transactions(outputs.filter(F.col("topic") == REJECTED_TOPIC)))
-    per_topic.append(rej.groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
-                     .withColumn("source", F.lit(f"output_log:{REJECTED_TOPIC}")))
+    def refused(decoded: DataFrame, source: str, *record: str) -> DataFrame:
+        # Written before the filter, which would otherwise parse every record again for each test.
+        reasons = cut(decoded.select(*record, "reason").dropDuplicates(list(record)))
+        counts = Wire.quarantined(reasons).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
+        return counts.withColumn("source", F.lit(source))
+
+    out = refused(Wire.decode_transactions(Wire.spread(raw_transaction_log(spark, tables_dir))),
+                  "txn_log", "partition", "seq")
+    per_topic = [
+        refused(decode(_topic(spark, tables_dir, topic)), f"output_log:{topic}", "partition", offset)
+        for topic, decode, offset in (
+            (INVENTORY_TOPIC, Wire.decode_inventory_updates, "offset"),
+            (ALERT_TOPIC, Wire.decode_alerts, "offset"),
+            (REJECTED_TOPIC, Wire.decode_transactions, "seq"),
+        )
+    ]
     shipments = L.quarantine_of(ledger_pass(transactions(spark, tables_dir), carry=()).folded).groupBy(
         "reason"
     ).agg(F.count(F.lit(1)).alias("records"))
     requests = request_error_report(spark, tables_dir).groupBy(F.col("error").alias("reason")).agg(
         F.sum("requests").alias("records")
     )
-    out = txn_log.withColumn("source", F.lit("txn_log"))
     for part in [*per_topic, shipments.withColumn("source", F.lit("txn_events")),
                  requests.withColumn("source", F.lit("request_bodies"))]:
         out = out.unionByName(part)
