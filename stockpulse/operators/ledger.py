@@ -7,6 +7,7 @@ Rules of one step, with stock ``b`` before the row and quantity ``q``:
   judged: it is quarantined and changes nothing.
 * ADD: the stock grows by ``q`` (a missing quantity adds nothing); approved.
 * Any other request text, or none: stock unchanged, incoming state kept.
+* A row that would take the stock out of the 64-bit range is quarantined too.
 
 Signs are not checked, so a negative ADD can take the stock below zero.  The
 rejection of an oversized shipment is not a clamp: ``+5 -9 -3`` ends at 2, not 0,
@@ -161,7 +162,12 @@ def _stock_fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             r = req[i]
             q = qty[i]
-            if r == "SHIPPING" and q is None:
+            left = stock
+            if r == "ADD":
+                left += q or 0
+            elif r == "SHIPPING" and q is not None and stock >= q:
+                left -= q
+            if (r == "SHIPPING" and q is None) or not _LONG_MIN <= left <= _LONG_MAX:
                 # Cannot be judged: quarantined, nothing changes.
                 held[i] = True
                 state_out[i] = state_in[i]
@@ -173,19 +179,10 @@ def _stock_fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 tmax = t
             event[i] = tmax
             if r == "SHIPPING":
-                if stock < q:
-                    state_out[i] = "REJECTED"
-                else:
-                    stock -= q
-                    state_out[i] = "APPROVED"
-            elif r == "ADD":
-                if q is not None:
-                    stock += q
-                state_out[i] = "APPROVED"
+                state_out[i] = "REJECTED" if stock < q else "APPROVED"
             else:
-                state_out[i] = state_in[i]
-            if stock < _LONG_MIN or stock > _LONG_MAX:
-                raise OverflowError(f"stock of key {k} leaves the 64-bit range")
+                state_out[i] = "APPROVED" if r == "ADD" else state_in[i]
+            stock = left
             after[i] = stock
 
         mask = pa.array(keep)
@@ -318,7 +315,7 @@ def quarantine_of(folded: DataFrame) -> DataFrame:
     return (
         folded.filter(F.col("quarantined"))
         .drop("quarantined", "stock_after", "event_time")
-        .withColumn("reason", F.lit("shipping_without_quantity"))
+        .withColumn("reason", F.when(is_unjudgeable(), "shipping_without_quantity").otherwise("stock_out_of_range"))
     )
 
 

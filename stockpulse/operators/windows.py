@@ -112,6 +112,32 @@ def window_pairs(rejected_timed: DataFrame, specs) -> DataFrame:
     return assign_windows(rejected_timed.select(*cols), specs).withColumn("on_time", is_on_time())
 
 
+def window_tallies(rejected_timed: DataFrame, specs: list[WindowSpec]) -> DataFrame:
+    """Per rejected row and setting: how many windows hold it (``pairs``), and how many
+    of them were closed when it arrived (``late``).
+
+    Window starts are evenly spaced, so both are arithmetic; no row expands into windows.
+    """
+    d = rejected_timed.withColumn("_s", F.explode(F.array(*[_spec_struct(s) for s in specs])))
+    hop, size = F.col("_s.hop_us"), F.col("_s.size_us")
+    t = F.unix_micros("event_time")
+    newest = t - F.pmod(t - F.col("_s.phase_us"), hop)
+
+    def starting_after(bound):
+        gap = newest - bound - 1
+        return F.greatest((gap - F.pmod(gap, hop)) / hop + 1, F.lit(0)).cast("long")
+
+    pairs = starting_after(F.greatest(t - size, F.lit(-1)))
+    open_ones = starting_after(F.unix_micros("stream_time") - size - F.col("_s.grace_us"))
+    return (
+        d.withColumn("window_kind", F.col("_s.window_kind"))
+        .withColumn("pairs", pairs)
+        .withColumn("late", F.col("pairs") - F.least("pairs", open_ones))
+        .drop("_s")
+        .filter("pairs > 0")
+    )
+
+
 def _step_down(time: str, step_us: int):
     us = F.unix_micros(F.col(time))
     return F.timestamp_micros(us - F.pmod(us, F.lit(step_us))).alias(time)

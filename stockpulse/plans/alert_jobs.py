@@ -87,10 +87,7 @@ def late_data_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_rejection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window kind and partition: rejected rows, late pairs, late and lost rows."""
-    per_row = _all_pairs(spark, tables_dir).groupBy("window_kind", "partition", "seq").agg(
-        F.sum(F.when(~F.col("on_time"), 1).otherwise(0)).alias("late"),
-        F.count(F.lit(1)).alias("pairs"),
-    )
+    per_row = W.window_tallies(_rejections(spark, tables_dir).rejected, BOTH)
     return per_row.groupBy("window_kind", "partition").agg(
         F.count(F.lit(1)).alias("rejected_rows"),
         F.sum("late").cast("long").alias("late_pairs"),

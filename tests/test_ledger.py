@@ -59,6 +59,24 @@ def test_null_quantities_and_requests(spark):
     assert [r.seq for r in lp.quarantine.collect()] == [1]
 
 
+def test_stock_out_of_range_is_quarantined(spark):
+    most = (1 << 63) - 1
+    rows = txn_rows([(1, "ADD", most, 0), (1, "ADD", 1, 1), (1, "SHIPPING", 5, 2), (1, "SHIPPING", None, 3)])
+    lp = ledger_pass(frame(spark, rows))
+    assert [(r.seq, r.stock_after) for r in sorted(lp.ledger.select("seq", "stock_after").collect())] == [
+        (0, most), (2, most - 5)]
+    assert {r.seq: r.reason for r in lp.quarantine.collect()} == {
+        1: "stock_out_of_range", 3: "shipping_without_quantity"}
+
+
+def test_differing_copies_keep_verdict_and_payload_of_one_record(spark):
+    rows = txn_rows([(1, "ADD", 9, 0), (1, "ADD", 5, 0)])
+    # Both read at offset 0; the smaller quantity comes first.
+    first, second = rows[0], rows[1][:2] + (0,) + rows[1][3:4] + ("kept",) + rows[1][5:]
+    got = ledger_pass(frame(spark, [first, second])).ledger.collect()
+    assert [(r.quantity, r.stock_after, r.item_name) for r in got] == [(5, 5, "kept")]
+
+
 def test_copies_count_once(spark):
     rows = txn_rows([(1, "ADD", 5, 0), (1, "SHIPPING", 4, 1)])
     rows = rows + [rows[1]]  # the same record read twice

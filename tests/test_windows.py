@@ -6,6 +6,8 @@ from hypothesis import strategies as st
 from helpers import T0_US, frame, model_records, txn_rows
 from model import judge as model_judge
 from model import windows as model_windows
+from pyspark.sql import functions as F
+
 from stockpulse.operators import windows as W
 from stockpulse.plans.alert_jobs import alert_episodes_of, window_comparison_of
 from stockpulse.plans.detection import alerts_for, ledger_pass
@@ -96,3 +98,21 @@ def test_windows_match_sequential_model(spark, events):
         got_map = {(k, s + T0_S): (n, g[4] if flush else True) for g in got for (_, k, s, n) in [g[:4]]}
         exp_map = {k: (n, c if flush else True) for k, (n, c) in expected.items()}
         assert got_map == exp_map
+
+
+def test_tallies_equal_the_expanded_windows(spark):
+    import random
+
+    rng = random.Random(5)
+    specs = [W.TUMBLING, W.HOPPING, W.WindowSpec("uneven", 7, 3, 2, 1), W.WindowSpec("gaps", 3, 5)]
+    rows = []
+    for i in range(200):
+        t = rng.choice([0, 1, rng.uniform(0, 9), 1000 + rng.randrange(40), 1000 + rng.uniform(0, 40)])
+        rows.append((0, i, 1, float(t), float(t) + rng.choice([0, 1, 2, 10, 22, 60, rng.uniform(0, 30)])))
+    d = spark.createDataFrame(rows, "partition int, seq long, key long, e double, s double").selectExpr(
+        "partition", "seq", "key", "timestamp_micros(bigint(e * 1e6)) event_time",
+        "timestamp_micros(bigint(s * 1e6)) stream_time")
+    expanded = W.window_pairs(d, specs).groupBy("window_kind", "seq").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count(F.when(~F.col("on_time"), 1)).alias("late"))
+    got = W.window_tallies(d, specs).select("window_kind", "seq", "pairs", "late")
+    assert sorted(got.collect()) == sorted(expanded.collect())
