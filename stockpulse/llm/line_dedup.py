@@ -1,117 +1,87 @@
 """Remove repeated runs of lines by content-defined chunks.
 
-A hash rolls over the hashes of each line and the one before, and a chunk ends
-where it hits a fixed pattern.  The boundaries thus depend on the lines around them
-only: a block of lines that was copied into another text, at whatever line, falls
-into the same chunks there.  Chunks of several lines whose bytes stand earlier in the
-corpus are removed; single lines, which repeat for good reasons, stay.
+A hash rolls over each line and the one before, and a chunk ends between two lines
+whose pair doesn't stand earlier in the corpus.  The boundaries thus depend on the
+lines alone: a block of two or more lines that was copied into another text, at
+whatever line and between whatever others, is found there from its first line to its
+last.  Such chunks are removed; single lines, which repeat for good reasons, stay.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from hashlib import sha256
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm.frames import read_table, slices, stored
 from stockpulse.session import ship_package
 
-# A chunk ends after one line in this many on average.
-MEAN_LINES = 4
+PAIRS = "id long, row long, line long, pair binary"
 
 
-def line_chunks(text: str | None, mean_lines: int = MEAN_LINES) -> list[tuple[int, int]]:
-    """Spans of lines ``(first, end)`` of the chunks of a text."""
-    lines = (text or "").split("\n")
-    out, first, before = [], 0, 0
-    for i, line in enumerate(lines):
-        here = xxhash.xxh64_intdigest(line)
-        # The pair's own hash: the order of the two lines counts.
-        pair = xxhash.xxh64_intdigest(before.to_bytes(8, "little") + here.to_bytes(8, "little"))
-        before = here
-        if pair % mean_lines == 0:
-            out.append((first, i + 1))
-            first = i + 1
-    if first < len(lines):
-        out.append((first, len(lines)))
-    return out
-
-
-def _chunks(batches: Iterable[pa.RecordBatch], mean_lines: int, with_text: bool) -> Iterator[pa.RecordBatch]:
+def _line_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            ids, rows, found = [], [], []
-            for id_, row, text in zip(*(part.column(c).to_pylist() for c in ("id", "row", "text"))):
-                lines = (text or "").split("\n")
-                for a, b in line_chunks(text, mean_lines):
-                    if b - a > 1:
-                        body = "\n".join(lines[a:b])
-                        h = xxhash.xxh64_intdigest(body)
-                        found.append((a, b, h - (1 << 64) if h >> 63 else h, body if with_text else None))
-                        ids.append(id_)
-                        rows.append(row)
-            if found:
-                a, b, h, body = zip(*found)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip((ids, rows, a, b, h, body), (pa.int64(),) * 5 + (pa.string(),))],
-                    names=["id", "row", "first", "end", "h", "body"])
-
-
-CHUNKS = "id long, row long, first long, end long, h long, body string"
+            ids, rows, at, pairs = [], [], [], []
+            texts = part.column("text").cast(pa.binary()).to_pylist()
+            for id_, row, text in zip(part.column("id").to_pylist(), part.column("row").to_pylist(), texts):
+                lines = [sha256(line).digest() for line in (text or b"").split(b"\n")]
+                pairs += [sha256(a + b).digest() for a, b in zip(lines, lines[1:])]
+                at += range(len(lines) - 1)
+                ids += [id_] * (len(lines) - 1)
+                rows += [row] * (len(lines) - 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(rows, pa.int64()), pa.array(at, pa.int64()), pa.array(pairs, pa.binary())],
+                names=["id", "row", "line", "pair"])
 
 
-def repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """``(row, first, end)`` of every chunk of several lines whose bytes stand earlier.
+def repeated_pairs(docs: DataFrame) -> DataFrame:
+    """``(row, line)`` of every two adjacent lines that stand earlier; ``line`` is the first of them.
 
-    ``docs`` has ``id`` (orders the documents), ``row`` (unique) and ``text``.
+    ``docs`` has ``id`` (orders the documents), ``row`` (unique) and ``text``.  Two of
+    three equal lines don't repeat the two they overlap.
     """
     ship_package(docs.sparkSession)
-    chunks = lambda with_text: docs.select("id", "row", "text").mapInArrow(
-        partial(_chunks, mean_lines=mean_lines, with_text=with_text), CHUNKS)
-    shared = stored(chunks(False).groupBy("h").count().filter("count > 1").select("h"), "repeated-hashes")
-    # Only chunks with a repeated hash have their bytes compared, by grouping on them.
-    likely = stored(chunks(True).join(shared, "h", "left_semi"), "likely-repeats")
-    place = F.struct("id", "row", "first")
-    origin = likely.groupBy("h", "body").agg(F.min(place).alias("origin"), F.count("*").alias("n")).filter("n > 1")
-    # Written first, they meet their copies in a plain join, which splits a hot chunk over tasks.
-    return likely.join(stored(origin, "first-chunks"), ["h", "body"]).filter(place != F.col("origin")).select("row", "first", "end")
+    pairs = stored(docs.select("id", "row", "text").mapInArrow(_line_pairs, PAIRS), "line-pairs")
+    place = F.struct("id", "row", "line")
+    first = pairs.groupBy("pair").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    # Written first, they meet their copies in a plain join, which splits a hot pair over tasks.
+    return pairs.join(stored(first, "first-pairs"), "pair").filter(
+        "row != first.row or line > first.line + 1").select("row", "line")
 
 
 def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             total, removed, kept = [], [], []
-            for text, spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist()):
+            for text, pairs in zip(part.column("text").to_pylist(), part.column("pairs").to_pylist()):
                 lines = (text or "").split("\n")
                 total.append(len(lines) if text else 0)
-                for span in sorted(spans or [], key=lambda s: -s["first"]):
-                    del lines[span["first"]:span["end"]]
-                removed.append(total[-1] - len(lines) if spans else 0)
-                kept.append("\n".join(lines) if text is not None else None)
+                drop = {line for first in pairs or [] for line in (first, first + 1)}
+                removed.append(len(drop))
+                kept.append("\n".join([x for i, x in enumerate(lines) if i not in drop]) if text is not None else None)
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                 names=["id", "n_lines", "n_removed", "text"])
 
 
-def remove_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
-                          mean_lines: int = MEAN_LINES) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key``, ``n_lines``, ``n_removed`` and the remaining ``text``.
 
-    The first occurrence by key and position stays; documents with one key follow the
+    Every run of two or more lines that stands earlier, by key and position, is removed
+    whole; the first occurrence of a line always stays.  Documents with one key follow the
     table's order, and null keys come last.  Null texts stay null with no lines.
     ``docs`` is read more than once and must give its rows in the same order each time,
     as a written table does.
     """
     rows = docs.select(F.col(key).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
     ordered = rows.withColumn("id", F.coalesce(F.col("id").cast("long"), F.lit((1 << 63) - 1)))
-    spans = stored(repeated_chunks(ordered, mean_lines).groupBy("row").agg(
-        F.collect_list(F.struct("first", "end")).alias("spans")), "repeated-lines")
+    pairs = stored(repeated_pairs(ordered).groupBy("row").agg(F.collect_list("line").alias("pairs")), "repeated-lines")
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.join(spans, "row", "left").select("id", "text", "spans").mapInArrow(
+    return rows.join(pairs, "row", "left").select("id", "text", "pairs").mapInArrow(
         _without, f"id {id_type}, n_lines long, n_removed long, text string").withColumnRenamed("id", key)
 
 

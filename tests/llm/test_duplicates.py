@@ -136,18 +136,34 @@ def test_repeats_in_a_bucket_despite_equal_hashes():
     assert same.tolist() == [words[i:i + 5] in [words[j:j + 5] for j in left[:n]] for n, i in enumerate(left)]
 
 
+def without_repeated_lines(texts):
+    """Brute force: drop both lines of each adjacent two that stand earlier without overlapping."""
+    first, out = {}, []
+    for i, t in enumerate(texts):
+        lines = (t or "").split("\n")
+        drop = set()
+        for n, pair in enumerate(zip(lines, lines[1:])):
+            doc, line = first.setdefault(pair, (i, n))
+            if doc != i or n > line + 1:
+                drop |= {n, n + 1}
+        out.append((None if t is None else "\n".join(x for n, x in enumerate(lines) if n not in drop), len(drop)))
+    return out
+
+
 def test_repeated_line_chunks(spark):
     block = [text(i, 6) for i in range(40)]
     texts = ["\n".join(block), "\n".join(["intro"] + block + ["outro"]), "\n".join(block[:1]), block[0], None, "", "\n\n", text(50, 5)]
     got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(documents(spark, texts, extra="spans h")).collect()}
-    seen = set()
-    for i, t in enumerate(texts):
-        lines, kept = (t or "").split("\n"), []
-        for a, b in line_dedup.line_chunks(t):
-            body = "\n".join(lines[a:b])
-            if b - a < 2 or body not in seen:
-                kept += lines[a:b]
-            if b - a > 1:
-                seen.add(body)
-        assert got[i].text == (None if t is None else "\n".join(kept))
-    assert got[0].n_removed == 0 and got[1].n_removed > 25  # the copy is found despite its offset
+    assert [(got[i].text, got[i].n_removed) for i in range(len(texts))] == without_repeated_lines(texts)
+    assert got[0].n_removed == 0 and got[1].text == "intro\noutro"  # the copy is found despite its offset
+
+
+def test_short_blocks_go_between_any_lines(spark):
+    blocks = [[text(100 * size + i, 5) for i in range(size)] for size in (2, 3, 4)]
+    texts = ["\n".join(sum(blocks, []))]
+    texts += ["\n".join([f"before {n}", *blocks[n % 3], f"after {n}"]) for n in range(60)]
+    texts += ["a\na\na", "b\na\na\nc", "d\nd\nd\nd\nd"]
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert [(got[i].text, got[i].n_removed) for i in range(len(texts))] == without_repeated_lines(texts)
+    assert all(got[n + 1].text == f"before {n}\nafter {n}" for n in range(60))
+    assert [got[i].text for i in (61, 62, 63)] == ["a\na\na", "b\nc", "d\nd"]
