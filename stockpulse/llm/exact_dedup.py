@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockpulse.llm.frames import fresh_name, join_on, read_table, stored
+from stockpulse.llm.frames import fresh_name, join_on, numbered, read_table, stored
 
 BLOCK_CHARS = 4096
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -91,26 +91,28 @@ def exact_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
     a null key stays only if all keys of its group are null.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.col(text).alias("t"))
+    return _judged(rows).withColumnRenamed("id", key)
+
+
+def _judged(rows: DataFrame) -> DataFrame:
+    """``exact_duplicates`` of ``row`` (unique), ``id`` and the text ``t``."""
     named = text_identities(rows.select(F.struct("row", "id").alias("k"), "t"), "k", "t")
     named = named.select("k.row", "k.id", "identity", "text_sha256")
     rank = F.struct(F.col("id").isNotNull().alias("known"), F.col("id").alias("id"), F.col("row").alias("row"))
     groups = named.groupBy("identity").agg(F.max(rank).alias("stays"), F.count("*").alias("group_size"))
     # Written first, groups and rows meet in a plain join, which splits a hot group over tasks.
     return named.join(stored(groups, "equal-texts"), "identity").select(
-        "row", F.col("id").alias(key), F.col("stays.id").alias("keep_id"), "group_size",
+        "row", "id", F.col("stays.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("stays.row")).alias("kept"), "text_sha256",
     )
 
 
 def drop_exact_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep the row that stays of each group of equal texts, with all its columns.
-
-    ``docs`` is read more than once and must give its rows in the same order each
-    time, as a written table does.
-    """
+    """Keep the row that stays of each group of equal texts, with all its columns."""
     row = fresh_name(docs, "_row")
-    dropped = exact_duplicates(docs, key=key, text=text).filter("not kept").select(F.col("row").alias(row))
-    rows = docs.withColumn(row, F.monotonically_increasing_id())
+    rows = numbered(docs, row)
+    judged = _judged(rows.select(F.col(row).alias("row"), F.col(key).alias("id"), F.col(text).alias("t")))
+    dropped = judged.filter("not kept").select(F.col("row").alias(row))
     return rows.join(stored(dropped, "dropped"), row, "left_anti").drop(row)
 
 

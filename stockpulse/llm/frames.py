@@ -33,6 +33,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a unique number per row in the column ``name``, in the table's order.
+
+    It is written once, so all later uses see the same numbers.  Numbers given while
+    reading would not do: Spark cuts files into splits by the cores it has at that
+    moment, and a second read may number the same row differently.
+    """
+    path = new_work_dir(df.sparkSession, "numbered")
+    rows = df.withColumn(name, F.monotonically_increasing_id())
+    rows.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm.frames import read_table, slices, stored
+from stockpulse.llm.frames import numbered, read_table, slices, stored
 from stockpulse.session import ship_package
 
 PAIRS = "id long, row long, line long, pair binary"
@@ -74,14 +74,13 @@ def remove_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "
     Every run of two or more lines that stands earlier, by key and position, is removed
     whole; the first occurrence of a line always stays.  Documents with one key follow the
     table's order, and null keys come last.  Null texts stay null with no lines.
-    ``docs`` is read more than once and must give its rows in the same order each time,
-    as a written table does.
     """
-    rows = docs.select(F.col(key).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
+    rows = numbered(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "row")
     ordered = rows.withColumn("id", F.coalesce(F.col("id").cast("long"), F.lit((1 << 63) - 1)))
     pairs = stored(repeated_pairs(ordered).groupBy("row").agg(F.collect_list("line").alias("pairs")), "repeated-lines")
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.join(pairs, "row", "left").select("id", "text", "pairs").mapInArrow(
+    # Repeats grow with the corpus, so they are never broadcast.
+    return rows.join(pairs.hint("merge"), "row", "left").select("id", "text", "pairs").mapInArrow(
         _without, f"id {id_type}, n_lines long, n_removed long, text string").withColumnRenamed("id", key)
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockpulse.llm.frames import fresh_name, join_on, read_table, stored
+from stockpulse.llm.frames import fresh_name, join_on, numbered, read_table, stored
 
 # Each leaf's seeded order is cut into this many ranges, so that no task has to
 # sort a whole leaf.
@@ -124,13 +124,9 @@ def mixed_copies(docs: DataFrame, key: str, **options) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mixture itself: every document as many times as it is taken, with all its columns.
-
-    ``docs`` is read twice and must give its rows in the same order both times, as
-    a written table does.
-    """
+    """The mixture itself: every document as many times as it is taken, with all its columns."""
     row = fresh_name(docs, "_row")
-    rows = docs.withColumn(row, F.monotonically_increasing_id())
+    rows = numbered(docs, row)
     copies = mixed_copies(rows, row, **options).filter("copies > 0").select(
         F.col(row).alias("_r"), F.explode(F.sequence(F.lit(1), "copies")).alias("_n"))
     return rows.join(copies, rows[row] == copies["_r"]).select(*docs.columns)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockpulse.llm.components import connected_components
-from stockpulse.llm.frames import fresh_name, read_table, stored, with_text_columns
+from stockpulse.llm.frames import fresh_name, numbered, read_table, stored, with_text_columns
 from stockpulse.session import ship_package
 
 PIVOTS = np.random.default_rng(7).integers(0, 1 << 64, 24, dtype=np.uint64)
@@ -187,11 +187,10 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, distance: int = 3, key:
 def drop_near_duplicates(docs: DataFrame, *, words: int, distance: int, text: str = "text") -> DataFrame:
     """Keep one row of each component, the first in the table, with all its columns.
 
-    Keys play no part, so null and repeated ones are fine.  ``docs`` is read twice
-    and must give its rows in the same order both times, as a written table does.
+    Keys play no part, so null and repeated ones are fine.
     """
     row = fresh_name(docs, "_row")
-    rows = docs.withColumn(row, F.monotonically_increasing_id())
+    rows = numbered(docs, row)
     found = near_duplicates(rows, words=words, distance=distance, key=row, text=text)
     dropped = stored(found.filter(F.col(row) != F.col("component")).select(row), "dropped")
     return rows.join(dropped, row, "left_anti").drop(row)

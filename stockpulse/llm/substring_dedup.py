@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm.frames import read_table, slices
+from stockpulse.llm.frames import numbered, read_table, slices
 from stockpulse.session import ship_package
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -270,10 +270,9 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, seed: int = 4, key: str
     Earlier means a smaller key, or an earlier start in the same document; documents
     with one key follow the table's order, and null keys come last.  One row per
     document: ``key``, ``n_words``, ``n_removed``, ``kept_sha256`` and ``kept_text`` (the
-    kept words with one space between).  Null texts have no words.  ``docs`` is read
-    twice and must give its rows in the same order both times, as a written table does.
+    kept words with one space between).  Null texts have no words.
     """
-    rows = docs.select(F.col(key).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
+    rows = numbered(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "row")
     ordered = rows.withColumn("id", F.coalesce(F.col("id").cast("long"), F.lit((1 << 63) - 1)))
     spans = repeated_spans(ordered, length=length, seed=seed).groupBy("row").agg(
         F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))

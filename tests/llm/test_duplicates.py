@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from rows import documents, odd_texts, text
 
-from stockpulse.llm import exact_dedup, line_dedup, simhash, substring_dedup
+from stockpulse.llm import exact_dedup, line_dedup, mixing, simhash, substring_dedup
 from stockpulse.llm.components import connected_components
 
 ASCII_LOWER = {i: i + 32 for i in range(65, 91)}
@@ -48,6 +48,23 @@ def test_drop_exact_duplicates_keeps_columns(spark):
     assert exact_dedup.drop_exact_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("operator", [
+    exact_dedup.drop_exact_duplicates, lambda docs: simhash.drop_near_duplicates(docs, words=3, distance=2),
+    mixing.mix_documents, line_dedup.remove_repeated_lines, lambda docs: substring_dedup.remove_repeats(docs, length=20)])
+def test_results_do_not_depend_on_file_splits(spark, tmp_path, operator):
+    texts = [text(i % 40, 30) + "\n" + text(i % 40 + 100, 30) for i in range(90)]
+    documents(spark, texts).repartitionByRange(9, "doc_id").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    rows = lambda df: sorted(map(str, df.collect()))
+    expected, found = rows(operator(docs)), operator(docs)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")  # as when executors join or leave between two reads
+    try:
+        assert rows(found) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def slow_fingerprint(t, k):
     words = (t or "").encode().lower().split()
     grams = [b" ".join(words[i:i + k]) for i in range(max(len(words) - k + 1, 1))] if words else []
