@@ -98,7 +98,7 @@ def repeats(text: bytes, hashes: np.ndarray, left: np.ndarray, right: np.ndarray
 
 def word_bounds(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of words that are separated by one byte of white space each."""
-    gaps = np.flatnonzero(text <= 32)
+    gaps = np.flatnonzero((text == 0x20) | (text >= 0x09) & (text <= 0x0D))
     return np.concatenate([[0], gaps + 1]), np.concatenate([gaps, [len(text)]])
 
 

@@ -26,4 +26,6 @@ def odd_texts() -> list:
     long = text(1, 30_000)
     return [None, "", "   \n\t ", "one", "One", "one", long, long + " end", text(2, 60), text(2, 60).upper(),
             text(2, 60) + "\n" + text(3, 40), "a\x0bb\x0cc\rd e", "été 中文 😀 ß", text(3, 40), None, text(4, 200) + " x",
-            text(4, 200) + " y", text(4, 200)]
+            text(4, 200) + " y", text(4, 200),
+            # Made up for the tests: control characters that are part of words.
+            text(5, 30).replace("1", "\x00").replace("2", "\x08").replace("3", "\x1b") + " \x1f \x1c" + text(5, 30)]
