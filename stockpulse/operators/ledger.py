@@ -115,6 +115,21 @@ def judgeable_rows(extracted: DataFrame, require_time: bool = True) -> DataFrame
 # The fold
 # ---------------------------------------------------------------------------
 
+def settle(stock: int, request: str | None, quantity: int | None, state: str | None) -> tuple[str | None, int, bool]:
+    """One step of the ledger: the record's state, the stock after it, whether it is quarantined."""
+    if request == "ADD":
+        left, verdict = stock + (quantity or 0), "APPROVED"
+    elif request != "SHIPPING":
+        return state, stock, False
+    elif quantity is None:
+        return state, stock, True
+    elif stock < quantity:
+        return "REJECTED", stock, False
+    else:
+        left, verdict = stock - quantity, "APPROVED"
+    return (verdict, left, False) if _LONG_MIN <= left <= _LONG_MAX else (state, stock, True)
+
+
 def _ts_to_ints(arr: pa.Array) -> list:
     return pc.cast(arr, pa.int64()).to_pylist()
 
@@ -160,30 +175,12 @@ def _stock_fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 tmax = times[i]
                 keep[i] = False
                 continue
-            r = req[i]
-            q = qty[i]
-            left = stock
-            if r == "ADD":
-                left += q or 0
-            elif r == "SHIPPING" and q is not None and stock >= q:
-                left -= q
-            if (r == "SHIPPING" and q is None) or not _LONG_MIN <= left <= _LONG_MAX:
-                # Cannot be judged: quarantined, nothing changes.
-                held[i] = True
-                state_out[i] = state_in[i]
-                after[i] = stock
-                event[i] = tmax
-                continue
+            state_out[i], stock, held[i] = settle(stock, req[i], qty[i], state_in[i])
+            after[i] = stock
             t = times[i]
-            if t is not None and (tmax is None or t > tmax):
+            if not held[i] and t is not None and (tmax is None or t > tmax):
                 tmax = t
             event[i] = tmax
-            if r == "SHIPPING":
-                state_out[i] = "REJECTED" if stock < q else "APPROVED"
-            else:
-                state_out[i] = "APPROVED" if r == "ADD" else state_in[i]
-            stock = left
-            after[i] = stock
 
         mask = pa.array(keep)
         arrays = []
@@ -310,12 +307,16 @@ def judged_only(folded: DataFrame) -> DataFrame:
     return folded.filter(~F.col("quarantined")).drop("quarantined")
 
 
+def quarantine_reason():
+    return F.when(is_unjudgeable(), "shipping_without_quantity").otherwise("stock_out_of_range")
+
+
 def quarantine_of(folded: DataFrame) -> DataFrame:
     """The quarantined rows of a fold, with their reason."""
     return (
         folded.filter(F.col("quarantined"))
         .drop("quarantined", "stock_after", "event_time")
-        .withColumn("reason", F.when(is_unjudgeable(), "shipping_without_quantity").otherwise("stock_out_of_range"))
+        .withColumn("reason", quarantine_reason())
     )
 
 

@@ -1,74 +1,81 @@
 """The ledger and alert jobs on Structured Streaming.
 
-Why ``foreachBatch`` and not a watermarked windowed aggregation: Spark moves a
-watermark once per micro-batch, while lateness here is judged per record
-against the partition's stream time.  A late row that arrives in the same
-micro-batch as the row that closes its window must still be dropped, and the
-ledger itself must never drop a row for lateness.  Each micro-batch therefore
-runs the batch engine, seeded with the state the previous batch left:
-
-* ``keys`` - stock and running event time per item;
-* ``partitions`` - highest offset applied, partition time and stream time;
-* ``windows`` - counts of windows not yet closed;
-* ``current`` - the current inventory table (when maintained).
-
-Records at or below a partition's highest applied offset are repeats and are
-skipped, so copies count once even across micro-batches.  Outputs and the new
-state version are written once per batch id, which makes a replayed batch a
-no-op and lets a stopped query resume from its checkpoint with nothing missing
-and nothing twice.  Windows are emitted (appended) when closed, with their final
-count, and never updated afterwards.
+Spark moves a watermark once per micro-batch, while lateness here is judged per record
+against the partition's stream time: a late record in the same micro-batch as the one
+that closes its window must not count, and the ledger itself must never drop a record
+for lateness.  So stock, clocks and open windows are keyed state (see
+:mod:`stockpulse.streaming.stateful`), and results don't depend on how the input is cut
+into micro-batches.
+
+A micro-batch is written once per batch id, as the table ``ledger``; all other outputs
+come from that table, never from a second run of the stateful steps.  A replayed
+micro-batch therefore adds nothing, and a stopped query resumes from its checkpoint with
+nothing missing and nothing twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stockpulse.operators import alerts as A
 from stockpulse.operators import ledger as L
 from stockpulse.operators import windows as W
-from stockpulse.plans.detection import ledger_pass
-from stockpulse.schemas import TRANSACTION_COLUMNS
+from stockpulse.plans.detection import changelog_rejections
+from stockpulse.schemas import (
+    CHANGELOG_COLUMNS,
+    CHANGELOG_SCHEMA,
+    CURRENT_INVENTORY_COLUMNS,
+    SNAPSHOT_COLUMNS,
+    TRANSACTION_COLUMNS,
+    TRANSACTION_SCHEMA,
+)
 from stockpulse.sources import wire as Wire
-from stockpulse.sources.sinks import write_batch
-from stockpulse.streaming.state import LedgerState, load_state, save_state
+from stockpulse.sources.sinks import read_output, write_batch
+from stockpulse.streaming import stateful as S
+
+WINDOW_FIELDS = T.StructType([
+    T.StructField("window_kind", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("rejected_count", T.LongType()),
+])
+
+LEDGER_OUTPUT = T.StructType([*CHANGELOG_SCHEMA.fields, *WINDOW_FIELDS.fields, T.StructField("output", T.StringType())])
 
 
 @dataclass
 class StreamOutputs:
-    """Which outputs a streaming ledger job appends.
+    """What a streaming ledger job writes beside its ``ledger`` table.
 
-    ``topics`` writes updates, rejections and alerts also as keyed wire records.
+    ``specs`` are the windows to count rejections in; without any, no window state is
+    kept.  ``topics`` writes updates, rejections and alerts as keyed wire records, and
+    ``send(topic, records)`` is called with each topic's records of a micro-batch.
     """
 
-    inventory: bool = True
-    rejected: bool = True
-    quarantine: bool = True
-    window_counts: bool = False
-    alerts: bool = True
-    current: bool = False
-    topics: bool = False
     specs: list = field(default_factory=lambda: [W.HOPPING])
     threshold: int = A.DEFAULT_THRESHOLD
+    topics: bool = False
+    send: Callable[[str, DataFrame], None] | None = None
 
 
-def _greatest_by_partition(prev: DataFrame, batch: DataFrame, cols: list[str]) -> DataFrame:
-    joined = prev.alias("p").join(batch.alias("b"), "partition", "full")
-    return joined.select(
-        "partition", *[F.greatest(F.col(f"p.{c}"), F.col(f"b.{c}")).alias(c) for c in cols]
-    )
+def run_query(writer, checkpoint_dir: str, every: str | None) -> StreamingQuery:
+    """Start a query: over the input at hand, or without end if ``every`` names an interval."""
+    writer = writer.option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/query")
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def topic_records(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Updates, rejections and alerts as records of their topics.
+    """Updates, rejections and alerts as records of their topics, in the ledger's order.
 
-    Each key's records stay in the ledger's order.  An alert's window start stands
-    beside the record, since equal alerts of several windows have equal values.
+    An alert's window start stands beside the record, since equal alerts of several
+    windows have equal values.
     """
     def of(topic: str, records: DataFrame) -> DataFrame:
         missing = {"partition": "int", "seq": "long", "window_start": "timestamp"}
@@ -79,133 +86,166 @@ def topic_records(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
             "value",
         )
 
-    updates = of("inventory", Wire.encode_inventory_updates(L.inventory_changelog(ledger)))
-    rejections = of("rejected-transactions", Wire.encode_transactions(L.rejected_transactions(ledger)))
-    return updates.unionByName(rejections).unionByName(
+    updates = of("inventory", Wire.encode_inventory_updates(ledger))
+    rejections = of("rejected-transactions", Wire.encode_transactions(changelog_rejections(ledger)))
+    records = updates.unionByName(rejections).unionByName(
         of("potential-fraud-alert", Wire.encode_alerts(alerts, keep=("window_start",)))
     )
+    order = ["topic", "partition", "seq", "window_start"]
+    return records.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _as_ledger(batch: DataFrame) -> DataFrame:
+    """One micro-batch of judged records and closed windows, as rows of ``ledger``."""
+    if "window_kind" not in batch.columns:
+        batch = batch.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in S.CLOSED])
+    rows = batch.select(
+        "key", "partition", "seq", "details.*", "request", "quantity", "state", "stock_after",
+        F.timestamp_micros("txn_us").alias("txn_time"),
+        F.timestamp_micros("event_us").alias("event_time"),
+        "window_kind",
+        F.timestamp_micros("window_us").alias("window_start"),
+        F.timestamp_micros("window_end_us").alias("window_end"),
+        "rejected_count",
+        F.when(F.col("window_kind").isNotNull(), "windows").when(F.col("quarantined"), "quarantine")
+        .otherwise("inventory").alias("output"),
+    )
+    return L.inventory_changelog(rows, keep=(*WINDOW_FIELDS.fieldNames(), "output"))
 
 
-def process_batch(batch: DataFrame, batch_id: int, state_dir: str, out_dir: str,
-                  outputs: StreamOutputs) -> None:
-    """Apply one micro-batch of transactions to the ledger state and outputs."""
-    spark = batch.sparkSession
-    prev = load_state(spark, state_dir, batch_id)
-    txn = batch.select(*TRANSACTION_COLUMNS)
-    applied = prev.partitions.select("partition", F.col("max_seq").alias("_applied"))
-    fresh = (
-        txn.join(F.broadcast(applied), "partition", "left")
-        .filter(F.col("_applied").isNull() | (F.col("seq") > F.col("_applied")))
-        .drop("_applied")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    lp = ledger_pass(
-        fresh,
-        seeds=prev.keys,
-        partition_time_seed=prev.partitions.select("partition", "partition_time"),
-    )
-    folded = lp.folded.persist(StorageLevel.MEMORY_AND_DISK)
-    ledger = L.judged_only(folded)
-    changelog = L.inventory_changelog(ledger)
-
-    if outputs.inventory:
-        write_batch(changelog, out_dir, "inventory", batch_id)
-    if outputs.rejected:
-        write_batch(L.rejected_transactions(ledger).select(*TRANSACTION_COLUMNS, "event_time"),
-                    out_dir, "rejected-transactions", batch_id)
-    if outputs.quarantine:
-        write_batch(L.quarantine_of(folded), out_dir, "quarantine", batch_id)
-
-    # Windows: new on-time pairs, merged into the open windows, closed ones emitted.
-    w = W.prepare_rejections(ledger, prev.partitions.select("partition", "stream_time"), checkpoint=False)
-    new_counts = W.window_counts(w.rejected, outputs.specs)
-    group = ["window_kind", "grace_us", "partition", "key", "window_start", "window_end"]
-    merged = (
-        prev.windows.unionByName(new_counts)
-        .groupBy(*group)
-        .agg(F.sum("rejected_count").cast("long").alias("rejected_count"))
-    )
-    closing = w.closing
-    closed_flag = (F.unix_micros("window_end") + F.col("grace_us")) <= F.unix_micros("final_stream_time")
-    judged_windows = (
-        merged.join(closing, "partition", "left")
-        .withColumn("closed", F.coalesce(closed_flag, F.lit(False)))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    closed = judged_windows.filter("closed").select(
-        "window_kind", "key", "window_start", "window_end", "rejected_count"
-    )
-    if outputs.window_counts:
-        write_batch(closed, out_dir, "window-counts", batch_id)
-    alerts = A.format_alerts(A.threshold_filter(closed, outputs.threshold))
-    if outputs.alerts:
-        write_batch(alerts, out_dir, "potential-fraud-alert", batch_id)
-    if outputs.topics:
-        write_batch(topic_records(ledger, alerts), out_dir, "topics", batch_id, partition_by=("topic",))
-
-    last = ledger.groupBy("key").agg(
-        F.max_by(F.struct("stock_after", "event_time"), "seq").alias("_l")
-    ).select("key", F.col("_l.stock_after").alias("stock"), F.col("_l.event_time").alias("event_time"))
-    keys = prev.keys.join(last.select("key"), "key", "left_anti").unionByName(last)
-
-    batch_clock = fresh.groupBy("partition").agg(
-        F.max("seq").alias("max_seq"), F.max("txn_time").alias("partition_time")
-    )
-    clocks = _greatest_by_partition(
-        prev.partitions.select("partition", "max_seq", "partition_time"), batch_clock,
-        ["max_seq", "partition_time"],
-    )
-    partitions = clocks.join(
-        closing.withColumnRenamed("final_stream_time", "stream_time"), "partition", "full"
-    ).select("partition", "max_seq", "partition_time", "stream_time")
-    partitions = partitions.join(
-        prev.partitions.select("partition", F.col("stream_time").alias("_prev_st")), "partition", "left"
-    ).select("partition", "max_seq", "partition_time",
-             F.greatest("stream_time", "_prev_st").alias("stream_time"))
-
-    windows = judged_windows.filter(~F.col("closed")).select(*group, "rejected_count")
-    current = prev.current
-    if outputs.current:
-        latest = L.current_inventory(changelog)
-        current = prev.current.join(latest.select("key"), "key", "left_anti").unionByName(latest)
-    save_state(LedgerState(keys, partitions, windows, current), state_dir, batch_id)
-    for d in (judged_windows, folded, fresh):
-        d.unpersist()
-
-
-def start_ledger_stream(
-    stream: DataFrame,
-    checkpoint_dir: str,
-    out_dir: str,
-    outputs: StreamOutputs,
-    *,
-    available_now: bool = True,
-) -> StreamingQuery:
+def _inventory(written: DataFrame) -> DataFrame:
+    return written.filter("output = 'inventory'").select(*CHANGELOG_COLUMNS)
+
+
+def _windows(written: DataFrame) -> DataFrame:
+    return written.filter("output = 'windows'").select("key", *WINDOW_FIELDS.fieldNames())
+
+
+def write_micro_batch(batch: DataFrame, batch_id: int, out_dir: str, outputs: StreamOutputs) -> None:
+    """Write one micro-batch of judged records: the ledger, rejections, alerts and topics."""
+    written = write_batch(_as_ledger(batch), out_dir, "ledger", batch_id, partition_by=("output",))
+    changelog = _inventory(written)
+    rejected = changelog_rejections(changelog).select(*TRANSACTION_COLUMNS, "event_time")
+    write_batch(rejected, out_dir, "rejected-transactions", batch_id)
+    alerts = A.format_alerts(A.threshold_filter(_windows(written), outputs.threshold))
+    alerts = write_batch(alerts, out_dir, "potential-fraud-alert", batch_id)
+    if outputs.topics or outputs.send:
+        topics = write_batch(topic_records(changelog, alerts), out_dir, "topics", batch_id, partition_by=("topic",))
+        for topic in ("inventory", "rejected-transactions", "potential-fraud-alert") if outputs.send else ():
+            outputs.send(topic, topics.filter(F.col("topic") == topic))
+
+
+def start_ledger_stream(stream: DataFrame, checkpoint_dir: str, out_dir: str, outputs: StreamOutputs,
+                        *, every: str | None = None) -> StreamingQuery:
     """Start the streaming ledger over a stream of typed transactions.
 
-    ``checkpoint_dir`` holds Spark's offsets and commits plus the ledger state;
-    restarting with the same folder resumes after the last committed batch.
+    It takes in what is there and stops, or runs until stopped with a micro-batch
+    ``every`` interval.  Started again with the same ``checkpoint_dir``, it resumes after
+    the last complete micro-batch.
     """
-    state_dir = f"{checkpoint_dir.rstrip('/')}/ledger-state"
+    judged = S.judged_stream(stream)
+    if outputs.specs:
+        judged = S.with_closed_windows(judged, outputs.specs)
+    with S.state_store(stream.sparkSession):
+        return run_query(judged.writeStream.foreachBatch(
+            lambda batch, batch_id: write_micro_batch(batch, batch_id, out_dir, outputs)), checkpoint_dir, every)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, state_dir, out_dir, outputs)
 
-    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{checkpoint_dir}/query")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+def ledger_output(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(LEDGER_OUTPUT).parquet(f"{out_dir.rstrip('/')}/ledger")
+
+
+def inventory_output(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every inventory update that the stream wrote."""
+    return _inventory(ledger_output(spark, out_dir))
 
 
-def ledger_state_dir(checkpoint_dir: str) -> str:
-    return f"{checkpoint_dir.rstrip('/')}/ledger-state"
+def quarantine_output(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Records that could not be judged, as read, with the reason."""
+    held = ledger_output(spark, out_dir).filter("output = 'quarantine'")
+    records = held.select("key", "partition", "seq", "latest_transaction.*")
+    return records.withColumn("reason", L.quarantine_reason())
+
+
+def window_output(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every window that closed with rejections in it, with its final count."""
+    return _windows(ledger_output(spark, out_dir))
 
 
 def transactions_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of typed transaction files (Parquet) in arrival order."""
-    from stockpulse.schemas import TRANSACTION_SCHEMA
-
     return (
         spark.readStream.schema(TRANSACTION_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
+
+
+# ---------------------------------------------------------------------------
+# Current inventory
+# ---------------------------------------------------------------------------
+
+
+def inventory_updates_stream(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The inventory updates that a streaming ledger appends, as a stream."""
+    return spark.readStream.schema(CHANGELOG_SCHEMA).parquet(f"{out_dir.rstrip('/')}/ledger/batch_id=*/output=inventory")
+
+
+def start_inventory_stream(updates: DataFrame, checkpoint_dir: str, out_dir: str,
+                           *, every: str | None = None) -> StreamingQuery:
+    """Keep the latest update of each item, in update mode.
+
+    A micro-batch writes only the items it changed, so its cost doesn't grow with the
+    number of items.  The updates may come in any order and more than once.
+    """
+    latest = L.current_inventory(updates)
+    with S.state_store(updates.sparkSession):
+        return run_query(latest.writeStream.outputMode("update").foreachBatch(
+            lambda batch, batch_id: write_batch(batch, out_dir, "current-inventory", batch_id)), checkpoint_dir, every)
+
+
+def current_inventory(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per item: the newest that a micro-batch wrote."""
+    rows = read_output(spark, out_dir, "current-inventory").select(*CURRENT_INVENTORY_COLUMNS)
+    newest = F.max_by(F.struct(*[c for c in rows.columns if c != "key"]), "seq").alias("_newest")
+    return rows.groupBy("key").agg(newest).select("key", "_newest.*")
+
+
+# ---------------------------------------------------------------------------
+# From a stopped stream to a snapshot
+# ---------------------------------------------------------------------------
+
+
+def _state(spark: SparkSession, checkpoint_dir: str, variable: str, *values: str) -> DataFrame:
+    """A state variable's keys and values after the last complete micro-batch."""
+    query = f"{checkpoint_dir.rstrip('/')}/query"
+    steps = spark.read.format("state-metadata").load(query)
+    step = steps.filter(F.col("operatorProperties").contains(f'"{variable}"')).first()["operatorId"]
+    with S.state_store(spark):
+        return (
+            spark.read.format("statestore").option("operatorId", step).option("stateVarName", variable).load(query)
+            .select("key.*", *values or ("value.*",))
+        )
+
+
+def saved_stock(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """The stock held by a stopped stream's state, as an inventory snapshot.
+
+    One row per item with a judged record.  ``committed_seq`` is the highest offset that
+    the stream has read in the item's partition, so a ledger resumed from the snapshot
+    judges exactly the records that the stream has not seen.
+    """
+    items = _state(spark, checkpoint_dir, "item").select(
+        F.col("key").alias("item_id"),
+        F.col("last.partition").alias("partition"),
+        F.col("last.details.item_name").alias("item_name"),
+        F.col("stock").alias("quantity"),
+        F.col("last.details.price").alias("price"),
+        F.timestamp_micros("last.txn_us").alias("last_update"),
+        F.struct(
+            "last.details.item_id", "last.details.item_name", "last.quantity", "last.details.price",
+            "last.details.txn_count", F.timestamp_micros("last.txn_us").alias("txn_time"), "last.state", "last.request",
+        ).alias("latest_transaction"),
+    )
+    read = _state(spark, checkpoint_dir, "clock").select("partition", F.col("max_seq").alias("committed_seq"))
+    return items.join(read, "partition").select(*SNAPSHOT_COLUMNS)

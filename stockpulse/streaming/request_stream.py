@@ -1,29 +1,27 @@
 """Streaming request ingest: validate bodies as they arrive, publish in order.
 
-Within a log partition, offsets must ascend with ``(txn_time, body_id,
-position)``.  A bulk element is stamped ``received_at + position + 1`` seconds,
-so it can be later than a body received after it.  Bodies arrive in
-``received_at`` order, and every later element is stamped at or after its own
-body's arrival, so an element is safe to publish once its stamp is at or
-before the latest arrival seen.  Elements not yet safe wait in a pending state
-table; :func:`flush_pending` drains them when the stream is shut down.
+Within a log partition, offsets ascend with ``(txn_time, body_id, position)``.  Bodies
+arrive in ``received_at`` order, but the elements of a bulk body are stamped one second
+apart after it, so some wait in the stream's state until their time has come.  A *tick*,
+a row with a time and no body, lets time pass while no requests arrive; :func:`tick`
+writes one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stockpulse.functions.wire import key_to_bytes
 from stockpulse.plans.ingest import DEFAULT_LOG_PARTITIONS, TXN_OUT
-from stockpulse.schemas import PRICE
+from stockpulse.schemas import PRICE, TRANSACTION_SCHEMA
 from stockpulse.sources import logs
 from stockpulse.sources import requests as R
 from stockpulse.sources import wire as Wire
-from stockpulse.sources.sinks import read_output, write_batch
-from stockpulse.streaming.state import latest_version, load_tables, save_tables
+from stockpulse.streaming import stateful as S
+from stockpulse.streaming.ledger_stream import run_query
 
 BODIES_SCHEMA = T.StructType(
     [
@@ -34,30 +32,24 @@ BODIES_SCHEMA = T.StructType(
     ]
 )
 
-PENDING_SCHEMA = T.StructType(
+TICK = "tick"
+
+REQUEST = T.StructType(
     [
         T.StructField("body_id", T.LongType()),
         T.StructField("position", T.IntegerType()),
-        T.StructField("key", T.LongType()),
+        T.StructField("route", T.StringType()),
+        T.StructField("error", T.StringType()),
         T.StructField("item_id", T.LongType()),
         T.StructField("item_name", T.StringType()),
         T.StructField("quantity", T.LongType()),
         T.StructField("price", PRICE),
-        T.StructField("txn_count", T.IntegerType()),
-        T.StructField("txn_time", T.TimestampType()),
-        T.StructField("state", T.StringType()),
         T.StructField("request", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
+        T.StructField("txn_us", T.LongType()),
     ]
 )
 
-STATE = {
-    "pending": PENDING_SCHEMA,
-    "offsets": T.StructType(
-        [T.StructField("partition", T.IntegerType()), T.StructField("next_seq", T.LongType())]
-    ),
-    "clock": T.StructType([T.StructField("max_received_at", T.TimestampType())]),
-}
+PUBLISHED = T.StructType([*REQUEST.fields, T.StructField("partition", T.IntegerType()), T.StructField("seq", T.LongType())])
 
 
 def bodies_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1000) -> DataFrame:
@@ -68,80 +60,80 @@ def bodies_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1
     )
 
 
-def _publish_ready(ready: DataFrame, offsets: DataFrame, out_dir: str, batch_id) -> DataFrame:
-    """Give ready elements consecutive offsets per partition and append them."""
-    order = Window.partitionBy("partition").orderBy("txn_time", "body_id", "position")
-    ranked = ready.join(F.broadcast(offsets), "partition", "left").withColumn(
-        "seq", F.coalesce("next_seq", F.lit(0)) + F.row_number().over(order) - 1
-    )
-    records = ranked.select(
-        *TXN_OUT,
-        "partition",
-        "seq",
-        key_to_bytes(F.col("key")).alias("key_bytes"),
-        Wire.to_value(Wire.transaction_json()).alias("value"),
-    )
-    write_batch(records, out_dir, "log", batch_id)
-    used = ranked.groupBy("partition").agg(F.max("seq").alias("_last"))
-    return offsets.join(used, "partition", "full").select(
-        "partition", F.greatest("next_seq", F.col("_last") + 1).alias("next_seq")
+def tick(spark: SparkSession, source_dir: str, time) -> None:
+    """Tell the stream over ``source_dir`` that no request before ``time`` will come."""
+    spark.createDataFrame([(None, time, TICK, None)], BODIES_SCHEMA).coalesce(1).write.mode("append").parquet(source_dir)
+
+
+def published_requests(bodies: DataFrame, partitions: int = DEFAULT_LOG_PARTITIONS) -> DataFrame:
+    """Every request of a stream of bodies: published ones with ``partition`` and ``seq``.
+
+    The others have an ``error``, or follow a refused element of their body and are not
+    sent; their ``partition`` is null.
+    """
+    elements = R.request_elements(bodies)
+    is_tick = F.coalesce(F.col("route") == TICK, F.lit(False))
+    sent = F.coalesce(F.col("position").isNotNull() & R.is_sent_prefix(), F.lit(False))
+    home = logs.partition_of(F.col("item_id"), partitions)
+    aside = -1 - F.pmod(F.xxhash64("body_id", "position"), F.lit(S.LANES)).cast("int")
+    lanes = F.when(is_tick, F.sequence(F.lit(0), F.lit(partitions - 1))).otherwise(F.array(F.when(sent, home).otherwise(aside)))
+    rows = elements.select(
+        "body_id", "position", "route", "error", "item_id", "item_name", "quantity",
+        F.col("price_rounded").alias("price"), "request",
+        F.unix_micros(R.stamped_time()).alias("txn_us"),
+        F.unix_micros("received_at").alias("arrived_us"),
+        is_tick.alias("tick"),
+        F.explode(lanes).alias("lane"),
     )
+    return S.with_state(rows, ["lane"], S.LogWriter(REQUEST), PUBLISHED)
+
 
+def as_log_records(requests: DataFrame) -> DataFrame:
+    """Requests as transactions with their place in the log and their wire record.
 
-def process_bodies(batch: DataFrame, batch_id: int, state_dir: str, out_dir: str,
-                   partitions: int = DEFAULT_LOG_PARTITIONS) -> None:
-    spark = batch.sparkSession
-    version = 2 * batch_id + 1  # even ones are for flushes in between
-    prev = load_tables(spark, state_dir, version, STATE)
-    el = R.request_elements(batch)
-    write_batch(el.filter(F.col("error").isNotNull()).select("body_id", "route", "position", "error"),
-                out_dir, "refused", batch_id)
-    sent = R.as_transactions(el.filter(F.col("position").isNotNull() & R.is_sent_prefix())).withColumn(
-        "partition", logs.partition_of(F.col("key"), partitions)
+    ``outcome`` is ``published``, ``refused`` or ``not_sent``; only published ones have a
+    place and a record.
+    """
+    published = F.col("seq").isNotNull()
+    txn = requests.select(
+        "body_id", "position", F.col("item_id").alias("key"), "item_id", "item_name", "quantity", "price",
+        F.lit(None).cast("int").alias("txn_count"), F.timestamp_micros("txn_us").alias("txn_time"),
+        F.lit("CREATED").alias("state"), "request", "partition", "seq", "route", "error",
     )
-    clock = prev["clock"].unionByName(batch.select(F.col("received_at").alias("max_received_at"))).agg(
-        F.max("max_received_at").alias("max_received_at")
+    return txn.select(
+        "*",
+        F.when(published, key_to_bytes(F.col("key"))).alias("key_bytes"),
+        F.when(published, Wire.to_value(Wire.transaction_json())).alias("value"),
+        F.when(published, "published").when(F.col("error").isNotNull(), "refused").otherwise("not_sent").alias("outcome"),
     )
-    latest_arrival = clock.first()["max_received_at"]
-    candidates = prev["pending"].unionByName(sent.select(*PENDING_SCHEMA.fieldNames())).cache()
-    is_ready = F.col("txn_time") <= F.lit(latest_arrival).cast("timestamp")
-    ready = candidates.filter(is_ready)
-    pending = candidates.filter(~F.coalesce(is_ready, F.lit(False)))
-    offsets = _publish_ready(ready, prev["offsets"], out_dir, batch_id)
-    save_tables({"pending": pending, "offsets": offsets, "clock": clock}, state_dir, version)
-    candidates.unpersist()
 
 
-def start_request_stream(stream: DataFrame, checkpoint_dir: str, out_dir: str) -> StreamingQuery:
-    state_dir = f"{checkpoint_dir.rstrip('/')}/request-state"
+def start_request_stream(stream: DataFrame, checkpoint_dir: str, out_dir: str, *,
+                         partitions: int = DEFAULT_LOG_PARTITIONS, every: str | None = None) -> StreamingQuery:
+    """Publish accepted requests and write the others with their error.
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        process_bodies(batch, batch_id, state_dir, out_dir)
-
-    return (
-        stream.writeStream.foreachBatch(run)
-        .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/query")
-        .trigger(availableNow=True)
-        .start()
-    )
+    All go to the folder ``requests``, through Spark's file sink: readers, other streams
+    included, see a micro-batch's rows at once or not at all.
+    """
+    requests = as_log_records(published_requests(stream, partitions))
+    with S.state_store(stream.sparkSession):
+        return run_query(requests.writeStream.format("parquet").partitionBy("outcome")
+                         .option("path", f"{out_dir.rstrip('/')}/requests"), checkpoint_dir, every)
 
 
-def flush_pending(spark: SparkSession, checkpoint_dir: str, out_dir: str) -> None:
-    """Publish every pending element (on shutdown, when no later body will come)."""
-    state_dir = f"{checkpoint_dir.rstrip('/')}/request-state"
-    v = latest_version(spark, state_dir, 1 << 62, STATE)
-    if v is None or v % 2 == 0:
-        return  # nothing arrived since the last flush
-    nxt = v + 1
-    prev = load_tables(spark, state_dir, nxt, STATE)
-    offsets = _publish_ready(prev["pending"], prev["offsets"], out_dir, f"flush-{nxt}")
-    save_tables(
-        {"pending": spark.createDataFrame([], PENDING_SCHEMA), "offsets": offsets, "clock": prev["clock"]},
-        state_dir,
-        nxt,
-    )
+def _requests(spark: SparkSession, out_dir: str, outcome: str) -> DataFrame:
+    fields = [T.StructField("body_id", T.LongType()), T.StructField("position", T.IntegerType()), *TRANSACTION_SCHEMA.fields,
+              T.StructField("route", T.StringType()), T.StructField("error", T.StringType()),
+              T.StructField("value", T.BinaryType()), T.StructField("outcome", T.StringType())]
+    requests = spark.read.schema(T.StructType(fields)).parquet(f"{out_dir.rstrip('/')}/requests")
+    return requests.filter(F.col("outcome") == outcome)
 
 
 def published(spark: SparkSession, out_dir: str) -> DataFrame:
     """The published transactions with their partition and seq."""
-    return read_output(spark, out_dir, "log").select(*TXN_OUT, "partition", "seq")
+    return _requests(spark, out_dir, "published").select(*TXN_OUT, "partition", "seq")
+
+
+def refused(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Refused elements, and bodies without any, with their error."""
+    return _requests(spark, out_dir, "refused").select("body_id", "route", "position", "error")

@@ -62,15 +62,20 @@ def test_appends_continue_the_offsets(spark, tmp_path):
     assert log.filter("batch_id = 'b'").agg(F.min("offset")).first()[0] > last
 
 
-def test_flushed_requests_stay_published_after_a_restart(spark, tmp_path):
+def test_ticks_publish_waiting_requests_once(spark, tmp_path):
     source, ckpt, out = (str(tmp_path / x) for x in ("source", "ckpt", "out"))
+
+    def run():
+        request_stream.start_request_stream(request_stream.bodies_stream(spark, source), ckpt, out).awaitTermination()
+        return request_stream.published(spark, out).count()
+
     for phase in range(3):
-        # Bulk elements are stamped later than their body, so each run leaves some pending.
+        # Made-up bodies.  Bulk elements are stamped later than their body, so each run leaves some waiting.
         body = "[" + ",".join(f'{{"itemId":{phase * 10 + i},"itemName":"a","quantity":1,"price":1.0,"requestState":"ADD"}}' for i in range(4)) + "]"
         spark.createDataFrame([(phase, at(phase * 600), R.BULK_ROUTE, body)], request_stream.BODIES_SCHEMA).write.mode("append").parquet(source)
-        request_stream.start_request_stream(request_stream.bodies_stream(spark, source), ckpt, out).awaitTermination()
-        request_stream.flush_pending(spark, ckpt, out)
-        request_stream.flush_pending(spark, ckpt, out)
+        assert run() == 4 * phase
+        request_stream.tick(spark, source, at(phase * 600 + 300))
+        assert run() == run() == 4 * phase + 4
     sent = request_stream.published(spark, out).collect()
     assert sorted(r.item_id for r in sent) == [p * 10 + i for p in range(3) for i in range(4)]
     assert len({(r.partition, r.seq) for r in sent}) == 12

@@ -5,11 +5,15 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from helpers import frame, txn_rows
+from stockpulse.operators import ledger as L
 from stockpulse.operators import windows as W
-from stockpulse.plans.detection import alerts_for, ledger_pass
-from stockpulse.schemas import ALERT_COLUMNS, TRANSACTION_SCHEMA
+from stockpulse.plans.detection import alerts_for, ledger_pass, window_counts_for
+from stockpulse.plans.ledger_views import resume_ledger_of
+from stockpulse.schemas import ALERT_COLUMNS, LEDGER_COLUMNS, TRANSACTION_SCHEMA
+from stockpulse.session import cut
 from stockpulse.sources.sinks import read_output
 from stockpulse.streaming import ledger_stream
 
@@ -51,41 +55,107 @@ def write_batches(spark, rows, folder, cuts):
     return files
 
 
-def test_stream_equals_batch_across_restarts(spark, tmp_path):
-    rows = made_up_log()
-    staged = tmp_path / "staged"
+def run_in_phases(spark, tmp_path, rows, cuts, start):
+    """Let ``start(source, checkpoint, out)`` run after each range of ``rows`` arrives."""
+    staged, source = tmp_path / "staged", tmp_path / "source"
     staged.mkdir()
-    n = len(rows)
-    files = write_batches(spark, rows, str(staged), [0, 30, 31, 150, 260, 380, n])
-    source = tmp_path / "source"
     source.mkdir()
     ckpt, out = str(tmp_path / "ckpt"), str(tmp_path / "out")
-    outputs = ledger_stream.StreamOutputs(specs=[W.TUMBLING, W.HOPPING], threshold=3)
-    for phase in (files[:2], files[2:4], files[4:]):
-        for f in phase:
-            os.link(f, source / os.path.basename(f))
-        stream = ledger_stream.transactions_stream(spark, str(source))
-        ledger_stream.start_ledger_stream(stream, ckpt, out, outputs).awaitTermination()
+    for f in write_batches(spark, rows, str(staged), cuts):
+        os.link(f, source / os.path.basename(f))
+        start(str(source), ckpt, out)
+    return ckpt, out
 
-    batch_ledger = ledger_pass(frame(spark, rows)).ledger
-    expected = alerts_for(batch_ledger, [W.TUMBLING, W.HOPPING], threshold=3)
-    got = read_output(spark, out, "potential-fraud-alert")
-    cols = ["window_kind"] + ALERT_COLUMNS
-    assert expected.count() > 0
-    assert got.select(*cols).exceptAll(expected.select(*cols)).count() == 0
-    assert expected.select(*cols).exceptAll(got.select(*cols)).count() == 0
 
-    inv = read_output(spark, out, "inventory").select("partition", "seq", "quantity")
-    exp_inv = batch_ledger.select("partition", "seq", "stock_after")
-    assert inv.count() == exp_inv.count()
-    assert inv.exceptAll(exp_inv).count() == 0
+def same(got, expected):
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def test_stream_equals_batch_across_restarts(spark, tmp_path):
+    rows = made_up_log()
+    outputs = ledger_stream.StreamOutputs(specs=[W.TUMBLING, W.HOPPING], threshold=3, topics=True)
+
+    def start(source, ckpt, out):
+        stream = ledger_stream.transactions_stream(spark, source)
+        ledger_stream.start_ledger_stream(stream, ckpt, out, outputs).awaitTermination()
+
+    ckpt, out = run_in_phases(spark, tmp_path, rows, [0, 30, 31, 260, len(rows)], start)
+    folded = cut(ledger_pass(frame(spark, rows)).folded)
+    ledger = L.judged_only(folded)
+    alerts = read_output(spark, out, "potential-fraud-alert").select("window_kind", *ALERT_COLUMNS)
+    same(alerts, alerts_for(ledger, outputs.specs, threshold=3))
+    same(ledger_stream.inventory_output(spark, out), L.inventory_changelog(ledger))
+    same(ledger_stream.window_output(spark, out), window_counts_for(ledger, outputs.specs))
+    held = ledger_stream.quarantine_output(spark, out).select("partition", "seq", "request", "quantity", "reason")
+    same(held, L.quarantine_of(folded))
+
+    # Closed windows leave no state: what is left ends after the partition's stream time.
+    left = ledger_stream._state(spark, ckpt, "open", "user_map_key.*").collect()
+    clocks = {r.lane: r.time_us for r in ledger_stream._state(spark, ckpt, "stream_time").collect()}
+    assert left and all(r.window_us + r.size_us > clocks[r.lane] for r in left)
+
+    # Each file of a topic holds an unbroken, ordered range of its records.
+    topics = read_output(spark, out, "topics").filter("topic = 'inventory'")
+    for (part,) in topics.select("partition").distinct().collect():
+        of = {}
+        for r in topics.filter(F.col("partition") == part).select("seq", F.input_file_name().alias("file")).collect():
+            of.setdefault(r.file, []).append(r.seq)
+        assert all(seqs == sorted(seqs) for seqs in of.values())
+        spans = sorted((min(seqs), max(seqs)) for seqs in of.values())
+        assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_a_batch_ledger_continues_from_a_stopped_stream(spark, tmp_path):
+    rows = made_up_log()
+    seen, later = rows[:250], rows[250:400]
+
+    def start(source, ckpt, out):
+        stream = ledger_stream.transactions_stream(spark, source)
+        ledger_stream.start_ledger_stream(stream, ckpt, out, ledger_stream.StreamOutputs(specs=[])).awaitTermination()
+
+    ckpt, _ = run_in_phases(spark, tmp_path, seen, [0, 120, len(seen)], start)
+    snapshot = ledger_stream.saved_stock(spark, ckpt)
+    whole = frame(spark, seen + later)
+    first_later = later[0][2]
+    same(resume_ledger_of(whole, snapshot).select(*LEDGER_COLUMNS),
+         L.stock_ledger(whole).filter(F.col("seq") >= first_later))
+
+
+def test_a_micro_batch_writes_only_the_items_it_changed(spark, tmp_path):
+    rows = txn_rows([(k, "ADD", k, k) for k in range(1, 7)]) + txn_rows([(2, "ADD", 5, 9), (2, "SHIPPING", 1, 10)], start_seq=6)
+
+    def start(source, ckpt, out):
+        stream = ledger_stream.transactions_stream(spark, source)
+        ledger_stream.start_ledger_stream(stream, f"{ckpt}/a", out, ledger_stream.StreamOutputs(specs=[])).awaitTermination()
+        updates = ledger_stream.inventory_updates_stream(spark, out)
+        ledger_stream.start_inventory_stream(updates, f"{ckpt}/b", out).awaitTermination()
+
+    _, out = run_in_phases(spark, tmp_path, rows, [0, 6, 8], start)
+    written = read_output(spark, out, "current-inventory")
+    assert [r.key for r in written.filter("batch_id = 1").collect()] == [2]
+    same(ledger_stream.current_inventory(spark, out), L.current_inventory(L.inventory_changelog(L.stock_ledger(frame(spark, rows)))))
+
+
+def test_a_stream_runs_until_stopped(spark, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    os.mkdir(source)
+    query = ledger_stream.start_ledger_stream(
+        ledger_stream.transactions_stream(spark, source), str(tmp_path / "ckpt"), out,
+        ledger_stream.StreamOutputs(specs=[]), every="0 seconds")
+    try:
+        for n in range(2):
+            frame(spark, txn_rows([(1, "ADD", 1, n)], start_seq=n)).write.mode("append").parquet(source)
+            query.processAllAvailable()
+            assert query.isActive and ledger_stream.inventory_output(spark, out).count() == n + 1
+    finally:
+        query.stop()
 
 
 def test_request_stream_publishes_like_batch(spark, tmp_path):
     import datetime as dt
 
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
 
     from stockpulse.plans.ingest import publish_requests
     from stockpulse.sources import requests as R
@@ -127,7 +197,8 @@ def test_request_stream_publishes_like_batch(spark, tmp_path):
         for f in phase:
             os.link(f, source / os.path.basename(f))
         request_stream.start_request_stream(request_stream.bodies_stream(spark, str(source)), ckpt, out).awaitTermination()
-    request_stream.flush_pending(spark, ckpt, out)
+    request_stream.tick(spark, str(source), t0 + dt.timedelta(hours=1))
+    request_stream.start_request_stream(request_stream.bodies_stream(spark, str(source)), ckpt, out).awaitTermination()
     got = request_stream.published(spark, out)
 
     frame_ = spark.createDataFrame(bodies, "body_id long, received_at timestamp, route string, body string")
