@@ -1,19 +1,20 @@
 """Token counts of documents, from the pieces of each distinct word.
 
 No SentencePiece piece spans the start of a word, so a text's token count is the sum of
-its words' counts.  Texts are cut into slices of a few MB.  A slice keeps its distinct
-words once and, per document, which of them it holds and how often.  Every distinct word
-of the whole table is then encoded once, its number of pieces returns to the slices that
-hold it, and each document sums up.  Only distinct words of slices and numbers travel,
-never texts or token ids.
+its words' counts.  Texts are handled in slices of some MB.  A slice keeps its distinct
+words once and, per document, which of them it holds and how often.  The distinct words go
+to buckets, where each one of the whole table is encoded once; their numbers of pieces
+return to the slices, and every document sums up.  Neither texts nor token ids travel.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,58 +31,130 @@ from stockpulse.session import ship_package
 
 # A word with the spaces before it, spaces before a line break, or the break.
 WORDS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
+# Text in a slice, and distinct words after which it ends early.
+SLICE_BYTES = 48 << 20
+SLICE_WORDS = 1_000_000
+# Words of slices in a bucket.
+BUCKET_WORDS = 1_000_000
+
+
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Compress whole numbers, all their lowest bytes first: small ones then take little space."""
+    data = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _expand(data: bytes) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+class Slice:
+    """Documents and the words that they hold."""
+
+    def __init__(self, number: int):
+        self.number = number
+        self.places: dict[str, int] = {}
+        self.held, self.times, self.sizes = array("i"), array("i"), array("i")
+        self.documents: list[pa.Array] = []
+        self.bytes = 0
+
+    def add(self, kept: pa.Array, texts: pa.Array) -> None:
+        sizes = pc.binary_length(texts).fill_null(0).cast(pa.int64())
+        self.bytes += pc.sum(sizes).as_py() or 0
+        self.documents.append(pa.StructArray.from_arrays([kept, sizes], ["kept", "n_bytes"]))
+        places = self.places
+        for text in texts.to_pylist():
+            # A space is put before every text that isn't empty.
+            found = Counter(WORDS.findall(MARK + text.replace(" ", MARK))) if text else {}
+            self.held.extend([places.setdefault(w, len(places)) for w in found])
+            self.times.extend(found.values())
+            self.sizes.append(len(found))
+
+    def row(self) -> pa.RecordBatch:
+        """The slice as one row; its words are in the order of their checksums."""
+        words = list(self.places)
+        order = np.argsort([crc32(w.encode()) for w in words], kind="stable")
+        place = np.empty(len(words), np.int64)
+        place[order] = np.arange(len(words))
+        of = np.repeat(np.arange(len(self.sizes)), np.frombuffer(self.sizes, np.int32))
+        at = of * len(words) + place[np.frombuffer(self.held, np.int32)] if words else np.empty(0, np.int64)
+        sorting = np.argsort(at)
+        documents = pa.concat_arrays(self.documents)
+        return pa.RecordBatch.from_arrays([
+            pa.array([self.number], pa.int64()),
+            pa.ListArray.from_arrays(pa.array([0, len(documents)], pa.int32()), documents),
+            pa.array([_squeeze(np.diff(at[sorting], prepend=0))]),
+            pa.array([_squeeze(np.frombuffer(self.times, np.int32)[sorting])]),
+            pa.array([pa.compress(" ".join([words[i] for i in order]).encode(), "zstd", asbytes=True)]),
+            pa.array([sum(len(w.encode()) + 1 for w in words) - 1 if words else 0], pa.int64()),
+            pa.array([len(words)], pa.int64()),
+        ], names=["slice", "documents", "held", "times", "words", "size", "n_words"])
 
 
 def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice: one row for its distinct words, and one per document."""
-    slice_ = TaskContext.get().partitionId() << 33
-    names = ["slice", "vocabulary", "kept", "n_bytes", "words", "times"]
+    now = Slice(TaskContext.get().partitionId() << 33)
     for batch in batches:
         for part in slices(batch, "text"):
-            places: dict[str, int] = {}
-            words, times = [], []
-            for text in part.column("text").to_pylist():
-                # A space is put before every text that isn't empty.
-                found = Counter(WORDS.findall(MARK + text.replace(" ", MARK))) if text else {}
-                words.append([places.setdefault(w, len(places)) for w in found])
-                times.append(list(found.values()))
-            n = part.num_rows
-            lists, ints = pa.list_(pa.string()), pa.list_(pa.int32())
-            sizes = pc.binary_length(part.column("text")).fill_null(0).cast(pa.int64())
-            kept = part.column("kept")
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([slice_] * n, pa.int64()), pa.nulls(n, lists), kept, sizes, pa.array(words, ints), pa.array(times, ints)], names=names)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([slice_], pa.int64()), pa.array([list(places)], lists), pa.nulls(1, kept.type), pa.nulls(1, pa.int64()),
-                 pa.nulls(1, ints), pa.nulls(1, ints)], names=names)
-            slice_ += 1
+            now.add(part.column("kept"), part.column("text"))
+            if now.bytes >= SLICE_BYTES or len(now.places) >= SLICE_WORDS:
+                yield now.row()
+                now = Slice(now.number + 1)
+    if now.documents:
+        yield now.row()
+
+
+def _deal(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Cut each slice's words into buckets by checksum."""
+    for batch in batches:
+        for number, packed, size in zip(*(batch.column(c).to_pylist() for c in ("slice", "words", "size"))):
+            words = pa.decompress(packed, size, "zstd", asbytes=True).split(b" ")
+            bucket = np.array([crc32(w) * buckets >> 32 for w in words])
+            starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+            parts = [b" ".join(words[a:b]) for a, b in zip(starts, [*starts[1:], len(words)])]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(bucket[starts], pa.int32()), pa.array([number] * len(parts), pa.int64()),
+                pa.array([pa.compress(p, "zstd", asbytes=True) for p in parts], pa.binary()),
+                pa.array([len(p) for p in parts], pa.int64()),
+            ], names=["bucket", "of", "words", "size"])
 
 
 def _pieces(batches: Iterable[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    """The number of pieces of each word.
+    """The number of pieces of a bucket's words; each distinct one is encoded once.
 
     The library puts a space before what it encodes.  A line break in between keeps that
     space apart from the word; both are tokens of their own and aren't counted.
     """
     processor = SentencePieceProcessor(model_proto=model.value)
     around = len(processor.encode("\n"))
+    known: dict[str, int] = {}
+    bucket = None
     for batch in batches:
-        words = batch.column("word").to_pylist()
-        counts = [len(ids) - around for ids in processor.encode(["\n" + w for w in words], num_threads=1)]
-        yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(counts, pa.int32())], names=["word", "pieces"])
-
-
-def _sums(documents: pa.Table, words: pa.Table) -> pa.Table:
+        found = []
+        for at, packed, size in zip(*(batch.column(c).to_pylist() for c in ("bucket", "words", "size"))):
+            if at != bucket:
+                bucket = at
+                known.clear()
+            words = pa.decompress(packed, size, "zstd", asbytes=True).decode().split(" ")
+            new = [w for w in words if w not in known]
+            for i in range(0, len(new), 10_000):
+                some = new[i:i + 10_000]
+                known.update(zip(some, [len(ids) - around for ids in processor.encode(["\n" + w for w in some], num_threads=1)]))
+            found.append(_squeeze(np.array([known[w] for w in words])))
+        yield pa.RecordBatch.from_arrays([batch.column("of"), batch.column("bucket"), pa.array(found, pa.binary())],
+                                         names=["of", "bucket", "pieces"])
+
+
+def _sums(slice_: pa.Table, buckets: pa.Table) -> pa.Table:
     """Token counts of one slice's documents."""
-    pieces = np.zeros(words.num_rows, np.int64)
-    pieces[words.column("place").to_numpy()] = words.column("pieces").to_numpy()
-    held, times = (documents.column(c).combine_chunks() for c in ("words", "times"))
-    sizes = pc.list_value_length(held).to_numpy(zero_copy_only=False)
-    tokens = pieces[held.flatten().to_numpy(zero_copy_only=False)] * times.flatten().to_numpy(zero_copy_only=False)
-    ends = np.cumsum(sizes, dtype=np.int64)
-    sums = np.concatenate([[0], np.cumsum(tokens, dtype=np.int64)])
-    return pa.table({"kept": documents.column("kept"), "n_bytes": documents.column("n_bytes"),
-                     "n_tokens": pa.array(sums[ends] - sums[ends - sizes])})
+    documents = slice_.column("documents").combine_chunks().flatten()
+    tokens = np.zeros(len(documents), np.int64)
+    if buckets.num_rows:
+        pieces = np.concatenate([_expand(p) for p in buckets.sort_by("bucket").column("pieces").to_pylist()])
+        at = np.cumsum(_expand(slice_.column("held")[0].as_py()))
+        times = _expand(slice_.column("times")[0].as_py())
+        np.add.at(tokens, at // len(pieces), pieces[at % len(pieces)] * times)
+    return pa.table([*documents.flatten(), pa.array(tokens)], names=["kept", "n_bytes", "n_tokens"])
 
 
 def token_counts(docs: DataFrame, model: bytes, *, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -91,20 +164,23 @@ def token_counts(docs: DataFrame, model: bytes, *, text: str = "text", keep: tup
     and empty texts have none.  Rows may repeat.  A kept column named ``n_bytes`` or
     ``n_tokens`` gives way to the new one.
     """
-    kept_type = T.StructType([T.StructField(f"c{i}", docs.schema[c].dataType) for i, c in enumerate(keep)])
-    rows = docs.select(F.struct(*[F.col(c) for c in keep]).cast(kept_type).alias("kept"), F.col(text).alias("text"))
-    ints = T.ArrayType(T.IntegerType())
-    fields = {"slice": T.LongType(), "vocabulary": T.ArrayType(T.StringType()), "kept": kept_type,
-              "n_bytes": T.LongType(), "words": ints, "times": ints}
-    ship_package(docs.sparkSession)
-    split = stored(rows.mapInArrow(_split, T.StructType([T.StructField(*f) for f in fields.items()])), "word-frequencies")
-    words = split.filter("vocabulary is not null").select(F.col("slice").alias("of"), F.posexplode("vocabulary").alias("place", "word"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    pieces = words.select("word").distinct().mapInArrow(partial(_pieces, model=shared), "word string, pieces int")
-    counted = words.join(pieces, "word").select("of", "place", "pieces")
-    documents = split.filter("vocabulary is null").select("slice", "kept", "n_bytes", "words", "times")
-    sums = documents.groupBy("slice").cogroup(counted.groupBy("of")).applyInArrow(
-        _sums, T.StructType([T.StructField("kept", kept_type), T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())]))
+    spark = docs.sparkSession
+    ship_package(spark)
+    kept = T.StructType([T.StructField(f"c{i}", docs.schema[c].dataType) for i, c in enumerate(keep)])
+    rows = docs.select(F.struct(*[F.col(c) for c in keep]).cast(kept).alias("kept"), F.col(text).alias("text"))
+    document = T.StructType([T.StructField("kept", kept), T.StructField("n_bytes", T.LongType())])
+    split = rows.mapInArrow(_split, T.StructType([
+        T.StructField("slice", T.LongType()), T.StructField("documents", T.ArrayType(document)),
+        *[T.StructField(c, T.BinaryType()) for c in ("held", "times", "words")],
+        *[T.StructField(c, T.LongType()) for c in ("size", "n_words")]]))
+    split = stored(split, "word-frequencies")
+    buckets = max(spark.sparkContext.defaultParallelism, (split.agg(F.sum("n_words")).first()[0] or 0) // BUCKET_WORDS + 1)
+    dealt = split.filter("n_words > 0").select("slice", "words", "size").mapInArrow(
+        partial(_deal, buckets=buckets), "bucket int, of long, words binary, size long")
+    pieces = dealt.repartitionById(buckets, F.col("bucket")).mapInArrow(
+        partial(_pieces, model=spark.sparkContext.broadcast(model)), "of long, bucket int, pieces binary")
+    sums = split.select("slice", "documents", "held", "times").groupBy("slice").cogroup(pieces.groupBy("of")).applyInArrow(
+        _sums, T.StructType([*document.fields, T.StructField("n_tokens", T.LongType())]))
     old = [F.col(f"kept.c{i}").alias(c) for i, c in enumerate(keep) if c.lower() not in ("n_bytes", "n_tokens")]
     return sums.select(*old, "n_bytes", "n_tokens")
 
