@@ -214,3 +214,23 @@ def plain_window_counts(rejected: DataFrame, size_s: int = 20, hop_s: int = 20)
         .groupBy("key", "window_start", "window_end")
         .agg(F.count(F.lit(1)).alias("rejected_count"))
     )
+
+
+def watermarked_counts(rejected: DataFrame, spec: WindowSpec) -> DataFrame:
+    """Rejections per key and window of a stream, closed by Spark's watermark.
+
+    Cheaper than exact lateness: counts are merged before they move, and no step handles a
+    whole log partition.  On input in time order the closed windows and their counts are
+    the same.  Otherwise they may differ: the watermark follows the highest time of all
+    partitions, moves only between micro-batches and in milliseconds, so a late row may
+    still count, and one of a partition that lags behind may not.
+    """
+    seconds = [f"{s} seconds" for s in (spec.size_s, spec.hop_s, spec.phase_s % spec.hop_s)]
+    counts = (
+        rejected.withWatermark("event_time", f"{spec.grace_s} seconds")
+        .groupBy("key", F.window("event_time", *seconds)).agg(F.count(F.lit(1)).alias("rejected_count"))
+    )
+    return counts.filter(F.col("window.start") >= F.timestamp_micros(F.lit(0))).select(
+        F.lit(spec.kind).alias("window_kind"), "key", F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"), "rejected_count",
+    )

@@ -7,13 +7,14 @@ the session's work root unless ``out_dir`` is given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.operators import alerts as A
 from stockpulse.operators import windows as W
 from stockpulse.operators.ledger import rejected_transactions
 from stockpulse.plans.detection import (
+    Send,
     alert_columns,
     alerts_for,
     ledger_pass,
@@ -21,7 +22,7 @@ from stockpulse.plans.detection import (
     window_counts_for,
 )
 from stockpulse.session import new_work_dir
-from stockpulse.sources.sinks import run_id, write_batch
+from stockpulse.sources.sinks import batch_path, run_id, write_batch
 from stockpulse.sources.tables import transactions
 
 BOTH = [W.TUMBLING, W.HOPPING]
@@ -34,22 +35,26 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tumbling_fraud_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           size_s: int = 20, grace_s: int = 0,
-                          threshold: int = A.DEFAULT_THRESHOLD) -> DataFrame:
-    """Judge the log, write updates, rejections and alerts; closed tumbling alerts."""
+                          threshold: int = A.DEFAULT_THRESHOLD, send: Send | None = None) -> DataFrame:
+    """Judge the log, write updates, rejections and alerts; closed tumbling alerts.
+
+    ``send(topic, records)`` also receives each output as wire records, for example
+    :func:`stockpulse.sources.logs.kafka_sender`.
+    """
     out_dir = out_dir or new_work_dir(spark, "tumbling_fraud_alerts")
     spec = W.WindowSpec("tumbling", size_s, size_s, grace_s)
     batch_id = run_id(spark, tables_dir, ("txn_events",), spec, threshold)
-    return alert_columns(run_alert_job(transactions(spark, tables_dir), out_dir, [spec], threshold, batch_id=batch_id))
+    return alert_columns(run_alert_job(transactions(spark, tables_dir), out_dir, [spec], threshold, batch_id=batch_id, send=send))
 
 
 def hopping_fraud_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          size_s: int = 20, hop_s: int = 2, grace_s: int = 0,
-                         threshold: int = A.DEFAULT_THRESHOLD) -> DataFrame:
+                         threshold: int = A.DEFAULT_THRESHOLD, send: Send | None = None) -> DataFrame:
     """As the tumbling job with windows of ``size_s`` advancing every ``hop_s``."""
     out_dir = out_dir or new_work_dir(spark, "hopping_fraud_alerts")
     spec = W.WindowSpec("hopping", size_s, hop_s, grace_s)
     batch_id = run_id(spark, tables_dir, ("txn_events",), spec, threshold)
-    return alert_columns(run_alert_job(transactions(spark, tables_dir), out_dir, [spec], threshold, batch_id=batch_id))
+    return alert_columns(run_alert_job(transactions(spark, tables_dir), out_dir, [spec], threshold, batch_id=batch_id, send=send))
 
 
 def _rejections(spark: SparkSession, tables_dir: str) -> W.WindowedRejections:
@@ -119,9 +124,22 @@ def format_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts_for(_ledger(spark, tables_dir), BOTH)
 
 
-def alert_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """An audit line per alert; :func:`alert_totals` has the figures per kind."""
-    return A.alert_audit(format_alerts(spark, tables_dir))
+def alert_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """An audit line per alert, written with the number of alerts of each window kind.
+
+    Spark counts while it writes the lines, so ``audit-totals`` costs no pass of its own;
+    :func:`alert_totals` has more figures.  A rerun writes both again.
+    """
+    out_dir = out_dir or new_work_dir(spark, "alert_audit")
+    batch_id = run_id(spark, tables_dir, ("txn_events",), "alert_audit")
+    totals = Observation("alerts by window kind")
+    lines = A.alert_audit(format_alerts(spark, tables_dir)).observe(
+        totals, *[F.count_if(F.col("window_kind") == s.kind).alias(s.kind) for s in BOTH])
+    path = batch_path(out_dir, "alert-audit", batch_id)
+    lines.write.mode("overwrite").parquet(path)
+    found = spark.createDataFrame(list(totals.get.items()), "window_kind string, alerts long")
+    found.coalesce(1).write.mode("overwrite").parquet(batch_path(out_dir, "audit-totals", batch_id))
+    return spark.read.schema(lines.schema).parquet(path)
 
 
 def alert_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

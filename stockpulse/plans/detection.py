@@ -14,6 +14,7 @@ Physical plan of one alert job over a transaction log:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,8 +25,13 @@ from stockpulse.operators import alerts as A
 from stockpulse.operators import ledger as L
 from stockpulse.operators import windows as W
 from stockpulse.schemas import ALERT_COLUMNS, CHANGELOG_SCHEMA
+from stockpulse.sources import wire as Wire
 from stockpulse.sources.sinks import batch_path, write_batch
 
+TOPICS = ("inventory", "rejected-transactions", "potential-fraud-alert")
+# Takes a topic's name and its records.
+Send = Callable[[str, DataFrame], None]
+
 
 @dataclass
 class LedgerPass:
@@ -74,6 +80,36 @@ def changelog_rejections(changelog: DataFrame) -> DataFrame:
     return L.rejected_transactions(L.latest_transaction(changelog))
 
 
+def topic_records(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Updates, rejections and alerts as records of their topics, in the ledger's order.
+
+    An alert's window start stands beside the record, since equal alerts of several
+    windows have equal values.
+    """
+    def of(topic: str, records: DataFrame) -> DataFrame:
+        missing = {"partition": "int", "seq": "long", "window_start": "timestamp"}
+        return records.select(
+            F.lit(topic).alias("topic"),
+            *[F.col(c) if c in records.columns else F.lit(None).cast(t).alias(c) for c, t in missing.items()],
+            "key",
+            "value",
+        )
+
+    updates = of(TOPICS[0], Wire.encode_inventory_updates(ledger))
+    rejections = of(TOPICS[1], Wire.encode_transactions(changelog_rejections(ledger)))
+    records = updates.unionByName(rejections).unionByName(
+        of(TOPICS[2], Wire.encode_alerts(alerts, keep=("window_start",)))
+    )
+    order = ["topic", "partition", "seq", "window_start"]
+    return records.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def send_topics(topics: DataFrame, send: Send) -> None:
+    """Hand the records of each topic to ``send``."""
+    for topic in TOPICS:
+        send(topic, topics.filter(F.col("topic") == topic))
+
+
 def run_alert_job(
     txn: DataFrame,
     out_dir: str,
@@ -81,6 +117,7 @@ def run_alert_job(
     threshold: int = A.DEFAULT_THRESHOLD,
     *,
     batch_id: str | int,
+    send: Send | None = None,
 ) -> DataFrame:
     """Judge, write the three outputs and the quarantine, return the alerts.
 
@@ -89,6 +126,7 @@ def run_alert_job(
     shipment, ``output=quarantine``, from a single write of the fold),
     ``rejected-transactions`` and ``potential-fraud-alert``.  Use
     :func:`inventory_output` and :func:`quarantine_output` to read the first.
+    With ``send``, their wire records are handed on too; a rerun hands them on again.
     """
     folded = ledger_pass(txn).folded.withColumn(
         "output", F.when(F.col("quarantined"), F.lit("quarantine")).otherwise(F.lit("inventory"))
@@ -99,7 +137,10 @@ def run_alert_job(
     rejected = write_batch(changelog_rejections(changelog), out_dir, "rejected-transactions", batch_id)
     judged = rejected.select("key", "partition", "seq", "event_time", "state")
     alerts = alerts_for(judged, specs, threshold, checkpoint=False)
-    return write_batch(alerts, out_dir, "potential-fraud-alert", batch_id)
+    alerts = write_batch(alerts, out_dir, "potential-fraud-alert", batch_id)
+    if send:
+        send_topics(topic_records(changelog, alerts), send)
+    return alerts
 
 
 def _ledger_output(spark, out_dir: str, batch_id, output: str) -> DataFrame:

@@ -26,9 +26,17 @@ def _ledger(spark: SparkSession, tables_dir: str, carry: tuple[str, ...] | None
     return ledger_pass(transactions(spark, tables_dir), carry=carry).ledger
 
 
-def stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every judged record with its verdict and the stock after it."""
-    return _ledger(spark, tables_dir).select(*LEDGER_COLUMNS)
+def stock_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every judged record with its verdict and the stock after it.
+
+    Records that can't be judged are written as ``quarantine`` with their reason.
+    """
+    out_dir = out_dir or new_work_dir(spark, "stock_ledger")
+    batch_id = run_id(spark, tables_dir, ("txn_events",), "stock_ledger")
+    folded = write_batch(ledger_pass(transactions(spark, tables_dir)).folded, out_dir, "ledger", batch_id,
+                         partition_by=("quarantined",))
+    write_batch(L.quarantine_of(folded), out_dir, "quarantine", batch_id)
+    return L.judged_only(folded).select(*LEDGER_COLUMNS)
 
 
 def inventory_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:

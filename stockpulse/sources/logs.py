@@ -39,10 +39,23 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFram
     return raw.select("partition", "offset", "key", "value", F.col("timestamp").alias("log_time"))
 
 
+def in_send_order(records: DataFrame) -> DataFrame:
+    """``key``, ``value`` and ``partition`` of records as a broker should receive them.
+
+    One task sends each partition's records, in the order of ``seq``; the broker gives out
+    offsets as they arrive.  Records without a partition go where their key leads.
+    """
+    ordered = records.repartition("partition").sortWithinPartitions("partition", "seq")
+    return ordered.select("key", "value", "partition")
+
+
 def write_kafka(records: DataFrame, servers: str, topic: str) -> None:
-    """Append ``key``/``value`` records to a Kafka topic."""
+    """Append ``key``/``value`` records to a Kafka topic, keeping ``partition`` and ``seq`` order.
+
+    The topic needs at least as many partitions as the records name.
+    """
     (
-        records.select("key", "value")
+        in_send_order(records)
         .write.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("topic", topic)
@@ -50,6 +63,11 @@ def write_kafka(records: DataFrame, servers: str, topic: str) -> None:
     )
 
 
+def kafka_sender(servers: str):
+    """A function that sends the records of an output to the Kafka topic of its name."""
+    return lambda topic, records: write_kafka(records, servers, topic)
+
+
 def transaction_source(raw: DataFrame) -> DataFrame:
     """Records of a transaction topic, copies once, key decoded, value as text."""
     return raw.dropDuplicates(["partition", "offset"]).select(

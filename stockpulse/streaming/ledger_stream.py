@@ -15,7 +15,6 @@ nothing missing and nothing twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockpulse.operators import alerts as A
 from stockpulse.operators import ledger as L
 from stockpulse.operators import windows as W
-from stockpulse.plans.detection import changelog_rejections
+from stockpulse.plans.detection import Send, changelog_rejections, send_topics, topic_records
 from stockpulse.schemas import (
     CHANGELOG_COLUMNS,
     CHANGELOG_SCHEMA,
@@ -35,7 +34,6 @@ from stockpulse.schemas import (
     TRANSACTION_COLUMNS,
     TRANSACTION_SCHEMA,
 )
-from stockpulse.sources import wire as Wire
 from stockpulse.sources.sinks import read_output, write_batch
 from stockpulse.streaming import stateful as S
 
@@ -61,7 +59,7 @@ class StreamOutputs:
     specs: list = field(default_factory=lambda: [W.HOPPING])
     threshold: int = A.DEFAULT_THRESHOLD
     topics: bool = False
-    send: Callable[[str, DataFrame], None] | None = None
+    send: Send | None = None
 
 
 def run_query(writer, checkpoint_dir: str, every: str | None) -> StreamingQuery:
@@ -71,30 +69,6 @@ def run_query(writer, checkpoint_dir: str, every: str | None) -> StreamingQuery:
     return writer.start()
 
 
-def topic_records(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Updates, rejections and alerts as records of their topics, in the ledger's order.
-
-    An alert's window start stands beside the record, since equal alerts of several
-    windows have equal values.
-    """
-    def of(topic: str, records: DataFrame) -> DataFrame:
-        missing = {"partition": "int", "seq": "long", "window_start": "timestamp"}
-        return records.select(
-            F.lit(topic).alias("topic"),
-            *[F.col(c) if c in records.columns else F.lit(None).cast(t).alias(c) for c, t in missing.items()],
-            "key",
-            "value",
-        )
-
-    updates = of("inventory", Wire.encode_inventory_updates(ledger))
-    rejections = of("rejected-transactions", Wire.encode_transactions(changelog_rejections(ledger)))
-    records = updates.unionByName(rejections).unionByName(
-        of("potential-fraud-alert", Wire.encode_alerts(alerts, keep=("window_start",)))
-    )
-    order = ["topic", "partition", "seq", "window_start"]
-    return records.repartitionByRange(*order).sortWithinPartitions(*order)
-
-
 def _as_ledger(batch: DataFrame) -> DataFrame:
     """One micro-batch of judged records and closed windows, as rows of ``ledger``."""
     if "window_kind" not in batch.columns:
@@ -131,8 +105,8 @@ def write_micro_batch(batch: DataFrame, batch_id: int, out_dir: str, outputs: St
     alerts = write_batch(alerts, out_dir, "potential-fraud-alert", batch_id)
     if outputs.topics or outputs.send:
         topics = write_batch(topic_records(changelog, alerts), out_dir, "topics", batch_id, partition_by=("topic",))
-        for topic in ("inventory", "rejected-transactions", "potential-fraud-alert") if outputs.send else ():
-            outputs.send(topic, topics.filter(F.col("topic") == topic))
+        if outputs.send:
+            send_topics(topics, outputs.send)
 
 
 def start_ledger_stream(stream: DataFrame, checkpoint_dir: str, out_dir: str, outputs: StreamOutputs,
@@ -211,6 +185,19 @@ def current_inventory(spark: SparkSession, out_dir: str) -> DataFrame:
     return rows.groupBy("key").agg(newest).select("key", "_newest.*")
 
 
+def start_watermark_stream(updates: DataFrame, checkpoint_dir: str, out_dir: str, spec: W.WindowSpec,
+                           *, every: str | None = None) -> StreamingQuery:
+    """Count a stream of inventory updates' rejections in windows that a watermark closes.
+
+    See :func:`stockpulse.operators.windows.watermarked_counts` for what differs from the
+    exact counts of :func:`start_ledger_stream`.
+    """
+    counts = W.watermarked_counts(changelog_rejections(updates).select("key", "event_time"), spec)
+    with S.state_store(updates.sparkSession):
+        return run_query(counts.writeStream.outputMode("append").foreachBatch(
+            lambda batch, batch_id: write_batch(batch, out_dir, "watermark-counts", batch_id)), checkpoint_dir, every)
+
+
 # ---------------------------------------------------------------------------
 # From a stopped stream to a snapshot
 # ---------------------------------------------------------------------------

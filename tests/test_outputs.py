@@ -51,6 +51,43 @@ def test_alert_totals(spark, tmp_path):
     assert totals["hopping"].alerts > 1 and totals["hopping"].peak == 12
 
 
+def test_audit_counts_its_lines(spark, tmp_path):
+    tables, out = burst_table(spark, tmp_path / "t", 12), str(tmp_path / "out")
+    for _ in range(2):
+        lines = alert_jobs.alert_audit(spark, tables, out_dir=out)
+        totals = {r.window_kind: r.alerts for r in read_output(spark, out, "audit-totals").collect()}
+        assert totals == {r.window_kind: r["count"] for r in lines.groupBy("window_kind").count().collect()}
+        assert totals["tumbling"] == 1
+
+
+def test_the_ledger_writes_what_it_cannot_judge(spark, tmp_path):
+    rows = txn_rows([(1, "ADD", 5, 0), (1, "SHIPPING", None, 1), (1, "SHIPPING", 2, 2)])
+    frame(spark, rows).write.parquet(f"{tmp_path}/txn_events.parquet")
+    judged = ledger_views.stock_ledger(spark, str(tmp_path), out_dir=f"{tmp_path}/out").collect()
+    assert sorted((r.seq, r.stock_after) for r in judged) == [(0, 5), (2, 3)]
+    held = read_output(spark, f"{tmp_path}/out", "quarantine").collect()
+    assert [(r.seq, r.reason) for r in held] == [(1, "shipping_without_quantity")]
+
+
+def test_topics_are_sent_by_partition_and_in_order(spark, tmp_path):
+    rows = [r for p in range(5) for r in txn_rows([(p, "SHIPPING", 5, i * 0.5 if i < 40 else 100) for i in range(41)], partition=p)]
+    frame(spark, rows).repartition(7).write.parquet(f"{tmp_path}/txn_events.parquet")
+    sent = {}
+
+    def send(topic, records):
+        frame_ = logs.in_send_order(records.withColumn("value", F.coalesce(F.col("seq").cast("string"), F.lit("-"))))
+        assert frame_.columns == ["key", "value", "partition"]
+        sent[topic] = frame_.withColumn("task", F.spark_partition_id()).collect()
+
+    alert_jobs.tumbling_fraud_alerts(spark, str(tmp_path), send=send)
+    assert [len(sent[t]) for t in ("inventory", "rejected-transactions")] == [205, 205]
+    assert [r.partition for r in sent["potential-fraud-alert"]] == [None] * 5
+    for records in (sent["inventory"], sent["rejected-transactions"]):
+        for p in range(5):
+            mine = [r for r in records if r.partition == p]
+            assert [int(r.value) for r in mine] == list(range(41)) and len({r.task for r in mine}) == 1
+
+
 def test_appends_continue_the_offsets(spark, tmp_path):
     records = spark.createDataFrame([(p, i, b"k", b"v") for p in range(3) for i in range(50)],
                                     "partition int, n long, key binary, value binary")

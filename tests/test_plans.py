@@ -15,7 +15,7 @@ def physical(df) -> str:
 
 
 @pytest.mark.parametrize("build", [
-    lambda s, d: ledger_views.stock_ledger(s, d),
+    lambda s, d: ledger_pass(transactions(s, d)).ledger,
     lambda s, d: ledger_views.current_inventory(s, d),
     lambda s, d: alerts_for(ledger_pass(transactions(s, d)).ledger, [W.TUMBLING, W.HOPPING]),
     lambda s, d: alert_jobs.window_comparison(s, d),
@@ -36,7 +36,7 @@ def test_ledger_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_ledger_fold_is_arrow_batched(spark, sf001):
-    plan = physical(ledger_views.stock_ledger(spark, sf001))
+    plan = physical(ledger_pass(transactions(spark, sf001)).ledger)
     assert "MapInArrow" in plan or "PythonMapInArrow" in plan
 
 
@@ -54,7 +54,7 @@ def test_full_rows_move_once_and_never_by_item(spark, sf001):
     for k, v in changed.items():
         spark.conf.set(k, v)
     try:
-        plan = ledger_views.stock_ledger(spark, sf001)._jdf.queryExecution().executedPlan()
+        plan = ledger_pass(transactions(spark, sf001)).ledger._jdf.queryExecution().executedPlan()
         exchanges = [n for n in nodes(plan) if n.nodeName() == "Exchange"]
         full = [n for n in exchanges if "item_name" in n.output().toString()]
         by_item = [n for n in exchanges if "hashpartitioning(key" in n.outputPartitioning().toString()]

@@ -137,6 +137,19 @@ def test_a_micro_batch_writes_only_the_items_it_changed(spark, tmp_path):
     same(ledger_stream.current_inventory(spark, out), L.current_inventory(L.inventory_changelog(L.stock_ledger(frame(spark, rows)))))
 
 
+def test_a_watermark_closes_the_same_windows_in_time_order(spark, tmp_path):
+    rows = txn_rows([(i % 3, "SHIPPING", 5, i) for i in range(90)])
+
+    def start(source, ckpt, out):
+        stream = ledger_stream.transactions_stream(spark, source)
+        ledger_stream.start_ledger_stream(stream, f"{ckpt}/a", out, ledger_stream.StreamOutputs(specs=[W.HOPPING])).awaitTermination()
+        updates = ledger_stream.inventory_updates_stream(spark, out)
+        ledger_stream.start_watermark_stream(updates, f"{ckpt}/b", out, W.HOPPING).awaitTermination()
+
+    _, out = run_in_phases(spark, tmp_path, rows, [0, 50, 90], start)
+    same(read_output(spark, out, "watermark-counts").drop("batch_id"), ledger_stream.window_output(spark, out))
+
+
 def test_a_stream_runs_until_stopped(spark, tmp_path):
     source, out = str(tmp_path / "source"), str(tmp_path / "out")
     os.mkdir(source)
