@@ -66,6 +66,25 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         yield batch.slice(a, b - a)
 
 
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Compress whole numbers, all their lowest bytes first: small ones then take little space."""
+    data = np.asarray(numbers).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return pack_bytes(data)
+
+
+def unpack_numbers(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(unpack_bytes(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+
+
+def pack_bytes(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpack_bytes(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def _extend(batches: Iterable[pa.RecordBatch], make, source: str, fields: list[str],
             keep: list[str]) -> Iterator[pa.RecordBatch]:
     fn = make()

@@ -6,8 +6,10 @@ minimisers.  Consecutive windows that share theirs travel to its bucket as one
 packed string, which is far shorter than the windows themselves.  A bucket sorts
 its windows, and every window but the first of its kind is a repeat.
 
-Tasks settle the repeats among their own texts first, so a passage that very many
-documents share reaches its bucket once per task.  Hashes only sort: windows count
+Texts are handled in chunks of some MB.  A chunk settles the repeats among its own texts,
+so a passage that very many documents share reaches its bucket once per chunk.  Chunks
+then compare their minimisers, a few bytes each, and send only the windows whose minimiser
+another chunk has too: no other window can be a repeat.  Hashes only sort: windows count
 as equal after their words have been compared.
 """
 
@@ -19,16 +21,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm.frames import numbered, read_table, slices
+from stockpulse.llm.frames import pack_bytes, pack_numbers, read_table, slices, stored, unpack_bytes, unpack_numbers
 from stockpulse.session import ship_package
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0x2545F4914F6CDD1D
-# Bytes of text whose repeats a task settles at once before packing.
-CHUNK_BYTES = 4 << 20
+# Text in a chunk.
+CHUNK_BYTES = 8 << 20
+# Text whose minimisers, and minimisers whose windows, meet in one bucket.
+BUCKET_BYTES = 256 << 20
+BUCKET_RUNS = 100_000
 # Words hashed at once.
 STEP_WORDS = 1 << 17
 
@@ -108,81 +114,141 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edge[::2], edge[1::2]
 
 
-def _squeeze(data: bytes) -> bytes:
-    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+# Documents in a chunk are numbered in the lowest bits of their row number.
+ROW_BITS = 20
 
 
-def _expand(data: bytes) -> bytes:
-    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents in chunks of some MB: their keys, and their words with one space between.
 
+    A chunk's documents stand in the order in which they take precedence.
+    """
+    chunk = TaskContext.get().partitionId() << 22
+    ids, places, lines, size = [], [], [], 0
+
+    def take() -> pa.RecordBatch:
+        order = np.argsort(np.concatenate(places), kind="stable")
+        keys = pa.concat_arrays(ids).take(pa.array(order))
+        return pa.RecordBatch.from_arrays([
+            pa.array([chunk], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
+            pa.array([pack_numbers(np.concatenate(places)[order])]), pa.array([pack_bytes(b"\n".join([lines[i] for i in order]))]),
+            pa.array([size], pa.int64()),
+        ], names=["chunk", "ids", "places", "lines", "size"])
 
-PACKED = "bucket int, places binary, words binary"
+    for batch in batches:
+        for part in slices(batch, "text"):
+            for at in range(0, part.num_rows, 1 << 10):
+                some = part.slice(at, 1 << 10)
+                ids.append(some.column("id"))
+                places.append(some.column("place").to_numpy())
+                new = [b" ".join((t or "").encode().split()) for t in some.column("text").to_pylist()]
+                lines += new
+                size += sum(map(len, new))
+                if size >= CHUNK_BYTES or len(lines) >= (1 << ROW_BITS) - (1 << 10):
+                    yield take()
+                    chunk += 1
+                    ids, places, lines, size = [], [], [], 0
+    if lines:
+        yield take()
+
+
+class Windows:
+    """The windows of a chunk's documents, and which of them repeat an earlier one of the chunk."""
+
+    def __init__(self, chunk: int, lines: bytes, length: int, seed: int):
+        texts = lines.split(b"\n")
+        sizes = np.array([t.count(b" ") + 1 if t else 0 for t in texts])
+        full = np.flatnonzero(sizes >= length)
+        self.rows = (chunk << ROW_BITS) + full
+        self.documents = full
+        self.text = b"\n".join([texts[i] for i in full])
+        self.at = np.empty(0, np.int64)
+        self.repeated = self.at, self.at
+        if not len(full):
+            return
+        sizes = sizes[full]
+        data = np.frombuffer(self.text, np.uint8)
+        self.left, self.right = word_bounds(data)
+        self.begins = np.cumsum(sizes) - sizes
+        self.of = np.repeat(np.arange(len(sizes)), sizes)
+        hashes = run_hashes(data, self.left, self.right, length)
+        inside = self.of[:len(hashes)] == self.of[length - 1:]
+        starts = np.flatnonzero(inside)
+        again = np.zeros(len(hashes), bool)
+        again[starts] = repeats(self.text, hashes[starts], self.left[starts], self.right[starts + length - 1])
+        self.repeated = _runs(again)
+        self.at = np.flatnonzero(inside & ~again)
+        self.least = smallest(run_hashes(data, self.left, self.right, seed), length - seed + 1)[self.at]
+
+    @property
+    def marks(self) -> np.ndarray:
+        """The windows' minimisers, shortened to 40 bits."""
+        return (self.least >> np.uint64(24)).astype(np.int64) if len(self.at) else self.at
+
+
+def _marks(batches: Iterable[pa.RecordBatch], length: int, seed: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Each chunk's distinct minimisers, dealt to buckets by value."""
+    for batch in batches:
+        for chunk, lines in zip(batch.column("chunk").to_pylist(), batch.column("lines").to_pylist()):
+            marks = np.unique(Windows(chunk, unpack_bytes(lines), length, seed).marks)
+            bucket = marks // -(-(1 << 40) // buckets)
+            cuts = [*np.flatnonzero(np.diff(bucket, prepend=-1)), len(marks)]
+            parts = [marks[a:b] for a, b in zip(cuts, cuts[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(bucket[cuts[:-1]], pa.int32()), pa.array([chunk] * len(parts), pa.int64()),
+                 pa.array([pack_numbers(np.diff(p, prepend=0)) for p in parts], pa.binary())], names=["bucket", "of", "marks"])
 
 
-def _pack_chunk(ids: np.ndarray, rows: np.ndarray, texts: list[bytes], length: int, seed: int,
-                buckets: int) -> Iterator[pa.RecordBatch]:
-    split = [t.split() for t in texts]
-    full = [i for i in np.lexsort((rows, ids)).tolist() if len(split[i]) >= length]
-    if not full:
+def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of one bucket's minimisers, give each chunk those that another chunk has too."""
+    chunks, packed = [], []
+    for batch in batches:
+        chunks += batch.column("of").to_pylist()
+        packed += batch.column("marks").to_pylist()
+    if not chunks:
         return
-    ids, rows = ids[full], rows[full]
-    sizes = np.array([len(split[i]) for i in full])
-    joined = b"\n".join([b" ".join(split[i]) for i in full])
-    del split
-    text = np.frombuffer(joined, np.uint8)
-    left, right = word_bounds(text)
-    begins = np.cumsum(sizes) - sizes
-    text_of = np.repeat(np.arange(len(sizes)), sizes)
-    window = run_hashes(text, left, right, length)
-    inside = text_of[:len(window)] == text_of[length - 1:]
-    starts = np.flatnonzero(inside)
-    again = np.zeros(len(window), bool)
-    again[starts] = repeats(joined, window[starts], left[starts], right[starts + length - 1])
-    # Repeats settled here: (row, first word, end) of each run.
-    a, b = _runs(again)
+    marks = [np.cumsum(unpack_numbers(p)) for p in packed]
+    together = np.sort(np.concatenate(marks))
+    several = np.unique(together[1:][together[1:] == together[:-1]])
+    for chunk, mine in zip(chunks, marks):
+        found = mine[np.isin(mine, several, assume_unique=True)]
+        if len(found):
+            yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int64()), pa.array([pack_numbers(np.diff(found, prepend=0))]),
+                                              pa.array([len(found)], pa.int64())], names=["of", "marks", "n"])
+
+
+PACKED = pa.schema([("bucket", pa.int32()), ("places", pa.binary()), ("words", pa.binary())])
+
+
+def _send(chunks: pa.Table, shared: pa.Table, length: int, seed: int, buckets: int) -> pa.Table:
+    """A chunk's own repeats, and its windows whose minimiser stands in another chunk.
+
+    Consecutive windows of one document with one minimiser are packed as one string.
+    """
+    chunk = chunks.column("chunk")[0].as_py()
+    w = Windows(chunk, unpack_bytes(chunks.column("lines")[0].as_py()), length, seed)
+    place = unpack_numbers(chunks.column("places")[0].as_py())[w.documents]
+    out = []
+    a, b = w.repeated
     if len(a):
-        places = np.stack([rows[text_of[a]], a - begins[text_of[a]], b - 1 + length - begins[text_of[a]]], axis=1)
-        yield _packed([int(window[0] % np.uint64(buckets))], [_squeeze(places.astype(np.int64).tobytes())], [None])
-    # The rest: runs of windows of one text with one minimiser.
-    least = smallest(run_hashes(text, left, right, seed), length - seed + 1)
-    at = np.flatnonzero(inside & ~again)
-    if not len(at):
-        return
-    new = np.concatenate([[True], (np.diff(at) != 1) | (least[at[1:]] != least[at[:-1]]) | (text_of[at[1:]] != text_of[at[:-1]])])
-    first = at[new]
-    count = np.diff(np.concatenate([np.flatnonzero(new), [len(at)]]))
-    bucket = (((least[first] * MIX) >> np.uint64(17)) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    first, count, bucket = first[order], count[order], bucket[order]
-    places = np.stack([ids[text_of[first]], rows[text_of[first]], first - begins[text_of[first]], count], axis=1).astype(np.int64)
-    left, right = left[first].tolist(), right[first + count + length - 2].tolist()
-    cuts = np.concatenate([[0], np.flatnonzero(np.diff(bucket)) + 1, [len(bucket)]]).tolist()
-    for i in range(0, len(cuts) - 1, 64):
-        part = list(zip(cuts[i:i + 64], cuts[i + 1:i + 65]))
-        yield _packed([int(bucket[a]) for a, _ in part], [_squeeze(places[a:b].tobytes()) for a, b in part],
-                      [_squeeze(b"\n".join([joined[x:y] for x, y in zip(left[a:b], right[a:b])])) for a, b in part])
-
-
-def _packed(buckets: list, places: list, words: list) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(buckets, pa.int32()), pa.array(places, pa.binary()), pa.array(words, pa.binary())],
-        names=["bucket", "places", "words"])
-
-
-def _pack(batches: Iterable[pa.RecordBatch], length: int, seed: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    ids, rows, texts, size = [], [], [], 0
-    for batch in batches:
-        for part in slices(batch, "text"):
-            for id_, row, text in zip(*(part.column(i).to_pylist() for i in range(2)), part.column(2).cast(pa.binary()).to_pylist()):
-                ids.append(id_)
-                rows.append(row)
-                texts.append(text or b"")
-                size += len(texts[-1])
-                if size >= CHUNK_BYTES:
-                    yield from _pack_chunk(np.array(ids), np.array(rows), texts, length, seed, buckets)
-                    ids, rows, texts, size = [], [], [], 0
-    if size:
-        yield from _pack_chunk(np.array(ids), np.array(rows), texts, length, seed, buckets)
+        spans = np.stack([w.rows[w.of[a]], a - w.begins[w.of[a]], b - 1 + length - w.begins[w.of[a]]], axis=1)
+        out.append((chunk % buckets, pack_numbers(spans.ravel()), None))
+    marks = [np.cumsum(unpack_numbers(m)) for m in shared.column("marks").to_pylist()]
+    sent = np.isin(w.marks, np.concatenate(marks)) if marks else np.zeros(len(w.at), bool)
+    if sent.any():
+        at, least = w.at[sent], w.least[sent]
+        new = np.concatenate([[True], (np.diff(at) != 1) | (least[1:] != least[:-1]) | (w.of[at[1:]] != w.of[at[:-1]])])
+        first = at[new]
+        count = np.diff(np.concatenate([np.flatnonzero(new), [len(at)]]))
+        bucket = (((least[new] * MIX) >> np.uint64(17)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        first, count, bucket = first[order], count[order], bucket[order]
+        places = np.stack([place[w.of[first]], w.rows[w.of[first]], first - w.begins[w.of[first]], count], axis=1)
+        left, right = w.left[first].tolist(), w.right[first + count + length - 2].tolist()
+        cuts = [*np.flatnonzero(np.diff(bucket, prepend=-1)).tolist(), len(bucket)]
+        out += [(int(bucket[a]), pack_numbers(places[a:b].ravel()),
+                 pack_bytes(b"\n".join([w.text[x:y] for x, y in zip(left[a:b], right[a:b])]))) for a, b in zip(cuts, cuts[1:])]
+    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), PACKED.types)], schema=PACKED) if out else PACKED.empty_table()
 
 
 SPANS = "row long, start long, stop long"
@@ -197,7 +263,7 @@ def _count(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Record
     places, packed = [], []
     for batch in batches:
         for place, words in zip(batch.column("places").to_pylist(), batch.column("words").to_pylist()):
-            numbers = np.frombuffer(_expand(place), np.int64)
+            numbers = unpack_numbers(place)
             if words is None:
                 yield _spans(*numbers.reshape(-1, 3).T)
             else:
@@ -206,7 +272,7 @@ def _count(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Record
     if not places:
         return
     ids, rows, start, count = np.concatenate(places).T
-    joined = b"\n".join(map(_expand, packed))
+    joined = b"\n".join(map(unpack_bytes, packed))
     packed.clear()
     text = np.frombuffer(joined, np.uint8)
     left, right = word_bounds(text)
@@ -228,42 +294,55 @@ def _count(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Record
         yield _spans(row[new], first[new], first[last] + length)
 
 
-def repeated_spans(docs: DataFrame, *, length: int, seed: int = 4, buckets: int | None = None) -> DataFrame:
+def repeated_spans(chunks: DataFrame, *, length: int, seed: int) -> DataFrame:
     """``(row, start, stop)`` spans of words covered by windows that also start earlier.
 
-    ``docs`` has ``id`` (integer, orders the documents), ``row`` (unique) and ``text``.
-    A bucket is handled in one task; ``buckets`` defaults to four per shuffle
-    partition, so that setting bounds the memory of a task.
+    Buckets are handled in one task each; their numbers follow from the amount of text and
+    of shared windows, so their sizes don't grow with the data.
     """
-    spark = docs.sparkSession
-    buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ship_package(spark)
-    packed = docs.select("id", "row", "text").mapInArrow(partial(_pack, length=length, seed=seed, buckets=buckets), PACKED)
+    spark = chunks.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    buckets = cores + (chunks.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES
+    marks = chunks.select("chunk", "lines").mapInArrow(
+        partial(_marks, length=length, seed=seed, buckets=buckets), "bucket int, of long, marks binary")
+    shared = stored(marks.repartitionById(buckets, F.col("bucket")).mapInArrow(_shared, "of long, marks binary, n long"), "shared-minimisers")
+    buckets = cores + (shared.agg(F.sum("n")).first()[0] or 0) // BUCKET_RUNS
+
+    def send(mine: pa.Table, others: pa.Table) -> pa.Table:
+        return _send(mine, others, length, seed, buckets)
+
+    packed = chunks.select("chunk", "places", "lines").groupBy("chunk").cogroup(shared.groupBy("of")).applyInArrow(
+        send, "bucket int, places binary, words binary")
     return packed.repartitionById(buckets, F.col("bucket")).mapInArrow(partial(_count, length=length), SPANS)
 
 
-def _cut(batches: Iterable[pa.RecordBatch], keep_text: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            out = []
-            for text, starts, stops in zip(*(part.column(c).to_pylist() for c in ("text", "starts", "stops"))):
-                words = (text or "").encode().split()
-                n = len(words)
-                if starts:
-                    drop = np.zeros(n + 1, np.int64)
-                    np.add.at(drop, starts, 1)
-                    np.add.at(drop, stops, -1)
-                    words = [words[i] for i in np.flatnonzero(np.cumsum(drop[:n]) == 0).tolist()]
-                kept = b" ".join(words)
-                out.append((n, n - len(words), hashlib.sha256(kept).hexdigest(), kept.decode() if keep_text else None))
-            n, removed, digest, kept = zip(*out)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("row"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(digest), pa.array(kept, pa.string())],
-                names=["id", "row", "n_words", "n_removed", "kept_sha256", "kept_text"])
-
-
-def remove_repeats(docs: DataFrame, *, length: int = 50, seed: int = 4, key: str = "doc_id", text: str = "text",
+def _cut(chunks: pa.Table, spans: pa.Table) -> pa.Table:
+    """A chunk's documents without the words in ``spans``."""
+    lines = unpack_bytes(chunks.column("lines")[0].as_py()).split(b"\n")
+    row, start, stop = (spans.column(c).to_numpy() for c in ("row", "start", "stop"))
+    order = np.argsort(row, kind="stable")
+    row, start, stop = row[order] & ((1 << ROW_BITS) - 1), start[order], stop[order]
+    ends = np.searchsorted(row, np.arange(len(lines)), "right")
+    out, a = [], 0
+    for line, b in zip(lines, ends.tolist()):
+        n = removed = line.count(b" ") + 1 if line else 0
+        if a < b:
+            drop = np.zeros(n + 1, np.int64)
+            np.add.at(drop, start[a:b], 1)
+            np.add.at(drop, stop[a:b], -1)
+            words = line.split(b" ")
+            kept = [words[i] for i in np.flatnonzero(np.cumsum(drop[:n]) == 0).tolist()]
+            line, removed = b" ".join(kept), n - len(kept)
+        else:
+            removed = 0
+        out.append((n, removed, hashlib.sha256(line).hexdigest(), line.decode()))
+        a = b
+    n, removed, digest, kept = zip(*out)
+    return pa.table([chunks.column("ids").combine_chunks().flatten(), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
+                     pa.array(digest), pa.array(kept, pa.string())], names=["id", "n_words", "n_removed", "kept_sha256", "kept_text"])
+
+
+def remove_repeats(docs: DataFrame, *, length: int = 50, seed: int = 8, key: str = "doc_id", text: str = "text",
                    keep_text: bool = True) -> DataFrame:
     """Remove every word covered by a window of ``length`` words that also starts earlier.
 
@@ -272,18 +351,17 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, seed: int = 4, key: str
     document: ``key``, ``n_words``, ``n_removed``, ``kept_sha256`` and ``kept_text`` (the
     kept words with one space between).  Null texts have no words.
     """
-    rows = numbered(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "row")
-    ordered = rows.withColumn("id", F.coalesce(F.col("id").cast("long"), F.lit((1 << 63) - 1)))
-    spans = repeated_spans(ordered, length=length, seed=seed).groupBy("row").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    ship_package(docs.sparkSession)
+    place = F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1))
+    rows = docs.select(F.col(key).alias("id"), place.alias("place"), F.col(text).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.join(spans, "row", "left").select("id", "row", "text", "starts", "stops").mapInArrow(
-        partial(_cut, keep_text=keep_text),
-        f"id {id_type}, row long, n_words long, n_removed long, kept_sha256 string, kept_text string",
-    ).drop("row").withColumnRenamed("id", key)
+    chunks = stored(rows.mapInArrow(_chunks, f"chunk long, ids array<{id_type}>, places binary, lines binary, size long"), "chunks")
+    spans = repeated_spans(chunks, length=length, seed=min(seed, length)).withColumn("of", F.shiftright("row", ROW_BITS))
+    found = chunks.select("chunk", "ids", "lines").groupBy("chunk").cogroup(spans.groupBy("of")).applyInArrow(
+        _cut, f"id {id_type}, n_words long, n_removed long, kept_sha256 string, kept_text string")
+    return found.select(F.col("id").alias(key), "n_words", "n_removed", "kept_sha256", *["kept_text"] * keep_text)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of 20 words that stand earlier."""
-    found = remove_repeats(read_table(spark, tables_dir, "documents"), length=20, keep_text=False)
-    return found.drop("kept_text")
+    return remove_repeats(read_table(spark, tables_dir, "documents"), length=20, keep_text=False)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from stockpulse.llm.frames import read_table, slices, stored
+from stockpulse.llm.frames import pack_numbers, read_table, slices, stored, unpack_numbers
 from stockpulse.llm.pieces import MARK, default_model, read_model
 from stockpulse.session import ship_package
 
@@ -38,17 +38,6 @@ SLICE_WORDS = 1_000_000
 BUCKET_WORDS = 1_000_000
 
 
-def _squeeze(numbers: np.ndarray) -> bytes:
-    """Compress whole numbers, all their lowest bytes first: small ones then take little space."""
-    data = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
-
-
-def _expand(data: bytes) -> np.ndarray:
-    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<i8").ravel()
-
-
 class Slice:
     """Documents and the words that they hold."""
 
@@ -84,8 +73,8 @@ class Slice:
         return pa.RecordBatch.from_arrays([
             pa.array([self.number], pa.int64()),
             pa.ListArray.from_arrays(pa.array([0, len(documents)], pa.int32()), documents),
-            pa.array([_squeeze(np.diff(at[sorting], prepend=0))]),
-            pa.array([_squeeze(np.frombuffer(self.times, np.int32)[sorting])]),
+            pa.array([pack_numbers(np.diff(at[sorting], prepend=0))]),
+            pa.array([pack_numbers(np.frombuffer(self.times, np.int32)[sorting])]),
             pa.array([pa.compress(" ".join([words[i] for i in order]).encode(), "zstd", asbytes=True)]),
             pa.array([sum(len(w.encode()) + 1 for w in words) - 1 if words else 0], pa.int64()),
             pa.array([len(words)], pa.int64()),
@@ -140,7 +129,7 @@ def _pieces(batches: Iterable[pa.RecordBatch], model) -> Iterator[pa.RecordBatch
             for i in range(0, len(new), 10_000):
                 some = new[i:i + 10_000]
                 known.update(zip(some, [len(ids) - around for ids in processor.encode(["\n" + w for w in some], num_threads=1)]))
-            found.append(_squeeze(np.array([known[w] for w in words])))
+            found.append(pack_numbers(np.array([known[w] for w in words])))
         yield pa.RecordBatch.from_arrays([batch.column("of"), batch.column("bucket"), pa.array(found, pa.binary())],
                                          names=["of", "bucket", "pieces"])
 
@@ -150,9 +139,9 @@ def _sums(slice_: pa.Table, buckets: pa.Table) -> pa.Table:
     documents = slice_.column("documents").combine_chunks().flatten()
     tokens = np.zeros(len(documents), np.int64)
     if buckets.num_rows:
-        pieces = np.concatenate([_expand(p) for p in buckets.sort_by("bucket").column("pieces").to_pylist()])
-        at = np.cumsum(_expand(slice_.column("held")[0].as_py()))
-        times = _expand(slice_.column("times")[0].as_py())
+        pieces = np.concatenate([unpack_numbers(p) for p in buckets.sort_by("bucket").column("pieces").to_pylist()])
+        at = np.cumsum(unpack_numbers(slice_.column("held")[0].as_py()))
+        times = unpack_numbers(slice_.column("times")[0].as_py())
         np.add.at(tokens, at // len(pieces), pieces[at % len(pieces)] * times)
     return pa.table([*documents.flatten(), pa.array(tokens)], names=["kept", "n_bytes", "n_tokens"])
 
