@@ -21,17 +21,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm.frames import pack_bytes, pack_numbers, read_table, slices, stored, unpack_bytes, unpack_numbers
-from stockpulse.session import ship_package
+from stockpulse.llm.chunks import ROW_BITS, text_chunks, unpack_texts, with_each_chunk
+from stockpulse.llm.frames import pack_bytes, pack_numbers, read_table, stored, unpack_bytes, unpack_numbers
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0x2545F4914F6CDD1D
-# Text in a chunk.
-CHUNK_BYTES = 8 << 20
 # Text whose minimisers, and minimisers whose windows, meet in one bucket.
 BUCKET_BYTES = 256 << 20
 BUCKET_RUNS = 100_000
@@ -114,49 +111,10 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edge[::2], edge[1::2]
 
 
-# Documents in a chunk are numbered in the lowest bits of their row number.
-ROW_BITS = 20
-
-
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents in chunks of some MB: their keys, and their words with one space between.
-
-    A chunk's documents stand in the order in which they take precedence.
-    """
-    chunk = TaskContext.get().partitionId() << 22
-    ids, places, lines, size = [], [], [], 0
-
-    def take() -> pa.RecordBatch:
-        order = np.argsort(np.concatenate(places), kind="stable")
-        keys = pa.concat_arrays(ids).take(pa.array(order))
-        return pa.RecordBatch.from_arrays([
-            pa.array([chunk], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
-            pa.array([pack_numbers(np.concatenate(places)[order])]), pa.array([pack_bytes(b"\n".join([lines[i] for i in order]))]),
-            pa.array([size], pa.int64()),
-        ], names=["chunk", "ids", "places", "lines", "size"])
-
-    for batch in batches:
-        for part in slices(batch, "text"):
-            for at in range(0, part.num_rows, 1 << 10):
-                some = part.slice(at, 1 << 10)
-                ids.append(some.column("id"))
-                places.append(some.column("place").to_numpy())
-                new = [b" ".join((t or "").encode().split()) for t in some.column("text").to_pylist()]
-                lines += new
-                size += sum(map(len, new))
-                if size >= CHUNK_BYTES or len(lines) >= (1 << ROW_BITS) - (1 << 10):
-                    yield take()
-                    chunk += 1
-                    ids, places, lines, size = [], [], [], 0
-    if lines:
-        yield take()
-
-
 class Windows:
     """The windows of a chunk's documents, and which of them repeat an earlier one of the chunk."""
 
-    def __init__(self, chunk: int, lines: bytes, length: int, seed: int):
-        texts = lines.split(b"\n")
+    def __init__(self, chunk: int, texts: list[bytes], length: int, seed: int):
         sizes = np.array([t.count(b" ") + 1 if t else 0 for t in texts])
         full = np.flatnonzero(sizes >= length)
         self.rows = (chunk << ROW_BITS) + full
@@ -189,8 +147,8 @@ class Windows:
 def _marks(batches: Iterable[pa.RecordBatch], length: int, seed: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Each chunk's distinct minimisers, dealt to buckets by value."""
     for batch in batches:
-        for chunk, lines in zip(batch.column("chunk").to_pylist(), batch.column("lines").to_pylist()):
-            marks = np.unique(Windows(chunk, unpack_bytes(lines), length, seed).marks)
+        for chunk, texts in zip(batch.column("chunk").to_pylist(), batch.column("texts").to_pylist()):
+            marks = np.unique(Windows(chunk, unpack_texts(texts), length, seed).marks)
             bucket = marks // -(-(1 << 40) // buckets)
             cuts = [*np.flatnonzero(np.diff(bucket, prepend=-1)), len(marks)]
             parts = [marks[a:b] for a, b in zip(cuts, cuts[1:])]
@@ -226,7 +184,7 @@ def _send(chunks: pa.Table, shared: pa.Table, length: int, seed: int, buckets: i
     Consecutive windows of one document with one minimiser are packed as one string.
     """
     chunk = chunks.column("chunk")[0].as_py()
-    w = Windows(chunk, unpack_bytes(chunks.column("lines")[0].as_py()), length, seed)
+    w = Windows(chunk, unpack_texts(chunks.column("texts")[0].as_py()), length, seed)
     place = unpack_numbers(chunks.column("places")[0].as_py())[w.documents]
     out = []
     a, b = w.repeated
@@ -303,7 +261,7 @@ def repeated_spans(chunks: DataFrame, *, length: int, seed: int) -> DataFrame:
     spark = chunks.sparkSession
     cores = spark.sparkContext.defaultParallelism
     buckets = cores + (chunks.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES
-    marks = chunks.select("chunk", "lines").mapInArrow(
+    marks = chunks.select("chunk", "texts").mapInArrow(
         partial(_marks, length=length, seed=seed, buckets=buckets), "bucket int, of long, marks binary")
     shared = stored(marks.repartitionById(buckets, F.col("bucket")).mapInArrow(_shared, "of long, marks binary, n long"), "shared-minimisers")
     buckets = cores + (shared.agg(F.sum("n")).first()[0] or 0) // BUCKET_RUNS
@@ -311,14 +269,13 @@ def repeated_spans(chunks: DataFrame, *, length: int, seed: int) -> DataFrame:
     def send(mine: pa.Table, others: pa.Table) -> pa.Table:
         return _send(mine, others, length, seed, buckets)
 
-    packed = chunks.select("chunk", "places", "lines").groupBy("chunk").cogroup(shared.groupBy("of")).applyInArrow(
-        send, "bucket int, places binary, words binary")
+    packed = with_each_chunk(chunks.select("chunk", "places", "texts", "size"), shared, send, "bucket int, places binary, words binary")
     return packed.repartitionById(buckets, F.col("bucket")).mapInArrow(partial(_count, length=length), SPANS)
 
 
 def _cut(chunks: pa.Table, spans: pa.Table) -> pa.Table:
     """A chunk's documents without the words in ``spans``."""
-    lines = unpack_bytes(chunks.column("lines")[0].as_py()).split(b"\n")
+    lines = unpack_texts(chunks.column("texts")[0].as_py())
     row, start, stop = (spans.column(c).to_numpy() for c in ("row", "start", "stop"))
     order = np.argsort(row, kind="stable")
     row, start, stop = row[order] & ((1 << ROW_BITS) - 1), start[order], stop[order]
@@ -351,14 +308,11 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, seed: int = 8, key: str
     document: ``key``, ``n_words``, ``n_removed``, ``kept_sha256`` and ``kept_text`` (the
     kept words with one space between).  Null texts have no words.
     """
-    ship_package(docs.sparkSession)
-    place = F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1))
-    rows = docs.select(F.col(key).alias("id"), place.alias("place"), F.col(text).alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    chunks = stored(rows.mapInArrow(_chunks, f"chunk long, ids array<{id_type}>, places binary, lines binary, size long"), "chunks")
+    chunks = text_chunks(docs, key, text, lambda t: b" ".join((t or b"").split()))
+    id_type = docs.schema[key].dataType.simpleString()
     spans = repeated_spans(chunks, length=length, seed=min(seed, length)).withColumn("of", F.shiftright("row", ROW_BITS))
-    found = chunks.select("chunk", "ids", "lines").groupBy("chunk").cogroup(spans.groupBy("of")).applyInArrow(
-        _cut, f"id {id_type}, n_words long, n_removed long, kept_sha256 string, kept_text string")
+    found = with_each_chunk(
+        chunks.select("chunk", "ids", "texts", "size"), spans, _cut, f"id {id_type}, n_words long, n_removed long, kept_sha256 string, kept_text string")
     return found.select(F.col("id").alias(key), "n_words", "n_removed", "kept_sha256", *["kept_text"] * keep_text)
 
 

@@ -1,6 +1,7 @@
 """Exact, near, passage and line duplicates against brute force."""
 
 import hashlib
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -153,34 +154,50 @@ def test_repeats_in_a_bucket_despite_equal_hashes():
     assert same.tolist() == [words[i:i + 5] in [words[j:j + 5] for j in left[:n]] for n, i in enumerate(left)]
 
 
-def without_repeated_lines(texts):
-    """Brute force: drop both lines of each adjacent two that stand earlier without overlapping."""
-    first, out = {}, []
-    for i, t in enumerate(texts):
-        lines = (t or "").split("\n")
-        drop = set()
-        for n, pair in enumerate(zip(lines, lines[1:])):
-            doc, line = first.setdefault(pair, (i, n))
-            if doc != i or n > line + 1:
-                drop |= {n, n + 1}
-        out.append((None if t is None else "\n".join(x for n, x in enumerate(lines) if n not in drop), len(drop)))
-    return out
+def removed_lines(before, after):
+    """Runs of lines that ``after`` lacks, as found by aligning from the front."""
+    runs, left = [[]], after.split("\n") if after else []
+    for line in before.split("\n"):
+        if left and line == left[0]:
+            left.pop(0)
+            runs.append([])
+        else:
+            runs[-1].append(line)
+    assert not left
+    return [r for r in runs if r]
 
 
-def test_repeated_line_chunks(spark):
+def test_copied_blocks_go_wherever_they_stand(spark):
+    """Blocks of any size, shifted, cut short or continued, between lines of their own."""
     block = [text(i, 6) for i in range(40)]
-    texts = ["\n".join(block), "\n".join(["intro"] + block + ["outro"]), "\n".join(block[:1]), block[0], None, "", "\n\n", text(50, 5)]
-    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(documents(spark, texts, extra="spans h")).collect()}
-    assert [(got[i].text, got[i].n_removed) for i in range(len(texts))] == without_repeated_lines(texts)
-    assert got[0].n_removed == 0 and got[1].text == "intro\noutro"  # the copy is found despite its offset
-
-
-def test_short_blocks_go_between_any_lines(spark):
-    blocks = [[text(100 * size + i, 5) for i in range(size)] for size in (2, 3, 4)]
-    texts = ["\n".join(sum(blocks, []))]
-    texts += ["\n".join([f"before {n}", *blocks[n % 3], f"after {n}"]) for n in range(60)]
-    texts += ["a\na\na", "b\na\na\nc", "d\nd\nd\nd\nd"]
-    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
-    assert [(got[i].text, got[i].n_removed) for i in range(len(texts))] == without_repeated_lines(texts)
-    assert all(got[n + 1].text == f"before {n}\nafter {n}" for n in range(60))
-    assert [got[i].text for i in (61, 62, 63)] == ["a\na\na", "b\nc", "d\nd"]
+    short = [[text(100 * size + i, 5) for i in range(size)] for size in (2, 3, 4)]
+    texts = ["\n".join(block), "\n".join(["intro", *block, "outro"]), "\n".join(sum(short, []))]
+    texts += ["\n".join([f"before {n}", *short[n % 3], f"after {n}"]) for n in range(60)]
+    texts += ["\n".join(["x", *block[3:9], "y"]), "\n".join(["z", *block[7:20]]), None, "", "\n\n", block[0]]
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(documents(spark, texts, extra="pair n row")).collect()}
+    expected = [texts[0], "intro\noutro", texts[2], *[f"before {n}\nafter {n}" for n in range(60)], "x\ny", "z", None, "", "\n\n", block[0]]
+    assert [got[i].text for i in range(len(texts))] == expected
+    assert [got[i].n_removed for i in (0, 1, 3, 63)] == [0, 40, 2, 6]
+
+
+def test_lines_that_repeat_for_good_reasons_stay(spark):
+    # Made-up functions that end alike.
+    functions = [f"def job_{n}(rows):\n    total = rows[{n}]\n    if total > {n}:\n        return None\n\n\nprint({n})" for n in range(9)]
+    texts = [*functions, "a\na\na", "b\na\na\nc", "\n\n\n\n", "\n\n\n\n"]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == texts
+
+
+def test_only_blocks_that_stand_earlier_go(spark):
+    r = random.Random(5)
+    pool = [text(i, 4) for i in range(12)] + ["", "}", "end"]
+    texts = ["\n".join(r.choices(pool, k=r.randrange(1, 25))) for _ in range(60)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
+    lines = lambda t: set(t.split("\n"))
+    for i, t in enumerate(texts):
+        runs = removed_lines(t, got[i])
+        pairs = {p for e in texts[:i] for p in zip(e.split("\n"), e.split("\n")[1:])} | set(zip(t.split("\n"), t.split("\n")[1:]))
+        assert all(any(x in p for p in pairs) for run in runs for x in run)
+    # No line is lost from the corpus.
+    assert set().union(*map(lines, texts)) == set().union(*map(lines, got.values()))
+
