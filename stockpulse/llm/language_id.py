@@ -162,14 +162,13 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(labelled: DataFrame, *, text: str = "text", lang: str = "lang", per_lang: int = PER_LANG) -> LanguageModels | None:
     """Fit the models on rows with a text and a language; None if there are none.
 
-    About ``per_lang`` rows of each language are drawn by hash: five of six count
+    About ``per_lang`` distinct texts of each language are drawn by hash: five of six count
     characters and the sixth calibrates rejection (all do both where a language has
-    fewer than 60 rows).
+    fewer than 60).
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = {r["lang"]: r["count"] for r in labelled.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
-             .groupBy(F.col(lang).alias("lang")).count().collect()}
+    sizes = {r["lang"]: r["texts"] for r in rows.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("texts")).collect()}
     if not sizes:
         return None
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
@@ -177,7 +176,7 @@ def train(labelled: DataFrame, *, text: str = "text", lang: str = "lang", per_la
     for name, n in sizes.items():
         chosen = chosen | ((F.col("lang") == name) & (draw < int(min(1.0, per_lang / n) * (1 << 30))))
     few = [name for name, n in sizes.items() if n < 60]
-    sample = stored(rows.filter(chosen).withColumn("part", F.when(F.col("lang").isin(few), -1).otherwise(
+    sample = stored(rows.filter(chosen).distinct().withColumn("part", F.when(F.col("lang").isin(few), -1).otherwise(
         F.pmod(F.xxhash64("text", F.lit(1)), F.lit(6)))), "language-sample")
     ship_package(labelled.sparkSession)
     grams = sample.filter("part != 0").select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")

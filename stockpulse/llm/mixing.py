@@ -124,12 +124,15 @@ def mixed_copies(docs: DataFrame, key: str, **options) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mixture itself: every document as many times as it is taken, with all its columns."""
+    """The mixture itself: every document as many times as it is taken, with all its columns.
+
+    Null and wordless texts have no tokens and are taken once per whole pass; no rows give no rows.
+    """
     row = fresh_name(docs, "_row")
     rows = numbered(docs, row)
     copies = mixed_copies(rows, row, **options).filter("copies > 0").select(
-        F.col(row).alias("_r"), F.explode(F.sequence(F.lit(1), "copies")).alias("_n"))
-    return rows.join(copies, rows[row] == copies["_r"]).select(*docs.columns)
+        row, F.explode(F.sequence(F.lit(1), "copies")).alias(fresh_name(rows, "_copy")))
+    return rows.join(copies, row).select(*docs.columns)
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,6 +37,11 @@ def test_language_of_unseen_texts(spark):
     assert [r.lang_pred for r in language_id.identify(known.limit(2), None).collect()] == ["und"] * 2
 
 
+def test_every_language_is_learnt_from_few_copied_texts(spark):
+    rows = spark.range(6000).selectExpr("explode(sequence(0, 11)) AS n").selectExpr("concat('l', n) AS lang", "concat('text ', char(97 + n)) AS text")
+    assert len(language_id.train(rows).langs) == 12
+
+
 def test_probabilities_sum_to_one():
     grams = np.concatenate(list(language_id.packed_grams(invented("aa", 1, 300))))
     model = language_id.kneser_ney({"aa": np.unique(grams, return_counts=True)})
