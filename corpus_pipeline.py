@@ -2,12 +2,15 @@
 
 Each stage is a function of ``(spark, docs, tables_dir)``.  Its result is written as
 Parquet and read again as the next one's ``docs``, so a lost executor never costs more
-than one stage.  All but the last return the columns of ``documents``.
+than one stage.  All but the last return the columns of ``documents``, unchanged, and any
+others that ``docs`` has.  A stage takes an empty table and gives one; null texts are in no
+language, so they go in the first stage, and later ones count them as empty.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockpulse.llm import exact_dedup, language_id, mixing, pieces, simhash
 from stockpulse.llm.frames import read_table, stored
@@ -15,8 +18,9 @@ from stockpulse.llm.frames import read_table, stored
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; the rest go."""
-    found = language_id.identify(docs.select("*", docs["text"].alias("_body")), language_id.train(docs), text="_body", drop=("_body",))
-    return found.filter("not rejected").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    found = language_id.identify(rows, language_id.train(docs), drop=("text",))
+    return found.filter("not rejected").select("document.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
