@@ -241,8 +241,9 @@ FOLD_CORE = ("key", "partition", "seq", "quantity", "request", "state")
 
 
 def judge(rows: DataFrame, seeds: DataFrame | None = None,
-          carry: tuple[str, ...] | None = None, segment: str | None = None) -> DataFrame:
-    """Judge ledger rows (output of :func:`ledger_rows`) per key in seq order.
+          carry: tuple[str, ...] | None = None, segment: str | None = None,
+          order: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Judge ledger rows (output of :func:`ledger_rows`) per key in ``order``, by default that of arrival.
 
     Adds ``stock_after``, ``event_time`` (the key's running maximum of
     ``extracted_time`` over judged rows) and ``quarantined``, and sets ``state``
@@ -270,7 +271,7 @@ def judge(rows: DataFrame, seeds: DataFrame | None = None,
         if segment is not None:
             s = s.withColumnRenamed("_segment", "segment")
         d = d.unionByName(seed_rows(s, d))
-    d = d.repartition(*group).sortWithinPartitions(*group, "_seed", "seq")
+    d = d.repartition(*group).sortWithinPartitions(*group, "_seed", *order)
     ship_package(d.sparkSession)
     return d.mapInArrow(_stock_fold, _fold_schema(d))
 

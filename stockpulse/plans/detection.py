@@ -80,8 +80,8 @@ def changelog_rejections(changelog: DataFrame) -> DataFrame:
     return L.rejected_transactions(L.latest_transaction(changelog))
 
 
-def topic_records(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Updates, rejections and alerts as records of their topics, in the ledger's order.
+def topic_records(changelog: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Updates, rejections and alerts as records of their topics, in the log's order.
 
     An alert's window start stands beside the record, since equal alerts of several
     windows have equal values.
@@ -95,8 +95,8 @@ def topic_records(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
             "value",
         )
 
-    updates = of(TOPICS[0], Wire.encode_inventory_updates(ledger))
-    rejections = of(TOPICS[1], Wire.encode_transactions(changelog_rejections(ledger)))
+    updates = of(TOPICS[0], Wire.encode_inventory_updates(changelog))
+    rejections = of(TOPICS[1], Wire.encode_transactions(changelog_rejections(changelog)))
     records = updates.unionByName(rejections).unionByName(
         of(TOPICS[2], Wire.encode_alerts(alerts, keep=("window_start",)))
     )

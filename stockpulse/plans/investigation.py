@@ -19,14 +19,12 @@ from stockpulse.session import cut
 from stockpulse.sources.tables import inventory_snapshot_history, transactions
 
 
-def incident_transactions_of(txn: DataFrame, threshold: int = A.DEFAULT_THRESHOLD) -> DataFrame:
-    """The rejected transactions that the alerts of each incident counted.
+# Records of one item are summed in runs of this many offsets, so that a busy item spreads over tasks.
+OFFSETS_PER_RUN = 1 << 16
 
-    An incident is a run of overlapping hopping alerts of one item.  A transaction
-    belongs to it if one of its windows was still open when the transaction arrived.
-    """
-    ledger = ledger_pass(txn, carry=("item_name", "price", "txn_time")).ledger
-    rejected = cut(L.rejected_transactions(ledger))
+
+def incident_members(rejected: DataFrame, threshold: int = A.DEFAULT_THRESHOLD) -> DataFrame:
+    """``(partition, seq, episode_start, episode_end)`` of the rejections that each incident's alerts counted."""
     timed = W.prepare_rejections(rejected, checkpoint=False)
     alerts = A.threshold_filter(W.final_window_counts(timed, [W.HOPPING]), threshold)
     episodes = with_episodes(alerts.withColumnRenamed("key", "item_id"))
@@ -38,9 +36,20 @@ def incident_transactions_of(txn: DataFrame, threshold: int = A.DEFAULT_THRESHOL
         F.max("window_end").over(whole).alias("episode_end"),
     )
     counted = W.window_pairs(timed.rejected, W.HOPPING).filter("on_time").join(windows, ["key", "window_start"])
-    members = counted.groupBy("partition", "seq").agg(
+    return counted.groupBy("partition", "seq").agg(
         F.min("episode_start").alias("episode_start"), F.min("episode_end").alias("episode_end")
     )
+
+
+def incident_transactions_of(txn: DataFrame, threshold: int = A.DEFAULT_THRESHOLD) -> DataFrame:
+    """The rejected transactions that the alerts of each incident counted.
+
+    An incident is a run of overlapping hopping alerts of one item.  A transaction
+    belongs to it if one of its windows was still open when the transaction arrived.
+    """
+    ledger = ledger_pass(txn, carry=("item_name", "price", "txn_time")).ledger
+    rejected = cut(L.rejected_transactions(ledger))
+    members = incident_members(rejected, threshold)
     return rejected.join(members, ["partition", "seq"]).select(
         F.col("key").alias("item_id"), "episode_start", "episode_end", "partition", "seq", "event_time",
         "item_name", "quantity", "price", "txn_time", "stock_after",
@@ -125,3 +134,65 @@ def snapshot_history_audit_of(txn: DataFrame, saves: DataFrame) -> DataFrame:
 def snapshot_history_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the saved stocks and a replay of the log part."""
     return snapshot_history_audit_of(transactions(spark, tables_dir), inventory_snapshot_history(spark, tables_dir))
+
+
+def late_stock_verdicts_of(txn: DataFrame) -> DataFrame:
+    """Records whose verdict would differ had each item's records arrived in time order.
+
+    The log is judged twice by the same rules, in order of arrival and of
+    ``extracted_time``.  Only shipments can be refused, so only they are compared.
+    """
+    rows = cut(L.ledger_rows(L.with_extracted_time(L.fold_columns(txn))))
+
+    def shipments(order: tuple[str, ...]) -> DataFrame:
+        return L.judged_only(L.judge(rows, carry=(), order=order)).filter("request = 'SHIPPING'")
+
+    in_order = shipments(("extracted_time", "seq")).select(
+        "partition", "seq", F.col("state").alias("state_in_order"), F.col("stock_after").alias("stock_in_order"))
+    return shipments(("seq",)).join(in_order, ["partition", "seq"]).filter("state != state_in_order").select(
+        "key", "partition", "seq", "quantity", "extracted_time", "state", "stock_after", "state_in_order", "stock_in_order")
+
+
+def late_stock_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments refused, or approved, only because other records came late."""
+    return late_stock_verdicts_of(transactions(spark, tables_dir))
+
+
+def restock_plan_of(txn: DataFrame, threshold: int = A.DEFAULT_THRESHOLD) -> DataFrame:
+    """Per item, the least opening stock that meets all demand outside fraud incidents.
+
+    If nothing is refused, the stock after a shipment is the opening stock plus all
+    changes so far, and must not be negative.  The lowest such sum thus gives the stock
+    needed.  Sums are taken within runs of offsets first and then over an item's runs, so
+    no task handles all records of a busy item.  ``needed`` and ``refused_qty`` are null
+    beyond 64 bits.
+    """
+    ledger = cut(ledger_pass(txn, carry=()).ledger)
+    incidents = incident_members(L.rejected_transactions(ledger), threshold).select("partition", "seq", F.lit(True).alias("fraud"))
+    quantity = F.coalesce("quantity", F.lit(0)).cast("decimal(20,0)")
+    shipping = F.col("request") == "SHIPPING"
+    change = F.when(F.col("fraud"), 0).when(F.col("request") == "ADD", quantity).when(shipping, -quantity).otherwise(0)
+    so_far = Window.partitionBy("key", "run").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    rows = (
+        ledger.join(incidents, ["partition", "seq"], "left")
+        .withColumn("run", F.floor(F.col("seq") / OFFSETS_PER_RUN))
+        .withColumn("change", change.cast("decimal(20,0)"))
+        .withColumn("sum", F.sum("change").over(so_far))
+    )
+    demand = F.col("fraud").isNull() & shipping
+    refused = demand & (F.col("state") == "REJECTED")
+    runs = rows.groupBy("key", "run").agg(
+        F.sum("change").alias("total"), F.min(F.when(demand, F.col("sum"))).alias("lowest"),
+        F.count(F.when(refused, 1)).alias("refused"), F.sum(F.when(refused, quantity)).alias("refused_qty"),
+        F.max_by("stock_after", "seq").alias("stock"))
+    earlier = Window.partitionBy("key").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("total").over(earlier), F.lit(0))
+    whole = lambda amount: F.coalesce(amount, F.lit(0)).try_cast("long")
+    return runs.withColumn("lowest", before + F.col("lowest")).groupBy("key").agg(
+        F.sum("refused").alias("refused"), whole(F.sum("refused_qty")).alias("refused_qty"),
+        whole(F.greatest(-F.min("lowest"), F.lit(0))).alias("needed"), F.max_by("stock", "run").alias("final_stock"))
+
+
+def restock_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much opening stock would have met each item's real demand."""
+    return restock_plan_of(transactions(spark, tables_dir))

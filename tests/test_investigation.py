@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 
 import model
 from helpers import at, frame, model_records, txn_rows
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from stockpulse.functions.wire import key_to_bytes, time_from_text
 from stockpulse.plans import ingest, investigation
 from stockpulse.plans.alert_jobs import alert_episodes_of
-from stockpulse.plans.detection import alerts_for, ledger_pass
+from stockpulse.plans.detection import alerts_for, ledger_pass, topic_records
 from stockpulse.operators import windows as W
-from stockpulse.streaming.ledger_stream import topic_records
+from stockpulse.operators.ledger import inventory_changelog
 
 
 def test_incident_lists_counted_rejections_only(spark):
@@ -126,10 +127,52 @@ def test_broker_time_tells_half_of_day(spark):
 def test_topics_hold_updates_rejections_and_alerts(spark):
     txn = frame(spark, txn_rows([(1, "SHIPPING", 1, i) for i in range(12)] + [(1, "ADD", 1, 50), (1, "SHIPPING", 9, 60)]))
     ledger = ledger_pass(txn).ledger
-    records = topic_records(ledger, alerts_for(ledger, [W.TUMBLING])).collect()
+    records = topic_records(inventory_changelog(ledger), alerts_for(ledger, [W.TUMBLING])).collect()
     judged = model.judge(model_records([tuple(r) for r in txn.collect()]))
     of = {t: [r for r in records if r.topic == t] for t in ("inventory", "rejected-transactions", "potential-fraud-alert")}
     assert len(of["inventory"]) == len(judged)
     assert len(of["rejected-transactions"]) == sum(r["state"] == "REJECTED" for r in judged)
     (alert,) = of["potential-fraud-alert"]
     assert json.loads(bytes(alert.value).decode())["rejectedTransactionCount"] == 12 and alert.seq is None
+
+
+def _mixed_log(seed, n=400):
+    r = random.Random(seed)
+    return txn_rows([(r.randrange(5), r.choice(["ADD", "SHIPPING", "SHIPPING", None]), r.choice([None, *range(-2, 30)]),
+                      None if r.random() < 0.1 else i + r.randrange(-40, 40) + 100) for i in range(n)])
+
+
+def test_verdicts_in_time_order(spark):
+    rows = _mixed_log(1)
+    judged = {r["seq"]: r for r in model.judge(model_records(rows))}
+    by_time = sorted(judged.values(), key=lambda r: (r["extracted_time"], r["seq"]))
+    again = [dict(r, seq=i, was=r["seq"], txn_time=r["extracted_time"], partition=0) for i, r in enumerate(by_time)]
+    expected = {r["was"]: (judged[r["was"]]["state"], judged[r["was"]]["stock_after"], r["state"], r["stock_after"])
+                for r in model.judge(again) if r["state"] != judged[r["was"]]["state"]}
+    got = investigation.late_stock_verdicts_of(frame(spark, rows + rows[:9])).collect()
+    assert expected and {r.seq: (r.state, r.stock_after, r.state_in_order, r.stock_in_order) for r in got} == expected
+    in_order = txn_rows([(1, "SHIPPING", 3, 1), (1, "ADD", 5, 2), (1, "SHIPPING", 3, 2)])
+    assert investigation.late_stock_verdicts_of(frame(spark, in_order)).count() == 0
+
+
+def test_opening_stock_meets_demand(spark, monkeypatch):
+    monkeypatch.setattr(investigation, "OFFSETS_PER_RUN", 16)
+    rows = _mixed_log(2)
+    txn = frame(spark, rows)
+    fraud = {r.seq for r in investigation.incident_transactions_of(txn, threshold=4).collect()}
+    judged = model.judge(model_records(rows))
+    got = {r.key: r for r in investigation.restock_plan_of(txn, threshold=4).collect()}
+    assert fraud and set(got) == {r["key"] for r in judged}
+
+    def refusals(demand, opening):
+        first = dict(demand[0], seq=-1, request="ADD", quantity=opening) if demand else None
+        return [r for r in model.judge([first, *demand] if demand else []) if r["state"] == "REJECTED"]
+
+    for key, plan in got.items():
+        mine = [r for r in judged if r["key"] == key]
+        demand = [dict(r, txn_time=r["extracted_time"], state=None) for r in mine if r["seq"] not in fraud]
+        refused = refusals(demand, 0)
+        assert (plan.refused, plan.refused_qty) == (len(refused), sum(r["quantity"] for r in refused))
+        assert plan.final_stock == mine[-1]["stock_after"] and (plan.needed == 0) == (plan.refused == 0)
+        assert not refusals(demand, plan.needed) and (plan.needed == 0 or refusals(demand, plan.needed - 1))
+    assert investigation.restock_plan_of(txn.limit(0)).count() == 0
