@@ -196,3 +196,62 @@ def restock_plan_of(txn: DataFrame, threshold: int = A.DEFAULT_THRESHOLD) -> Dat
 def restock_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much opening stock would have met each item's real demand."""
     return restock_plan_of(transactions(spark, tables_dir))
+
+
+def _slots(first: str, end: str, size_us: int):
+    """The slots of ``size_us`` that the microseconds ``first`` to ``end`` (exclusive) touch."""
+    slot = lambda us: F.floor(us / size_us)
+    return F.explode(F.sequence(slot(F.col(first)), slot(F.col(end) - 1)))
+
+
+def bursts_of(txn: DataFrame, threshold: int = A.DEFAULT_THRESHOLD, size_s: int = 20) -> DataFrame:
+    """Runs of at least ``threshold`` rejections of an item within ``size_s`` seconds, and the alerts they raised.
+
+    A span starts at any rejection, so no burst is missed for lying across a window's
+    edge or for having come late.  Full spans that share a rejection are one burst.
+
+    Rejections are counted per event time first.  Spans are then summed within blocks of
+    time, to which the next block lends its first ``size_s`` seconds, and rows meet bursts
+    and alerts by slots of ``size_s``: a busy item spreads over its blocks and slots.
+    """
+    size = size_s * 1_000_000
+    block = 180 * size
+    rejected = cut(L.rejected_transactions(ledger_pass(txn, carry=()).ledger).select("partition", "seq", "key", "event_time", "state"))
+    times = cut(rejected.groupBy("key", F.unix_micros("event_time").alias("us")).agg(F.count(F.lit(1)).alias("n")))
+
+    own, lent = F.floor(F.col("us") / block), F.floor((F.col("us") - size) / block)
+    ahead = Window.partitionBy("item_id", "block").orderBy("us").rangeBetween(0, size - 1)
+    spans = (
+        times.withColumn("own", own).withColumn("block", F.explode(F.array_distinct(F.array(own, lent))))
+        .withColumnRenamed("key", "item_id").withColumn("peak", F.sum("n").over(ahead))
+        .filter((F.col("own") == F.col("block")) & (F.col("peak") >= threshold))
+        .select("item_id", F.col("us").alias("window_start"), (F.col("us") + size).alias("window_end"), "peak")
+    )
+    bursts = cut(with_episodes(spans).groupBy("item_id", "_episode").agg(
+        F.min("window_start").alias("first"), F.max("window_end").alias("end"), F.max("peak").alias("peak")))
+    slots = bursts.select(F.col("item_id").alias("key"), "first", "end", _slots("first", "end", size).alias("slot"))
+
+    members = times.withColumn("slot", F.floor(F.col("us") / size)).join(slots, ["key", "slot"]).filter("us >= first and us < end")
+    rows = members.groupBy("key", "first").agg(F.max("us").alias("last"), F.sum("n").alias("rejections"))
+
+    # All rejections in an alert's window lie in one burst, so any of them tells which.
+    specs = [W.WindowSpec("tumbling", size_s, size_s), W.WindowSpec("hopping", size_s, W.HOPPING.hop_s)]
+    counts = W.final_window_counts(W.prepare_rejections(rejected, checkpoint=False), specs)
+    alerts = A.threshold_filter(counts, threshold).select(
+        "key", "window_kind", F.unix_micros("window_start").alias("start"), F.unix_micros("window_end").alias("stop"))
+    raised = (
+        alerts.withColumn("slot", _slots("start", "stop", size)).join(members.select("key", "slot", "first", "us"), ["key", "slot"])
+        .filter("us >= start and us < stop").groupBy("key", "first", "window_kind", "start").agg(F.lit(1).alias("alert"))
+        .groupBy("key", "first").agg(*[F.count(F.when(F.col("window_kind") == s.kind, 1)).alias(s.kind) for s in specs])
+    )
+    return (
+        bursts.withColumnRenamed("item_id", "key").join(rows, ["key", "first"]).join(raised, ["key", "first"], "left")
+        .fillna(0, ["tumbling", "hopping"])
+        .select(F.col("key").alias("item_id"), F.timestamp_micros("first").alias("first_time"), F.timestamp_micros("last").alias("last_time"),
+                "rejections", "peak", F.col("tumbling").alias("t_alerts"), F.col("hopping").alias("h_alerts"))
+    )
+
+
+def burst_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every true burst of rejections, with the tumbling and hopping alerts that caught it."""
+    return bursts_of(transactions(spark, tables_dir))

@@ -176,3 +176,35 @@ def test_opening_stock_meets_demand(spark, monkeypatch):
         assert plan.final_stock == mine[-1]["stock_after"] and (plan.needed == 0) == (plan.refused == 0)
         assert not refusals(demand, plan.needed) and (plan.needed == 0 or refusals(demand, plan.needed - 1))
     assert investigation.restock_plan_of(txn.limit(0)).count() == 0
+
+
+def test_bursts_wherever_they_start(spark):
+    r = random.Random(5)
+    specs, t = [], 3590  # across the edge of a block of time
+    for _ in range(500):
+        t += r.choice([0, 1, 2, 3, 3, 9, 25])
+        specs.append((r.randrange(3), "SHIPPING", 5, t - (30 if r.random() < 0.1 else 0)))
+    rows = txn_rows(specs)
+    judged = model.judge(model_records(rows))
+    alerts = {kind: model.windows(judged, 20, hop, threshold=4) for kind, hop in (("t", 20), ("h", 2))}
+    expected = set()
+    for key in range(3):
+        times = sorted(x["event_time"] for x in judged if x["key"] == key)
+        runs = []
+        for start in times:
+            inside = [u for u in times if start <= u < start + 20_000_000]
+            if len(inside) < 4:
+                continue
+            if runs and start < runs[-1][1]:
+                runs[-1][1:] = start + 20_000_000, max(runs[-1][2], len(inside))
+            else:
+                runs.append([start, start + 20_000_000, len(inside)])
+        for first, end, peak in runs:
+            own = [u for u in times if first <= u < end]
+            caught = [sum(k == key and any(w * 10**6 <= u < (w + 20) * 10**6 for u in own) for k, w in alerts[kind]) for kind in "th"]
+            expected.add((key, first, own[-1], len(own), peak, *caught))
+    got = investigation.bursts_of(frame(spark, rows), threshold=4)
+    found = {(x[0], x[1], x[2], *x[3:]) for x in got.select(
+        "item_id", F.unix_micros("first_time"), F.unix_micros("last_time"), "rejections", "peak", "t_alerts", "h_alerts").collect()}
+    assert len(expected) > 5 and found == expected
+    assert sum(x[5] for x in found) == len(alerts["t"]) and sum(x[6] for x in found) == len(alerts["h"])
