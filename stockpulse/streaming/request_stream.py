@@ -85,7 +85,7 @@ def published_requests(bodies: DataFrame, partitions: int = DEFAULT_LOG_PARTITIO
         is_tick.alias("tick"),
         F.explode(lanes).alias("lane"),
     )
-    return S.with_state(rows, ["lane"], S.LogWriter(REQUEST), PUBLISHED)
+    return S.numbered_requests(rows, REQUEST, PUBLISHED)
 
 
 def as_log_records(requests: DataFrame) -> DataFrame:
