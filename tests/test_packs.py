@@ -1,11 +1,13 @@
 """Stateful steps of a stream take and give packs of records, not single rows."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Row
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from helpers import T0, frame, txn_rows
+from stockpulse.operators import windows as W
 from stockpulse.streaming import decode_stream, request_stream, stateful
 from stockpulse.streaming.packs import pack, packed, unpack, unpacked
 
@@ -51,6 +53,65 @@ def test_new_records_of_a_topic_pass_in_packs():
     assert new(range(990, 1002)) == (1, [1000, 1001])
 
 
+class Entries:
+    """A map state variable of one key, which counts the calls."""
+
+    def __init__(self):
+        self.held, self.calls = {}, 0
+
+    def getValue(self, key):
+        self.calls += 1
+        return self.held.get(key)
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self.held[key] = value
+
+    def removeKey(self, key):
+        self.calls += 1
+        del self.held[key]
+
+    def iterator(self):
+        return iter(list(self.held.items()))
+
+
+def test_items_share_entries_of_the_state():
+    items = np.arange(2_000_000)
+    items = items[stateful.shelves(items) == 5][:1000].tolist()
+    schema = to_arrow_schema(stateful.TIMED)
+    step = stateful.StockKeeper()
+    step.drawers = Entries()
+
+    def stocks(request, quantity, of, first):
+        rows = [dict(partition=0, seq=first + i, key=k, request=request, quantity=quantity, state="CREATED", extracted_us=i, shelf=5)
+                for i, k in enumerate(of)]
+        given = Row(records=pack(pa.RecordBatch.from_pylist(rows, schema)))
+        out = [r.records for r in step.handleInputRows((5,), iter([given]), None) if r.records]
+        judged = unpack(out, to_arrow_schema(stateful.JUDGED))
+        return dict(zip(judged.column("key").to_pylist(), judged.column("stock_after").to_pylist()))
+
+    assert stocks("ADD", 9, items, 0) == dict.fromkeys(items, 9)
+    assert stocks("SHIPPING", 4, items[::7], 1000) == dict.fromkeys(items[::7], 5)
+    assert stocks("ADD", 1, items, 2000) == {k: 6 if i % 7 == 0 else 10 for i, k in enumerate(items)}
+    assert step.drawers.calls <= 3 * 2 * 2 ** stateful.DRAWER_BITS
+
+
+def test_items_share_entries_of_an_open_window():
+    step = stateful.OpenWindows([W.TUMBLING])
+    step.clock, step.open = Value(), Entries()
+
+    def closed(time_s, of):
+        rows = [dict(partition=0, seq=time_s * 1000 + i, key=k, event_us=time_s * 1_000_000) for i, k in enumerate(of)]
+        given = Row(rejections=pack(pa.RecordBatch.from_pylist(rows, to_arrow_schema(stateful.REJECTION))))
+        out = [r.closed for r in step.handleInputRows((0,), iter([given]), None)]
+        counts = unpack(out, to_arrow_schema(stateful.CLOSED_WINDOW)).to_pylist() if out else []
+        return {r["key"]: r["rejected_count"] for r in counts}
+
+    assert closed(1, range(500)) == {} == closed(2, range(100))
+    assert closed(50, [7]) == {k: 2 if k < 100 else 1 for k in range(500)}
+    assert len(step.open.held) == 1 and step.open.calls == 4
+
+
 def test_requests_are_numbered_in_packs():
     arrived = T.StructType([*request_stream.REQUEST.fields, T.StructField("arrived_us", T.LongType()),
                             T.StructField("tick", T.BooleanType()), T.StructField("lane", T.IntegerType())])
