@@ -53,6 +53,19 @@ def test_new_records_of_a_topic_pass_in_packs():
     assert new(range(990, 1002)) == (1, [1000, 1001])
 
 
+def test_a_log_partition_passes_in_shares(spark, monkeypatch):
+    keys = []
+
+    def with_state(df, by, step, schema):
+        keys.append(df.select(*by).distinct().count())
+        return df.select("records")
+
+    monkeypatch.setattr(stateful, "with_state", with_state)
+    topic = spark.range(1600).selectExpr("0 AS partition", "100 * id AS offset")
+    assert stateful.new_records(topic, ["partition"]).exceptAll(topic).count() == 0
+    assert keys == [stateful.SHARES]
+
+
 class Entries:
     """A map state variable of one key, which counts the calls."""
 
