@@ -122,6 +122,27 @@ def test_a_batch_ledger_continues_from_a_stopped_stream(spark, tmp_path):
          L.stock_ledger(whole).filter(F.col("seq") >= first_later))
 
 
+def test_state_is_divided_by_cores_and_stays_so(spark, tmp_path):
+    rows = made_up_log()
+    partitions = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(partitions)
+    allowed = iter(["200", "4"])
+
+    def start(source, ckpt, out):
+        spark.conf.set(partitions, wanted := next(allowed))
+        stream = ledger_stream.transactions_stream(spark, source)
+        ledger_stream.start_ledger_stream(stream, ckpt, out, ledger_stream.StreamOutputs(specs=[])).awaitTermination()
+        assert spark.conf.get(partitions) == wanted
+
+    try:
+        ckpt, out = run_in_phases(spark, tmp_path, rows, [0, 200, len(rows)], start)
+    finally:
+        spark.conf.set(partitions, before)
+    steps = spark.read.format("state-metadata").load(f"{ckpt}/query")
+    assert {r.numPartitions for r in steps.collect()} == {max(16, 2 * spark.sparkContext.defaultParallelism)}
+    same(ledger_stream.inventory_output(spark, out), L.inventory_changelog(L.stock_ledger(frame(spark, rows))))
+
+
 def test_a_micro_batch_writes_only_the_items_it_changed(spark, tmp_path):
     rows = txn_rows([(k, "ADD", k, k) for k in range(1, 7)]) + txn_rows([(2, "ADD", 5, 9), (2, "SHIPPING", 1, 10)], start_seq=6)
 
