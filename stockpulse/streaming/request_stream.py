@@ -116,7 +116,7 @@ def start_request_stream(stream: DataFrame, checkpoint_dir: str, out_dir: str, *
     included, see a micro-batch's rows at once or not at all.
     """
     requests = as_log_records(published_requests(stream, partitions))
-    with S.state_store(stream.sparkSession):
+    with S.state_store(stream.sparkSession, checkpoint_dir):
         return run_query(requests.writeStream.format("parquet").partitionBy("outcome")
                          .option("path", f"{out_dir.rstrip('/')}/requests"), checkpoint_dir, every)
 

@@ -15,7 +15,7 @@ from stockpulse.plans.ledger_views import resume_ledger_of
 from stockpulse.schemas import ALERT_COLUMNS, LEDGER_COLUMNS, TRANSACTION_SCHEMA
 from stockpulse.session import cut
 from stockpulse.sources.sinks import read_output
-from stockpulse.streaming import ledger_stream
+from stockpulse.streaming import ledger_stream, stateful
 
 
 def made_up_log():
@@ -143,6 +143,14 @@ def test_state_is_divided_by_cores_and_stays_so(spark, tmp_path):
     same(ledger_stream.inventory_output(spark, out), L.inventory_changelog(L.stock_ledger(frame(spark, rows))))
 
 
+def test_local_checkpoints_are_written_without_shell_commands(spark, tmp_path):
+    manager = "spark.sql.streaming.checkpointFileManagerClass"
+    with stateful.state_store(spark, str(tmp_path)):
+        assert spark.conf.get(manager).endswith(".FileSystemBasedCheckpointFileManager")
+        assert spark.conf.get("spark.sql.streaming.checkpoint.fileChecksum.enabled") == "false"
+    assert spark.conf.get(manager, None) is None
+
+
 def test_a_micro_batch_writes_only_the_items_it_changed(spark, tmp_path):
     rows = txn_rows([(k, "ADD", k, k) for k in range(1, 7)]) + txn_rows([(2, "ADD", 5, 9), (2, "SHIPPING", 1, 10)], start_seq=6)
 
