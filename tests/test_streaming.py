@@ -14,8 +14,9 @@ from stockpulse.plans.detection import alerts_for, ledger_pass, window_counts_fo
 from stockpulse.plans.ledger_views import resume_ledger_of
 from stockpulse.schemas import ALERT_COLUMNS, LEDGER_COLUMNS, TRANSACTION_SCHEMA
 from stockpulse.session import cut
+from stockpulse.sources import wire as Wire
 from stockpulse.sources.sinks import read_output
-from stockpulse.streaming import ledger_stream, stateful
+from stockpulse.streaming import decode_stream, ledger_stream, stateful
 
 
 def made_up_log():
@@ -151,6 +152,23 @@ def test_local_checkpoints_are_written_without_shell_commands(spark, tmp_path):
     assert spark.conf.get(manager, None) is None
 
 
+def test_raw_records_are_parsed_once_for_the_ledger(spark, monkeypatch):
+    good = b'{"itemId":1,"itemName":"Lamp","quantity":3,"price":2.5,"count":null,' \
+           b'"time":"01-01-2024 06:00:01","state":"CREATED","transactionRequest":"ADD"}'
+    # The second value is cut short for the test.
+    rows = [(0, i, (1).to_bytes(8, "big"), value, None) for i, value in enumerate([good, good[:30], good])]
+    raw = spark.createDataFrame(rows, decode_stream.LOG_SCHEMA)
+    monkeypatch.setattr(ledger_stream, "start_ledger_stream", lambda decoded, *args, **kwargs: decoded)
+    decoded = decode_stream.start_raw_alert_stream(raw, "", "", ledger_stream.StreamOutputs())
+
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+
+    assert 0 < parses(decoded) <= parses(Wire.decode_transactions(raw))
+    same(decoded, Wire.decoded(Wire.decode_transactions(raw)).select(*decoded.columns))
+    assert decoded.count() == 2
+
+
 def test_a_micro_batch_writes_only_the_items_it_changed(spark, tmp_path):
     rows = txn_rows([(k, "ADD", k, k) for k in range(1, 7)]) + txn_rows([(2, "ADD", 5, 9), (2, "SHIPPING", 1, 10)], start_seq=6)
 
